@@ -27,7 +27,7 @@ from flowguard.detectors.trees import (
 from flowguard.functions.numeric import SEED, uniform
 from flowguard.functions.vectors import to_matrix
 from flowguard.operators.preparation import RobustScaler
-from flowguard.operators.quantiles import exact_quantiles
+from flowguard.operators.quantiles import column_quantiles
 from flowguard.operators.ranking import first_rows
 from flowguard.runtime import checkpoint, concurrently
 from flowguard.schema import ATTACK, BENIGN
@@ -65,7 +65,7 @@ class IsolationForest:
             return node_table(number, grow_tree(points, np.random.default_rng([seed, number])))
 
         flows = train.select("flow_id", scaler.filled(train.columns).alias("features"))
-        samples = _draw_samples(flows, size, trees, sample_size, seed)
+        samples = draw_samples(flows, size, trees, sample_size, seed)
         return cls(scaler, trees_of(samples.groupBy("tree").applyInArrow(grow, NODE_SCHEMA).toArrow()))
 
     def with_contamination(self, train: DataFrame, contamination: float) -> Self:
@@ -114,7 +114,7 @@ def attack_share() -> Column:
 
 def alarm_threshold(train: DataFrame, contamination: float) -> float:
     """The ``raw_score`` that the share ``contamination`` of the training flows exceeds."""
-    return exact_quantiles(train, ["raw_score"], [1 - contamination]).collect()[0].quantiles[0]
+    return column_quantiles(train, ["raw_score"], [1 - contamination])["raw_score"].values[0]
 
 
 def usual_path(size: int) -> float:
@@ -141,7 +141,7 @@ def grow_tree(points: np.ndarray, random: np.random.Generator) -> Tree:
     return Tree(*map(np.array, zip(*nodes)))
 
 
-def _draw_samples(flows: DataFrame, size: int, trees: int, sample_size: int, seed: int) -> DataFrame:
+def draw_samples(flows: DataFrame, size: int, trees: int, sample_size: int, seed: int) -> DataFrame:
     """Exactly ``min(sample_size, size)`` random flows per tree.
 
     Pairing every flow with every tree would multiply the table. The trees draw from a random pool

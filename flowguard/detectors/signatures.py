@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.operators.quantiles import approximate_quantiles, exact_quantiles
+from flowguard.operators.quantiles import approximate_quantiles, column_quantiles
 from flowguard.schema import BENIGN
 from flowguard.sources.artifacts import load_rows, save_rows
 from flowguard.sources.store import TableStore
@@ -19,6 +19,7 @@ RULE_LABELS = ("PortScan", "DoS Hulk", "FTP-Patator", "SSH-Patator", "Heartbleed
 # Tuning takes the shortest 5% of flows for scans and the fastest 5% for floods.
 SCAN_QUANTILE = 0.05
 FLOOD_QUANTILE = 0.95
+_TUNED_ON = ("flow_duration", "flow_packets_s")
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class Thresholds:
 
     TABLE = "signature_thresholds"
 
+    def tuned_columns(self) -> list[Column]:
+        """The two limits that tuning changes, to report alongside results."""
+        return [F.lit(self.scan_duration_max).alias("duration_max"), F.lit(self.flood_packets_s_min).alias("packets_s_min")]
+
     def save(self, store: TableStore) -> None:
         rows = [(name, json.dumps(value)) for name, value in asdict(self).items()]
         save_rows(store, self.TABLE, rows, "name string, value string")
@@ -89,15 +94,24 @@ def rule_label(rule_no: Column) -> Column:
     return F.coalesce(F.get(F.lit(list(RULE_LABELS)), rule_no - 1), F.lit(BENIGN))
 
 
-def tuning_table(train: DataFrame, by: Sequence[str] = (), exact: bool = True) -> DataFrame:
-    """Per group, its ``flows`` and the tuned ``duration_max`` and ``packets_s_min``.
+def tune(train: DataFrame, exact: bool = True) -> Thresholds:
+    """The default thresholds, with the scan and flood limits taken from the training flows.
 
-    A limit keeps its default where its measure has no values or is absent.
+    A limit keeps its default if its measure is absent or has no values.
     """
-    absent = {name: F.lit(None) for name in ("flow_duration", "flow_packets_s") if name not in train.columns}
-    counted = train.withColumns({**absent, "flow": F.lit(1)})
-    find_quantiles = exact_quantiles if exact else approximate_quantiles
-    found = find_quantiles(counted, ["flow", "flow_duration", "flow_packets_s"], [SCAN_QUANTILE, FLOOD_QUANTILE], by)
+    found = column_quantiles(_tuning_measures(train), _TUNED_ON, [SCAN_QUANTILE, FLOOD_QUANTILE], exact)
+    durations, rates = (found[name].values for name in _TUNED_ON)
+    return replace(
+        DEFAULT_THRESHOLDS,
+        scan_duration_max=durations[0] if durations else DEFAULT_THRESHOLDS.scan_duration_max,
+        flood_packets_s_min=rates[1] if rates else DEFAULT_THRESHOLDS.flood_packets_s_min,
+    )
+
+
+def threshold_drift(train: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group, its ``flows`` and about the ``duration_max`` and ``packets_s_min`` that :func:`tune` would give."""
+    counted = _tuning_measures(train).withColumn("flow", F.lit(1))
+    found = approximate_quantiles(counted, ["flow", *_TUNED_ON], [SCAN_QUANTILE, FLOOD_QUANTILE], by)
 
     def of(feature: str, value: Column, default: float) -> Column:
         return F.coalesce(F.max(F.when(F.col("feature") == feature, value)), F.lit(default))
@@ -109,10 +123,8 @@ def tuning_table(train: DataFrame, by: Sequence[str] = (), exact: bool = True) -
     )
 
 
-def tune(train: DataFrame, exact: bool = True) -> Thresholds:
-    """The default thresholds, with the scan and flood limits taken from the training flows."""
-    (tuned,) = tuning_table(train, exact=exact).collect()
-    return replace(DEFAULT_THRESHOLDS, scan_duration_max=tuned.duration_max, flood_packets_s_min=tuned.packets_s_min)
+def _tuning_measures(train: DataFrame) -> DataFrame:
+    return train.withColumns({name: F.lit(None) for name in _TUNED_ON if name not in train.columns})
 
 
 def labels_outside(classes: Iterable[str]) -> list[str]:

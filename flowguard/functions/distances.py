@@ -7,15 +7,12 @@ therefore only trusted up to a rounding allowance, and reported distances are co
 import numpy as np
 
 _ROUNDING = 1e-13
-_CHUNK_PAIRS = 1 << 20
+_CHUNK_QUERIES = 128
 
 
 def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     """All pairwise squared distances, each right within :func:`allowance`."""
-    squares = points @ (-2 * others.T)
-    squares += _squared_norms(others)
-    squares += _squared_norms(points)[:, None]
-    return squares
+    return _left_factor(points) @ _right_factor(others).T
 
 
 def allowance(points: np.ndarray, squared_distance: np.ndarray) -> np.ndarray:
@@ -28,28 +25,37 @@ def nearest_pairs(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query row, point row and distance for each query's ``k`` nearest other points; lower ids win ties.
 
-    A query gets no pairs if all points lie beyond its ``radius``.
+    Pairs come by query and then by rank. Points beyond a query's ``radius`` may be left out.
     """
+    # Two points are at least as far apart as their lengths, so a chunk of queries of similar length
+    # need only be compared with one stretch of the points sorted by length.
     rows = _without_surplus_copies(points, point_ids, k + 1)
-    centre = points[rows[0]]
-    centred = points[rows] - centre
-    last = min(k, len(rows) - 1)
-    chunk_rows = max(_CHUNK_PAIRS // len(rows), 1)
+    lengths, query_lengths = np.sqrt(_squared_norms(points)), np.sqrt(_squared_norms(queries))
+    rows = rows[np.argsort(lengths[rows])]
+    margin = radius + _ROUNDING * (radius + query_lengths)
+    firsts = np.searchsorted(lengths[rows], query_lengths - margin).clip(max=len(rows) - 1)
+    ends = np.searchsorted(lengths[rows], query_lengths + margin, side="right")
+
+    centre = points[rows[len(rows) // 2]]
+    factors = _right_factor(points[rows] - centre)
     found = []
-    for start in range(0, len(queries), chunk_rows):
-        chunk, limit = queries[start : start + chunk_rows] - centre, radius[start : start + chunk_rows] ** 2
-        squares = squared_distances(chunk, centred)
-        near = np.flatnonzero(squares.min(axis=1) <= limit + allowance(chunk, limit))
-        squares = squares[near]
-        bound = np.partition(squares, last, axis=1)[:, last]
-        query, point = np.nonzero(squares <= (bound + 2 * allowance(chunk[near], bound))[:, None])
-        query, point = start + near[query], rows[point]
+    for chunk in np.array_split(np.argsort(query_lengths), -(-len(queries) // _CHUNK_QUERIES)):
+        first, centred, limit = firsts[chunk].min(), queries[chunk] - centre, radius[chunk] ** 2
+        squares = _left_factor(centred) @ factors[first : max(ends[chunk].max(), first + 1)].T
+        near = squares.min(axis=1) <= limit + allowance(centred, limit)
+        squares, last = squares[near], min(k, squares.shape[1] - 1)
+        bound = np.minimum(np.partition(squares, last, axis=1)[:, last], limit[near])
+        close = np.flatnonzero(squares <= (bound + 2 * allowance(centred[near], bound))[:, None])
+        query, point = np.divmod(close, squares.shape[1])
+        query, point = chunk[near][query], rows[first + point]
         is_other = query_ids[query] != point_ids[point]
         query, point = query[is_other], point[is_other]
         distance = np.sqrt(np.square(queries[query] - points[point]).sum(axis=1))
         best = best_per_query(query, distance, point_ids[point], k)
         found.append((query[best], point[best], distance[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+    query, point, distance = map(np.concatenate, zip(*found))
+    order = np.argsort(query, kind="stable")
+    return query[order], point[order], distance[order]
 
 
 def best_per_query(query: np.ndarray, distance: np.ndarray, point_id: np.ndarray, k: int) -> np.ndarray:
@@ -62,12 +68,20 @@ def _without_surplus_copies(points: np.ndarray, ids: np.ndarray, copies: int) ->
     """Rows left when only the lowest ids of equal points are kept; the others could never win a tie."""
     order = np.lexsort((ids, (points * np.sqrt(np.arange(2, points.shape[1] + 2))).sum(axis=1)))
     differs = np.r_[True, (points[order[1:]] != points[order[:-1]]).any(axis=1)]
-    return np.sort(order[_rank_in_run(np.cumsum(differs)) < copies])
+    return order[_rank_in_run(np.cumsum(differs)) < copies]
 
 
 def _rank_in_run(ascending: np.ndarray) -> np.ndarray:
     return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
 
 
+def _left_factor(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([points, _squared_norms(points), np.ones(len(points))])
+
+
+def _right_factor(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([-2 * points, np.ones(len(points)), _squared_norms(points)])
+
+
 def _squared_norms(points: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", points, points)

@@ -1,4 +1,4 @@
-"""Ratios, arrays of columns, and randomness that a retried task draws again unchanged."""
+"""Ratios, fingerprints, and randomness that a retried task draws again unchanged."""
 
 from collections.abc import Iterable
 
@@ -13,11 +13,6 @@ def ratio(part: Column | str, whole: Column | str) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def double_array(names: Iterable[str]) -> Column:
-    """The named numeric columns as one array, nulls in place."""
-    return F.expr("array({})".format(", ".join(f"double(`{name}`)" for name in names)))
-
-
 def draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A random 64-bit number fixed by a row's keys. Draws for different purposes are independent."""
     return F.xxhash64(F.lit(seed), F.lit(purpose), *keys)

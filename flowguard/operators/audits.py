@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.functions.flows import standard_label
-from flowguard.functions.parsing import parse_day_first, parse_decimal, parse_integer, spells_non_finite, trimmed
+from flowguard.functions.parsing import is_decimal, parse_day_first, parse_integer, spells_non_finite, trimmed
 from flowguard.operators import cleaning
 from flowguard.runtime import local_frame
 from flowguard.schema import COLUMN_TYPES, PORTS
@@ -20,7 +20,7 @@ def cast_outcomes(staged: DataFrame) -> DataFrame:
     converts = (
         F.when(position.isin([names.index(port) for port in PORTS]), parse_integer("text").isNotNull())
         .when(position == names.index("flow_timestamp"), parse_day_first("text").isNotNull())
-        .otherwise(F.abs(parse_decimal("text")) < float("inf"))
+        .otherwise(is_decimal(F.col("text")))
     )
     outcome = (
         F.when(converts, CAST_OUTCOMES.index("converted"))

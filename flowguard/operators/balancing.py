@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.functions.arrays import text_array
 from flowguard.functions.numeric import SEED, draw, uniform
 from flowguard.operators.neighbours import APPROXIMATE, exact_neighbours, nearest_neighbours
 from flowguard.operators.preparation import class_sizes
@@ -128,7 +129,7 @@ def oversample_and_mark(points: DataFrame, targets: Targets, classmates: int = 5
     """The aggressive variant: oversample everywhere, then :func:`mark_kept` real and synthetic points alike."""
     balanced = oversample(points, targets, borderline=False, classmates=classmates, seed=seed).balanced()
     last_id = points.agg(F.max("flow_id")).first()[0] or 0
-    class_no = F.array_position(F.lit(list(targets)).cast("array<string>"), F.col("label"))
+    class_no = F.array_position(text_array(targets), F.col("label"))
     spare_id = last_id + (F.col("synthetic_no").cast("long") - 1) * len(targets) + class_no
     marked = mark_kept(balanced.withColumn("flow_id", F.coalesce("flow_id", spare_id)))
     return marked.withColumn("flow_id", F.when(F.col("synthetic_no") == 0, F.col("flow_id")))

@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flowguard.functions.arrays import text_array
 from flowguard.operators.metric_validation import OK, CheckedExports
 from flowguard.operators.ranking import with_row_numbers
 from flowguard.runtime import checkpoint, collect_bounded, local_frame, measured
@@ -154,7 +155,7 @@ def _model_id() -> Column:
 
 
 def _id_of(name: Column, ids: ClassIds) -> Column:
-    lookup = F.map_from_arrays(F.lit(list(ids)).cast("array<string>"), F.lit(list(ids.values())).cast("array<bigint>"))
+    lookup = F.map_from_arrays(text_array(ids), F.lit(list(ids.values())).cast("array<bigint>"))
     return lookup[name]
 
 

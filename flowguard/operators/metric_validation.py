@@ -7,6 +7,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.functions.arrays import text_array
+from flowguard.functions.parsing import is_decimal
 from flowguard.runtime import broadcast_if_small, checkpoint, measured
 from flowguard.schema import ANOMALY, BINARY_LABEL_IDS, REPORT_SUMMARY_LINES
 from flowguard.sources.metric_exports import LAYOUTS, MATRIX, REPORT, SCORES, SUMMARY, Layout, field, file_names
@@ -14,6 +16,8 @@ from flowguard.sources.metric_exports import LAYOUTS, MATRIX, REPORT, SCORES, SU
 OK = "ok"
 ONE_SIDED = "one_sided"
 
+_FILE = ("run_id", "file_name")
+
 
 @dataclass(frozen=True)
 class CheckedExports:
@@ -30,7 +34,7 @@ class CheckedExports:
     def check(cls, lines: DataFrame, classes: Sequence[str] = (), layouts: Sequence[Layout] = LAYOUTS) -> Self:
         """Judge every file of ``layouts`` in one pass. ``classes`` are those of the multiclass models."""
         expected = F.col("file_name").isin(file_names(layouts))
-        verdict = F.struct("file_name", F.struct("status", "missing_columns", "two_sided"))
+        verdict = F.struct("file_name", F.struct("status", "two_sided"))
         runs = _file_verdicts(lines, classes, layouts).groupBy("run_id").agg(
             F.map_from_entries(F.collect_list(F.when(expected, verdict))).alias("files"), F.max("lines").alias("lines")
         )
@@ -42,7 +46,7 @@ class CheckedExports:
 
         In order: 'missing', 'bad_columns', 'unknown_class', 'bad_shape', 'bad_number', 'ok'.
         """
-        files = self.runs.withColumn("file_name", F.explode(F.lit(file_names(self.layouts))))
+        files = self.runs.withColumn("file_name", F.explode(text_array(file_names(self.layouts))))
         found = files.selectExpr("run_id", "file_name", "inline(array(files[file_name]))")
         return found.withColumn("status", F.coalesce("status", F.lit("missing")))
 
@@ -52,115 +56,105 @@ class CheckedExports:
         statuses = self.statuses()
         if two_sided:
             statuses = statuses.withColumn("status", F.when((status == OK) & ~F.col("two_sided"), ONE_SIDED).otherwise(status))
-        columns = statuses.where(~status.isin(OK, "unknown_class")).select(
-            "run_id", "file_name", "status", F.explode_outer("missing_columns").alias("detail")
+        failed = statuses.where(status != OK).select(*_FILE, "status")
+        names = F.when(F.col("line").isNull(), _matrix_columns()).otherwise(F.array_compact(F.array(*_line_classes())))
+        findings = F.create_map(
+            F.lit("bad_columns"),
+            F.when(F.col("line").isNull(), _missing_columns(self.layouts)),
+            F.lit("unknown_class"),
+            F.array_except(names, _known_classes(self.classes)),
         )
-        unmapped = self.lines.select("run_id", "file_name", F.explode(_unknown_names(self.classes)).alias("detail"))
-        failed = statuses.where(status == "unknown_class").select("run_id", "file_name", "status")
-        return columns.unionByName(failed.join(unmapped.distinct(), ["run_id", "file_name"]))
+        details = self._lines_of(failed).select(*_FILE, F.explode(findings).alias("status", "details"))
+        details = details.select(*_FILE, "status", F.explode("details").alias("detail")).distinct()
+        return failed.join(details, [*_FILE, "status"], "left")
 
     def is_accepted(self, two_sided: bool = False) -> Column:
         """Whether all files of one of :attr:`runs` are ok and, if asked, its scores show both labels on both sides."""
-        usable = "files[name].status <=> 'ok'" + (" AND files[name].two_sided" if two_sided else "")
-        return F.expr(f"forall(split('{','.join(file_names(self.layouts))}', ','), name -> {usable})")
+
+        def is_usable(name: Column) -> Column:
+            verdict = F.col("files")[name]
+            return verdict.status.eqNullSafe(OK) & (verdict.two_sided if two_sided else F.lit(True))
+
+        return F.forall(text_array(file_names(self.layouts)), is_usable)
 
     def lines_of_accepted_runs(self, two_sided: bool = False) -> DataFrame:
         accepted = self.runs.where(self.is_accepted(two_sided)).select("run_id")
         return self.lines.where(_is_data()).join(broadcast_if_small(accepted, self.run_count), "run_id", "left_semi")
 
     def lines_of_ok_files(self) -> DataFrame:
-        key = ["run_id", "file_name"]
-        files = self.statuses().where(F.col("status") == OK).select(*key)
-        files = broadcast_if_small(files, self.run_count * len(file_names(self.layouts)))
-        return self.lines.where(_is_data()).join(files, key, "left_semi")
+        return self._lines_of(self.statuses().where(F.col("status") == OK)).where(_is_data())
+
+    def _lines_of(self, files: DataFrame) -> DataFrame:
+        files = broadcast_if_small(files.select(*_FILE), self.run_count * len(file_names(self.layouts)))
+        return self.lines.join(files, list(_FILE), "left_semi")
 
 
 def _file_verdicts(lines: DataFrame, classes: Sequence[str], layouts: Sequence[Layout]) -> DataFrame:
-    """Lines are judged one by one and merged per file, so that no file has to fit into one task."""
-    required = F.coalesce(*(F.when(k.matches(), F.lit([*k.text_columns, *k.number_columns])) for k in layouts))
-    absent = F.array_except(required.cast("array<string>"), F.coalesce("header", F.array()))
-    is_data, known = F.col("is_data"), _known_classes(classes)
-    line_class = F.when(SCORES.matches(), field("true_label")).otherwise(F.get("fields", 0))
-
-    def known_only(name: Column) -> Column:
-        return F.when(is_data & F.array_contains(known, name), name)
-
-    kinds_of_line = lines.withColumn("is_data", _is_data()).groupBy(
-        "run_id",
-        "file_name",
-        "header",
-        "is_data",
-        known_only(line_class).alias("line_class"),
-        known_only(field("predicted_label")).alias("predicted_class"),
-        (is_data & (F.size("fields") != F.size("header"))).alias("ragged"),
-        (F.size(_unknown_names(classes)) > 0).alias("unknown_class"),
-        (is_data & ~_numbers_are_valid(layouts)).alias("bad_number"),
+    """Lines are judged one by one and merged per class and then per file, so no file has to fit into one task."""
+    known, matrix_columns = _known_classes(classes), _matrix_columns()
+    line_class, predicted_class = _line_classes()
+    on_header, on_data = F.col("line").isNull(), _is_data()
+    has_each_column = (F.size(matrix_columns) == len(classes)) & (matrix_columns == F.array_distinct(matrix_columns))
+    faults = {
+        "bad_columns": (on_header & (F.col("header").isNull() | (F.size(_missing_columns(layouts)) > 0)))
+        | (on_data & (F.size("fields") != F.size("header"))),
+        "unknown_class": on_header & (F.size(F.array_except(matrix_columns, known)) > 0),
+        "bad_shape": on_header & MATRIX.matches() & ~has_each_column,
+        "bad_number": on_data & ~_numbers_are_valid(layouts),
+    }
+    per_class = lines.groupBy(*_FILE, line_class.alias("actual"), predicted_class.alias("predicted")).agg(
+        F.count_if(on_data).alias("lines"), *(F.bool_or(fault).alias(name) for name, fault in faults.items())
     )
-    matrix_columns = _after_first("header")
-    is_square = (F.size(matrix_columns) == len(classes)) & (F.size(F.array_distinct(matrix_columns)) == len(classes))
-    files = kinds_of_line.count().groupBy("run_id", "file_name").agg(
-        F.sum(F.when(is_data, F.col("count")).otherwise(0)).alias("lines"),
-        F.size(F.collect_set("line_class")).alias("line_classes"),
-        F.size(F.collect_set("predicted_class")).alias("predicted_classes"),
-        F.max(absent).alias("missing_columns"),
-        F.bool_or(F.col("header").isNull() | F.col("ragged")).alias("unreadable"),
-        F.bool_or("unknown_class").alias("unknown_class"),
-        F.bool_or(MATRIX.matches() & ~is_square).alias("not_square"),
-        F.bool_or("bad_number").alias("bad_number"),
-    )
-    has_each_class = F.col("line_classes") == F.size(known)
-    bad_shape = (
-        F.col("not_square")
-        | (_has_class_lines() & ~(has_each_class & (F.col("lines") == F.size(known))))
-        | (SUMMARY.matches() & (F.col("lines") != 1))
-    )
-    status = (
-        F.when(F.col("unreadable") | (F.size("missing_columns") > 0), "bad_columns")
-        .when(F.col("unknown_class"), "unknown_class")
-        .when(bad_shape, "bad_shape")
-        .when(F.col("bad_number"), "bad_number")
-        .otherwise(OK)
+
+    size, sides = F.sum("lines"), (F.col("actual"), F.col("predicted"))
+    has_each_line = (size == F.size(known)) & (F.count("actual") == size)
+    across_lines = {
+        "unknown_class": F.bool_or(~F.array_contains(known, sides[0]) | ~F.array_contains(known, sides[1])),
+        "bad_shape": ((REPORT.matches() | MATRIX.matches()) & ~has_each_line) | (SUMMARY.matches() & (size != 1)),
+    }
+    found = [F.when(F.bool_or(name) | across_lines.get(name, F.lit(False)), name) for name in faults]
+    occurs = [F.count_if(side == label) > 0 for side in sides for label in BINARY_LABEL_IDS]
+    return per_class.groupBy(*_FILE).agg(
+        F.coalesce(*found, F.lit(OK)).alias("status"),
+        (~SCORES.matches() | F.least(*occurs)).alias("two_sided"),
+        size.alias("lines"),
     )
-    two_sided = ~SCORES.matches() | (has_each_class & (F.col("predicted_classes") == F.size(known)))
-    return files.withColumns({"status": status, "two_sided": two_sided})
 
 
 def _is_data() -> Column:
-    is_summary_line = REPORT.matches() & F.get("fields", 0).isin(*REPORT_SUMMARY_LINES)
-    return F.col("fields").isNotNull() & ~is_summary_line
+    is_summary_line = REPORT.matches() & _first_field().isin(*REPORT_SUMMARY_LINES)
+    return F.col("line").isNotNull() & ~is_summary_line
 
 
-def _has_class_lines() -> Column:
-    return REPORT.matches() | MATRIX.matches()
+def _first_field() -> Column:
+    return F.substring_index("line", ",", 1)
+
+
+def _line_classes() -> tuple[Column, Column]:
+    """The class that a line is about, and the one that it predicts; null where its layout has none."""
+    leads_with_class = (REPORT.matches() | MATRIX.matches()) & _is_data()
+    true_label, predicted_label = (F.when(SCORES.matches(), field(name)) for name in SCORES.text_columns)
+    return F.when(leads_with_class, _first_field()).otherwise(true_label), predicted_label
+
+
+def _matrix_columns() -> Column:
+    return F.when(MATRIX.matches(), F.slice("header", 2, F.size("header")))
 
 
 def _known_classes(classes: Sequence[str]) -> Column:
     is_binary = F.col("file_name").startswith(ANOMALY.key)
-    return F.when(is_binary, F.lit(list(BINARY_LABEL_IDS))).otherwise(F.lit(list(classes)))
+    return F.when(is_binary, text_array(BINARY_LABEL_IDS)).otherwise(text_array(classes))
 
 
-def _unknown_names(classes: Sequence[str]) -> Column:
-    """The names that a line, or for a row without a line the header, uses as classes although they are none."""
-    names = (
-        F.when(MATRIX.matches() & F.col("fields").isNull(), _after_first("header"))
-        .when(_is_data() & _has_class_lines(), F.slice("fields", 1, 1))
-        .when(_is_data() & SCORES.matches(), F.array(*map(field, SCORES.text_columns)))
-    )
-    return F.array_except(names, _known_classes(classes))
+def _missing_columns(layouts: Sequence[Layout]) -> Column:
+    required = [F.when(kind.matches(), text_array([*kind.text_columns, *kind.number_columns])) for kind in layouts]
+    return F.array_except(F.coalesce(*required), F.coalesce("header", F.array()))
 
 
 def _numbers_are_valid(layouts: Sequence[Layout]) -> Column:
-    def is_finite_decimal(text: Column) -> Column:
-        is_finite = F.abs(text.try_cast("double")) < float("inf")
-        return F.coalesce(text.rlike(r"^[0-9.eE+-]++\z") & is_finite, F.lit(False))
-
-    checks = [
-        F.when(layout.matches(), F.forall(F.array(*map(field, layout.number_columns)), is_finite_decimal))
-        for layout in layouts
-        if layout.number_columns
-    ]
-    return F.coalesce(*checks, F.forall(_after_first("fields"), lambda cell: cell.rlike(r"^[0-9]++\z")))
-
+    def is_valid(layout: Layout) -> Column:
+        if layout == MATRIX:
+            return F.col("line").rlike(r"^[^,]*+(?:,[0-9]++)*+\z")
+        return F.forall(F.array(*map(field, layout.number_columns)), lambda text: is_decimal(text) & ~text.contains(" "))
 
-def _after_first(array: str) -> Column:
-    return F.slice(array, 2, F.size(array))
+    return F.coalesce(*(F.when(layout.matches(), is_valid(layout)) for layout in layouts))

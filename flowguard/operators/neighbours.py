@@ -29,7 +29,7 @@ BROADCAST_POINTS = 50_000
 CELL_POINTS = 4_096
 SHARD_POINTS = 8_192
 
-_MOST_PIVOTS = 512
+MOST_PIVOTS = 512
 _MOST_LEVELS = 32
 _FAR = 1e150
 _PAIRS = "flow_id bigint, label string, neighbour_id bigint, neighbour_label string, distance double"
@@ -121,9 +121,9 @@ def _build_cells(points: DataFrame, k: int) -> tuple[DataFrame, list[_Level]]:
 
 def _draw_pivots(points: DataFrame, k: int) -> DataFrame:
     """Random points of each cell: enough for children well below the limit, as their sizes vary widely."""
-    wanted = F.greatest(F.least(F.ceil(F.col("count") * 10 / CELL_POINTS), F.lit(_MOST_PIVOTS)), F.lit(k + 2))
+    wanted = F.greatest(F.least(F.ceil(F.col("count") * 10 / CELL_POINTS), F.lit(MOST_PIVOTS)), F.lit(k + 2))
     lot = uniform(SEED, "pivot", "cell", "flow_id")
-    drawn = first_rows(points.where(lot < 4 * wanted / F.col("count")), "pivot_no", ["cell"], [lot], _MOST_PIVOTS)
+    drawn = first_rows(points.where(lot < 4 * wanted / F.col("count")), "pivot_no", ["cell"], [lot], MOST_PIVOTS)
     child = F.concat_ws("/", "cell", "pivot_no").alias("child")
     return drawn.where(F.col("pivot_no") <= wanted).select("cell", child, "inputs")
 

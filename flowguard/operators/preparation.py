@@ -11,8 +11,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.numeric import double_array
-from flowguard.operators.quantiles import approximate_quantiles, exact_quantiles
+from flowguard.functions.arrays import double_array, text_array
+from flowguard.operators.quantiles import column_quantiles
 from flowguard.runtime import collect_bounded, concurrently
 from flowguard.schema import CATEGORIES, FEATURES
 from flowguard.sources.artifacts import load_rows, save_rows
@@ -56,13 +56,11 @@ class RobustScaler:
 
     @classmethod
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES, exact: bool = True) -> Self:
-        find_quantiles = exact_quantiles if exact else approximate_quantiles
-        scales = {name: FeatureScale(name, 0, None, None, None, 1.0) for name in features}
-        for row in find_quantiles(train, features, [0.25, 0.5, 0.75]).collect():
-            if row.value_count:
-                q1, median, q3 = row.quantiles
-                scales[row.feature] = FeatureScale(row.feature, row.value_count, q1, median, q3, (q3 - q1) or 1.0)
-        return cls(tuple(scales.values()))
+        scales = []
+        for name, (count, quartiles) in column_quantiles(train, features, [0.25, 0.5, 0.75], exact).items():
+            q1, median, q3 = quartiles or (None, None, None)
+            scales.append(FeatureScale(name, count, q1, median, q3, q3 - q1 if q3 != q1 else 1.0))
+        return cls(tuple(scales))
 
     def scaled(self) -> Column:
         """The scaled features as an array, nulls in place."""
@@ -101,10 +99,8 @@ class MedianImputer:
     def fit(cls, train: DataFrame, test: DataFrame, columns: Sequence[str]) -> Self:
         """Find the medians of just those columns that have a gap on either side."""
         gappy = columns_with_gaps(train.unionByName(test), columns)
-        medians = dict.fromkeys(gappy)
-        if gappy:
-            medians.update((row.feature, row.quantiles[0]) for row in exact_quantiles(train, gappy, [0.5]).collect())
-        return cls(medians)
+        found = column_quantiles(train, gappy, [0.5]) if gappy else {}
+        return cls({name: median[0] if count else None for name, (count, median) in found.items()})
 
     def fill(self, flows: DataFrame) -> DataFrame:
         """Filled columns become doubles, since a median may lie between two whole numbers."""
@@ -153,7 +149,7 @@ class OneHotEncoder:
 
     def encode(self, flows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """One row per flow and indicator, with its ``column_name``."""
-        named = F.map_from_arrays(_text_array(self.names), self.indicators(flows.columns))
+        named = F.map_from_arrays(text_array(self.names), self.indicators(flows.columns))
         return flows.select(*ids, F.explode(named).alias("column_name", "indicator"))
 
     def save(self, store: TableStore) -> None:
@@ -178,10 +174,10 @@ class ClassList:
 
     def encode(self, label: Column) -> Column:
         """The class's number, or null for a class that training never saw."""
-        return (F.nullif(F.array_position(_text_array(self.labels), label), F.lit(0)) - 1).cast("int")
+        return (F.nullif(F.array_position(text_array(self.labels), label), F.lit(0)) - 1).cast("int")
 
     def decode(self, index: Column) -> Column:
-        return F.get(_text_array(self.labels), index)
+        return F.get(text_array(self.labels), index)
 
     def save(self, store: TableStore) -> None:
         save_rows(store, self.TABLE, [(label,) for label in self.labels], "label string")
@@ -267,7 +263,3 @@ class Preparation:
 
 def _array(items: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(items)})")
-
-
-def _text_array(texts: Sequence[str]) -> Column:
-    return F.lit(list(texts)).cast("array<string>")

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.operators.quantiles import column_statistics, exact_quantiles, sketch_sql
+from flowguard.functions.arrays import double_array, text_array
+from flowguard.operators.quantiles import approximate_quantiles, grouped_quantiles
 from flowguard.runtime import checkpoint
 from flowguard.schema import ATTACK, FEATURES
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+PERCENTILE_ERROR = 0.002
 
 
 def hourly_profile(flows: DataFrame) -> DataFrame:
@@ -33,27 +35,27 @@ def port_profile(flows: DataFrame) -> DataFrame:
         F.sum(F.when(is_attack, F.col("count")).otherwise(0)).alias("attack_flows"),
         F.min_by("attack", F.when(is_attack, F.struct(-F.col("count"), "attack"))).alias("top_attack"),
     )
-    quantiles = exact_quantiles(flows, ["flow_duration", "flow_bytes_s"], [0.5, 0.95], by=["destination_port"])
+    quantiles = grouped_quantiles(flows, ["flow_duration", "flow_bytes_s"], [0.5, 0.95], by=["destination_port"])
     rates = quantiles.groupBy("destination_port").agg(
         F.max(F.when(F.col("feature") == "flow_duration", F.col("quantiles")[0])).alias("median_duration"),
         F.max(F.when(F.col("feature") == "flow_bytes_s", F.col("quantiles")[1])).alias("p95_bytes_s"),
     )
-    return counts.join(rates, "destination_port")
+    return counts.join(rates, "destination_port", "left")
 
 
 def feature_profile(flows: DataFrame) -> DataFrame:
     """Per class and numeric feature: exact moments and range, and approximate percentiles."""
-    statistics = {
-        "value_count": "count({0})",
-        "null_count": "count(*) - count({0})",
-        "mean_value": "avg({0})",
-        "std_value": "stddev_samp({0})",
-        "min_value": "min({0})",
-        "max_value": "max({0})",
-        "percentiles": sketch_sql(list(PERCENTILES.values())),
-    }
-    profile = column_statistics(flows, FEATURES, statistics, by=["label"])
-    # Merging partial means leaves rounding noise in the deviation of a constant feature.
-    deviation = F.expr("if(value_count > 1 AND min_value = max_value, 0D, std_value)")
-    percentiles = {name: F.col("percentiles")[i] for i, name in enumerate(PERCENTILES)}
-    return profile.withColumns({"std_value": deviation, **percentiles}).drop("percentiles")
+    cells = flows.select("label", F.posexplode(double_array(FEATURES)).alias("position", "value"))
+    moments = cells.groupBy("label", "position").agg(
+        F.count("value").alias("value_count"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.avg("value").alias("mean_value"),
+        # Merging partial means leaves rounding noise in the deviation of a constant feature.
+        F.expr("if(count(value) > 1 AND min(value) = max(value), 0D, stddev_samp(value))").alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    )
+    moments = moments.withColumn("feature", text_array(FEATURES)[F.col("position")]).drop("position")
+    percentiles = approximate_quantiles(flows, FEATURES, list(PERCENTILES.values()), ["label"], PERCENTILE_ERROR)
+    named = [F.col("quantiles")[i].alias(name) for i, name in enumerate(PERCENTILES)]
+    return moments.join(percentiles.select("label", "feature", *named), ["label", "feature"])

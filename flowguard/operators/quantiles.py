@@ -1,91 +1,103 @@
-"""Exact and approximate quantiles of many columns at once, per group.
+"""Exact and approximate quantiles of many columns at once.
 
-Both give one row per group and column: the ``by`` columns, ``feature`` (the column's name),
-``value_count`` (its non-null values) and ``quantiles`` (one per fraction, null without values).
+An exact quantile is interpolated linearly at position ``p * (n - 1)`` of the n sorted values.
+Spark's own ``percentile`` would gather all of them in one task. Nulls and NaN are skipped.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.numeric import double_array
+from flowguard.functions.arrays import double_array, text_array
 from flowguard.operators.ranking import with_running_totals
-from flowguard.runtime import broadcast_if_small, checkpoint, join_null_safe, measured
+from flowguard.operators.sketches import values_at_ranks
+from flowguard.runtime import broadcast_if_small, checkpoint, join_null_safe, local_frame, measured
 
-# A sketch is off by at most 1 / SKETCH_ACCURACY of the rows.
-SKETCH_ACCURACY = 10_000
+# The share of the rows by which the rank of an approximate quantile may be off.
+RANK_ERROR = 0.0005
 
-# A bracket reaches this share of the rows to either side of a quantile. From BRACKET_MIN_VALUES on,
-# that covers the sketch's error and the two ranks that are interpolated.
-BRACKET_MARGIN = 0.001
-BRACKET_MIN_VALUES = 2_500
 
+class Quantiles(NamedTuple):
+    """A column's number of values and, unless that is 0, one quantile per fraction."""
 
-def column_statistics(
-    frame: DataFrame, columns: Sequence[str], statistics: Mapping[str, str], by: Sequence[str] = ()
-) -> DataFrame:
-    """Apply SQL aggregates, in which ``{0}`` stands for the column, to all ``columns`` in one pass.
+    value_count: int = 0
+    values: Sequence[float] | None = None
+
+
+def column_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], exact: bool = True
+) -> dict[str, Quantiles]:
+    """The quantiles of whole columns, in one pass if approximate and in at most two if exact.
 
-    Rows are aggregated while they are wide; only the results are turned into one row per column.
+    A sketch brackets each exact quantile. The second pass just counts the values outside the
+    brackets, so that only the few inside them are shuffled and ranked.
     """
 
-    def described(column: str) -> str:
-        values = ", ".join(f"{sql.format(f'double(`{column}`)')} AS {name}" for name, sql in statistics.items())
-        return f"struct('{column}' AS feature, {values})"
+    def bracket_ranks(count: int) -> list[int]:
+        positions = [fraction * (count - 1) for fraction in fractions]
+        return [rank for at in positions for rank in (math.floor(at) - int(RANK_ERROR * count), math.ceil(at))]
 
-    wide = frame.groupBy(*by).agg(F.expr(f"array({', '.join(map(described, columns))})").alias("statistics"))
-    return wide.select(*by, F.inline("statistics"))
+    found = dict.fromkeys(columns, Quantiles())
+    if not exact:
+        return found | _collected(approximate_quantiles(frame, columns, fractions))
 
+    unsettled = {}
+    for name, (count, edges) in _collected(values_at_ranks(frame, columns, bracket_ranks, RANK_ERROR)).items():
+        found[name] = Quantiles(count, edges[::2])
+        if edges[::2] != edges[1::2]:
+            unsettled[name] = (count, sorted(edges[::2]), sorted(edges[1::2]))
+    if not unsettled:
+        return found
 
-def sketch_sql(fractions: Sequence[float]) -> str:
-    """The :func:`column_statistics` aggregate for approximate quantiles."""
-    return f"percentile_approx({{0}}, array({', '.join(f'{p!r}D' for p in fractions)}), {SKETCH_ACCURACY})"
+    schema = "position int, value_count bigint, lows array<double>, highs array<double>"
+    brackets = local_frame(frame.sparkSession, [(i, *row) for i, row in enumerate(unsettled.values())], schema)
+    # Moving the other values to a bracket's edge keeps their order, and with it the ranks inside the brackets.
+    cases = " ".join(f"WHEN value <= highs[{i}] THEN greatest(value, lows[{i}])" for i in range(len(fractions)))
+    coarse = F.expr(f"CASE {cases} ELSE highs[{len(fractions) - 1}] END")
+    values = _values(frame, list(unsettled)).join(F.broadcast(brackets), "position").withColumn("value", coarse)
+    most_inside = len(fractions) * (3 + int(2 * RANK_ERROR * max(count for count, _ in found.values())))
+    return found | _collected(_rank_and_interpolate(values, list(unsettled), fractions, most_inside))
 
 
 def approximate_quantiles(
-    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str] = ()
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str] = (), error: float = RANK_ERROR
 ) -> DataFrame:
-    """Quantiles from mergeable sketches, in one pass."""
-    return column_statistics(frame, columns, {"value_count": "count({0})", "quantiles": sketch_sql(fractions)}, by)
+    """Per group and column: ``feature``, ``value_count`` and ``quantiles``, which is null without values."""
+    return values_at_ranks(frame, columns, lambda count: [math.ceil(p * count) - 1 for p in fractions], error, by)
 
 
-def exact_quantiles(
-    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str] = ()
-) -> DataFrame:
-    """Quantiles interpolated linearly at position ``p * (n - 1)`` of the sorted values, in two passes.
+def grouped_quantiles(frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Exact quantiles for any number of groups of any size; a group's column without values gives no row."""
+    key, values = [*by, "position"], _values(frame, columns, by)
+    sizes = values.groupBy(*key).agg(F.count("*").alias("value_count"))
+    sizes, seen = measured(sizes, checkpoint, largest=F.max("value_count"))
+    values = join_null_safe(values, broadcast_if_small(sizes, seen["rows"]), key)
+    return _rank_and_interpolate(values, columns, fractions, seen["largest"] or 0, by)
 
-    Spark's ``percentile`` gathers all values of a group in one task. Here a sketch first brackets
-    each quantile. The second pass only counts the values between the brackets, so that just the
-    few inside them are shuffled and ranked.
-    """
-    edges = [min(max(p + side * BRACKET_MARGIN, 0.0), 1.0) for p in sorted(fractions) for side in (-1, 1)]
-    names = F.split(F.lit(",".join(columns)), ",")
-    sketches = approximate_quantiles(frame, columns, edges, by).withColumnRenamed("quantiles", "edges")
-    sketches = sketches.withColumn("position", (F.array_position(names, F.col("feature")) - 1).cast("int"))
-    sketches, seen = measured(sketches, checkpoint, most_values=F.max("value_count"))
 
-    key = [*by, "position"]
-    values = frame.select(*by, F.posexplode(double_array(columns)).alias("position", "value"))
-    bracketed = join_null_safe(values, broadcast_if_small(sketches, seen["rows"]), key)
-    counts = bracketed.groupBy(*key, "value_count", _coarsened(len(fractions)).alias("value")).count()
+def _values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    cells = frame.select(*by, F.posexplode(double_array(columns)).alias("position", "value"))
+    return cells.where("value IS NOT NULL AND NOT isnan(value)")
 
-    bracket_values = int(3 * BRACKET_MARGIN * len(fractions) * (seen["most_values"] or 0))
-    ranked = with_running_totals(
-        counts, key, [F.col("value").asc_nulls_last()], {"up_to": F.col("count")}, BRACKET_MIN_VALUES + bracket_values
-    )
-    found = ranked.groupBy(*key, "value_count").agg(F.array(*map(_interpolated, fractions)).alias("quantiles"))
-    return found.select(*by, names[F.col("position")].alias("feature"), "value_count", "quantiles")
 
-
-def _coarsened(brackets: int) -> Column:
-    """A value inside a bracket as it is, any other moved to a bracket's edge. This keeps the order of values."""
-    cases = " ".join(f"WHEN value <= edges[{2 * i + 1}] THEN greatest(value, edges[{2 * i}])" for i in range(brackets))
-    keep = f"value IS NULL OR value_count < {BRACKET_MIN_VALUES}"
-    return F.expr(f"CASE WHEN {keep} THEN value {cases} ELSE edges[{2 * brackets - 1}] END")
+def _rank_and_interpolate(
+    values: DataFrame, columns: Sequence[str], fractions: Sequence[float], most_distinct: int, by: Sequence[str] = ()
+) -> DataFrame:
+    key = [*by, "position", "value_count"]
+    counts = values.groupBy(*key, "value").count()
+    ranked = with_running_totals(counts, key, ["value"], {"up_to": F.col("count")}, most_distinct)
+    found = ranked.groupBy(*key).agg(F.array(*map(_interpolated, fractions)).alias("quantiles"))
+    return found.select(*by, text_array(columns)[F.col("position")].alias("feature"), "value_count", "quantiles")
 
 
 def _interpolated(fraction: float) -> Column:
     position = f"({fraction!r}D * (value_count - 1))"
     below, above = (f"min(value) FILTER (WHERE up_to > {side}({position}))" for side in ("floor", "ceil"))
     return F.expr(f"{below} + ({position} - floor({position})) * ({above} - {below})")
+
+
+def _collected(quantiles: DataFrame) -> dict[str, Quantiles]:
+    return {row.feature: Quantiles(row.value_count, row.quantiles) for row in quantiles.collect() if row.value_count}

@@ -8,11 +8,7 @@ from pyspark.sql import functions as F
 
 from flowguard.detectors.boosting import FULL_SCHEDULE
 from flowguard.detectors.boosting_fit import BoostingSettings
-from flowguard.detectors.signatures import labels_outside
-from flowguard.operators import star
-from flowguard.operators.metric_facts import class_ids
 from flowguard.plans import ingest, maintenance, metric_warehouse, rebuild, training
-from flowguard.runtime import local_frame
 from flowguard.sources.metric_exports import read_export_folder
 from flowguard.sources.store import TableStore
 
@@ -51,10 +47,6 @@ def _load_captures(store: TableStore, folder: str) -> DataFrame:
 
 def _rebuild_warehouse(store: TableStore) -> DataFrame:
     rebuild.rebuild(store, ingest.read_loaded(store))
-    # The rules may name a class that no captured flow has, and its confusion facts need an id as well.
-    if missing := labels_outside(class_ids(store.read(star.LABEL.table, star.LABEL.schema))):
-        labels = local_frame(store.spark, [(label,) for label in missing], "member string")
-        maintenance.add_members(store, labels.withColumns({"dimension": F.lit(star.LABEL.name), "flows": F.lit(0)}))
     dimensions = {dimension.table: table for dimension, table in rebuild.read_dimensions(store).items()}
     flows = {rebuild.FLAT_TABLE: store.read(rebuild.FLAT_TABLE), rebuild.FACT_TABLE: rebuild.read_facts(store, "record_id")}
     return _row_counts({**dimensions, **flows})
@@ -62,14 +54,14 @@ def _rebuild_warehouse(store: TableStore) -> DataFrame:
 
 def _train_detectors(store: TableStore, run_id: int, settings: BoostingSettings) -> DataFrame:
     flows = store.read(rebuild.FLAT_TABLE).withColumnRenamed("record_id", "flow_id")
-    classes = list(class_ids(store.read(star.LABEL.table, star.LABEL.schema)))
-    comparison = training.train_all(training.RunFolders.within(store, run_id), flows, settings, classes)
+    options = training.TrainingOptions(boosting=settings, listed_classes=maintenance.reportable_classes(store))
+    comparison = training.train_all(training.RunFolders.within(store, run_id), flows, options)
     return _row_counts({"model_comparison": store.replace_partition("model_comparison", "run_id", run_id, comparison)})
 
 
 def _load_metrics(store: TableStore, run_id: int) -> DataFrame:
     lines = read_export_folder(store.spark, store.path(training.EXPORTS_FOLDER))
-    loaded = metric_warehouse.load_all(store, lines, store.read(star.LABEL.table, star.LABEL.schema))
+    loaded = metric_warehouse.load_all(store, lines, rebuild.read_labels(store))
     return loaded.where(F.col("run_id") == run_id).select("table_name", "row_count")
 
 

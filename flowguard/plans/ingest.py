@@ -72,7 +72,7 @@ def _stage(store: TableStore, lines: DataFrame) -> None:
     staged = flows.selectExpr(record_id, *fields, "source_day", "source_file")
 
     reason = F.when(header_fits, "wrong_field_count").otherwise(status).alias("reason")
-    rejected = lines.where(~is_flow & (has_line | (status != "loaded")))
+    rejected = lines.where(~is_flow & (has_line | ((F.col("line_no") == 1) & (status != "loaded"))))
     rejected = rejected.select("source_file", F.when(has_line, F.col("line_no")).alias("line_no"), "line", reason)
 
     load_no = len(store.finished_partitions(LOAD_LOG, "load_no")) + 1

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowguard.detectors.cascade import VERDICT_COLUMNS, Cascade, upload_summary
 from flowguard.detectors.signatures import DEFAULT_THRESHOLDS, Thresholds
+from flowguard.functions.parsing import quoted
 from flowguard.sources.csv_files import read_uploads
 from flowguard.sources.store import TableStore
 
@@ -35,7 +36,7 @@ def score_flows(flows: DataFrame, models: TableStore, reports: TableStore, tuned
 
 def preview(verdicts: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first rows of a report, verdict columns first."""
-    others = [verdicts[position] for position, name in enumerate(verdicts.columns) if name not in VERDICT_COLUMNS]
+    others = [quoted(name) for name in verdicts.columns if name not in VERDICT_COLUMNS]
     return verdicts.select(*VERDICT_COLUMNS, *others).limit(rows)
 
 

@@ -6,8 +6,7 @@ The flows are always split first, so that nothing is fitted on a test flow.
 """
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple, Self
 
@@ -47,6 +46,29 @@ class RunFolders:
         return cls(store.child(f"{MODELS_FOLDER}/run_id={run_id:d}"), run_exports(store.child(EXPORTS_FOLDER), run_id))
 
 
+@dataclass(frozen=True)
+class TrainingOptions:
+    """``balancing`` is one of :data:`BALANCING_METHODS`.
+
+    With a ``contamination``, the anomaly detector flags that share of the train flows instead of all
+    with a positive score. The multiclass exports show ``listed_classes`` even if no flow has them.
+    """
+
+    boosting: BoostingSettings = FULL_SCHEDULE
+    balancing: str = "borderline"
+    contamination: float | None = None
+    listed_classes: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if self.balancing not in BALANCING_METHODS:
+            raise ValueError(f"Unknown balancing method {self.balancing!r}; choose from {BALANCING_METHODS}.")
+        if self.contamination is not None and not 0 <= self.contamination <= 1:
+            raise ValueError(f"contamination must be a share from 0 to 1, not {self.contamination}.")
+
+
+DEFAULT_OPTIONS = TrainingOptions()
+
+
 class Outcome(NamedTuple):
     """Every flow with its split and, on the test side, the verdict; and the one-row summary of the test."""
 
@@ -61,25 +83,19 @@ def labelled_flows(flat_table: DataFrame) -> tuple[DataFrame, int]:
     return flat_table.where(is_labelled()), kept
 
 
-def train_all(
-    run: RunFolders, flat_table: DataFrame, settings: BoostingSettings = FULL_SCHEDULE, listed_classes: Sequence[str] = ()
-) -> DataFrame:
-    """Run all three detectors and export the table that compares them.
-
-    The multiclass exports list ``listed_classes`` even if no flow has them.
-    """
+def train_all(run: RunFolders, flat_table: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> DataFrame:
+    """Run all three detectors, and export and return the table that compares them."""
     flows, flow_count = labelled_flows(flat_table)
 
     def multiclass() -> list[Outcome]:
         split = with_split(flows)
-        boosted = run_classifier(run, split, settings, listed_classes=listed_classes)
-        classes = [*ClassList.load(run.models).labels, *listed_classes]
-        if unseen := signatures.labels_outside(classes):
+        boosted = run_classifier(run, split, options)
+        if unseen := signatures.labels_outside(ClassList.load(run.models).labels):
             log.warning("The rules can give labels that training never saw: %s", unseen)
-        return [boosted, run_signatures(run, split, [*classes, *unseen])]
+        return [boosted, run_signatures(run, split, replace(options, listed_classes=(*options.listed_classes, *unseen)))]
 
     outcomes, anomalies = concurrently(
-        flows.sparkSession, multiclass, lambda: run_anomaly_detector(run, with_split(flows, "binary_label"))
+        flows.sparkSession, multiclass, lambda: run_anomaly_detector(run, with_split(flows, "binary_label"), options)
     )
     summaries = reduce(DataFrame.unionByName, (outcome.summary for outcome in (*outcomes, anomalies)))
     run.exports.export_csv(COMPARISON_FILE, with_summary_headings(summaries).coalesce(1))
@@ -87,34 +103,25 @@ def train_all(
     return summaries.select("model", "task", *sizes, *SUMMARY_HEADINGS)
 
 
-def run_signatures(run: RunFolders, split: DataFrame, classes: Sequence[str] | None = None) -> Outcome:
+def run_signatures(run: RunFolders, split: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> Outcome:
     """Tune the rules on the train side of flows split by label, and label the test side.
 
-    ``classes`` defaults to the run's saved class list and, without one, to the standard classes.
+    They are evaluated on the run's saved class list and, without one, on the standard classes.
     """
-    if classes is None:
-        classes = ClassList.load(run.models).labels if run.models.has(ClassList.TABLE) else STANDARD_CLASSES
+    known = ClassList.load(run.models).labels if run.models.has(ClassList.TABLE) else STANDARD_CLASSES
+    classes = [*known, *options.listed_classes]
     if missing := signatures.labels_outside(classes):
         raise ValueError(f"The class list lacks {missing}, which the signature rules can give.")
 
     limits = signatures.tune(sides(split)[0])
     limits.save(run.models)
-    flows = signatures.apply_rules(split, limits).select(
-        "flow_id",
-        "label",
-        "split",
-        F.lit(limits.scan_duration_max).alias("duration_max"),
-        F.lit(limits.flood_packets_s_min).alias("packets_s_min"),
-        F.when(F.col("split") == TEST, F.col("predicted_label")).alias("predicted_label"),
-    )
+    verdict = F.when(F.col("split") == TEST, F.col("predicted_label")).alias("predicted_label")
+    flows = signatures.apply_rules(split, limits).select("flow_id", "label", "split", *limits.tuned_columns(), verdict)
     return Outcome(flows, export_evaluation(run.exports, SIGNATURES, _predictions(flows, "label"), classes))
 
 
-def run_anomaly_detector(run: RunFolders, split: DataFrame, contamination: float | None = None) -> Outcome:
-    """Fit the forest, without labels, on the train side of flows split by binary label, and score the test side.
-
-    With a ``contamination``, scores are shifted so that this share of the train flows lies above 0.
-    """
+def run_anomaly_detector(run: RunFolders, split: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> Outcome:
+    """Fit the forest, without labels, on the train side of flows split by binary label, and score the test side."""
     train, _ = sides(split)
     scaler, (attack_ratio,), gappy = concurrently(
         split.sparkSession,
@@ -124,8 +131,8 @@ def run_anomaly_detector(run: RunFolders, split: DataFrame, contamination: float
     )
     forest = IsolationForest.fit(train, scaler)
     log.info("Attack ratio of the train flows: %.4f; columns filled with their median: %s", attack_ratio, gappy)
-    if contamination is not None:
-        forest = forest.with_contamination(train, contamination)
+    if options.contamination is not None:
+        forest = forest.with_contamination(train, options.contamination)
 
     scored = split.select("flow_id", "binary_label", "split", forest.score(split, F.col("split") == TEST).alias("anomaly_score"))
     flows = checkpoint(scored.withColumn("predicted_label", alarm_label(F.col("anomaly_score"))))
@@ -139,13 +146,7 @@ def run_anomaly_detector(run: RunFolders, split: DataFrame, contamination: float
     return Outcome(flows, summary)
 
 
-def run_classifier(
-    run: RunFolders,
-    split: DataFrame,
-    settings: BoostingSettings = FULL_SCHEDULE,
-    method: str = "borderline",
-    listed_classes: Sequence[str] = (),
-) -> Outcome:
+def run_classifier(run: RunFolders, split: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> Outcome:
     """Prepare and balance the train side of flows split by label, boost on it, and classify the test side."""
     train, test = sides(split)
     preparation, repeats, gappy = concurrently(
@@ -157,11 +158,15 @@ def run_classifier(
     log.info("%d of %d test flows (share %s) repeat a train flow's features", repeats[1], repeats[0], repeats[2])
     log.info("Columns filled with their train median: %s", gappy)
 
-    balanced = balance(training_points(train, preparation), method)
-    classifier = BoostedClassifier.fit(balanced, preparation.input_names, settings)
+    points = training_points(train, preparation)
+    if options.balancing == "borderline":
+        balanced = oversample_borders(points).balanced()
+    else:
+        balanced = oversample_and_mark(points).where("kept")
+    classifier = BoostedClassifier.fit(balanced, preparation.input_names, options.boosting)
     predicted = classifier.predict(split, F.when(F.col("split") == TEST, preparation.inputs(split)))
     flows = checkpoint(predicted.select("flow_id", "label", "split", "predicted_label", "confidence"))
-    classes = [*classifier.classes.labels, *listed_classes]
+    classes = [*classifier.classes.labels, *options.listed_classes]
     summary, *_ = concurrently(
         split.sparkSession,
         lambda: export_evaluation(run.exports, BOOSTED, _predictions(flows, "label"), classes),
@@ -177,13 +182,6 @@ def training_points(train: DataFrame, preparation: Preparation) -> DataFrame:
     return checkpoint(preparation.points(train))
 
 
-def balance(points: DataFrame, method: str = "borderline") -> DataFrame:
-    """The balanced training set by one of :data:`BALANCING_METHODS`, with targets from the real class sizes."""
-    if method not in BALANCING_METHODS:
-        raise ValueError(f"Unknown balancing method {method!r}; choose from {BALANCING_METHODS}.")
-    return oversample_borders(points).balanced() if method == "borderline" else oversample_and_mark(points).where("kept")
-
-
 def oversample_borders(points: DataFrame) -> balancing.Oversampling:
     oversampling = balancing.oversample(points, _targets(points))
     _warn_of_shortfalls(oversampling.targets, oversampling.sizes_after())

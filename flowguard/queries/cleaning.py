@@ -47,7 +47,7 @@ def deduplicate_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedup_protocol_collisions(spark: SparkSession, folder: str) -> DataFrame:
     """Flows that deduplication merges across protocols, because its key leaves the protocol out."""
-    return audits.protocol_collisions(_repaired(spark, folder))
+    return audits.protocol_collisions(cleaning.type_and_repair(cleaning.keep_measures(_staged(spark, folder))))
 
 
 def reject_invalid_flows(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,4 +83,4 @@ def _staged(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _repaired(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.repair_clock(cleaning.type_flows(_staged(spark, folder)))
+    return cleaning.type_and_repair(_staged(spark, folder))

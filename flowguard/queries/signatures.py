@@ -1,6 +1,7 @@
 """The signature rules: their verdicts, their tuning and how well they do."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowguard.detectors import signatures
 from flowguard.operators import evaluation
@@ -19,12 +20,14 @@ def signature_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def tune_signature_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The scan and flood limits as exact percentiles of the training flows."""
-    return signatures.tuning_table(train_flows(spark, folder))
+    train = train_flows(spark, folder)
+    limits = signatures.tune(train)
+    return train.agg(F.count("*").alias("flows"), *limits.tuned_columns())
 
 
 def approx_signature_thresholds(spark: SparkSession, folder: str) -> DataFrame:
     """The same two limits, approximately, per capture session, to see how they drift."""
-    return signatures.tuning_table(train_flows(spark, folder), by=["source_day"], exact=False)
+    return signatures.threshold_drift(train_flows(spark, folder), by=["source_day"])
 
 
 def tuned_signature_report(spark: SparkSession, folder: str) -> DataFrame:

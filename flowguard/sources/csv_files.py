@@ -1,11 +1,10 @@
 """Quoted CSV as exchanged with people and other tools: extracts going out, uploads coming in."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from flowguard.functions.parsing import parse_day_first
 from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES
@@ -19,20 +18,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
-VERBATIM_OPTIONS = {**WRITE_OPTIONS, "quote": "", "sep": "\x1f"}
 _READ_OPTIONS = {**_DIALECT, "header": True, "multiLine": True}
 
 
-def csv_line(fields: Column) -> Column:
-    """An array of texts as one CSV line, quoted where needed."""
-
-    def quoted(text: Column) -> Column:
-        escaped = F.format_string('"%s"', F.replace(text, F.lit('"'), F.lit('""')))
-        return F.when(text.rlike('[",\\r\\n]'), escaped).otherwise(text)
-
-    return F.array_join(F.transform(fields, quoted), ",", "")
-
-
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a CSV export. A header or value that does not fit ``schema`` fails the read."""
     return spark.read.options(**_READ_OPTIONS).csv(path, schema, mode="FAILFAST", enforceSchema=False)
@@ -47,9 +35,9 @@ def read_uploads(spark: SparkSession, path: str, quoted_line_breaks: bool = True
     return _typed_uploads(reader.csv(path, multiLine=quoted_line_breaks, enforceSchema=False))
 
 
-def stream_uploads(spark: SparkSession, folder: str, headings: Sequence[str]) -> DataFrame:
-    """Watch a folder for uploads that all have the given header."""
-    schema = StructType([StructField(heading, StringType()) for heading in headings])
+def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Watch a folder for uploads. It must hold one already, whose header all later ones share."""
+    schema = spark.read.options(**_READ_OPTIONS).csv(folder).schema
     return _typed_uploads(spark.readStream.options(**_READ_OPTIONS).csv(folder, schema, enforceSchema=False))
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowguard.runtime import spread
 from flowguard.schema import ANOMALY, BOOSTED, DETECTORS, REPORT_HEADINGS, SIGNATURES, SUMMARY_HEADINGS, Detector
 from flowguard.sources.store import TableStore
 from flowguard.sources.text_files import lines_of_scan, lines_of_texts, scan_folder
@@ -53,7 +54,7 @@ def read_export_table(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Files of other ``layouts`` are not parsed, but still show that their run exists.
     """
     text = F.when(F.col("file_name").isin(file_names(layouts)), F.col("csv_text")).otherwise("")
-    return _with_fields(lines_of_texts(files.select("run_id", "file_name", text.alias("csv_text")), _split))
+    return _with_fields(lines_of_texts(spread(files.select("run_id", "file_name", text.alias("csv_text"))), _split))
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,4 +75,4 @@ def _split(line: Column) -> Column:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("run_id", "file_name", "header", _split(F.col("line")).alias("fields"))
+    return lines.select("run_id", "file_name", "header", "line", _split(F.col("line")).alias("fields"))

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flowguard.runtime import concurrently
+from flowguard.schema import MEASURES
 from flowguard.session import shared_folder
-from flowguard.sources.csv_files import VERBATIM_OPTIONS, WRITE_OPTIONS
+from flowguard.sources.csv_files import WRITE_OPTIONS
+
+# Building dictionaries of the measures takes nearly half of a write's time and saves under a tenth of its size.
+_PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in MEASURES}
 
 
 @dataclass(frozen=True)
@@ -52,7 +56,7 @@ class TableStore:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return what was written."""
-        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer = frame.write.options(partitionOverwriteMode="static", **_PARQUET_OPTIONS)
         writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
         return self.read(name, frame.schema)
 
@@ -62,7 +66,7 @@ class TableStore:
         return dict(zip(tables, written))
 
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        frame.write.parquet(self.path(name), mode="append", partitionBy=list(partition_by))
+        frame.write.options(**_PARQUET_OPTIONS).parquet(self.path(name), mode="append", partitionBy=list(partition_by))
 
     def replace_partition(
         self, name: str, column: str, value: int, frame: DataFrame, partition_by: Sequence[str] = ()
@@ -75,11 +79,6 @@ class TableStore:
         frame.write.options(**WRITE_OPTIONS).csv(self.path(name), mode="overwrite", header=header)
         return self.path(name)
 
-    def export_lines(self, name: str, lines: DataFrame) -> str:
-        """Like :meth:`export_csv`, for a single column of finished lines that differ in their number of fields."""
-        lines.write.options(**VERBATIM_OPTIONS).csv(self.path(name), mode="overwrite")
-        return self.path(name)
-
     def _finished(self, pattern: str) -> list[str]:
         file_system, markers = self._locate(self.path(f"{pattern}/_SUCCESS"))
         return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ()]

@@ -1,14 +1,14 @@
 """Text files as rows of lines, each of which knows its file's header.
 
 Capture files and metric exports must be judged by their own header, which Spark's CSV reader hides.
-Both readers here give one row per non-empty line below the header, with the columns:
+Both readers here give one row per line, with the columns:
 
 ``header``
     what ``describe_header`` makes of the file's first non-empty line; null if it has none
-``line_no``, ``line``
-    the line's number in its file, counted from 1, and its text without the line ending
-
-Every file also has at least one row with a null ``line``, so that files without content stay visible.
+``line_no``
+    the line's number in its file, counted from 1
+``line``
+    its text without the line ending; null for the header and for empty lines, and so always for line 1
 """
 
 from collections.abc import Callable
@@ -25,7 +25,7 @@ DescribeHeader = Callable[[Column], Column]
 def lines_of_texts(files: DataFrame, describe_header: DescribeHeader) -> DataFrame:
     """Split files that are held as rows, in a ``csv_text`` column. Their other columns are kept."""
     tags = [name for name in files.columns if name != "csv_text"]
-    split = files.select(*tags, F.split("csv_text", r"\r?\n").alias("lines"))
+    split = files.select(*tags, F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
     headed = split.withColumn("header_line", F.get(F.array_remove("lines", ""), 0)).select(
         *tags,
         "lines",
@@ -75,5 +75,4 @@ def lines_of_scan(scan: DataFrame, describe_header: DescribeHeader) -> DataFrame
 
 def _below_header(lines: DataFrame, tags: list[str]) -> DataFrame:
     is_content = (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
-    kept = lines.where(is_content | (F.col("line_no") == 1))
-    return kept.select(*tags, "header", "line_no", F.when(is_content, F.col("line")).alias("line"))
+    return lines.select(*tags, "header", "line_no", F.when(is_content, F.col("line")).alias("line"))

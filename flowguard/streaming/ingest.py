@@ -68,7 +68,7 @@ def start_fact_load(
 
 
 def _repaired(staged: DataFrame) -> DataFrame:
-    return cleaning.repair_clock(cleaning.type_flows(staged)).drop("shifted")
+    return cleaning.type_and_repair(staged).drop("shifted")
 
 
 def _earlier_keys(store: TableStore, flows: DataFrame, batch_id: int) -> DataFrame:

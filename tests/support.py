@@ -1,15 +1,19 @@
 """Building small inputs and comparing results. All flows built here are made up for the tests."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
+import pytest
 
 from flowguard.runtime import local_frame
 from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES, MEASURES
+from flowguard.sources.store import TableStore
 
 STAGED_DEFAULTS = {
     **dict.fromkeys(CAPTURE_FIELDS, "1"),
@@ -51,6 +55,24 @@ def _frame(spark, id_column, defaults, types, changes):
     return local_frame(spark, [list(record.values()) for record in records], schema)
 
 
+def capture_line(**changes):
+    return ",".join({**STAGED_DEFAULTS, **changes}[name] for name in CAPTURE_FIELDS)
+
+
+@contextmanager
+def stopping_at(table):
+    """Make the job inside fail, as if it had been stopped, when it comes to write this table."""
+    write = TableStore.write
+
+    def failing(store, name, *args, **options):
+        if name.partition("/")[0] == table:
+            raise RuntimeError("stopped on purpose")
+        return write(store, name, *args, **options)
+
+    with patch.object(TableStore, "write", failing), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
 def rows(frame, *columns):
     """The chosen columns, or all, as sorted tuples."""
     return sorted(map(tuple, (frame.select(*columns) if columns else frame).collect()), key=_sort_key)

@@ -1,0 +1,58 @@
+"""Whole runs, from the command line and from Python."""
+
+from pathlib import Path
+
+import pandas as pd
+import pytest
+
+from flowguard import cli
+from flowguard.detectors.boosting import SHORT_SCHEDULE
+from flowguard.detectors.cascade import Cascade
+from flowguard.plans import metric_warehouse, training
+from flowguard.queries import classifiers
+from flowguard.sources.tables import read_table
+from tests.support import read_csv_parts, rows, stopping_at
+
+
+def test_the_classifier_beats_the_rules_and_everything_is_exported(spark, store, small, job_log):
+    run = training.RunFolders.within(store)
+    options = training.TrainingOptions(boosting=SHORT_SCHEDULE, contamination=0.2)
+    models = training.train_all(run, read_table(spark, small, "typed_flows"), options).toPandas().set_index("model")
+    boosted, rules = models.loc["XGBoost"], models.loc["Rule-Based Signature Engine"]
+    assert boosted.accuracy > max(0.95, rules.accuracy)
+    assert boosted.f1_macro > max(0.6, rules.f1_macro)
+    assert ((models.test_flows - models.labelled_flows / 5).abs() < 8).all()
+
+    exported = read_csv_parts(run.exports.path("model_comparison_summary.csv"), index_col="Model")
+    assert exported.Accuracy.to_dict() == pytest.approx(models.accuracy.to_dict())
+    scores = read_csv_parts(run.exports.path("isolation_forest_anomaly_scores.csv"))
+    assert len(scores) == models.test_flows["IsolationForest"]
+    assert (scores.predicted_label == "ATTACK").mean() == pytest.approx(0.2, abs=0.06)
+    assert Cascade.load(run.models).forest.threshold != 0
+    for report in ("without a usable label", "repeat a train flow", "Oversampling targets", "Attack ratio", "Top ten"):
+        assert report in job_log.text
+
+
+def test_the_clock_study_trains_both_variants(spark, tiny):
+    study = classifiers.retrain_after_clock_repair(spark, tiny).toPandas()
+    assert study.variant.tolist() == ["as_recorded", "repaired"]
+    assert study.hour_importance.between(0, 1).all()
+    assert study.accuracy.min() > 0.85
+
+
+def test_captures_become_dashboard_tables_and_a_stopped_run_resumes(store, tiny, tmp_path, job_log, capsys):
+    captures = tmp_path / "captures"
+    captures.mkdir()
+    for file in pd.read_parquet(Path(tiny, "capture_files.parquet")).itertuples():
+        (captures / file.source_file).write_text(file.csv_text)
+    command = ["run-all", str(captures), "--store", store.root, "--rounds", "3"]
+    with stopping_at(metric_warehouse.MODELS):
+        cli.main(command)
+    cli.main(command)
+    assert job_log.text.count("Top ten inputs") == 1
+    assert "already finished train_detectors" in job_log.text
+    assert rows(store.read(metric_warehouse.MODEL_METRICS), "run_id", "model_id") == [(1, 1), (1, 2), (1, 3)]
+    assert store.read("fact_confusion_matrix_multiclass").count() == 2 * store.read("dim_label").count() ** 2
+
+    cli.main(["score", str(captures), store.path("reports"), "--store", store.root, "--tuned-rules"])
+    assert "final_prediction" in capsys.readouterr().out
