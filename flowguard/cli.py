@@ -93,7 +93,9 @@ def stream(store: TableStore, args: Arguments) -> None:
     jobs = {
         "captures": lambda: streaming_ingest.start_capture_load(source, store, every=args.every),
         "deduplicate": lambda: streaming_ingest.start_deduplication(source, store, every=args.every),
-        "facts": lambda: streaming_ingest.start_fact_load(source, rebuild.read_dimensions(store), store, every=args.every),
+        "facts": lambda: streaming_ingest.start_fact_load(
+            _with_id(source, "record_id"), rebuild.read_dimensions(store), store, "record_id", every=args.every
+        ),
         "alerts": lambda: detection.start_alert_counts(source, store, every=args.every),
         "score": lambda: detection.start_cascade_scoring(source, models, store, every=args.every),
         "metrics": lambda: detection.start_model_metrics(source, store, every=args.every),
@@ -162,8 +164,11 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _flows(store: TableStore, args: Arguments, id_column: str) -> DataFrame:
-    """Flat flows, whose id is called ``record_id`` in the warehouse and ``flow_id`` by the detectors."""
-    flows = store.spark.read.parquet(args.flows) if args.flows else store.read(rebuild.FLAT_TABLE)
+    return _with_id(store.spark.read.parquet(args.flows) if args.flows else store.read(rebuild.FLAT_TABLE), id_column)
+
+
+def _with_id(flows: DataFrame, id_column: str) -> DataFrame:
+    """A flow's id is called ``record_id`` in the warehouse and ``flow_id`` by the detectors."""
     return flows.withColumnsRenamed(dict.fromkeys(("record_id", "flow_id"), id_column))
 
 

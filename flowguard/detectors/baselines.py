@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.numeric import SEED
 from flowguard.operators.preparation import ClassList
-from flowguard.runtime import concurrently
+from flowguard.runtime import checkpoint, concurrently, spread
 
 
 def default_estimators() -> dict[str, Estimator]:
     return {
-        "logistic_regression": LogisticRegression(family="multinomial", maxIter=40, regParam=1e-4),
-        "decision_tree": DecisionTreeClassifier(maxDepth=10, seed=SEED),
-        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=10, seed=SEED),
+        "logistic_regression": LogisticRegression(family="multinomial", maxIter=20, regParam=1e-4),
+        "decision_tree": DecisionTreeClassifier(maxDepth=8, seed=SEED),
+        "random_forest": RandomForestClassifier(numTrees=20, maxDepth=8, seed=SEED),
     }
 
 
@@ -30,10 +30,11 @@ class Baselines:
 
     @classmethod
     def fit(cls, points: DataFrame, estimators: dict[str, Estimator] | None = None) -> Self:
-        """Fit every estimator, side by side, on checkpointed points with ``label`` and ``inputs``."""
+        """Fit every estimator, side by side, on points with ``label`` and ``inputs``."""
         estimators = estimators or default_estimators()
         classes = ClassList.fit(points)
-        train = points.select(classes.encode(F.col("label")).alias("label"), array_to_vector("inputs").alias("features"))
+        encoded = spread(points).select(classes.encode(F.col("label")), array_to_vector("inputs"))
+        train = checkpoint(encoded.toDF("label", "features"))
         models = concurrently(points.sparkSession, *(partial(estimator.fit, train) for estimator in estimators.values()))
         return cls(classes, dict(zip(estimators, models)))
 

@@ -44,8 +44,8 @@ class Tree(NamedTuple):
         """The leaf of every row, given a contiguous matrix with one line per feature."""
         size = columns.shape[1]
         flat, rows, starts = columns.ravel(), np.arange(size), self.feature * size
-        node = np.zeros(size, dtype=np.intp)
-        for _ in range(self.depth()):
+        node = self.left[0] + (columns[self.feature[0]] > self.threshold[0])
+        for _ in range(self.depth() - 1):
             node = self.left.take(node) + (flat.take(starts.take(node) + rows) > self.threshold.take(node))
         return node
 

@@ -2,7 +2,7 @@
 
 The methods are SMOTE (Chawla et al. 2002), its borderline variant (Han, Wang and Mao 2005), and
 SMOTE followed by edited nearest neighbours (Wilson 1972; Batista, Prati and Monard 2004).
-They take checkpointed points, as described in :mod:`flowguard.operators.neighbours`.
+They take points, as described in :mod:`flowguard.operators.neighbours`.
 """
 
 from collections.abc import Mapping
@@ -17,7 +17,7 @@ from flowguard.functions.numeric import SEED, draw, uniform
 from flowguard.operators.neighbours import APPROXIMATE, exact_neighbours, nearest_neighbours
 from flowguard.operators.preparation import class_sizes
 from flowguard.operators.ranking import with_row_numbers
-from flowguard.runtime import checkpoint, concurrently
+from flowguard.runtime import checkpoint, collect_bounded, concurrently
 
 
 class Target(NamedTuple):
@@ -34,14 +34,22 @@ class Target(NamedTuple):
 Targets = Mapping[str, Target]
 
 
-def choose_targets(sizes: Mapping[str, int], floor: int | None = 2_000, largest_share: float = 0.5) -> dict[str, Target]:
-    """Bring small classes up to ``floor``, but to no more than ``largest_share`` of the largest class.
+def class_targets(flows: DataFrame, floor: int | None = 2_000, largest_share: float = 0.5) -> DataFrame:
+    """Per class: its ``flows``, the ``target`` if it is to be oversampled, and the flows ``to_add``.
 
-    No floor and a share of 1 balance all classes fully. No class is ever shrunk.
+    Small classes are brought up to ``floor``, but to no more than ``largest_share`` of the largest
+    class. No floor and a share of 1 balance all classes fully. No class is ever shrunk.
     """
-    goal = int(max(sizes.values(), default=0) * largest_share)
-    goal = goal if floor is None else min(goal, floor)
-    return {label: Target(flows, goal) for label, flows in sorted(sizes.items()) if flows < goal}
+    sizes = flows.groupBy("label").agg(F.count("*").alias("flows"))
+    goal = F.least(F.floor(sizes.agg(F.max("flows")).scalar() * largest_share), F.lit(floor))
+    targets = sizes.withColumn("target", F.when(goal > F.col("flows"), goal))
+    return targets.withColumn("to_add", F.coalesce(F.col("target") - F.col("flows"), F.lit(0)))
+
+
+def choose_targets(flows: DataFrame, **limits) -> dict[str, Target]:
+    """The classes that :func:`class_targets` gives a target."""
+    chosen = class_targets(flows, **limits).dropna(subset="target")
+    return {row.label: Target(row.flows, row.target) for row in sorted(collect_bounded(chosen, "small classes"))}
 
 
 def has_target(targets: Targets) -> Column:

@@ -2,7 +2,6 @@
 
 Results have ``flow_id``, ``label``, ``neighbour_id``, ``neighbour_label``, ``distance`` (Euclidean)
 and ``neighbour_rank``. A point is never its own neighbour, and the lower id wins a tie.
-The points are read several times, so callers pass them checkpointed.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,7 +17,7 @@ from flowguard.functions.distances import allowance, best_per_query, nearest_pai
 from flowguard.functions.numeric import SEED, draw, fingerprint, uniform
 from flowguard.functions.vectors import to_matrix
 from flowguard.operators.ranking import first_rows
-from flowguard.runtime import broadcast_if_small, checkpoint, lookup_table, measured
+from flowguard.runtime import broadcast_if_small, checkpoint, local_frame, lookup_table, measured, spread
 
 EXACT = 1.0
 # Finds over 99% of the true neighbours on flow data. A neighbour that is found is never more than twice too far.
@@ -42,15 +41,16 @@ def exact_neighbours(points: DataFrame, k: int, of: Column) -> DataFrame:
     If those are few they are broadcast, and one scan without a shuffle finds each task's best
     candidates. Otherwise the search goes through :func:`nearest_neighbours`.
     """
-    queries = points.where(of).limit(BROADCAST_POINTS + 1).toArrow()
-    if queries.num_rows > BROADCAST_POINTS:
+    queries = points.where(of)
+    size = queries.count()
+    if size > BROADCAST_POINTS:
         return nearest_neighbours(points, k, of)
-    if not queries.num_rows:
-        return _best(points.sparkSession.createDataFrame([], _PAIRS), k)
+    if not size:
+        return _best(local_frame(points.sparkSession, [], _PAIRS), k)
     context = points.sparkSession.sparkContext
-    shared = context.broadcast(queries)
+    shared = context.broadcast(queries.toArrow())
     # Every task emits k pairs per query, so a few long tasks are cheaper than many short ones.
-    tasks = points.coalesce(4 * context.defaultParallelism)
+    tasks = spread(points).coalesce(4 * context.defaultParallelism)
     return _best(tasks.mapInArrow(lambda batches: _scan(shared.value, batches, k), _PAIRS), k)
 
 
@@ -98,9 +98,9 @@ def _set_copies_aside(points: DataFrame, k: int, wanted: Column) -> tuple[DataFr
     points = points.withColumns(identity)
     distinct = checkpoint(first_rows(points, "copy_no", list(identity), ["flow_id"], k + 1))
     copy = F.struct(F.col("flow_id").alias("neighbour_id"), F.col("label").alias("neighbour_label"))
-    crowds = distinct.groupBy(*identity).agg(F.sort_array(F.collect_list(copy)).alias("kept"))
-    surplus = points.where(wanted).join(crowds.where(F.size("kept") > k), list(identity))
-    surplus = surplus.where(F.col("flow_id") > F.get("kept", k).neighbour_id)
+    groups = distinct.groupBy(*identity).agg(F.sort_array(F.collect_list(copy)).alias("kept"))
+    crowds = lookup_table(groups.where(F.size("kept") > k))
+    surplus = points.where(wanted).join(crowds, list(identity)).where(F.col("flow_id") > F.get("kept", k).neighbour_id)
     pairs = surplus.select("flow_id", "label", F.inline(F.slice("kept", 1, k)), F.lit(0.0).alias("distance"))
     return distinct.select(*_PLACED), pairs
 

@@ -35,11 +35,6 @@ class FeatureScale(NamedTuple):
     q3: float | None
     scale: float
 
-    def scaled_sql(self, value_sql: str) -> str:
-        if self.median is None:
-            return "double(NULL)"
-        return f"({value_sql} - double('{self.median!r}')) / double('{self.scale!r}')"
-
 
 @dataclass(frozen=True)
 class RobustScaler:
@@ -64,7 +59,7 @@ class RobustScaler:
 
     def scaled(self) -> Column:
         """The scaled features as an array, nulls in place."""
-        return _array([scale.scaled_sql(f"`{scale.feature}`") for scale in self.scales])
+        return self._apply([scale.feature for scale in self.scales], "(x - p.median) / p.scale")
 
     def filled(self, columns: Sequence[str]) -> Column:
         """The scaled features of a frame with these ``columns``, as an array without gaps.
@@ -72,14 +67,14 @@ class RobustScaler:
         A feature that the frame lacks counts as 0 before scaling. A null, NaN or infinite value
         becomes 0 after scaling, which is the training median.
         """
+        scaled = "if(abs(x) < double('Infinity'), (x - p.median) / p.scale, NULL)"
+        return self._apply(columns, f"coalesce({scaled}, 0D)")
 
-        def value(scale: FeatureScale) -> str:
-            raw = f"double(`{scale.feature}`)" if scale.feature in columns else "0D"
-            if scale.median is None:
-                return "0D"
-            return f"if(abs({raw}) < double('Infinity'), {scale.scaled_sql(raw)}, 0D)"
-
-        return _array([value(scale) for scale in self.scales])
+    def _apply(self, columns: Sequence[str], formula: str) -> Column:
+        """A formula of each value ``x`` and its parameters ``p``. A loop is faster than 78 inlined copies of it."""
+        values = ", ".join(f"double(`{s.feature}`)" if s.feature in columns else "0D" for s in self.scales)
+        parameters = ", ".join(f"struct({_double(s.median)} AS median, {_double(s.scale)} AS scale)" for s in self.scales)
+        return F.expr(f"zip_with(array({values}), array({parameters}), (x, p) -> {formula})")
 
     def save(self, store: TableStore) -> DataFrame:
         return save_rows(store, self.TABLE, self.scales, self.SCHEMA)
@@ -261,5 +256,5 @@ class Preparation:
         )
 
 
-def _array(items: Sequence[str]) -> Column:
-    return F.expr(f"array({', '.join(items)})")
+def _double(value: float | None) -> str:
+    return "double(NULL)" if value is None else f"double('{value!r}')"

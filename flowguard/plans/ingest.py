@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from flowguard.operators.ranking import with_row_numbers
 from flowguard.runtime import broadcast_if_small, checkpoint, concurrently, local_frame, measured
 from flowguard.schema import CAPTURE_FIELDS
-from flowguard.sources.captures import is_capture_header, scan_captures
+from flowguard.sources.captures import read_captures, read_deliveries
 from flowguard.sources.store import TableStore
-from flowguard.sources.text_files import lines_of_scan, lines_of_texts
 
 log = logging.getLogger(__name__)
 
@@ -35,18 +34,13 @@ def read_loaded(store: TableStore, table: str = STAGING) -> DataFrame:
 
 def load_capture_folder(store: TableStore, folder: str) -> DataFrame:
     """Stage the files below ``folder`` that the load log does not list yet, and return the staging table."""
-    _stage(store, lines_of_scan(_not_loaded(store, scan_captures(store.spark, folder)), is_capture_header))
+    _stage(store, read_captures(store.spark, folder, skip=read_loaded(store, LOAD_LOG)))
     return read_loaded(store)
 
 
 def load_deliveries(store: TableStore, deliveries: DataFrame) -> None:
     """Stage new files that came as rows of ``source_file``, ``source_day`` and ``csv_text``."""
-    files = deliveries.select("source_file", "source_day", "csv_text").dropDuplicates(["source_file"])
-    _stage(store, lines_of_texts(checkpoint(_not_loaded(store, files)), is_capture_header))
-
-
-def _not_loaded(store: TableStore, rows: DataFrame) -> DataFrame:
-    return rows.join(read_loaded(store, LOAD_LOG), "source_file", "left_anti")
+    _stage(store, read_deliveries(deliveries, skip=read_loaded(store, LOAD_LOG)))
 
 
 def _stage(store: TableStore, lines: DataFrame) -> None:

@@ -158,7 +158,7 @@ def run_classifier(run: RunFolders, split: DataFrame, options: TrainingOptions =
     log.info("%d of %d test flows (share %s) repeat a train flow's features", repeats[1], repeats[0], repeats[2])
     log.info("Columns filled with their train median: %s", gappy)
 
-    points = training_points(train, preparation)
+    points = preparation.points(train)
     if options.balancing == "borderline":
         balanced = oversample_borders(points).balanced()
     else:
@@ -177,11 +177,6 @@ def run_classifier(run: RunFolders, split: DataFrame, options: TrainingOptions =
     return Outcome(flows, summary)
 
 
-def training_points(train: DataFrame, preparation: Preparation) -> DataFrame:
-    """The prepared train flows, checkpointed for the many passes of neighbour search and boosting."""
-    return checkpoint(preparation.points(train))
-
-
 def oversample_borders(points: DataFrame) -> balancing.Oversampling:
     oversampling = balancing.oversample(points, _targets(points))
     _warn_of_shortfalls(oversampling.targets, oversampling.sizes_after())
@@ -197,7 +192,7 @@ def oversample_and_mark(points: DataFrame) -> DataFrame:
 
 
 def _targets(points: DataFrame) -> balancing.Targets:
-    targets = balancing.choose_targets(class_sizes(points))
+    targets = balancing.choose_targets(points)
     log.info("Oversampling targets: %s", {label: target.target for label, target in targets.items()})
     return targets
 

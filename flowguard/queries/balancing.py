@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.operators import balancing, neighbours
-from flowguard.operators.preparation import Preparation, class_sizes
+from flowguard.operators.preparation import Preparation
 from flowguard.plans import training
 from flowguard.plans.reporting import log_rows
 from flowguard.queries.common import train_flows
@@ -21,23 +21,20 @@ _BALANCED_TABLE = "balanced_flows"
 
 def oversampling_targets(spark: SparkSession, folder: str) -> DataFrame:
     """Which classes are small enough to oversample, and up to what size."""
-    sizes = class_sizes(train_flows(spark, folder))
-    goals = {label: target.target for label, target in balancing.choose_targets(sizes).items()}
-    rows = [(label, flows, goals.get(label), goals.get(label, flows) - flows) for label, flows in sizes.items()]
-    return local_frame(spark, rows, "label string, flows bigint, target bigint, to_add bigint")
+    return balancing.class_targets(train_flows(spark, folder))
 
 
 def minority_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The exact ten nearest flows, of any class, of every flow in a class that is to be oversampled."""
     points = _points(spark, folder)
-    found = neighbours.exact_neighbours(points, 10, balancing.has_target(balancing.choose_targets(class_sizes(points))))
+    found = neighbours.exact_neighbours(points, 10, balancing.has_target(balancing.choose_targets(points)))
     return found.select(*_NEIGHBOUR, (F.col("label") == F.col("neighbour_label")).alias("same_class"))
 
 
 def borderline_danger_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each flow of a small class is safe, on a class boundary, or noise."""
     points = _points(spark, folder)
-    return balancing.boundary_status(points, balancing.choose_targets(class_sizes(points)))
+    return balancing.boundary_status(points, balancing.choose_targets(points))
 
 
 def borderline_oversample(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,4 +78,4 @@ def oversample_and_clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def _points(spark: SparkSession, folder: str) -> DataFrame:
     train = train_flows(spark, folder)
-    return training.training_points(train, Preparation.fit(train))
+    return Preparation.fit(train).points(train)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowguard.operators import star
 from flowguard.operators.cleaning import FLOW_KEY
 from flowguard.plans.ingest import LOAD_LOG, read_loaded
+from flowguard.plans.rebuild import read_facts
 from flowguard.queries.common import present, stored_dimensions
 from flowguard.sources.store import TableStore
 from flowguard.sources.tables import stream_table
@@ -29,10 +30,10 @@ def stream_deduplicate_flows(spark: SparkSession, folder: str) -> DataFrame:
 def stream_flow_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Look up arriving flows in the live dimensions, and return each one's ids and where it was written."""
     store, flows = TableStore.scratch(spark, "fact-stream"), stream_table(spark, folder, "typed_flows")
-    ingest.start_fact_load(flows, stored_dimensions(spark, folder), store).awaitTermination()
+    ingest.start_fact_load(flows, stored_dimensions(spark, folder), store, "flow_id").awaitTermination()
+    written = {"facts": read_facts(store, "flow_id"), "quarantine": store.read(ingest.FACT_QUARANTINE)}
     facts, quarantined = (
-        store.read(table).select("flow_id", *star.ID_COLUMNS, F.lit(place).alias("written_to"))
-        for place, table in (("facts", ingest.STREAMED_FACTS), ("quarantine", ingest.FACT_QUARANTINE))
+        rows.select("flow_id", *star.ID_COLUMNS, F.lit(place).alias("written_to")) for place, rows in written.items()
     )
     return facts.union(quarantined)
 

@@ -8,9 +8,10 @@ from flowguard.functions.parsing import column_name
 from flowguard.runtime import checkpoint
 from flowguard.schema import CAPTURE_FIELDS
 from flowguard.sources.store import TableStore
-from flowguard.sources.text_files import scan_folder
+from flowguard.sources.text_files import TextFolder, lines_of_texts
 
-_MANIFEST = "_manifest"
+# Spark leaves folders that start with an underscore out of a listing.
+_MANIFEST = "_manifest/files"
 
 
 def is_capture_header(line: Column) -> Column:
@@ -27,19 +28,26 @@ def land_deliveries(deliveries: DataFrame, store: TableStore, name: str = "landi
     files = deliveries.dropDuplicates(["source_file"]).withColumn("delivery", F.sha2("source_file", 256))
     files = checkpoint(files.repartition(store.spark.sparkContext.defaultParallelism))
     files.select("delivery", "csv_text").write.partitionBy("delivery").mode("overwrite").text(store.path(name))
-    store.child(name).write(f"{_MANIFEST}/files", files.select("delivery", "source_file", "source_day"))
+    store.child(name).write(_MANIFEST, files.select("delivery", "source_file", "source_day"))
     return store.path(name)
 
 
-def scan_captures(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files below ``folder``, tagged with ``source_file`` and ``source_day``.
+def read_captures(spark: SparkSession, folder: str, skip: DataFrame) -> DataFrame:
+    """The lines of the files below ``folder``, except those whose ``source_file`` occurs in ``skip``.
 
-    The tags come from the folder's manifest. Without one, they come from each file's path.
+    ``source_file`` and ``source_day`` come from the folder's manifest or, without one, from each file's path.
     """
-    scan, landing = scan_folder(spark, folder), TableStore(spark, folder)
-    if landing.has(f"{_MANIFEST}/files"):
-        delivery = F.substring_index(F.substring_index(F.substring_index("path", "/", -2), "/", 1), "=", -1)
-        return scan.withColumn("delivery", delivery).join(landing.read(f"{_MANIFEST}/files"), "delivery").drop("delivery")
-    relative = F.substr("path", F.lit(len(landing.uri()) + 2))
-    named = scan.withColumn("source_file", F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))))
-    return named.withColumn("source_day", capture_day(F.col("source_file")))
+    text, landing = TextFolder(spark, folder), TableStore(spark, folder)
+    if landing.has(_MANIFEST):
+        delivery = F.regexp_extract("name", "^delivery=([^/]*)/", 1)
+        files = text.files().withColumn("delivery", delivery).join(landing.read(_MANIFEST), "delivery")
+    else:
+        files = text.files().withColumns({"source_file": F.col("name"), "source_day": capture_day(F.col("name"))})
+    new = files.join(skip, "source_file", "left_anti").select("path", "source_file", "source_day")
+    return text.lines(checkpoint(new), is_capture_header)
+
+
+def read_deliveries(deliveries: DataFrame, skip: DataFrame) -> DataFrame:
+    """The same lines from files that came as rows; a file delivered twice is read once."""
+    files = deliveries.select("source_file", "source_day", "csv_text").dropDuplicates(["source_file"])
+    return lines_of_texts(checkpoint(files.join(skip, "source_file", "left_anti")), is_capture_header)

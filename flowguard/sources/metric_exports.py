@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flowguard.runtime import spread
 from flowguard.schema import ANOMALY, BOOSTED, DETECTORS, REPORT_HEADINGS, SIGNATURES, SUMMARY_HEADINGS, Detector
 from flowguard.sources.store import TableStore
-from flowguard.sources.text_files import lines_of_scan, lines_of_texts, scan_folder
+from flowguard.sources.text_files import TextFolder, lines_of_texts
 
 
 class Layout(NamedTuple):
@@ -59,10 +59,11 @@ def read_export_table(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The same lines from ``run_id=<n>/<name>.csv`` below ``folder``; each may be a file or a folder of parts."""
-    place = r"/run_id=(-?\d+)/([^/]+\.csv)(/[^/]+)?$"
-    tags = {"run_id": F.regexp_extract("path", place, 1).try_cast("bigint"), "file_name": F.regexp_extract("path", place, 2)}
-    scan = scan_folder(spark, folder, "*.csv").withColumns(tags).where(F.col("run_id").isNotNull())
-    return _with_fields(lines_of_scan(scan, _split))
+    place = r"^run_id=(-?\d+)/([^/]+\.csv)(/[^/]+)?$"
+    run_id, file_name = F.regexp_extract("name", place, 1).try_cast("bigint"), F.regexp_extract("name", place, 2)
+    text = TextFolder(spark, folder)
+    files = text.files().select("path", run_id.alias("run_id"), file_name.alias("file_name"))
+    return _with_fields(text.lines(files.dropna(), _split))
 
 
 def field(heading: str) -> Column:

@@ -6,16 +6,14 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from flowguard.runtime import concurrently
 from flowguard.schema import MEASURES
 from flowguard.session import shared_folder
 from flowguard.sources.csv_files import WRITE_OPTIONS
-
-# Building dictionaries of the measures takes nearly half of a write's time and saves under a tenth of its size.
-_PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in MEASURES}
+from flowguard.sources.paths import finished_folders
 
 
 @dataclass(frozen=True)
@@ -33,21 +31,17 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def uri(self) -> str:
-        """``root`` as Spark spells it at the start of the paths of the files below it."""
-        file_system, root = self._locate(self.root)
-        return self._locate(file_system.makeQualified(root).toString())[1].toUri().toString().rstrip("/")
-
     def child(self, name: str) -> Self:
         return type(self)(self.spark, self.path(name))
 
     def has(self, name: str) -> bool:
         """Whether a write of the table ran to its end."""
-        return bool(self._finished(name))
+        return bool(finished_folders(self.spark, self.path(name)))
 
     def finished_partitions(self, name: str, column: str) -> list[int]:
         """The values for which :meth:`replace_partition` ran to its end, ascending."""
-        return sorted(int(folder.partition("=")[2]) for folder in self._finished(f"{name}/{column}=*"))
+        folders = finished_folders(self.spark, self.path(f"{name}/{column}=*"))
+        return sorted(int(folder.partition("=")[2]) for folder in folders)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Partitioned tables need their ``schema``: it types the partition column and covers empty tables."""
@@ -56,8 +50,7 @@ class TableStore:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return what was written."""
-        writer = frame.write.options(partitionOverwriteMode="static", **_PARQUET_OPTIONS)
-        writer.parquet(self.path(name), mode="overwrite", partitionBy=list(partition_by))
+        _parquet_writer(frame, partition_by).parquet(self.path(name), mode="overwrite")
         return self.read(name, frame.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -66,7 +59,7 @@ class TableStore:
         return dict(zip(tables, written))
 
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        frame.write.options(**_PARQUET_OPTIONS).parquet(self.path(name), mode="append", partitionBy=list(partition_by))
+        _parquet_writer(frame, partition_by).parquet(self.path(name), mode="append")
 
     def replace_partition(
         self, name: str, column: str, value: int, frame: DataFrame, partition_by: Sequence[str] = ()
@@ -79,10 +72,8 @@ class TableStore:
         frame.write.options(**WRITE_OPTIONS).csv(self.path(name), mode="overwrite", header=header)
         return self.path(name)
 
-    def _finished(self, pattern: str) -> list[str]:
-        file_system, markers = self._locate(self.path(f"{pattern}/_SUCCESS"))
-        return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ()]
 
-    def _locate(self, path: str) -> tuple:
-        location = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
+def _parquet_writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    # Building dictionaries of the measures takes nearly half of a write's time and saves under a tenth of its size.
+    options = {f"parquet.enable.dictionary#{name}": False for name in set(MEASURES).intersection(frame.columns)}
+    return frame.write.options(partitionOverwriteMode="static", **options).partitionBy(*partition_by)

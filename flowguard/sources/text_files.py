@@ -12,11 +12,13 @@ Both readers here give one row per line, with the columns:
 """
 
 from collections.abc import Callable
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowguard.runtime import lookup_table
+from flowguard.runtime import local_frame, lookup_table
+from flowguard.sources.paths import absolute_path
 from flowguard.sources.store import TableStore
 
 DescribeHeader = Callable[[Column], Column]
@@ -36,41 +38,67 @@ def lines_of_texts(files: DataFrame, describe_header: DescribeHeader) -> DataFra
     return _below_header(lines.withColumn("line_no", F.col("position").cast("long") + 1), tags)
 
 
-def scan_folder(spark: SparkSession, folder: str, name_pattern: str = "*") -> DataFrame:
-    """All lines of the files below ``folder`` with their ``path``, to be tagged and passed to :func:`lines_of_scan`.
+class TextFolder:
+    """The files below a folder: list them, choose and tag some, and read only those."""
 
-    Large files are read in blocks by several tasks.
-    """
-    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
-    )
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._spark = spark
+        self._root = absolute_path(spark, folder)
+        self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+
+    def files(self) -> DataFrame:
+        """The ``path`` of each file, and its ``name`` within the folder. No file is opened."""
+        paths = self._text.inputFiles()
+        names = [unquote(urlsplit(path).path).removeprefix(self._root).lstrip("/") for path in paths]
+        listed = local_frame(self._spark, zip(paths, names), "path string, name string")
+        return listed.withColumn("path", _plain_path("path"))
+
+    def lines(self, files: DataFrame, describe_header: DescribeHeader) -> DataFrame:
+        """Read the given rows of :meth:`files`. Their columns other than ``path`` are kept.
+
+        A large file is read in blocks by several tasks. Its lines are then numbered across the
+        blocks, and every block is handed the header.
+        """
+        # Positions depend on how the files were split between tasks, so they are stored before they are compared.
+        scan = TableStore.scratch(self._spark, "scan").write("lines", self._scan(files))
+        numbered = scan.join(lookup_table(_blocks(scan)), ["path", "block"])
+        numbered = numbered.withColumn("line_no", F.col("position") + F.col("shift"))
+        headers = numbered.where(F.col("position") == F.col("header_at")).select(
+            "path", describe_header(F.col("line")).alias("header"), F.col("line_no").alias("header_no")
+        )
+        headed = lookup_table(files.join(headers, "path", "left"))
+        # Each file's first row comes from the list, since a file of no bytes has none in the scan.
+        later_lines = numbered.where(F.col("line_no") > 1).join(headed, "path")
+        lines = later_lines.unionByName(headed.withColumn("line_no", F.lit(1)), allowMissingColumns=True)
+        return _below_header(lines, [name for name in files.columns if name != "path"])
+
+    def _scan(self, files: DataFrame) -> DataFrame:
+        # Spark already holds the whole listing, and it applies a filter on the path before it opens a file.
+        path, chosen = _plain_path("_metadata.file_path"), files.select("path").toArrow()["path"].to_pylist()
+        return self._text.where(path.isin(chosen)).select(
+            path.alias("path"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("position"),
+            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
+        )
 
 
-def lines_of_scan(scan: DataFrame, describe_header: DescribeHeader) -> DataFrame:
-    """Number the scanned lines across the blocks of each file and hand every block its file's header."""
-    tags = [name for name in scan.columns if name not in ("path", "block", "position", "line")]
-    # Positions depend on how the files were split between tasks, so they are stored before they are compared.
-    scan = TableStore.scratch(scan.sparkSession, "scan").write("lines", scan)
+def _blocks(scan: DataFrame) -> DataFrame:
+    """Per block, the ``shift`` from a position to a line number, and the position of its file's header."""
     blocks = scan.groupBy("path", "block").agg(
         F.count("*").alias("lines"),
         F.min("position").alias("start"),
         F.min(F.when(F.col("line") != "", F.col("position"))).alias("first_text"),
     )
     file = Window.partitionBy("path")
-    lines_before = F.sum("lines").over(file.orderBy("block")) - F.col("lines")
+    shift = F.sum("lines").over(file.orderBy("block")) - F.col("lines") + 1 - F.col("start")
     header_at = F.min_by("first_text", F.when(F.col("first_text").isNotNull(), F.col("block"))).over(file)
-    blocks = lookup_table(
-        blocks.select("path", "block", (lines_before + 1 - F.col("start")).alias("shift"), header_at.alias("header_at"))
-    )
-    numbered = scan.join(blocks, ["path", "block"]).withColumn("line_no", F.col("position") + F.col("shift"))
-    headers = numbered.where(F.col("position") == F.col("header_at")).select(
-        "path", describe_header(F.col("line")).alias("header"), F.col("line_no").alias("header_no")
-    )
-    return _below_header(numbered.join(lookup_table(headers), "path", "left"), tags)
+    return blocks.select("path", "block", shift.alias("shift"), header_at.alias("header_at"))
+
+
+def _plain_path(name: str) -> Column:
+    """Listings and scans differ in the slashes that they put after a scheme without a host."""
+    return F.replace(name, F.lit(":///"), F.lit(":/"))
 
 
 def _below_header(lines: DataFrame, tags: list[str]) -> DataFrame:

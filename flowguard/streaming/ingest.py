@@ -7,13 +7,13 @@ from pyspark.sql.types import LongType
 
 from flowguard.operators import cleaning, star
 from flowguard.plans.ingest import load_deliveries
-from flowguard.runtime import checkpoint, concurrently, join_null_safe
+from flowguard.plans.rebuild import FACT_TABLE, read_facts
+from flowguard.runtime import checkpoint, concurrently, join_null_safe, local_frame
 from flowguard.sources.store import TableStore
 from flowguard.streaming.sinks import BATCH_COLUMN, start, write_batch
 
 UNIQUE_FLOWS = "unique_flows"
-STREAMED_FACTS = "streamed_facts"
-FACT_QUARANTINE = "streamed_fact_quarantine"
+FACT_QUARANTINE = "fact_quarantine"
 
 _MOST_PRUNED_DATES = 1_000
 
@@ -53,16 +53,24 @@ def deduplicate_within(staged: DataFrame, delay: str) -> DataFrame:
 
 
 def start_fact_load(
-    flows: DataFrame, dimensions: star.Dimensions, store: TableStore, id_column: str = "flow_id", every: str | None = None
+    flows: DataFrame, dimensions: star.Dimensions, store: TableStore, id_column: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append the flows that find all their members as facts, and the others to a quarantine."""
+    """Append the flows that find all their members to the fact table, and the others to a quarantine."""
+    store.append(FACT_TABLE, local_frame(store.spark, [], star.fact_schema(id_column)), partition_by=["day_id"])
+    just_started = True
 
     def append(batch: DataFrame, batch_id: int) -> None:
+        nonlocal just_started
+        facts = star.to_facts(batch, id_column)
+        if just_started:
+            # Only the first batch after a start can be a replay, some of whose facts were written before.
+            facts = facts.join(read_facts(store, id_column), id_column, "left_anti")
         concurrently(
             store.spark,
-            lambda: write_batch(store, STREAMED_FACTS, batch_id, star.to_facts(batch, id_column)),
+            lambda: store.append(FACT_TABLE, facts, partition_by=["day_id"]),
             lambda: write_batch(store, FACT_QUARANTINE, batch_id, batch.where(~star.has_all_ids())),
         )
+        just_started = False
 
     return start(star.look_up_ids(flows, dimensions).writeStream.foreachBatch(append), store, "fact_load", every)
 

@@ -59,11 +59,12 @@ def points_on_a_line(spark, **places):
     return local_frame(spark, [(i, *spot) for i, spot in enumerate(spots)], "flow_id bigint, label string, inputs array<double>")
 
 
-def test_targets_respect_the_floor_and_the_largest_class():
-    assert balancing.choose_targets({"a": 9_000, "b": 2_000, "c": 5}) == {"c": (5, 2_000)}
-    assert balancing.choose_targets({"a": 181, "b": 90, "c": 5}) == {"c": (5, 90)}
-    assert balancing.choose_targets({"a": 9_000, "b": 5}, floor=None, largest_share=1) == {"b": (5, 9_000)}
-    assert balancing.choose_targets({}) == {}
+def test_targets_respect_the_floor_and_the_largest_class(spark):
+    flows = points_on_a_line(spark, a=range(9_000), b=range(2_000), c=range(5))
+    assert balancing.choose_targets(flows) == {"c": (5, 2_000)}
+    assert balancing.choose_targets(flows, floor=None, largest_share=1) == {"b": (2_000, 9_000), "c": (5, 9_000)}
+    assert balancing.choose_targets(points_on_a_line(spark, a=range(181), b=range(90), c=range(5))) == {"c": (5, 90)}
+    assert balancing.choose_targets(flows.limit(0)) == {}
 
 
 def test_minority_neighbours_are_exact(spark, small, truth):

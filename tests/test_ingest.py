@@ -23,6 +23,7 @@ def test_files_and_lines_are_staged_or_quarantined(store, folder):
     (folder / "Friday-Afternoon-DDos a+b.csv").write_bytes("\r\n".join(lines).encode())
     (folder / "other.csv").write_text(f"a,b\n{capture_line()}\n")
     (folder / "blank.csv").write_text("\n\n")
+    (folder / "no bytes [1]*.csv").touch()
     (folder / "monday.csv").write_text(f"\n{HEADER}\n")
 
     staged = ingest.load_capture_folder(store, str(folder))
@@ -31,12 +32,14 @@ def test_files_and_lines_are_staged_or_quarantined(store, folder):
         ("Friday-Afternoon-DDos a+b.csv", "Friday-Afternoon-DDoS", "loaded", 3, 3),
         ("blank.csv", "Unknown", "empty", 0, 0),
         ("monday.csv", "Monday", "loaded", 0, 0),
+        ("no bytes [1]*.csv", "Unknown", "empty", 0, 0),
         ("other.csv", "Unknown", "bad_header", 0, 1),
     ]
     assert rows(ingest.read_loaded(store, ingest.QUARANTINE), "reason", "line_no") == [
         ("bad_header", None),
         ("bad_header", 2),
         ("empty", None),
+        ("empty", None),
         *(("wrong_field_count", number) for number in (6, 7, 8)),
     ]
 

@@ -8,6 +8,7 @@ import pytest
 
 from flowguard.operators import cleaning, evaluation
 from flowguard.plans.ingest import LOAD_LOG, read_loaded
+from flowguard.plans.rebuild import FACT_TABLE
 from flowguard.queries import streams, streams_sql
 from flowguard.queries.cleaning_sql import DEDUPLICATE_FLOWS, LOAD_CAPTURE_FILES
 from flowguard.queries.common import stored_dimensions
@@ -67,9 +68,9 @@ def test_watermarked_deduplication_drops_punctual_copies(spark, store):
 
 def test_each_flow_becomes_a_fact_or_is_quarantined_once(spark, store, small, replay):
     dimensions = stored_dimensions(spark, small)
-    replay("typed_flows", lambda flows: ingest.start_fact_load(flows, dimensions, store), ingest.FACT_QUARANTINE)
+    replay("typed_flows", lambda flows: ingest.start_fact_load(flows, dimensions, store, "flow_id"), ingest.FACT_QUARANTINE)
     expected = run_sql(small, streams_sql.STREAM_FLOW_FACTS).to_pandas().groupby("written_to").flow_id.apply(sorted)
-    for place, table in (("facts", ingest.STREAMED_FACTS), ("quarantine", ingest.FACT_QUARANTINE)):
+    for place, table in (("facts", FACT_TABLE), ("quarantine", ingest.FACT_QUARANTINE)):
         assert [flow_id for (flow_id,) in rows(store.read(table), "flow_id")] == expected[place]
 
 
