@@ -43,7 +43,9 @@ def merge(store: TableStore, args: Arguments) -> None:
 
 def reload_day(store: TableStore, args: Arguments) -> None:
     """Replace one capture session's facts with a corrected delivery."""
-    maintenance.reload_day(store, _flows(store, args, "record_id"), rebuild.read_dimensions(store), args.day, "record_id")
+    maintenance.reload_day(
+        store, _flows(store, args, "record_id"), rebuild.read_dimensions(store), args.day, "record_id"
+    )
 
 
 def export(store: TableStore, args: Arguments) -> None:
@@ -108,7 +110,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(handler: Callable) -> Callable:
-        command = commands.add_parser(handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__)
+        command = commands.add_parser(
+            handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__
+        )
         command.set_defaults(handler=handler)
         command.add_argument("--store", required=True, help="the folder that holds all tables, models and exports")
         if handler in (train, score, run_all, stream):

@@ -35,7 +35,9 @@ class Baselines:
         classes = ClassList.fit(points)
         encoded = spread(points).select(classes.encode(F.col("label")), array_to_vector("inputs"))
         train = checkpoint(encoded.toDF("label", "features"))
-        models = concurrently(points.sparkSession, *(partial(estimator.fit, train) for estimator in estimators.values()))
+        models = concurrently(
+            points.sparkSession, *(partial(estimator.fit, train) for estimator in estimators.values())
+        )
         return cls(classes, dict(zip(estimators, models)))
 
     def predict(self, points: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.detectors.boosting import SHORT_SCHEDULE, BoostedClassifier
@@ -75,6 +75,12 @@ def upload_summary(verdicts: DataFrame) -> DataFrame:
     return verdicts.groupBy("upload_id").agg(F.count("*").alias("total_flows"), *_stage_counts(), attacks)
 
 
+def composition(verdicts: DataFrame) -> DataFrame:
+    """Per upload, stage and final prediction: the flows, and their share of the upload."""
+    counts = verdicts.groupBy("upload_id", "stage", "final_prediction").agg(F.count("*").alias("flows"))
+    return counts.withColumn("share", F.col("flows") / F.sum("flows").over(Window.partitionBy("upload_id")))
+
+
 def stage_accuracy(verdicts: DataFrame) -> DataFrame:
     """Per true class: how many flows each stage settled, and how often rules and classifier were right."""
     blocked, cleared, classified = _stage_counts()

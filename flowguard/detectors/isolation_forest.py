@@ -52,7 +52,9 @@ class IsolationForest:
     FOLDER = "isolation_forest"
 
     @classmethod
-    def fit(cls, train: DataFrame, scaler: RobustScaler, trees: int = 100, sample_size: int = 256, seed: int = SEED) -> Self:
+    def fit(
+        cls, train: DataFrame, scaler: RobustScaler, trees: int = 100, sample_size: int = 256, seed: int = SEED
+    ) -> Self:
         """Fit on flows with a unique ``flow_id``. Their labels play no part."""
         check_model_size(trees, math.ceil(math.log2(sample_size)))
         size = train.count()

@@ -43,7 +43,10 @@ class Thresholds:
 
     def tuned_columns(self) -> list[Column]:
         """The two limits that tuning changes, to report alongside results."""
-        return [F.lit(self.scan_duration_max).alias("duration_max"), F.lit(self.flood_packets_s_min).alias("packets_s_min")]
+        return [
+            F.lit(self.scan_duration_max).alias("duration_max"),
+            F.lit(self.flood_packets_s_min).alias("packets_s_min"),
+        ]
 
     def save(self, store: TableStore) -> None:
         rows = [(name, json.dumps(value)) for name, value in asdict(self).items()]

@@ -39,10 +39,11 @@ def with_decimals(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     row that fails this is taken value by value. Using any of the results reads all these columns.
     """
     texts, quick = F.col("_texts"), F.col("_quick")
+    all_plain = F.concat_ws("", texts).rlike(_DECIMAL_CHARACTERS)
     all_finite = F.greatest(F.array_max(quick), -F.array_min(quick)) < float("inf")
     return (
         frame.withColumn("_texts", F.expr(f"array({', '.join(names)})"))
-        .withColumn("_quick", F.when(F.concat_ws("", texts).rlike(_DECIMAL_CHARACTERS), texts.try_cast("array<double>")))
+        .withColumn("_quick", F.when(all_plain, texts.try_cast("array<double>")))
         .withColumn("_numbers", F.when(all_finite, quick).otherwise(F.transform(texts, parse_decimal)))
         .withColumns({name: F.expr(f"get(_numbers, {position})") for position, name in enumerate(names)})
         .drop("_texts", "_quick", "_numbers")

@@ -30,7 +30,10 @@ def cast_outcomes(staged: DataFrame) -> DataFrame:
     )
     counts = cells.groupBy("position", outcome.alias("outcome")).count()
     columns = local_frame(staged.sparkSession, enumerate(names), "position int, column_name string")
-    totals = [F.sum(F.when(F.col("outcome") == i, F.col("count")).otherwise(0)).alias(name) for i, name in enumerate(CAST_OUTCOMES)]
+    totals = [
+        F.sum(F.when(F.col("outcome") == i, F.col("count")).otherwise(0)).alias(name)
+        for i, name in enumerate(CAST_OUTCOMES)
+    ]
     return columns.join(counts, "position", "left").groupBy("column_name").agg(*totals)
 
 

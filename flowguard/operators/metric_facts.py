@@ -1,10 +1,11 @@
 """The dashboard's fact rows, built from the lines of validated metric exports.
 
 Multiclass and binary facts refer to different class dimensions. They are built together, with a
-``grain`` column, and parted by :func:`by_grain` so that no report can add one to the other.
+``grain`` column, and parted by :class:`GrainTables` so that no report can add one to the other.
 """
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,12 +13,39 @@ from pyspark.sql import functions as F
 from flowguard.functions.arrays import text_array
 from flowguard.operators.metric_validation import OK, CheckedExports
 from flowguard.operators.ranking import with_row_numbers
-from flowguard.runtime import checkpoint, collect_bounded, local_frame, measured
+from flowguard.runtime import checkpoint, collect_bounded, local_frame, measured, union_tagged
 from flowguard.schema import ANOMALY, BINARY_LABEL_IDS, DETECTORS, REPORT_HEADINGS, SUMMARY_HEADINGS
 from flowguard.sources.metric_exports import IMPORTANCE, MATRIX, REPORT, SCORES, SUMMARY, field
 
 ClassIds = Mapping[str, int]
 
+_GRAIN_KEYS = {"multiclass": "label_id", "binary": "binary_label_id"}
+
+
+class GrainTables(NamedTuple):
+    """Facts that are stored once per grain. There, each class id column is named by its prefix and the grain's key."""
+
+    name: str
+    id_prefixes: Mapping[str, str]
+
+    def table(self, grain: str) -> str:
+        return f"{self.name}_{grain}"
+
+    def split(self, facts: DataFrame) -> dict[str, DataFrame]:
+        tables = {}
+        for grain, key in _GRAIN_KEYS.items():
+            stored_names = {name: prefix + key for name, prefix in self.id_prefixes.items()}
+            own = facts.where(F.col("grain") == grain).drop("grain")
+            tables[self.table(grain)] = own.withColumnsRenamed(stored_names)
+        return tables
+
+    def combine(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        grains = {}
+        for grain, key in _GRAIN_KEYS.items():
+            common_names = {prefix + key: name for name, prefix in self.id_prefixes.items()}
+            grains[grain] = tables[self.table(grain)].withColumnsRenamed(common_names)
+        return union_tagged(grains, "grain")
+
 
 def class_ids(labels: DataFrame) -> dict[str, int]:
     """The ids of the live label dimension; they follow no order, so they are never assumed."""
@@ -37,7 +65,8 @@ def binary_label_dimension(spark: SparkSession) -> DataFrame:
 def feature_dimension(lines: DataFrame) -> DataFrame:
     names = lines.where(IMPORTANCE.matches()).select(field("Feature").alias("feature_name")).distinct()
     names, seen = measured(names, checkpoint)
-    return with_row_numbers(names, "feature_id", [], ["feature_name"], seen["rows"]).select("feature_id", "feature_name")
+    numbered = with_row_numbers(names, "feature_id", [], ["feature_name"], seen["rows"])
+    return numbered.select("feature_id", "feature_name")
 
 
 def model_metric_facts(lines: DataFrame) -> DataFrame:
@@ -99,29 +128,13 @@ def feature_importance_facts(lines: DataFrame, features: DataFrame, longest_file
     listed = lines.where(IMPORTANCE.matches()).select(
         "run_id", _model_id(), field("Feature").alias("feature_name"), *_numbers({"importance_score": "Importance"})
     )
-    ranked = with_row_numbers(listed, "rank_val", ["run_id"], [F.desc("importance_score"), "feature_name"], longest_file)
+    order = [F.desc("importance_score"), "feature_name"]
+    ranked = with_row_numbers(listed, "rank_val", ["run_id"], order, longest_file)
     return ranked.join(features, "feature_name").select(
         "run_id", F.col("rank_val").cast("int"), "model_id", "feature_id", "importance_score"
     )
 
 
-def by_grain(facts: DataFrame, table: str, id_prefixes: Mapping[str, str]) -> dict[str, DataFrame]:
-    """One table per grain. Each id column is renamed to its prefix plus the key of that grain's dimension."""
-    return {
-        f"{table}_{grain}": facts.where(F.col("grain") == grain).drop("grain").withColumnsRenamed(names)
-        for grain, names in _grain_columns(id_prefixes).items()
-    }
-
-
-def across_grains(tables: Mapping[str, DataFrame], table: str, id_prefixes: Mapping[str, str]) -> DataFrame:
-    """The reverse of :func:`by_grain`."""
-    multiclass, binary = (
-        tables[f"{table}_{grain}"].withColumnsRenamed(dict(zip(names.values(), names))).withColumn("grain", F.lit(grain))
-        for grain, names in _grain_columns(id_prefixes).items()
-    )
-    return multiclass.unionByName(binary)
-
-
 def support_totals(exports: CheckedExports) -> DataFrame:
     """Per run and model, the test size by its report and by its confusion counts, and whether they all agree.
 
@@ -140,15 +153,11 @@ def support_totals(exports: CheckedExports) -> DataFrame:
         total(MATRIX.matches() | SCORES.matches()).alias("confusion_total"),
     )
     support, run = F.col("support_total"), Window.partitionBy("run_id")
-    all_equal = F.when(F.count(support).over(run) == len(DETECTORS), F.min(support).over(run) == F.max(support).over(run))
+    all_known = F.count(support).over(run) == len(DETECTORS)
+    all_equal = F.when(all_known, F.min(support).over(run) == F.max(support).over(run))
     return totals.withColumns({"totals_agree": support == F.col("confusion_total"), "models_agree": all_equal})
 
 
-def _grain_columns(id_prefixes: Mapping[str, str]) -> dict[str, dict[str, str]]:
-    keys = {"multiclass": "label_id", "binary": "binary_label_id"}
-    return {grain: {name: prefix + key for name, prefix in id_prefixes.items()} for grain, key in keys.items()}
-
-
 def _model_id() -> Column:
     cases = " ".join(f"WHEN startswith(file_name, '{d.key}') THEN {d.model_id}" for d in DETECTORS)
     return F.expr(f"CASE {cases} END").alias("model_id")

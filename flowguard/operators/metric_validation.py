@@ -1,6 +1,6 @@
 """Checking metric exports before they are loaded, so that one faulty run cannot spoil the dashboard."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,14 +14,18 @@ from flowguard.schema import ANOMALY, BINARY_LABEL_IDS, REPORT_SUMMARY_LINES
 from flowguard.sources.metric_exports import LAYOUTS, MATRIX, REPORT, SCORES, SUMMARY, Layout, field, file_names
 
 OK = "ok"
-ONE_SIDED = "one_sided"
 
-_FILE = ("run_id", "file_name")
+_FILE = ["run_id", "file_name"]
 
 
 @dataclass(frozen=True)
 class CheckedExports:
-    """Export lines, and per run a map from file name to that file's verdict."""
+    """Export lines and their verdicts.
+
+    ``runs`` has each ``run_id``, whether the run is ``accepted``, and its ``files`` as a map to the
+    first status that applies: 'missing', 'bad_columns', 'unknown_class', 'bad_shape', 'bad_number',
+    'one_sided' or 'ok'.
+    """
 
     lines: DataFrame
     classes: tuple[str, ...]
@@ -31,36 +35,35 @@ class CheckedExports:
     longest_file: int
 
     @classmethod
-    def check(cls, lines: DataFrame, classes: Sequence[str] = (), layouts: Sequence[Layout] = LAYOUTS) -> Self:
-        """Judge every file of ``layouts`` in one pass. ``classes`` are those of the multiclass models."""
-        expected = F.col("file_name").isin(file_names(layouts))
-        verdict = F.struct("file_name", F.struct("status", "two_sided"))
-        runs = _file_verdicts(lines, classes, layouts).groupBy("run_id").agg(
-            F.map_from_entries(F.collect_list(F.when(expected, verdict))).alias("files"), F.max("lines").alias("lines")
+    def check(
+        cls, lines: DataFrame, classes: Iterable[str] = (), layouts: Sequence[Layout] = LAYOUTS, two_sided: bool = False
+    ) -> Self:
+        """Judge every file of ``layouts`` in one pass. ``classes`` are those of the multiclass models.
+
+        With ``two_sided``, anomaly scores must have both labels among their true and their predicted ones.
+        """
+        classes, names = tuple(classes), file_names(layouts)
+        verdict = F.when(F.col("file_name").isin(names), F.struct("file_name", "status"))
+        found = F.map_from_entries(F.collect_list(verdict))
+        statuses = F.transform(text_array(names), lambda name: F.coalesce(found[name], F.lit("missing")))
+        runs = _file_verdicts(lines, classes, layouts, two_sided).groupBy("run_id").agg(
+            F.map_from_arrays(text_array(names), statuses).alias("files"),
+            F.forall(statuses, lambda status: status == OK).alias("accepted"),
+            F.max("lines").alias("lines"),
         )
         runs, seen = measured(runs, checkpoint, longest=F.max("lines"))
-        return cls(lines, tuple(classes), tuple(layouts), runs, seen["rows"], seen["longest"] or 0)
+        return cls(lines, classes, tuple(layouts), runs, seen["rows"], seen["longest"] or 0)
 
     def statuses(self) -> DataFrame:
-        """Per run and expected file, the first ``status`` that applies.
-
-        In order: 'missing', 'bad_columns', 'unknown_class', 'bad_shape', 'bad_number', 'ok'.
-        """
-        files = self.runs.withColumn("file_name", F.explode(text_array(file_names(self.layouts))))
-        found = files.selectExpr("run_id", "file_name", "inline(array(files[file_name]))")
-        return found.withColumn("status", F.coalesce("status", F.lit("missing")))
+        return self.runs.select("run_id", F.explode("files").alias("file_name", "status"))
 
-    def faults(self, two_sided: bool = False) -> DataFrame:
+    def faults(self) -> DataFrame:
         """Why files fail: one row per file and missing column or unmapped name, which is its ``detail``."""
-        status = F.col("status")
-        statuses = self.statuses()
-        if two_sided:
-            statuses = statuses.withColumn("status", F.when((status == OK) & ~F.col("two_sided"), ONE_SIDED).otherwise(status))
-        failed = statuses.where(status != OK).select(*_FILE, "status")
-        names = F.when(F.col("line").isNull(), _matrix_columns()).otherwise(F.array_compact(F.array(*_line_classes())))
+        failed, on_header = self.statuses().where(F.col("status") != OK), F.col("line").isNull()
+        names = F.when(on_header, _matrix_columns()).otherwise(F.array_compact(F.array(*_line_classes())))
         findings = F.create_map(
             F.lit("bad_columns"),
-            F.when(F.col("line").isNull(), _missing_columns(self.layouts)),
+            F.when(on_header, _missing_columns(self.layouts)),
             F.lit("unknown_class"),
             F.array_except(names, _known_classes(self.classes)),
         )
@@ -68,28 +71,19 @@ class CheckedExports:
         details = details.select(*_FILE, "status", F.explode("details").alias("detail")).distinct()
         return failed.join(details, [*_FILE, "status"], "left")
 
-    def is_accepted(self, two_sided: bool = False) -> Column:
-        """Whether all files of one of :attr:`runs` are ok and, if asked, its scores show both labels on both sides."""
-
-        def is_usable(name: Column) -> Column:
-            verdict = F.col("files")[name]
-            return verdict.status.eqNullSafe(OK) & (verdict.two_sided if two_sided else F.lit(True))
-
-        return F.forall(text_array(file_names(self.layouts)), is_usable)
-
-    def lines_of_accepted_runs(self, two_sided: bool = False) -> DataFrame:
-        accepted = self.runs.where(self.is_accepted(two_sided)).select("run_id")
-        return self.lines.where(_is_data()).join(broadcast_if_small(accepted, self.run_count), "run_id", "left_semi")
+    def lines_of_accepted_runs(self) -> DataFrame:
+        accepted = broadcast_if_small(self.runs.where("accepted").select("run_id"), self.run_count)
+        return self.lines.where(_is_data()).join(accepted, "run_id", "left_semi")
 
     def lines_of_ok_files(self) -> DataFrame:
         return self._lines_of(self.statuses().where(F.col("status") == OK)).where(_is_data())
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        files = broadcast_if_small(files.select(*_FILE), self.run_count * len(file_names(self.layouts)))
-        return self.lines.join(files, list(_FILE), "left_semi")
+        files = broadcast_if_small(files.select(_FILE), self.run_count * len(file_names(self.layouts)))
+        return self.lines.join(files, _FILE, "left_semi")
 
 
-def _file_verdicts(lines: DataFrame, classes: Sequence[str], layouts: Sequence[Layout]) -> DataFrame:
+def _file_verdicts(lines: DataFrame, classes: Sequence[str], layouts: Sequence[Layout], two_sided: bool) -> DataFrame:
     """Lines are judged one by one and merged per class and then per file, so no file has to fit into one task."""
     known, matrix_columns = _known_classes(classes), _matrix_columns()
     line_class, predicted_class = _line_classes()
@@ -113,12 +107,10 @@ def _file_verdicts(lines: DataFrame, classes: Sequence[str], layouts: Sequence[L
         "bad_shape": ((REPORT.matches() | MATRIX.matches()) & ~has_each_line) | (SUMMARY.matches() & (size != 1)),
     }
     found = [F.when(F.bool_or(name) | across_lines.get(name, F.lit(False)), name) for name in faults]
-    occurs = [F.count_if(side == label) > 0 for side in sides for label in BINARY_LABEL_IDS]
-    return per_class.groupBy(*_FILE).agg(
-        F.coalesce(*found, F.lit(OK)).alias("status"),
-        (~SCORES.matches() | F.least(*occurs)).alias("two_sided"),
-        size.alias("lines"),
-    )
+    if two_sided:
+        rarest = F.least(*(F.count_if(side == label) for side in sides for label in BINARY_LABEL_IDS))
+        found.append(F.when(SCORES.matches() & (rarest == 0), "one_sided"))
+    return per_class.groupBy(_FILE).agg(F.coalesce(*found, F.lit(OK)).alias("status"), size.alias("lines"))
 
 
 def _is_data() -> Column:
@@ -155,6 +147,7 @@ def _numbers_are_valid(layouts: Sequence[Layout]) -> Column:
     def is_valid(layout: Layout) -> Column:
         if layout == MATRIX:
             return F.col("line").rlike(r"^[^,]*+(?:,[0-9]++)*+\z")
-        return F.forall(F.array(*map(field, layout.number_columns)), lambda text: is_decimal(text) & ~text.contains(" "))
+        numbers = F.array(*map(field, layout.number_columns))
+        return F.forall(numbers, lambda text: is_decimal(text) & ~text.contains(" "))
 
     return F.coalesce(*(F.when(layout.matches(), is_valid(layout)) for layout in layouts))

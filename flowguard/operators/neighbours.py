@@ -4,18 +4,17 @@ Results have ``flow_id``, ``label``, ``neighbour_id``, ``neighbour_label``, ``di
 and ``neighbour_rank``. A point is never its own neighbour, and the lower id wins a tie.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from flowguard.functions.distances import allowance, best_per_query, nearest_pairs, squared_distances
 from flowguard.functions.numeric import SEED, draw, fingerprint, uniform
-from flowguard.functions.vectors import to_matrix
+from flowguard.operators import neighbour_tasks as in_task
 from flowguard.operators.ranking import first_rows
 from flowguard.runtime import broadcast_if_small, checkpoint, local_frame, lookup_table, measured, spread
 
@@ -30,9 +29,7 @@ SHARD_POINTS = 8_192
 
 MOST_PIVOTS = 512
 _MOST_LEVELS = 32
-_FAR = 1e150
 _PAIRS = "flow_id bigint, label string, neighbour_id bigint, neighbour_label string, distance double"
-_PLACED = ("cell", "flow_id", "label", "inputs", "radius")
 
 
 def exact_neighbours(points: DataFrame, k: int, of: Column) -> DataFrame:
@@ -51,7 +48,7 @@ def exact_neighbours(points: DataFrame, k: int, of: Column) -> DataFrame:
     shared = context.broadcast(queries.toArrow())
     # Every task emits k pairs per query, so a few long tasks are cheaper than many short ones.
     tasks = spread(points).coalesce(4 * context.defaultParallelism)
-    return _best(tasks.mapInArrow(lambda batches: _scan(shared.value, batches, k), _PAIRS), k)
+    return _best(tasks.mapInArrow(lambda batches: in_task.scan(shared.value, batches, k), _PAIRS), k)
 
 
 def nearest_neighbours(
@@ -70,14 +67,16 @@ def nearest_neighbours(
 
     visitors = residents.where(wanted)
     if levels:
-        at_home = residents.groupBy("cell").applyInArrow(lambda cell: _tighten_radius(cell, k, reach), residents.schema)
+        at_home = residents.groupBy("cell").applyInArrow(
+            lambda cell: in_task.tighten_radius(cell, k, reach), residents.schema
+        )
         travelling = checkpoint(at_home.where(wanted).withColumn("cell", F.substring_index("cell", "/", 1)))
         arrived = []
         for level in levels:
-            stayed, travelling = _descend(travelling, level, partial(_route, k=k, visiting=True))
+            stayed, travelling = _descend(travelling, level, partial(in_task.route, k=k, visiting=True))
             arrived.append(stayed)
         visitors = reduce(DataFrame.unionByName, arrived, travelling)
-    pairs = _meet_in_cells(visitors, residents, partial(_search, k=k, reach=reach), _PAIRS)
+    pairs = _meet_in_cells(visitors, residents, partial(in_task.search, k=k, reach=reach), _PAIRS)
     return _best(pairs.unionByName(pairs_of_copies), k)
 
 
@@ -102,7 +101,7 @@ def _set_copies_aside(points: DataFrame, k: int, wanted: Column) -> tuple[DataFr
     crowds = lookup_table(groups.where(F.size("kept") > k))
     surplus = points.where(wanted).join(crowds, list(identity)).where(F.col("flow_id") > F.get("kept", k).neighbour_id)
     pairs = surplus.select("flow_id", "label", F.inline(F.slice("kept", 1, k)), F.lit(0.0).alias("distance"))
-    return distinct.select(*_PLACED), pairs
+    return distinct.select(*in_task.PLACED), pairs
 
 
 def _build_cells(points: DataFrame, k: int) -> tuple[DataFrame, list[_Level]]:
@@ -114,7 +113,7 @@ def _build_cells(points: DataFrame, k: int) -> tuple[DataFrame, list[_Level]]:
             break
         crowded = broadcast_if_small(crowded, seen["rows"])
         levels.append(_Level(crowded, checkpoint(_draw_pivots(points.join(crowded, "cell"), k))))
-        stayed, points = _descend(points, levels[-1], partial(_route, k=k, visiting=False))
+        stayed, points = _descend(points, levels[-1], partial(in_task.route, k=k, visiting=False))
         settled.append(stayed)
     return reduce(DataFrame.unionByName, settled, points), levels
 
@@ -134,7 +133,7 @@ def _descend(points: DataFrame, level: _Level, route: Callable) -> tuple[DataFra
     return points.join(level.crowded, "cell", "left_anti"), checkpoint(moved)
 
 
-def _meet_in_cells(guests: DataFrame, hosts: DataFrame, meet: Callable, schema) -> DataFrame:
+def _meet_in_cells(guests: DataFrame, hosts: DataFrame, meet: Callable, schema: StructType | str) -> DataFrame:
     """Call ``meet(guests, hosts)`` per cell. A cell's hosts are few; its guests are taken in bounded shards."""
     shards = lookup_table(guests.groupBy("cell").agg(F.ceil(F.count("*") / SHARD_POINTS).alias("shards")))
     own_shard = F.pmod(draw(SEED, "shard", "flow_id"), F.col("shards"))
@@ -143,76 +142,6 @@ def _meet_in_cells(guests: DataFrame, hosts: DataFrame, meet: Callable, schema)
     # Both sides stem from the same points, and a cogroup needs columns that it can tell apart.
     hosts = hosts.select(*(F.col(name).alias(name) for name in hosts.columns))
     grouped = guests.groupBy("cell", "shard").cogroup(hosts.groupBy("cell", "shard"))
-    return grouped.applyInArrow(lambda left, right: meet(left, right) if len(left) and len(right) else pa.table({}), schema)
-
-
-def _route(points: pa.Table, pivots: pa.Table, k: int, visiting: bool) -> pa.Table:
-    """Send each point to its nearest pivot's cell and, if ``visiting``, to all cells that border within its radius."""
-    pivots = pivots.sort_by("child")
-    centres = to_matrix(pivots["inputs"])
-    vectors, centres = to_matrix(points["inputs"]) - centres[0], centres - centres[0]
-    squares = squared_distances(vectors, centres)
-    rows, chosen = np.arange(len(points)), squares.argmin(axis=1)
-
-    radius = points["radius"].to_numpy()
-    if len(centres) > k:
-        # Pivots are points too, so they bound the radius even of a point that ends up alone in a cell.
-        bound = np.partition(squares, k, axis=1)[:, k]
-        radius = np.minimum(radius, np.sqrt(np.abs(bound) + allowance(vectors, bound)))
-    if visiting:
-        # The border between two cells lies (difference of the squares) / (2 * spacing of their pivots) away.
-        nearest, limit = squares[rows, chosen], np.minimum(radius, _FAR)
-        spacing = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
-        excess = squares - (nearest + 8 * allowance(vectors, nearest + limit**2))[:, None]
-        rows, chosen = np.nonzero(excess <= 2 * spacing[chosen] * limit[:, None])
-    return _placed(points.take(rows), cell=pivots["child"].take(chosen), radius=radius[rows])
-
-
-def _tighten_radius(cell: pa.Table, k: int, reach: float) -> pa.Table:
-    """Shrink each point's radius to ``reach`` times its distance to the ``k``-th nearest point of its own cell."""
-    vectors, ids, radius = to_matrix(cell["inputs"]), cell["flow_id"].to_numpy(), cell["radius"].to_numpy()
-    query, _, distance = nearest_pairs(vectors, ids, vectors, ids, k, radius)
-    return _placed(cell, radius=np.minimum(radius, reach * _kth_distance(query, distance, len(cell), k)))
-
-
-def _search(visitors: pa.Table, residents: pa.Table, k: int, reach: float) -> pa.Table:
-    return _pairs(visitors, residents, k, visitors["radius"].to_numpy() / reach).drop_columns("query")
-
-
-def _scan(queries: pa.Table, batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """The best pairs in one partition. What earlier batches gave lets most queries skip later ones."""
-    best, radius = [], np.full(len(queries), np.inf)
-    for batch in filter(len, batches):
-        pairs = pa.concat_tables([*best, _pairs(queries, batch, k, radius)])
-        query, distance, neighbour = (pairs[name].to_numpy() for name in ("query", "distance", "neighbour_id"))
-        kept = best_per_query(query, distance, neighbour, k)
-        best, radius = [pairs.take(kept)], _kth_distance(query[kept], distance[kept], len(queries), k)
-    for pairs in best:
-        yield from pairs.drop_columns("query").to_batches()
-
-
-def _pairs(queries: pa.Table, points: pa.Table | pa.RecordBatch, k: int, radius: np.ndarray) -> pa.Table:
-    sides = [(to_matrix(side["inputs"]), side["flow_id"].to_numpy()) for side in (queries, points)]
-    query, point, distance = nearest_pairs(*sides[0], *sides[1], k, radius)
-    return pa.table(
-        {
-            "flow_id": queries["flow_id"].take(query),
-            "label": queries["label"].take(query),
-            "neighbour_id": points["flow_id"].take(point),
-            "neighbour_label": points["label"].take(point),
-            "distance": distance,
-            "query": query,
-        }
+    return grouped.applyInArrow(
+        lambda left, right: meet(left, right) if len(left) and len(right) else pa.table({}), schema
     )
-
-
-def _kth_distance(query: np.ndarray, distance: np.ndarray, queries: int, k: int) -> np.ndarray:
-    """From sorted pairs, each query's ``k``-th distance; infinite for a query with fewer pairs."""
-    counts = np.bincount(query, minlength=queries)
-    radius = np.full(queries, np.inf)
-    radius[counts == k] = distance[np.cumsum(counts)[counts == k] - 1]
-    return radius
-
-
-def _placed(points: pa.Table, **changed) -> pa.Table:
-    return pa.table({name: changed.get(name, points[name]) for name in _PLACED})

@@ -73,7 +73,9 @@ class RobustScaler:
     def _apply(self, columns: Sequence[str], formula: str) -> Column:
         """A formula of each value ``x`` and its parameters ``p``. A loop is faster than 78 inlined copies of it."""
         values = ", ".join(f"double(`{s.feature}`)" if s.feature in columns else "0D" for s in self.scales)
-        parameters = ", ".join(f"struct({_double(s.median)} AS median, {_double(s.scale)} AS scale)" for s in self.scales)
+        parameters = ", ".join(
+            f"struct({_double(s.median)} AS median, {_double(s.scale)} AS scale)" for s in self.scales
+        )
         return F.expr(f"zip_with(array({values}), array({parameters}), (x, p) -> {formula})")
 
     def save(self, store: TableStore) -> DataFrame:

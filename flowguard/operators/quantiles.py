@@ -63,13 +63,19 @@ def column_quantiles(
 
 
 def approximate_quantiles(
-    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str] = (), error: float = RANK_ERROR
+    frame: DataFrame,
+    columns: Sequence[str],
+    fractions: Sequence[float],
+    by: Sequence[str] = (),
+    error: float = RANK_ERROR,
 ) -> DataFrame:
     """Per group and column: ``feature``, ``value_count`` and ``quantiles``, which is null without values."""
     return values_at_ranks(frame, columns, lambda count: [math.ceil(p * count) - 1 for p in fractions], error, by)
 
 
-def grouped_quantiles(frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str]) -> DataFrame:
+def grouped_quantiles(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], by: Sequence[str]
+) -> DataFrame:
     """Exact quantiles for any number of groups of any size; a group's column without values gives no row."""
     key, values = [*by, "position"], _values(frame, columns, by)
     sizes = values.groupBy(*key).agg(F.count("*").alias("value_count"))

@@ -36,7 +36,10 @@ def with_running_totals(
     slice_key = [*group, "_slice"]
     earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(*slice_key).agg(
-        *(F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias(f"_before_{name}") for name, amount in totals.items())
+        *(
+            F.coalesce(F.sum(F.sum(amount)).over(earlier), F.lit(0)).alias(f"_before_{name}")
+            for name, amount in totals.items()
+        )
     )
     lifted = {name: total + F.col(f"_before_{name}") for name, total in running(*slice_key).items()}
     return join_null_safe(sliced, lookup_table(offsets), slice_key).withColumns(lifted).select(*frame.columns, *totals)
@@ -49,7 +52,9 @@ def with_row_numbers(
     return with_running_totals(frame, group, order, {name: F.lit(1)}, largest_group)
 
 
-def first_rows(frame: DataFrame, name: str, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def first_rows(
+    frame: DataFrame, name: str, group: Sequence[str], order: Sequence[Column | str], count: int
+) -> DataFrame:
     """Each group's first ``count`` rows, ranked from 1 in column ``name``.
 
     Spark applies such a limit in every task before the shuffle, so a huge group does no harm.

@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from flowguard.functions.arrays import double_array
 from flowguard.functions.vectors import to_matrix
 
+# The most tasks whose summaries are merged at once, and the most values that a task sorts at once.
 MERGE_FAN_IN = 64
 CHUNK_VALUES = 8_000_000
 
+Ranks = Callable[[int], Sequence[int]]
+
 
 def values_at_ranks(
-    frame: DataFrame, columns: Sequence[str], ranks: Callable[[int], Sequence[int]], error: float, by: Sequence[str] = ()
+    frame: DataFrame, columns: Sequence[str], ranks: Ranks, error: float, by: Sequence[str] = ()
 ) -> DataFrame:
     """Per group and column (``feature``): its ``value_count`` n, and as ``quantiles`` the values at ``ranks(n)``.
 
@@ -94,5 +97,5 @@ def _merge(summaries: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return values[order], np.cumsum(weights[order]).astype(np.int64)
 
 
-def _pick(values: np.ndarray, up_to: np.ndarray, ranks: Callable[[int], Sequence[int]]) -> np.ndarray | None:
+def _pick(values: np.ndarray, up_to: np.ndarray, ranks: Ranks) -> np.ndarray | None:
     return values[np.searchsorted(up_to, ranks(int(up_to[-1])), side="right")] if len(values) else None

@@ -143,8 +143,13 @@ def check_keys(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """
     entries = ", ".join(f"struct('{name}' AS key_column, bigint({name}) AS id)" for name in parents)
     used = facts.selectExpr(f"inline(array({entries}))").groupBy("key_column", "id").count()
-    unused = local_frame(facts.sparkSession, [(name, None, 0) for name in parents], "key_column string, id bigint, count bigint")
-    valid = [ids.toDF("id").select(F.lit(name).alias("key_column"), "id", F.lit(True).alias("found")) for name, ids in parents.items()]
+    unused = local_frame(
+        facts.sparkSession, [(name, None, 0) for name in parents], "key_column string, id bigint, count bigint"
+    )
+    valid = [
+        ids.toDF("id").select(F.lit(name).alias("key_column"), "id", F.lit(True).alias("found"))
+        for name, ids in parents.items()
+    ]
     checked = used.unionByName(unused).join(reduce(DataFrame.unionByName, valid), ["key_column", "id"], "left")
     is_orphan = F.col("id").isNotNull() & F.col("found").isNull()
     totals = checked.groupBy("key_column").agg(

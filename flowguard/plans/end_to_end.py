@@ -1,7 +1,6 @@
 """Everything in order, from a folder of capture files to the dashboard's tables."""
 
 import logging
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from flowguard.detectors.boosting import FULL_SCHEDULE
 from flowguard.detectors.boosting_fit import BoostingSettings
 from flowguard.plans import ingest, maintenance, metric_warehouse, rebuild, training
+from flowguard.runtime import union_tagged
 from flowguard.sources.metric_exports import read_export_folder
 from flowguard.sources.store import TableStore
 
@@ -18,7 +18,9 @@ PROGRESS_FOLDER = "progress"
 _COUNTS = "table_name string, row_count bigint"
 
 
-def run_all(store: TableStore, capture_folder: str, run_id: int = 1, settings: BoostingSettings = FULL_SCHEDULE) -> DataFrame:
+def run_all(
+    store: TableStore, capture_folder: str, run_id: int = 1, settings: BoostingSettings = FULL_SCHEDULE
+) -> DataFrame:
     """Load the captures, rebuild the warehouse, train the detectors and load their metrics.
 
     A step ends by recording the size of its tables, which also marks it as done. Called again with
@@ -37,18 +39,22 @@ def run_all(store: TableStore, capture_folder: str, run_id: int = 1, settings: B
             log.info("Run %d has already finished %s", run_id, name)
         else:
             progress.write(name, step())
-    return reduce(DataFrame.union, (progress.read(name, _COUNTS).select(F.lit(name).alias("step"), "*") for name in steps))
+    return union_tagged({name: progress.read(name, _COUNTS) for name in steps}, "step")
 
 
 def _load_captures(store: TableStore, folder: str) -> DataFrame:
     ingest.load_capture_folder(store, folder)
-    return _row_counts({name: ingest.read_loaded(store, name) for name in (ingest.STAGING, ingest.QUARANTINE, ingest.LOAD_LOG)})
+    tables = (ingest.STAGING, ingest.QUARANTINE, ingest.LOAD_LOG)
+    return _row_counts({name: ingest.read_loaded(store, name) for name in tables})
 
 
 def _rebuild_warehouse(store: TableStore) -> DataFrame:
     rebuild.rebuild(store, ingest.read_loaded(store))
     dimensions = {dimension.table: table for dimension, table in rebuild.read_dimensions(store).items()}
-    flows = {rebuild.FLAT_TABLE: store.read(rebuild.FLAT_TABLE), rebuild.FACT_TABLE: rebuild.read_facts(store, "record_id")}
+    flows = {
+        rebuild.FLAT_TABLE: store.read(rebuild.FLAT_TABLE),
+        rebuild.FACT_TABLE: rebuild.read_facts(store, "record_id"),
+    }
     return _row_counts({**dimensions, **flows})
 
 
@@ -66,5 +72,5 @@ def _load_metrics(store: TableStore, run_id: int) -> DataFrame:
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:
-    counts = [table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, table in tables.items()]
-    return reduce(DataFrame.union, counts)
+    counts = {name: table.agg(F.count("*").alias("row_count")) for name, table in tables.items()}
+    return union_tagged(counts, "table_name")

@@ -17,8 +17,9 @@ STAGING = "raw_flows"
 QUARANTINE = "capture_quarantine"
 LOAD_LOG = "load_log"
 
+_TEXT_COLUMNS = ", ".join(f"{name} string" for name in (*CAPTURE_FIELDS, "source_day", "source_file"))
 _SCHEMAS = {
-    STAGING: "record_id bigint, " + ", ".join(f"{name} string" for name in (*CAPTURE_FIELDS, "source_day", "source_file")),
+    STAGING: f"record_id bigint, {_TEXT_COLUMNS}",
     QUARANTINE: "source_file string, line_no bigint, line string, reason string",
     LOAD_LOG: "source_file string, source_day string, status string, loaded_lines bigint, rejected_lines bigint",
 }
@@ -45,35 +46,50 @@ def load_deliveries(store: TableStore, deliveries: DataFrame) -> None:
 
 def _stage(store: TableStore, lines: DataFrame) -> None:
     """Write one load. Its log is written last and commits it; a load without one is overwritten by the next."""
-    has_line, header_fits = F.col("line").isNotNull(), F.col("header")
-    lines = lines.withColumn("fields", F.split("line", ","))
-    is_flow = F.coalesce(header_fits & (F.size("fields") == len(CAPTURE_FIELDS)), F.lit(False))
-    status = F.when(header_fits, "loaded").when(~header_fits, "bad_header").otherwise("empty")
-
-    files = lines.groupBy("source_file", "source_day", status.alias("status")).agg(
-        F.count_if(is_flow).alias("loaded_lines"), F.count_if(has_line & ~is_flow).alias("rejected_lines")
+    lines = _judged(lines)
+    files = lines.groupBy("source_file", "source_day", "status").agg(
+        F.count_if("is_flow").alias("loaded_lines"), (F.count("line") - F.count_if("is_flow")).alias("rejected_lines")
     )
     files, seen = measured(files, checkpoint, loaded=F.sum("loaded_lines"), rejected=F.sum("rejected_lines"))
     if not seen["rows"]:
         log.info("No new capture files")
         return
 
-    # A record id is the file's number and the line's, so ids are unique and follow the order of loading.
     numbers = with_row_numbers(files.select("source_file"), "file_no", [], ["source_file"], seen["rows"])
-    record_id = f"shiftleft(file_no + {read_loaded(store, LOAD_LOG).count()}, 32) + line_no AS record_id"
-    fields = [f"nullif(fields[{position}], '') AS {name}" for position, name in enumerate(CAPTURE_FIELDS)]
-    flows = lines.where(is_flow).join(broadcast_if_small(numbers, seen["rows"]), "source_file")
-    staged = flows.selectExpr(record_id, *fields, "source_day", "source_file")
-
-    reason = F.when(header_fits, "wrong_field_count").otherwise(status).alias("reason")
-    rejected = lines.where(~is_flow & (has_line | ((F.col("line_no") == 1) & (status != "loaded"))))
-    rejected = rejected.select("source_file", F.when(has_line, F.col("line_no")).alias("line_no"), "line", reason)
-
+    numbers = numbers.withColumn("file_no", F.col("file_no") + read_loaded(store, LOAD_LOG).count())
+    staged = _staging_rows(lines.where("is_flow").join(broadcast_if_small(numbers, seen["rows"]), "source_file"))
     load_no = len(store.finished_partitions(LOAD_LOG, "load_no")) + 1
     concurrently(
         store.spark,
         lambda: store.replace_partition(STAGING, "load_no", load_no, staged),
-        lambda: store.replace_partition(QUARANTINE, "load_no", load_no, rejected),
+        lambda: store.replace_partition(QUARANTINE, "load_no", load_no, _quarantine_rows(lines)),
     )
     store.replace_partition(LOAD_LOG, "load_no", load_no, files)
-    log.info("Load %d: %d files, %d lines staged, %d set aside", load_no, seen["rows"], seen["loaded"], seen["rejected"])
+    log.info("Loaded %(rows)d files: %(loaded)d lines staged, %(rejected)d set aside", seen)
+
+
+def _judged(lines: DataFrame) -> DataFrame:
+    """Add the ``status`` of each line's file, and whether the line ``is_flow``."""
+    header_fits = F.col("header")
+    commas = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
+    return lines.withColumns(
+        {
+            "status": F.when(header_fits, "loaded").when(~header_fits, "bad_header").otherwise("empty"),
+            "is_flow": F.coalesce(header_fits & (commas == len(CAPTURE_FIELDS) - 1), F.lit(False)),
+        }
+    )
+
+
+def _staging_rows(flows: DataFrame) -> DataFrame:
+    """A record id is made of the file's number and the line's, so ids are unique and follow the order of loading."""
+    fields = [f"nullif(get(fields, {position}), '') AS {name}" for position, name in enumerate(CAPTURE_FIELDS)]
+    split = flows.withColumn("fields", F.split("line", ","))
+    return split.selectExpr("shiftleft(file_no, 32) + line_no AS record_id", *fields, "source_day", "source_file")
+
+
+def _quarantine_rows(lines: DataFrame) -> DataFrame:
+    """One row per rejected line, and one without a line per rejected file."""
+    has_line, is_loaded = F.col("line").isNotNull(), F.col("status") == "loaded"
+    rejected = lines.where((has_line & ~F.col("is_flow")) | ((F.col("line_no") == 1) & ~is_loaded))
+    reason = F.when(is_loaded, "wrong_field_count").otherwise(F.col("status")).alias("reason")
+    return rejected.select("source_file", F.when(has_line, F.col("line_no")).alias("line_no"), "line", reason)

@@ -6,71 +6,70 @@ The ``lines`` come from a reader in :mod:`flowguard.sources.metric_exports`.
 """
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.functions.arrays import text_array
 from flowguard.operators import metric_facts as facts
 from flowguard.operators.metric_validation import CheckedExports
 from flowguard.plans.rebuild import require_keys
 from flowguard.plans.reporting import log_rows
-from flowguard.runtime import concurrently
+from flowguard.runtime import concurrently, union_tagged
 from flowguard.sources.metric_exports import IMPORTANCE, MATRIX, REPORT, SCORES, SUMMARY
 from flowguard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-MODELS, BINARY_LABELS, FEATURES = "dim_model", "dim_binary_label", "dim_feature"
-MODEL_METRICS, IMPORTANCES, ANOMALY_SCORES = "fact_model_metrics", "fact_feature_importance", "fact_anomaly_scores"
-FAULTS, TOTALS, ANOMALY_CONFUSION = "metric_file_faults", "support_totals", "fact_iso_confusion"
+MODELS = "dim_model"
+BINARY_LABELS = "dim_binary_label"
+FEATURES = "dim_feature"
+CLASS_METRICS = facts.GrainTables("fact_classification_metrics", {"class_id": ""})
+CONFUSION = facts.GrainTables("fact_confusion_matrix", {"actual_id": "actual_", "predicted_id": "predicted_"})
+MODEL_METRICS = "fact_model_metrics"
+IMPORTANCES = "fact_feature_importance"
+ANOMALY_SCORES = "fact_anomaly_scores"
+ANOMALY_CONFUSION = "fact_iso_confusion"
+FAULTS = "metric_file_faults"
 
-# Facts that are stored once per grain: the tables' common name, and the prefix of each class id column.
-CLASS_METRICS = ("fact_classification_metrics", {"class_id": ""})
-CONFUSION = ("fact_confusion_matrix", {"actual_id": "actual_", "predicted_id": "predicted_"})
+Tables = dict[str, DataFrame]
 
 
 def load_all(store: TableStore, lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Load all seven fact tables. Returns per run and table whether it was ``loaded``, and its ``row_count``."""
     ids = facts.class_ids(labels)
-    exports = CheckedExports.check(lines, list(ids))
-    accepted = exports.lines_of_accepted_runs(two_sided=True)
-
-    def write_tables() -> dict[str, DataFrame]:
-        fixed = {MODELS: facts.model_dimension(store.spark), BINARY_LABELS: facts.binary_label_dimension(store.spark)}
-        dimensions = {**store.write_all(fixed), FEATURES: _replace_features(store, accepted)}
-        tables = store.write_all(
-            {
-                **facts.by_grain(facts.class_metric_facts(accepted, ids), *CLASS_METRICS),
-                **facts.by_grain(facts.confusion_facts(accepted, ids), *CONFUSION),
-                MODEL_METRICS: facts.model_metric_facts(accepted),
-                IMPORTANCES: facts.feature_importance_facts(accepted, dimensions[FEATURES], exports.longest_file),
-                ANOMALY_SCORES: facts.anomaly_score_facts(accepted),
-            }
-        )
-        named_cells = facts.named_binary_cells(tables[f"{CONFUSION[0]}_binary"], dimensions[BINARY_LABELS])
-        concurrently(
-            store.spark,
-            lambda: _require_members(tables, dimensions, labels),
-            lambda: store.write(ANOMALY_CONFUSION, named_cells),
-        )
-        return tables
-
-    tables, _ = concurrently(store.spark, write_tables, lambda: report_faults(store, exports, two_sided=True))
-    rows = reduce(DataFrame.union, (table.select("run_id", F.lit(name).alias("table_name")) for name, table in tables.items()))
-    expected = exports.runs.select(
-        "run_id", F.explode(F.lit(list(tables))).alias("table_name"), exports.is_accepted(two_sided=True).alias("loaded")
+    exports = CheckedExports.check(lines, ids, two_sided=True)
+    accepted = exports.lines_of_accepted_runs()
+    models, binary_labels, features = concurrently(
+        store.spark,
+        lambda: store.write(MODELS, facts.model_dimension(store.spark)),
+        lambda: store.write(BINARY_LABELS, facts.binary_label_dimension(store.spark)),
+        lambda: _replace_features(store, accepted),
     )
-    counts = rows.groupBy("run_id", "table_name").agg(F.count("*").alias("row_count"))
-    return expected.join(counts, ["run_id", "table_name"], "left").fillna({"row_count": 0})
+    contents = {
+        **CLASS_METRICS.split(facts.class_metric_facts(accepted, ids)),
+        **CONFUSION.split(facts.confusion_facts(accepted, ids)),
+        MODEL_METRICS: facts.model_metric_facts(accepted),
+        IMPORTANCES: facts.feature_importance_facts(accepted, features, exports.longest_file),
+        ANOMALY_SCORES: facts.anomaly_score_facts(accepted),
+    }
+    tables = _write(store, exports, contents)
+    named_cells = facts.named_binary_cells(tables[CONFUSION.table("binary")], binary_labels)
+    concurrently(
+        store.spark,
+        lambda: _require_members(tables, [models, binary_labels, features, labels.select("label_id")]),
+        lambda: store.write(ANOMALY_CONFUSION, named_cells),
+    )
+    return _rows_per_run(exports.runs, tables)
 
 
 def load_class_metrics(store: TableStore, lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Load the classification reports alone, and return the facts of both grains."""
     ids = facts.class_ids(labels)
-    exports = CheckedExports.check(lines, list(ids), [REPORT])
-    tables = facts.by_grain(facts.class_metric_facts(exports.lines_of_accepted_runs(), ids), *CLASS_METRICS)
-    written = facts.across_grains(_write(store, exports, tables), *CLASS_METRICS)
+    exports = CheckedExports.check(lines, ids, [REPORT])
+    contents = CLASS_METRICS.split(facts.class_metric_facts(exports.lines_of_accepted_runs(), ids))
+    written = CLASS_METRICS.combine(_write(store, exports, contents))
 
     totals = written.groupBy("run_id", "model_id").agg(F.round(F.sum("support")).alias("total"))
     ranges = totals.groupBy("run_id").agg(F.min("total").alias("fewest"), F.max("total").alias("most"))
@@ -81,9 +80,9 @@ def load_class_metrics(store: TableStore, lines: DataFrame, labels: DataFrame) -
 def load_confusion(store: TableStore, lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Load the confusion counts alone, and return the facts of both grains."""
     ids = facts.class_ids(labels)
-    exports = CheckedExports.check(lines, list(ids), [MATRIX, SCORES])
-    tables = facts.by_grain(facts.confusion_facts(exports.lines_of_accepted_runs(two_sided=True), ids), *CONFUSION)
-    written = facts.across_grains(_write(store, exports, tables, two_sided=True), *CONFUSION)
+    exports = CheckedExports.check(lines, ids, [MATRIX, SCORES], two_sided=True)
+    contents = CONFUSION.split(facts.confusion_facts(exports.lines_of_accepted_runs(), ids))
+    written = CONFUSION.combine(_write(store, exports, contents))
 
     totals = written.groupBy("run_id", "model_id").agg(F.sum("count_val").alias("total"))
     log_rows(log, "Confusion total", store.write("confusion_totals", totals))
@@ -94,8 +93,8 @@ def load_model_metrics(store: TableStore, lines: DataFrame) -> DataFrame:
     """Load the summaries alone, and return the facts with their model's name and task type."""
     exports = CheckedExports.check(lines, layouts=[SUMMARY])
     models = store.write(MODELS, facts.model_dimension(store.spark))
-    written = _write(store, exports, {MODEL_METRICS: facts.model_metric_facts(exports.lines_of_accepted_runs())})
-    return written[MODEL_METRICS].join(models, "model_id")
+    metrics = facts.model_metric_facts(exports.lines_of_accepted_runs())
+    return _write(store, exports, {MODEL_METRICS: metrics})[MODEL_METRICS].join(models, "model_id")
 
 
 def load_feature_importances(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -103,8 +102,8 @@ def load_feature_importances(store: TableStore, lines: DataFrame) -> DataFrame:
     exports = CheckedExports.check(lines, layouts=[IMPORTANCE])
     accepted = exports.lines_of_accepted_runs()
     features = _replace_features(store, accepted)
-    written = _write(store, exports, {IMPORTANCES: facts.feature_importance_facts(accepted, features, exports.longest_file)})
-    return written[IMPORTANCES].join(features, "feature_id")
+    importances = facts.feature_importance_facts(accepted, features, exports.longest_file)
+    return _write(store, exports, {IMPORTANCES: importances})[IMPORTANCES].join(features, "feature_id")
 
 
 def load_anomaly_scores(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -117,19 +116,22 @@ def load_anomaly_scores(store: TableStore, lines: DataFrame) -> DataFrame:
 
 def check_totals(store: TableStore, lines: DataFrame, labels: DataFrame) -> DataFrame:
     """Compare each run's test sizes. Models may be tested on different flows, so a difference only warns."""
-    exports = CheckedExports.check(lines, list(facts.class_ids(labels)), [REPORT, MATRIX, SCORES])
-    totals = store.write(TOTALS, facts.support_totals(exports))
+    exports = CheckedExports.check(lines, facts.class_ids(labels), [REPORT, MATRIX, SCORES])
+    totals = store.write("support_totals", facts.support_totals(exports))
     log_rows(log, "Totals differ", totals.where("NOT totals_agree OR NOT models_agree"), logging.WARNING)
     return totals
 
 
-def report_faults(store: TableStore, exports: CheckedExports, two_sided: bool = False) -> None:
-    """Write why files were rejected to a table, and warn of them."""
-    log_rows(log, "Rejected", store.write(FAULTS, exports.faults(two_sided)), logging.WARNING)
+def report_faults(store: TableStore, exports: CheckedExports) -> DataFrame:
+    """Write why files were rejected to a table, warn of them, and return the table."""
+    faults = store.write(FAULTS, exports.faults())
+    log_rows(log, "Rejected", faults, logging.WARNING)
+    return faults
 
 
-def _write(store: TableStore, exports: CheckedExports, tables: dict[str, DataFrame], two_sided: bool = False) -> dict[str, DataFrame]:
-    return concurrently(store.spark, lambda: store.write_all(tables), lambda: report_faults(store, exports, two_sided))[0]
+def _write(store: TableStore, exports: CheckedExports, contents: Tables) -> Tables:
+    tables, _ = concurrently(store.spark, lambda: store.write_all(contents), lambda: report_faults(store, exports))
+    return tables
 
 
 def _replace_features(store: TableStore, accepted: DataFrame) -> DataFrame:
@@ -140,12 +142,17 @@ def _replace_features(store: TableStore, accepted: DataFrame) -> DataFrame:
     return store.write(FEATURES, features)
 
 
-def _require_members(tables: dict[str, DataFrame], dimensions: dict[str, DataFrame], labels: DataFrame) -> None:
-    classes = {"label_id": labels.select("label_id"), "binary_label_id": dimensions[BINARY_LABELS].select("binary_label_id")}
-    parents = {
-        "model_id": dimensions[MODELS].select("model_id"),
-        "feature_id": dimensions[FEATURES].select("feature_id"),
-        **{prefix + key: ids for prefix in ("", "actual_", "predicted_") for key, ids in classes.items()},
-    }
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables.values())
-    require_keys("the metric facts", stacked, parents)
+def _require_members(tables: Tables, dimensions: list[DataFrame]) -> None:
+    """A dimension's key is its first column; facts refer to it by that name, or as their actual or predicted class."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables.values())
+    ids = {dimension.columns[0]: dimension.select(dimension.columns[0]) for dimension in dimensions}
+    keys = {name: name.removeprefix("actual_").removeprefix("predicted_") for name in stacked.columns}
+    require_keys("the metric facts", stacked, {name: ids[key] for name, key in keys.items() if key in ids})
+
+
+def _rows_per_run(runs: DataFrame, tables: Tables) -> DataFrame:
+    rows = union_tagged({name: table.select("run_id") for name, table in tables.items()}, "table_name")
+    counts = rows.groupBy("run_id", "table_name").agg(F.count("*").alias("row_count"))
+    table_name = F.explode(text_array(tables)).alias("table_name")
+    expected = runs.select("run_id", table_name, F.col("accepted").alias("loaded"))
+    return expected.join(counts, ["run_id", "table_name"], "left").fillna({"row_count": 0})

@@ -19,11 +19,27 @@ from flowguard.detectors.boosting_fit import BoostingSettings
 from flowguard.detectors.isolation_forest import IsolationForest, alarm_label, attack_share
 from flowguard.functions.flows import is_labelled
 from flowguard.operators import balancing
-from flowguard.operators.preparation import HOUR, ClassList, Preparation, RobustScaler, class_sizes, columns_with_gaps, with_hour
+from flowguard.operators.preparation import (
+    HOUR,
+    ClassList,
+    Preparation,
+    RobustScaler,
+    class_sizes,
+    columns_with_gaps,
+    with_hour,
+)
 from flowguard.operators.split import TEST, overlap, sides, with_split
 from flowguard.plans.exports import COMPARISON_FILE, export_evaluation, export_importances, with_summary_headings
 from flowguard.runtime import checkpoint, concurrently
-from flowguard.schema import ANOMALY, BINARY_LABEL_IDS, BOOSTED, FEATURES, SIGNATURES, STANDARD_CLASSES, SUMMARY_HEADINGS
+from flowguard.schema import (
+    ANOMALY,
+    BINARY_LABEL_IDS,
+    BOOSTED,
+    FEATURES,
+    SIGNATURES,
+    STANDARD_CLASSES,
+    SUMMARY_HEADINGS,
+)
 from flowguard.sources.metric_exports import SCORES, run_exports
 from flowguard.sources.store import TableStore
 
@@ -79,7 +95,8 @@ class Outcome(NamedTuple):
 def labelled_flows(flat_table: DataFrame) -> tuple[DataFrame, int]:
     """The flows that can be trained on, and their number."""
     total, kept = flat_table.agg(F.count("*"), F.count_if(is_labelled())).first()
-    log.info("Dropped %d of %d flows (%.4f%%) without a usable label", total - kept, total, 100 * (total - kept) / (total or 1))
+    dropped = total - kept
+    log.info("Dropped %d of %d flows (%.4f%%) without a usable label", dropped, total, 100 * dropped / (total or 1))
     return flat_table.where(is_labelled()), kept
 
 
@@ -92,7 +109,8 @@ def train_all(run: RunFolders, flat_table: DataFrame, options: TrainingOptions =
         boosted = run_classifier(run, split, options)
         if unseen := signatures.labels_outside(ClassList.load(run.models).labels):
             log.warning("The rules can give labels that training never saw: %s", unseen)
-        return [boosted, run_signatures(run, split, replace(options, listed_classes=(*options.listed_classes, *unseen)))]
+        rule_options = replace(options, listed_classes=(*options.listed_classes, *unseen))
+        return [boosted, run_signatures(run, split, rule_options)]
 
     outcomes, anomalies = concurrently(
         flows.sparkSession, multiclass, lambda: run_anomaly_detector(run, with_split(flows, "binary_label"), options)
@@ -134,7 +152,8 @@ def run_anomaly_detector(run: RunFolders, split: DataFrame, options: TrainingOpt
     if options.contamination is not None:
         forest = forest.with_contamination(train, options.contamination)
 
-    scored = split.select("flow_id", "binary_label", "split", forest.score(split, F.col("split") == TEST).alias("anomaly_score"))
+    score = forest.score(split, only=F.col("split") == TEST)
+    scored = split.select("flow_id", "binary_label", "split", score.alias("anomaly_score"))
     flows = checkpoint(scored.withColumn("predicted_label", alarm_label(F.col("anomaly_score"))))
     predictions = _predictions(flows, "binary_label").select("true_label", "predicted_label", "anomaly_score")
     summary, _, _ = concurrently(

@@ -27,7 +27,9 @@ def anomaly_contamination_labels(spark: SparkSession, folder: str) -> DataFrame:
     flows = stack_sides(train, holdout_flows(spark, folder))
     raw_score = _forest(train).score(flows).alias("raw_score")
     (contamination,) = train.agg(attack_share()).first()
-    scored = checkpoint(flows.select("dataset", "flow_id", "binary_label", F.lit(contamination).alias("contamination"), raw_score))
+    scored = checkpoint(
+        flows.select("dataset", "flow_id", "binary_label", F.lit(contamination).alias("contamination"), raw_score)
+    )
     score = F.col("raw_score") - alarm_threshold(scored.where(F.col("dataset") == TRAIN), contamination)
     return scored.withColumns({"anomaly_score": score, "predicted_label": alarm_label(score)})
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowguard.detectors.cascade import Cascade, stage_accuracy
+from flowguard.detectors.cascade import Cascade, composition, stage_accuracy
 from flowguard.plans import scoring
 from flowguard.queries.common import holdout_flows, train_flows
 from flowguard.runtime import checkpoint
@@ -35,6 +35,11 @@ def cascade_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.write_dashboard(TableStore.scratch(spark, "dashboard"), stored)
 
 
+def upload_traffic_composition(spark: SparkSession, folder: str) -> DataFrame:
+    """What each upload consists of: its flows per verdict and settling stage, and their share of it."""
+    return composition(Cascade.fit(train_flows(spark, folder)).score(read_table(spark, folder, "upload_flows")))
+
+
 def cascade_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Per held-out class, which stage settles its flows and how often that stage is right."""
     return stage_accuracy(Cascade.fit(train_flows(spark, folder)).score(holdout_flows(spark, folder)))

@@ -17,6 +17,13 @@ def load_capture_files(spark: SparkSession, folder: str) -> DataFrame:
     return present(ingest.load_capture_folder(store, landing), *FLOW, "label", "source_day", "source_file")
 
 
+def quarantined_capture_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files and lines that staging sets aside, each with its place and reason, to take up with the tap's owner."""
+    store = TableStore.scratch(spark, "captures")
+    ingest.load_deliveries(store, read_table(spark, folder, "capture_files"))
+    return ingest.read_loaded(store, ingest.QUARANTINE)
+
+
 def type_raw_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged row with typed values, and null for whatever does not convert."""
     typed = rebuild.write_typed(TableStore.scratch(spark, "typed"), _staged(spark, folder))

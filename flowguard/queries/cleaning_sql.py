@@ -19,6 +19,17 @@ LOAD_CAPTURE_FILES = f"""
     FROM split WHERE len(f) = 81
 """
 
+QUARANTINED_CAPTURE_LINES = rf"""
+    WITH files AS (SELECT DISTINCT source_file, regexp_split_to_array(csv_text, '\r?\n') AS texts FROM capture_files),
+         numbered AS (SELECT source_file, generate_subscripts(texts, 1) AS line_no, unnest(texts) AS line FROM files),
+         body AS (FROM numbered WHERE line <> '' QUALIFY line_no > min(line_no) OVER (PARTITION BY source_file))
+    SELECT source_file, line_no, line, if(header_fits, 'wrong_field_count', 'bad_header') AS reason
+    FROM body JOIN {CAPTURES} USING (source_file) WHERE NOT header_fits OR len(string_split(line, ',')) <> 81
+    UNION ALL
+    SELECT source_file, NULL, NULL, if(len(lines) = 0, 'empty', 'bad_header')
+    FROM {CAPTURES} WHERE header_fits IS NOT true
+"""
+
 _PORT = "CASE WHEN regexp_full_match({0}, ' *[+-]?[0-9]+ *') THEN try_cast({0} AS INT) END AS {0}"
 _MEASURE = (
     f"CASE WHEN regexp_full_match({{0}}, ' *{DECIMAL} *') AND isfinite(try_cast({{0}} AS DOUBLE))"
@@ -142,3 +153,5 @@ CLEANING_STAGE_COUNTS = f"""
          )
     SELECT *, coalesce(lag(rows_left) OVER (ORDER BY stage_no) - rows_left, 0) AS rows_removed FROM stages
 """
+
+REBUILD_CLEAN_FLOWS = f"SELECT record_id, {FLAT_FLOW} FROM {CLEAN_FLOWS}"

@@ -6,7 +6,9 @@ MEASURE_LIST = f"[{', '.join(MEASURES)}] AS measures"
 FLOW = f"source_port, destination_port, protocol, flow_timestamp, {MEASURE_LIST}"
 FLAT_FLOW = f"{FLOW}, label, binary_label, port_group, source_day"
 FACT = f"label_id, day_id, port_group_id, protocol_id, source_port, destination_port, flow_timestamp, {MEASURE_LIST}"
-FLOW_IDENTITY = "source_port, destination_port, flow_timestamp, flow_duration, total_fwd_packets, total_backward_packets"
+FLOW_IDENTITY = (
+    "source_port, destination_port, flow_timestamp, flow_duration, total_fwd_packets, total_backward_packets"
+)
 
 _IS_LABELLED = r"trim(label, E' \t\r\n') <> '' AND trim(binary_label, E' \t\r\n') <> ''"
 TRAIN_FLOWS = f"(SELECT *, hour(flow_timestamp)::INT AS hour_of_day FROM typed_flows WHERE {_IS_LABELLED})"

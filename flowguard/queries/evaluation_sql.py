@@ -12,7 +12,8 @@ _CLASS_SCORES = """(
 
 TEST_SUMMARIES = f"""(
     SELECT run_id, detector, list(class_name ORDER BY class_name) AS classes, count(*)::INT AS class_count,
-           sum(support)::BIGINT AS test_rows, sum(correct)::BIGINT AS correct_rows, correct_rows / test_rows AS accuracy,
+           sum(support)::BIGINT AS test_rows, sum(correct)::BIGINT AS correct_rows,
+           correct_rows / test_rows AS accuracy,
            sum(p * support) / test_rows AS precision_weighted, sum(r * support) / test_rows AS recall_weighted,
            sum(f * support) / test_rows AS f1_weighted,
            avg(p) AS precision_macro, avg(r) AS recall_macro, avg(f) AS f1_macro
@@ -41,8 +42,8 @@ CLASS_REPORT = f"""
     FROM {_CLASS_SCORES}
     UNION ALL SELECT run_id, detector, true, 'accuracy', accuracy, accuracy, accuracy, accuracy FROM tests
     UNION ALL SELECT run_id, detector, true, 'macro avg', precision_macro, recall_macro, f1_macro, test_rows FROM tests
-    UNION ALL
-    SELECT run_id, detector, true, 'weighted avg', precision_weighted, recall_weighted, f1_weighted, test_rows FROM tests
+    UNION ALL SELECT run_id, detector, true, 'weighted avg', precision_weighted, recall_weighted, f1_weighted, test_rows
+    FROM tests
 """
 
 MODEL_COMPARISON = f"""
@@ -61,7 +62,8 @@ TOP_ANOMALIES = f"""
 CONTAMINATION_SWEEP = f"""
     WITH runs AS (SELECT run_id, list(anomaly_score ORDER BY anomaly_score) AS scores FROM {_SCORED} GROUP BY ALL),
          settings AS (
-             SELECT run_id, contamination_pct, scores[(100 - contamination_pct) * (len(scores) - 1) // 100 + 1] AS threshold
+             SELECT run_id, contamination_pct,
+                    scores[(100 - contamination_pct) * (len(scores) - 1) // 100 + 1] AS threshold
              FROM (SELECT *, unnest(range(5, 55, 5))::INT AS contamination_pct FROM runs)
          )
     SELECT run_id, contamination_pct, threshold, count(*) FILTER (anomaly_score > threshold) AS flagged,

@@ -8,18 +8,32 @@ from flowguard.operators.metric_validation import CheckedExports
 from flowguard.plans import metric_warehouse
 from flowguard.queries.common import stored_dimension
 from flowguard.schema import REPORT_HEADINGS, SUMMARY_HEADINGS
-from flowguard.sources.metric_exports import IMPORTANCE, LAYOUTS, MATRIX, REPORT, SCORES, SUMMARY, Layout, read_export_table
+from flowguard.sources.metric_exports import (
+    IMPORTANCE,
+    LAYOUTS,
+    MATRIX,
+    REPORT,
+    SCORES,
+    SUMMARY,
+    Layout,
+    read_export_table,
+)
 from flowguard.sources.store import TableStore
 from flowguard.sources.tables import read_table
 
 
 def validate_metric_files(spark: SparkSession, folder: str) -> DataFrame:
     """The status of each of a run's ten exports; the details of every fault are stored and logged."""
-    exports = CheckedExports.check(_lines(spark, folder, *LAYOUTS), list(class_ids(_labels(spark, folder))))
+    exports = _checked(spark, folder)
     metric_warehouse.report_faults(_store(spark), exports)
     return exports.statuses().select("run_id", "file_name", "status")
 
 
+def metric_file_faults(spark: SparkSession, folder: str) -> DataFrame:
+    """What to fix in each failed export: its missing columns or the names that are no class."""
+    return metric_warehouse.report_faults(_store(spark), _checked(spark, folder))
+
+
 def support_totals_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a run's three models were tested on equally many flows, and their confusion counts agree."""
     lines = _lines(spark, folder, REPORT, MATRIX, SCORES)
@@ -34,7 +48,8 @@ def build_class_metric_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_confusion_facts(spark: SparkSession, folder: str) -> DataFrame:
     """The confusion facts of the runs whose matrices and anomaly scores are valid."""
-    facts = metric_warehouse.load_confusion(_store(spark), _lines(spark, folder, MATRIX, SCORES), _labels(spark, folder))
+    lines = _lines(spark, folder, MATRIX, SCORES)
+    facts = metric_warehouse.load_confusion(_store(spark), lines, _labels(spark, folder))
     return facts.select("run_id", "model_id", "actual_id", "predicted_id", "grain", "count_val")
 
 
@@ -60,6 +75,10 @@ def load_metric_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     return metric_warehouse.load_all(_store(spark), _lines(spark, folder, *LAYOUTS), _labels(spark, folder))
 
 
+def _checked(spark: SparkSession, folder: str) -> CheckedExports:
+    return CheckedExports.check(_lines(spark, folder, *LAYOUTS), class_ids(_labels(spark, folder)))
+
+
 def _lines(spark: SparkSession, folder: str, *layouts: Layout) -> DataFrame:
     return read_export_table(read_table(spark, folder, "metric_files"), layouts)
 

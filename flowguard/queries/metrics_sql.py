@@ -18,7 +18,8 @@ def _class_id(name: str) -> str:
 
 
 def _accepted(kinds: list[str], condition: str = "true") -> str:
-    return f"run_id IN (SELECT run_id FROM files WHERE kind IN {kinds} GROUP BY ALL HAVING bool_and(status = 'ok' AND {condition}))"
+    all_ok = f"bool_and(status = 'ok' AND {condition})"
+    return f"run_id IN (SELECT run_id FROM files WHERE kind IN {kinds} GROUP BY ALL HAVING {all_ok})"
 
 
 _KINDS = ["metrics_summary", "classification_report", "confusion_matrix", "feature_importance", "anomaly_scores"]
@@ -48,18 +49,21 @@ _FILES = f"""
         SELECT *, if(kind IN ('{_REPORT}', '{_MATRIX}'), list_sort([line[1] FOR line IN body]), classes) AS line_names,
                if(kind = '{_MATRIX}', list_sort(header[2:]), classes) AS column_names,
                if(kind = '{_SCORES}', list_distinct([{_text("true_label")} FOR line IN body]), classes) AS true_names,
-               if(kind = '{_SCORES}', list_distinct([{_text("predicted_label")} FOR line IN body]), classes) AS predicted,
+               if(kind = '{_SCORES}', list_distinct([{_text("predicted_label")} FOR line IN body]), classes)
+                   AS predicted,
                if(kind = '{_MATRIX}', flatten([line[2:] FOR line IN body]), []) AS cells,
                flatten([[line[list_position(header, name)] FOR name IN number_columns] FOR line IN body]) AS numbers
         FROM parsed
     ), files AS MATERIALIZED (
         SELECT run_id, file_name, kind, model_id, header, body, cells,
+               [x FOR x IN text_columns || number_columns IF header IS NULL OR x NOT IN header] AS missing_columns,
+               list_distinct([x FOR x IN line_names || column_names || true_names || predicted IF x NOT IN classes])
+                   AS unknown_names,
                len(true_names) = len(classes) AND len(predicted) = len(classes) AS two_sided,
                CASE WHEN csv_text IS NULL THEN 'missing'
-                    WHEN header IS NULL OR NOT list_has_all(header, text_columns || number_columns)
+                    WHEN header IS NULL OR len(missing_columns) > 0
                          OR len([line FOR line IN body IF len(line) <> len(header)]) > 0 THEN 'bad_columns'
-                    WHEN NOT list_has_all(classes, line_names || column_names || true_names || predicted)
-                         THEN 'unknown_class'
+                    WHEN len(unknown_names) > 0 THEN 'unknown_class'
                     WHEN line_names <> classes OR column_names <> classes OR (kind = '{_SUMMARY}' AND len(body) <> 1)
                          THEN 'bad_shape'
                     WHEN false IN [regexp_full_match(x, '[0-9]+') FOR x IN cells]
@@ -72,6 +76,13 @@ _FILES = f"""
 
 VALIDATE_METRIC_FILES = f"{_FILES} SELECT run_id, file_name, status FROM files"
 
+METRIC_FILE_FAULTS = f"""{_FILES}, failed AS (
+        SELECT *, MAP {{'bad_columns': missing_columns, 'unknown_class': unknown_names}}[status] AS details
+        FROM files WHERE status <> 'ok'
+    )
+    SELECT run_id, file_name, status, unnest(if(len(details) > 0, details, [NULL])) AS detail FROM failed
+"""
+
 SUPPORT_TOTALS_CHECK = f"""{_FILES}, totals AS (
         SELECT run_id, model_id,
                round(sum(list_sum([try_cast({_text("support")} AS DOUBLE) FOR line IN body]))
@@ -94,7 +105,8 @@ BUILD_CLASS_METRIC_FACTS = f"""{_FILES}
 BUILD_CONFUSION_FACTS = f"""{_FILES}, cells (run_id, model_id, actual, predicted, amount) AS (
         SELECT run_id, model_id, line[1], unnest(header[2:]), unnest(line[2:]) FROM lines WHERE kind = '{_MATRIX}'
         UNION ALL
-        SELECT run_id, model_id, {_text("true_label")}, {_text("predicted_label")}, '1' FROM lines WHERE kind = '{_SCORES}'
+        SELECT run_id, model_id, {_text("true_label")}, {_text("predicted_label")}, '1'
+        FROM lines WHERE kind = '{_SCORES}'
         UNION ALL
         SELECT run_id, model_id, unnest(['BENIGN', 'BENIGN', 'ATTACK', 'ATTACK']),
                unnest(['BENIGN', 'ATTACK', 'BENIGN', 'ATTACK']), '0'
@@ -113,7 +125,8 @@ LOAD_MODEL_METRIC_FACTS = f"""{_FILES}
 """
 
 LOAD_FEATURE_IMPORTANCE_FACTS = f"""{_FILES}
-    SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY importance_score DESC, feature_name)::INT AS rank_val,
+    SELECT run_id,
+           row_number() OVER (PARTITION BY run_id ORDER BY importance_score DESC, feature_name)::INT AS rank_val,
            model_id, dense_rank() OVER (ORDER BY feature_name) AS feature_id, feature_name, importance_score
     FROM (
         SELECT run_id, model_id, {_text("Feature")} AS feature_name, {_numbers({"importance_score": "Importance"})}
@@ -131,7 +144,8 @@ LOAD_ANOMALY_SCORE_FACTS = f"""{_FILES}
 LOAD_METRIC_WAREHOUSE = f"""{_FILES}, sizes (run_id, table_name, size) AS (
         SELECT run_id,
                CASE kind WHEN '{_SUMMARY}' THEN 'fact_model_metrics'
-                         WHEN '{_REPORT}' THEN 'fact_classification_metrics_' || if(model_id = 2, 'binary', 'multiclass')
+                         WHEN '{_REPORT}'
+                         THEN 'fact_classification_metrics_' || if(model_id = 2, 'binary', 'multiclass')
                          WHEN '{_MATRIX}' THEN 'fact_confusion_matrix_multiclass' ELSE 'fact_' || kind END,
                if(kind = '{_MATRIX}', len(cells), len(body))
         FROM files

@@ -5,7 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowguard.operators.preparation import HOUR, ClassList, MedianImputer, OneHotEncoder, Preparation, RobustScaler, with_hour
+from flowguard.operators.preparation import (
+    HOUR,
+    ClassList,
+    MedianImputer,
+    OneHotEncoder,
+    Preparation,
+    RobustScaler,
+    with_hour,
+)
 from flowguard.operators.split import overlap, stack_sides, with_split
 from flowguard.plans.reporting import log_rows
 from flowguard.plans.training import labelled_flows
@@ -69,8 +77,10 @@ def encode_class_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Number the held-out labels by the training classes, and decode them with the saved class list."""
     store, classes = TableStore.scratch(spark, "classes"), ClassList.fit(train_flows(spark, folder))
     classes.save(store)
-    encoded = holdout_flows(spark, folder).select("flow_id", "label", classes.encode(F.col("label")).alias("class_index"))
-    log_rows(log, "Never seen in training", encoded.where("class_index IS NULL").groupBy("label").count(), logging.WARNING)
+    number = classes.encode(F.col("label")).alias("class_index")
+    encoded = holdout_flows(spark, folder).select("flow_id", "label", number)
+    unseen = encoded.where("class_index IS NULL").groupBy("label").count()
+    log_rows(log, "Never seen in training", unseen, logging.WARNING)
     return encoded.withColumn("decoded_label", ClassList.load(store).decode(F.col("class_index")))
 
 

@@ -7,7 +7,8 @@ _LABELS = "['PortScan', 'DoS Hulk', 'FTP-Patator', 'SSH-Patator', 'Heartbleed',
 
 def _verdicts(flows: str, duration_max: str = "100", packets_s_min: str = "5000") -> str:
     return f"""(
-        SELECT *, list_position(matches, true)::INT AS rule_no, coalesce({_LABELS}[rule_no], 'BENIGN') AS predicted_label
+        SELECT *, list_position(matches, true)::INT AS rule_no,
+               coalesce({_LABELS}[rule_no], 'BENIGN') AS predicted_label
         FROM (
             SELECT *, [
                 flow_duration <= {duration_max} AND total_fwd_packets <= 2,

@@ -1,13 +1,13 @@
 """The streaming jobs, run on a table until they have caught up; each returns what it has written."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowguard.operators import star
 from flowguard.operators.cleaning import FLOW_KEY
 from flowguard.plans.ingest import LOAD_LOG, read_loaded
 from flowguard.plans.rebuild import read_facts
 from flowguard.queries.common import present, stored_dimensions
+from flowguard.runtime import union_tagged
 from flowguard.sources.store import TableStore
 from flowguard.sources.tables import stream_table
 from flowguard.streaming import detection, ingest
@@ -32,10 +32,9 @@ def stream_flow_facts(spark: SparkSession, folder: str) -> DataFrame:
     store, flows = TableStore.scratch(spark, "fact-stream"), stream_table(spark, folder, "typed_flows")
     ingest.start_fact_load(flows, stored_dimensions(spark, folder), store, "flow_id").awaitTermination()
     written = {"facts": read_facts(store, "flow_id"), "quarantine": store.read(ingest.FACT_QUARANTINE)}
-    facts, quarantined = (
-        rows.select("flow_id", *star.ID_COLUMNS, F.lit(place).alias("written_to")) for place, rows in written.items()
-    )
-    return facts.union(quarantined)
+    ids = ["flow_id", *star.ID_COLUMNS]
+    tagged = union_tagged({place: rows.select(ids) for place, rows in written.items()}, "written_to")
+    return tagged.select(*ids, "written_to")
 
 
 def stream_signature_alert_counts(spark: SparkSession, folder: str) -> DataFrame:

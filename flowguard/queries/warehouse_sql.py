@@ -68,7 +68,8 @@ UPSERT_DIMENSIONS = f"""
         UNION ALL SELECT 'protocol', protocol, NULL, protocol_id FROM stored_protocols
     ), used AS (SELECT dimension, member, count(*) AS flows FROM {_VALUES} GROUP BY ALL)
     SELECT dimension, member,
-           if(dimension = 'label', coalesce(binary_label, if(member = 'BENIGN', member, 'ATTACK')), NULL) AS binary_label,
+           if(dimension = 'label', coalesce(binary_label, if(member = 'BENIGN', member, 'ATTACK')), NULL)
+               AS binary_label,
            stored_id,
            coalesce(stored_id, coalesce(max(stored_id) OVER (PARTITION BY dimension), 0)
                                + row_number() OVER (PARTITION BY dimension, stored_id ORDER BY member)) AS member_id,
@@ -101,7 +102,9 @@ EXPORT_FLAT_TABLE = f"""
     FROM typed_flows
 """
 
-FETCH_FLOWS_BY_LABEL = f"SELECT label, {FACT} FROM stored_facts JOIN stored_labels USING (label_id) WHERE label = 'DDoS'"
+FETCH_FLOWS_BY_LABEL = f"""
+    SELECT label, {FACT} FROM stored_facts JOIN stored_labels USING (label_id) WHERE label = 'DDoS'
+"""
 
 FETCH_ATTACK_SAMPLE = """
     SELECT flow_id, flow_timestamp, destination_port, protocol, flow_duration, flow_bytes_s, label

@@ -1,7 +1,8 @@
-"""Guards around the few things that can stop a job from scaling: lineage, broadcasts and collects."""
+"""Helpers for all jobs, above all guards around what can stop one from scaling: lineage, broadcasts, collects."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -73,6 +74,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def union_tagged(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """The rows of all frames, each led by its frame's name in ``column``."""
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items()))
+
+
 def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(jobs), 1)) as pool:

@@ -38,7 +38,9 @@ def start_alert_counts(
     return start(writer, store, "alert_counts", every)
 
 
-def start_cascade_scoring(flows: DataFrame, models: TableStore, reports: TableStore, every: str | None = None) -> StreamingQuery:
+def start_cascade_scoring(
+    flows: DataFrame, models: TableStore, reports: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Append each flow with its verdict exactly once. The models are loaded here and never refitted."""
     writer = Cascade.load(models).score(flows).writeStream.format("parquet").option("path", reports.path(VERDICTS))
     return start(writer, reports, "cascade_scoring", every)

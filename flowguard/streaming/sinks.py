@@ -21,7 +21,9 @@ def start(writer: DataStreamWriter, store: TableStore, name: str, every: str | N
     return timed.option("checkpointLocation", store.path(f"stream_progress/{name}")).start()
 
 
-def write_batch(store: TableStore, table: str, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_batch(
+    store: TableStore, table: str, batch_id: int, rows: DataFrame, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Add a batch to a table as a partition of its own, which a replay overwrites."""
     return store.replace_partition(table, BATCH_COLUMN, batch_id, rows, partition_by)
 

@@ -56,7 +56,9 @@ def interpolate(truth, synthetic, classmates):
 
 def points_on_a_line(spark, **places):
     spots = [(label, [float(place)]) for label, own in places.items() for place in own]
-    return local_frame(spark, [(i, *spot) for i, spot in enumerate(spots)], "flow_id bigint, label string, inputs array<double>")
+    return local_frame(
+        spark, [(i, *spot) for i, spot in enumerate(spots)], "flow_id bigint, label string, inputs array<double>"
+    )
 
 
 def test_targets_respect_the_floor_and_the_largest_class(spark):
@@ -90,7 +92,9 @@ def test_borderline_flows_lie_between_a_danger_flow_and_a_classmate(spark, small
 
 def test_only_classes_without_danger_flows_fall_short(spark, small, truth):
     seeds = pd.Series(truth.labels[truth.danger]).value_counts()
-    expected = [(label, seeds.get(label, 0), 0 if label in seeds else missing) for label, missing in truth.to_add.items()]
+    expected = [
+        (label, seeds.get(label, 0), 0 if label in seeds else missing) for label, missing in truth.to_add.items()
+    ]
     assert rows(queries.oversampling_shortfall(spark, small), "label", "danger_flows", "shortfall") == sorted(expected)
 
 

@@ -53,13 +53,22 @@ def test_the_stream_gives_the_verdicts_of_the_batch(spark, small, verdicts):
 
 
 def test_the_dashboard_counts_the_verdicts(spark, small, verdicts):
-    expected = verdicts.groupBy("upload_id").pivot("stage", ["Rule-Based", "Isolation Forest", "XGBoost"]).count().fillna(0)
+    expected = verdicts.groupBy("upload_id").pivot(
+        "stage", ["Rule-Based", "Isolation Forest", "XGBoost"]
+    ).count().fillna(0)
     dashboard = cascade.cascade_dashboard(spark, small)
     assert rows(dashboard.drop("total_flows", "attacks_detected")) == rows(expected)
     attacks = verdicts.where("final_prediction <> 'BENIGN'").count()
     assert rows(dashboard.groupBy().sum("total_flows", "attacks_detected")) == [(verdicts.count(), attacks)]
 
 
+def test_the_composition_shares_out_each_upload(spark, small, verdicts):
+    keys = ["upload_id", "stage", "final_prediction"]
+    shares = cascade.upload_traffic_composition(spark, small).toPandas().set_index(keys).share
+    expected = verdicts.toPandas()[keys].groupby("upload_id").value_counts(normalize=True)
+    assert shares.to_dict() == pytest.approx(expected.to_dict())
+
+
 def test_the_classifier_is_mostly_right_on_held_out_flows(spark, small):
     totals = cascade.cascade_evaluation(spark, small).toPandas().sum(numeric_only=True)
     assert totals.blocked_by_rules + totals.cleared_by_screen + totals.sent_to_classifier == totals.flows
@@ -76,7 +85,11 @@ def test_a_csv_upload_is_scored_whatever_it_lacks(spark, store, models, tmp_path
     preview = scoring.score_csv(str(tmp_path / "upload.csv"), models, store)
     assert preview.columns[:5] == [*VERDICT_COLUMNS, "ticket.no"]
     morning = datetime(2024, 3, 4, 9, 15)
-    assert rows(preview, "`ticket.no`", "rule_prediction", "flow_timestamp") == [("1", "DoS Hulk", morning), ("2", "BENIGN", morning), ("3", "BENIGN", None)]
+    assert rows(preview, "`ticket.no`", "rule_prediction", "flow_timestamp") == [
+        ("1", "DoS Hulk", morning),
+        ("2", "BENIGN", morning),
+        ("3", "BENIGN", None),
+    ]
     assert preview.where("final_prediction IS NULL").isEmpty()
     assert rows(store.read("upload_summary"), "upload_id", "total_flows") == [("upload.csv", 3)]
     report = read_export(spark, store.path(scoring.REPORT_FILE), store.read("verdicts").schema)

@@ -123,7 +123,9 @@ def test_rejection_and_respelling_come_after_deduplication(spark):
 
 
 def test_derived_columns_are_replaced_and_never_null(spark):
-    once = cleaning.with_derived_columns(cleaning.type_flows(staged_rows(spark, {"label": None, "destination_port": None})))
+    once = cleaning.with_derived_columns(
+        cleaning.type_flows(staged_rows(spark, {"label": None, "destination_port": None}))
+    )
     twice = cleaning.with_derived_columns(once)
     assert twice.columns == once.columns
     assert rows(twice, "binary_label", "port_group") == [("ATTACK", "Other")]

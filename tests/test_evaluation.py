@@ -15,7 +15,12 @@ CELLS = "true_label string, predicted_label string, row_count bigint"
 
 def test_metrics_of_a_known_binary_test(spark):
     # The confusion counts of an anomaly detector on 565,341 flows, and the metrics known for them.
-    counts = [("ATTACK", "ATTACK", 31782), ("ATTACK", "BENIGN", 79708), ("BENIGN", "ATTACK", 29969), ("BENIGN", "BENIGN", 423882)]
+    counts = [
+        ("ATTACK", "ATTACK", 31782),
+        ("ATTACK", "BENIGN", 79708),
+        ("BENIGN", "ATTACK", 29969),
+        ("BENIGN", "BENIGN", 423882),
+    ]
     summary = (0.805999, 0.777225, 0.805999, 0.783188, 0.678200, 0.609517, 0.626179)
     attack = (False, "ATTACK", 0.514680, 0.285066, 0.366911, 111490)
 
@@ -26,7 +31,11 @@ def test_metrics_of_a_known_binary_test(spark):
 
 def test_listed_classes_appear_but_do_not_lower_the_averages(spark):
     cells = evaluation.with_empty_classes(local_frame(spark, [("a", "a", 3), ("a", "A", 1)], CELLS), ["a", "z"])
-    assert rows(evaluation.wide_matrix(cells), "true_label", "counts") == [("A", [0, 0, 0]), ("a", [1, 3, 0]), ("z", [0, 0, 0])]
+    assert rows(evaluation.wide_matrix(cells), "true_label", "counts") == [
+        ("A", [0, 0, 0]),
+        ("a", [1, 3, 0]),
+        ("z", [0, 0, 0]),
+    ]
     assert evaluation.long_matrix(cells).count() == 9
     assert rows(evaluation.summary(cells), "class_count", "precision_macro", "recall_macro") == [(2, 0.5, 0.375)]
 
@@ -55,4 +64,7 @@ def test_the_sweep_never_parts_ties_even_in_a_sliced_run(spark, monkeypatch):
     monkeypatch.setattr(ranking, "WINDOW_ROWS", 2)
     logged = [(1, "BENIGN", 0.1), (1, "BENIGN", 0.2), (1, "ATTACK", 0.2), (1, "BENIGN", 0.2), (1, "ATTACK", 0.3)]
     scores = local_frame(spark, [*logged, (2, "BENIGN", 0.5)], "run_id bigint, true_label string, anomaly_score double")
-    assert rows(anomaly_review.sweep_contamination(scores, [50])) == [(1, 50, 0.2, 1, 1, 1.0, 0.5), (2, 50, 0.5, 0, 0, 0.0, 0.0)]
+    assert rows(anomaly_review.sweep_contamination(scores, [50])) == [
+        (1, 50, 0.2, 1, 1, 1.0, 0.5),
+        (2, 50, 0.5, 0, 0, 0.0, 0.0),
+    ]

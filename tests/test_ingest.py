@@ -45,7 +45,9 @@ def test_files_and_lines_are_staged_or_quarantined(store, folder):
 
 
 def test_a_file_split_between_tasks_keeps_its_line_numbers(spark, store, folder):
-    (folder / "long.csv").write_text("\n" * 3_000 + "\n".join([HEADER, *(capture_line(source_port=str(i)) for i in range(200))]))
+    (folder / "long.csv").write_text(
+        "\n" * 3_000 + "\n".join([HEADER, *(capture_line(source_port=str(i)) for i in range(200))])
+    )
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
     try:
         staged = ingest.load_capture_folder(store, str(folder))
@@ -69,4 +71,6 @@ def test_deliveries_may_have_any_name(spark, store):
     tags = [("", ""), ("../_up/ü*.csv", None), ("x" * 400, "Monday")]
     files = [(*tag, f"{HEADER}\n{capture_line()}") for tag in tags * 2]
     deliveries = local_frame(spark, files, "source_file string, source_day string, csv_text string")
-    assert rows(ingest.load_capture_folder(store, land_deliveries(deliveries, store)), "source_file", "source_day") == tags
+    assert rows(
+        ingest.load_capture_folder(store, land_deliveries(deliveries, store)), "source_file", "source_day"
+    ) == tags

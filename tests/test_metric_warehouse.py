@@ -51,7 +51,7 @@ def lines_of(spark, *runs):
 
 def test_each_fault_is_named_with_its_detail(spark):
     lines = lines_of(spark, *({**GOOD_RUN, name: text} for name, text, _, _ in FAULTS), {**GOOD_RUN, "notes.csv": "x"})
-    faults = CheckedExports.check(lines, ["BENIGN", "Bot"]).faults(two_sided=True)
+    faults = CheckedExports.check(lines, ["BENIGN", "Bot"], two_sided=True).faults()
     assert rows(faults) == [(run_id, name, status, detail) for run_id, (name, _, status, detail) in enumerate(FAULTS)]
 
 
@@ -61,7 +61,10 @@ def test_a_stopped_load_is_repaired_by_a_rerun(spark, store, labels, job_log):
         metric_warehouse.load_all(store, lines, labels)
     loaded = metric_warehouse.load_all(store, lines, labels)
     assert rows(loaded.groupBy("run_id", "loaded").sum("row_count")) == [(0, True, 25), (1, False, 0)]
-    assert rows(store.read("fact_confusion_matrix_multiclass").where("model_id = 3 AND count_val > 0")) == [(0, 3, 3, 3, 1), (0, 3, 9, 9, 1)]
+    assert rows(store.read("fact_confusion_matrix_multiclass").where("model_id = 3 AND count_val > 0")) == [
+        (0, 3, 3, 3, 1),
+        (0, 3, 9, 9, 1),
+    ]
     assert rows(store.read("fact_iso_confusion").where("row_count = 0"), "true_label") == [("ATTACK",), ("BENIGN",)]
     assert rows(store.read("dim_binary_label")) == [(1, "BENIGN"), (2, "ATTACK")]
     assert "run_id=1, file_name='rulebased_confusion_matrix.csv', status='missing'" in job_log.text

@@ -90,7 +90,9 @@ def test_few_points_have_fewer_neighbours(spark):
 
 
 @settings(database=None, deadline=None)
-@given(arrays(float, st.tuples(st.integers(2, 30), st.just(3)), elements=st.sampled_from([0, 0.1, 1, -1, 1e8, 1e8 + 1])))
+@given(
+    arrays(float, st.tuples(st.integers(2, 30), st.just(3)), elements=st.sampled_from([0, 0.1, 1, -1, 1e8, 1e8 + 1]))
+)
 def test_block_search_breaks_ties_by_id_despite_rounding(vectors):
     ids = np.arange(len(vectors))[::-1]
     _, point, _ = nearest_pairs(vectors, ids, vectors, ids, K, np.full(len(ids), np.inf))

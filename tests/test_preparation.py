@@ -98,7 +98,11 @@ def test_gaps_in_training_inputs_become_medians(train, fitted):
 
 
 def test_uploads_are_aligned_whatever_they_lack(spark, fitted):
-    upload = local_frame(spark, [(float("nan"), float("inf"), 5.0, "132")], "idle_mean double, idle_std double, idle_max double, protocol string")
+    upload = local_frame(
+        spark,
+        [(float("nan"), float("inf"), 5.0, "132")],
+        "idle_mean double, idle_std double, idle_max double, protocol string",
+    )
     inputs = dict(zip(fitted.input_names, upload.select(fitted.inputs(upload, upload=True)).first()[0], strict=True))
     assert inputs["idle_min"] == -1
     assert inputs["source_port"] == -50_000

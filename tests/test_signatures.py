@@ -55,13 +55,17 @@ def test_run_tunes_on_the_train_side_and_exports_the_test_side(spark, store, sma
     flows = training.run_signatures(run, split).flows.toPandas()
     train = split.where("split = 'train'").select("flow_duration", "flow_packets_s").toPandas()
     assert flows.duration_max.unique() == pytest.approx([train.flow_duration.quantile(0.05)])
-    assert signatures.Thresholds.load(run.models).flood_packets_s_min == pytest.approx(train.flow_packets_s.quantile(0.95))
+    assert signatures.Thresholds.load(run.models).flood_packets_s_min == pytest.approx(
+        train.flow_packets_s.quantile(0.95)
+    )
     assert (flows.predicted_label.notna() == (flows.split == "test")).all()
 
     matrix = read_csv_parts(run.exports.path("rulebased_confusion_matrix.csv"), index_col=0)
     assert list(matrix.index) == list(matrix.columns)
     assert set(STANDARD_CLASSES) <= set(matrix.index)
-    assert matrix.stack().loc[lambda cells: cells > 0].to_dict() == flows.groupby(["label", "predicted_label"]).size().to_dict()
+    assert matrix.stack().loc[lambda cells: cells > 0].to_dict() == flows.groupby(
+        ["label", "predicted_label"]
+    ).size().to_dict()
 
 
 def test_run_fails_clearly_if_the_saved_classes_lack_a_rule_label(spark, store):

@@ -62,13 +62,17 @@ def test_one_batch_keeps_the_first_record_of_each_flow(spark, small):
 def test_watermarked_deduplication_drops_punctual_copies(spark, store):
     staged = store.write("staged", staged_rows(spark, {}, {}, {"label": "Bot"}, *[{"flow_timestamp": None}] * 2))
     unique = ingest.deduplicate_within(spark.readStream.schema(staged.schema).parquet(store.path("staged")), "1 day")
-    start(unique.writeStream.format("parquet").option("path", store.path("unique")), store, "test", None).awaitTermination()
+    start(
+        unique.writeStream.format("parquet").option("path", store.path("unique")), store, "test", None
+    ).awaitTermination()
     assert store.read("unique").count() == 3
 
 
 def test_each_flow_becomes_a_fact_or_is_quarantined_once(spark, store, small, replay):
     dimensions = stored_dimensions(spark, small)
-    replay("typed_flows", lambda flows: ingest.start_fact_load(flows, dimensions, store, "flow_id"), ingest.FACT_QUARANTINE)
+    replay(
+        "typed_flows", lambda flows: ingest.start_fact_load(flows, dimensions, store, "flow_id"), ingest.FACT_QUARANTINE
+    )
     expected = run_sql(small, streams_sql.STREAM_FLOW_FACTS).to_pandas().groupby("written_to").flow_id.apply(sorted)
     for place, table in (("facts", FACT_TABLE), ("quarantine", ingest.FACT_QUARANTINE)):
         assert [flow_id for (flow_id,) in rows(store.read(table), "flow_id")] == expected[place]
@@ -76,11 +80,15 @@ def test_each_flow_becomes_a_fact_or_is_quarantined_once(spark, store, small, re
 
 def test_late_alerts_count_once_in_their_own_hour(store, small, replay):
     replay("upload_flows", lambda flows: detection.start_alert_counts(flows, store), detection.ALERT_COUNTS)
-    assert_same_rows(store.read(detection.ALERT_COUNTS).toArrow(), run_sql(small, streams_sql.STREAM_SIGNATURE_ALERT_COUNTS))
+    assert_same_rows(
+        store.read(detection.ALERT_COUNTS).toArrow(), run_sql(small, streams_sql.STREAM_SIGNATURE_ALERT_COUNTS)
+    )
 
 
 def test_upserted_metrics_equal_those_of_all_predictions(spark, store, small, replay):
-    replay("prediction_log", lambda predictions: detection.start_model_metrics(predictions, store), detection.MODEL_METRICS)
+    replay(
+        "prediction_log", lambda predictions: detection.start_model_metrics(predictions, store), detection.MODEL_METRICS
+    )
     expected = run_sql(small, streams_sql.STREAM_MODEL_METRICS)
     assert_same_rows(detection.current_model_metrics(store).select(expected.column_names).toArrow(), expected)
     cells = evaluation.confusion_cells(read_table(spark, small, "prediction_log"), ["run_id", "detector"])

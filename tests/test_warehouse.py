@@ -35,7 +35,8 @@ def test_a_stopped_rebuild_can_be_finished_stage_by_stage_or_rerun(spark, store,
         rebuild.rebuild(store, staged, stages)
         facts = rebuild.read_facts(store, "record_id")
         assert rows(facts, "record_id", "label_id", "flow_timestamp") == [(1, 2, datetime(2024, 3, 4, 21, 15))]
-    assert "'staged': 4, 'deduplicated': 3, 'nulls_removed': 3, 'blanks_removed': 3, 'negatives_removed': 2" in job_log.text
+    assert "'staged': 4, 'deduplicated': 3, 'nulls_removed': 3," in job_log.text
+    assert "'blanks_removed': 3, 'negatives_removed': 2, 'facts': 1" in job_log.text
     assert "'label': 0, 'day': 1" in job_log.text
     assert "member='DDoS', flows=1" in job_log.text
 
@@ -94,7 +95,11 @@ def test_the_extract_loses_nothing(spark, store):
     texts = [" a, b ", 'say "hi"', '"', "back\\", "two\nlines", "cr\ronly", "cr\r\nlf", "\t", "#ü要", "null", "NaN"]
     numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, 2e23, None]
     times = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1500, 1, 1), None]
-    changes = [{name: value} for name, values in (("label", texts), ("idle_min", numbers), ("flow_timestamp", times)) for value in values]
+    changes = [
+        {name: value}
+        for name, values in (("label", texts), ("idle_min", numbers), ("flow_timestamp", times))
+        for value in values
+    ]
     flows = flat_rows(spark, *changes)
     assert rows(maintenance.export_table(flows, store)) == rows(flows)
     assert len(read_csv_parts(store.path("flows.csv"))) == len(changes)
