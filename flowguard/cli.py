@@ -182,5 +182,5 @@ def _schedule(args: Arguments) -> BoostingSettings:
 
 
 def _options(store: TableStore, args: Arguments) -> training.TrainingOptions:
-    classes = maintenance.reportable_classes(store)
+    classes = maintenance.ensure_report_classes(store)
     return training.TrainingOptions(_schedule(args), args.balancing, args.contamination, classes)

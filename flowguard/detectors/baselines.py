@@ -33,6 +33,8 @@ class Baselines:
         """Fit every estimator, side by side, on points with ``label`` and ``inputs``."""
         estimators = estimators or default_estimators()
         classes = ClassList.fit(points)
+        if not classes.labels:
+            raise ValueError("Cannot fit a classifier without labelled flows.")
         encoded = spread(points).select(classes.encode(F.col("label")), array_to_vector("inputs"))
         train = checkpoint(encoded.toDF("label", "features"))
         models = concurrently(

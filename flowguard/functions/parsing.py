@@ -32,11 +32,11 @@ def parse_decimal(text: Column) -> Column:
     return F.when(is_decimal(text), text.try_cast("double"))
 
 
-def with_decimals(frame: DataFrame, names: Sequence[str]) -> DataFrame:
-    """:func:`parse_decimal` for many columns at once, at half the cost.
+def pack_decimals(frame: DataFrame, names: Sequence[str], into: str) -> DataFrame:
+    """Add the array ``into`` with :func:`parse_decimal` of many columns, at half the cost.
 
-    Nearly all rows are clean, so a row's texts are checked and cast together as one array. Only a
-    row that fails this is taken value by value. Using any of the results reads all these columns.
+    Nearly all rows are clean, so a row's texts are checked and cast together. Only a row that
+    fails this is taken value by value.
     """
     texts, quick = F.col("_texts"), F.col("_quick")
     all_plain = F.concat_ws("", texts).rlike(_DECIMAL_CHARACTERS)
@@ -44,9 +44,8 @@ def with_decimals(frame: DataFrame, names: Sequence[str]) -> DataFrame:
     return (
         frame.withColumn("_texts", F.expr(f"array({', '.join(names)})"))
         .withColumn("_quick", F.when(all_plain, texts.try_cast("array<double>")))
-        .withColumn("_numbers", F.when(all_finite, quick).otherwise(F.transform(texts, parse_decimal)))
-        .withColumns({name: F.expr(f"get(_numbers, {position})") for position, name in enumerate(names)})
-        .drop("_texts", "_quick", "_numbers")
+        .withColumn(into, F.when(all_finite, quick).otherwise(F.transform(texts, parse_decimal)))
+        .drop("_texts", "_quick")
     )
 
 

@@ -50,6 +50,7 @@ def _load_captures(store: TableStore, folder: str) -> DataFrame:
 
 def _rebuild_warehouse(store: TableStore) -> DataFrame:
     rebuild.rebuild(store, ingest.read_loaded(store))
+    maintenance.ensure_report_classes(store)
     dimensions = {dimension.table: table for dimension, table in rebuild.read_dimensions(store).items()}
     flows = {
         rebuild.FLAT_TABLE: store.read(rebuild.FLAT_TABLE),
@@ -60,7 +61,7 @@ def _rebuild_warehouse(store: TableStore) -> DataFrame:
 
 def _train_detectors(store: TableStore, run_id: int, settings: BoostingSettings) -> DataFrame:
     flows = store.read(rebuild.FLAT_TABLE).withColumnRenamed("record_id", "flow_id")
-    options = training.TrainingOptions(boosting=settings, listed_classes=maintenance.reportable_classes(store))
+    options = training.TrainingOptions(boosting=settings, listed_classes=maintenance.ensure_report_classes(store))
     comparison = training.train_all(training.RunFolders.within(store, run_id), flows, options)
     return _row_counts({"model_comparison": store.replace_partition("model_comparison", "run_id", run_id, comparison)})
 

@@ -48,7 +48,7 @@ def clock_repair_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicate_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The first staged row of each flow, with the number of its copies."""
-    flows = rebuild.write_deduplicated(TableStore.scratch(spark, "deduplicated"), _repaired(spark, folder))
+    flows = rebuild.write_deduplicated(TableStore.scratch(spark, "deduplicated"), _staged(spark, folder))
     return present(flows, "record_id", *FLOW, "label", "source_day", "copies")
 
 

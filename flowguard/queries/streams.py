@@ -24,7 +24,7 @@ def stream_deduplicate_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Pass each staged flow on once, typed and repaired."""
     store = TableStore.scratch(spark, "flow-stream")
     ingest.start_deduplication(stream_table(spark, folder, "raw_flows"), store).awaitTermination()
-    return present(store.read(ingest.UNIQUE_FLOWS), *FLOW_KEY, "record_id", "protocol", "source_day")
+    return present(ingest.read_unique_flows(store), *FLOW_KEY, "record_id", "protocol", "source_day")
 
 
 def stream_flow_facts(spark: SparkSession, folder: str) -> DataFrame:

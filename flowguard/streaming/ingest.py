@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType
 
 from flowguard.operators import cleaning, star
 from flowguard.plans.ingest import load_deliveries
 from flowguard.plans.rebuild import FACT_TABLE, read_facts
 from flowguard.runtime import checkpoint, concurrently, join_null_safe, local_frame
+from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES
 from flowguard.sources.store import TableStore
 from flowguard.streaming.sinks import BATCH_COLUMN, start, write_batch
 
@@ -32,14 +32,19 @@ def start_deduplication(staged: DataFrame, store: TableStore, every: str | None
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
-        flows = cleaning.deduplicate(batch).drop("copies")
+        flows = cleaning.unique_flows(batch).drop("copies").withColumn("flow_date", F.to_date("flow_timestamp"))
         if batch_id:
             flows = checkpoint(flows)
             flows = join_null_safe(flows, _earlier_keys(store, flows, batch_id), cleaning.FLOW_KEY, "left_anti")
         write_batch(store, UNIQUE_FLOWS, batch_id, flows, partition_by=["flow_date"])
 
-    dated = _repaired(staged).withColumn("flow_date", F.to_date("flow_timestamp"))
-    return start(dated.writeStream.foreachBatch(append_new), store, "deduplication", every)
+    return start(staged.writeStream.foreachBatch(append_new), store, "deduplication", every)
+
+
+def read_unique_flows(store: TableStore) -> DataFrame:
+    """What :func:`start_deduplication` has written so far."""
+    fields = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in (*CAPTURE_FIELDS, "source_day"))
+    return store.read(UNIQUE_FLOWS, f"record_id bigint, {fields}, {BATCH_COLUMN} bigint, flow_date date")
 
 
 def deduplicate_within(staged: DataFrame, delay: str) -> DataFrame:
@@ -47,7 +52,7 @@ def deduplicate_within(staged: DataFrame, delay: str) -> DataFrame:
 
     Its state is bounded, but Spark drops flows that come later than that.
     """
-    timed = _repaired(staged).withColumn("event_time", F.col("flow_timestamp").cast("timestamp"))
+    timed = cleaning.type_and_repair(staged).withColumn("event_time", F.col("flow_timestamp").cast("timestamp"))
     unique = timed.withWatermark("event_time", delay).dropDuplicates([*cleaning.FLOW_KEY, "event_time"])
     return unique.drop("event_time")
 
@@ -75,13 +80,8 @@ def start_fact_load(
     return start(star.look_up_ids(flows, dimensions).writeStream.foreachBatch(append), store, "fact_load", every)
 
 
-def _repaired(staged: DataFrame) -> DataFrame:
-    return cleaning.type_and_repair(staged).drop("shifted")
-
-
 def _earlier_keys(store: TableStore, flows: DataFrame, batch_id: int) -> DataFrame:
-    schema = flows.select(*cleaning.FLOW_KEY, "flow_date").schema.add(BATCH_COLUMN, LongType())
-    earlier = store.read(UNIQUE_FLOWS, schema).where(F.col(BATCH_COLUMN) < batch_id)
+    earlier = read_unique_flows(store).where(F.col(BATCH_COLUMN) < batch_id)
     dates = [date for (date,) in flows.select("flow_date").distinct().take(_MOST_PRUNED_DATES + 1)]
     if len(dates) <= _MOST_PRUNED_DATES:
         undated = F.col("flow_date").isNull() & F.lit(None in dates)

@@ -49,7 +49,7 @@ def test_capture_files_are_staged_once(store, small, replay):
 
 def test_copies_are_recognised_across_batches(spark, store, small, replay):
     replay("raw_flows", lambda staged: ingest.start_deduplication(staged, store), ingest.UNIQUE_FLOWS)
-    flows = rows(store.read(ingest.UNIQUE_FLOWS), *cleaning.FLOW_KEY)
+    flows = rows(ingest.read_unique_flows(store), *cleaning.FLOW_KEY)
     assert flows == rows(cleaning.screen_flows(read_table(spark, small, "raw_flows")), *cleaning.FLOW_KEY)
 
 
