@@ -109,7 +109,7 @@ def confusion_facts(lines: DataFrame, ids: ClassIds) -> DataFrame:
 def named_binary_cells(cells: DataFrame, binary_labels: DataFrame) -> DataFrame:
     """The binary confusion facts with label names, for reports that filter on them without a join."""
     for key, name in (("actual_binary_label_id", "true_label"), ("predicted_binary_label_id", "predicted_label")):
-        cells = cells.join(binary_labels.toDF(key, name), key)
+        cells = cells.join(F.broadcast(binary_labels.toDF(key, name)), key)
     return cells.selectExpr("run_id", "true_label", "predicted_label", "count_val AS row_count")
 
 

@@ -4,8 +4,9 @@ Fitting is a distributed aggregation. What it yields is a few numbers per column
 applied as plain column expressions and saved as small Parquet tables.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -35,6 +36,11 @@ class FeatureScale(NamedTuple):
     q3: float | None
     scale: float
 
+    def scaled_sql(self, value_sql: str) -> str:
+        if self.median is None:
+            return "double(NULL)"
+        return f"({value_sql} - double('{self.median!r}')) / double('{self.scale!r}')"
+
 
 @dataclass(frozen=True)
 class RobustScaler:
@@ -59,7 +65,7 @@ class RobustScaler:
 
     def scaled(self) -> Column:
         """The scaled features as an array, nulls in place."""
-        return self._apply([scale.feature for scale in self.scales], "(x - p.median) / p.scale")
+        return _array(scale.scaled_sql(f"`{scale.feature}`") for scale in self.scales)
 
     def filled(self, columns: Sequence[str]) -> Column:
         """The scaled features of a frame with these ``columns``, as an array without gaps.
@@ -67,16 +73,12 @@ class RobustScaler:
         A feature that the frame lacks counts as 0 before scaling. A null, NaN or infinite value
         becomes 0 after scaling, which is the training median.
         """
-        scaled = "if(abs(x) < double('Infinity'), (x - p.median) / p.scale, NULL)"
-        return self._apply(columns, f"coalesce({scaled}, 0D)")
-
-    def _apply(self, columns: Sequence[str], formula: str) -> Column:
-        """A formula of each value ``x`` and its parameters ``p``. A loop is faster than 78 inlined copies of it."""
-        values = ", ".join(f"double(`{s.feature}`)" if s.feature in columns else "0D" for s in self.scales)
-        parameters = ", ".join(
-            f"struct({_double(s.median)} AS median, {_double(s.scale)} AS scale)" for s in self.scales
-        )
-        return F.expr(f"zip_with(array({values}), array({parameters}), (x, p) -> {formula})")
+
+        def value(scale: FeatureScale) -> str:
+            raw = f"double(`{scale.feature}`)" if scale.feature in columns else "0D"
+            return f"if(abs({raw}) < double('Infinity'), {scale.scaled_sql(raw)}, 0D)" if scale.value_count else "0D"
+
+        return _array(map(value, self.scales))
 
     def save(self, store: TableStore) -> DataFrame:
         return save_rows(store, self.TABLE, self.scales, self.SCHEMA)
@@ -141,8 +143,14 @@ class OneHotEncoder:
 
     def indicators(self, columns: Sequence[str]) -> Column:
         """The indicators of a frame with these ``columns``; those of a category that it lacks are 0."""
-        hits = [F.col(name).eqNullSafe(level) if name in columns else F.lit(False) for name, level in self.levels]
-        return F.array(*hits).cast("array<int>")
+
+        def of_category(name: str, levels: Iterable[tuple[str, str]]) -> Column:
+            value = F.col(name) if name in columns else F.lit(None)
+            # A loop also keeps the wide projection around it out of fused code, which the JVM would not compile.
+            return F.transform(text_array(level for _, level in levels), lambda level: level.eqNullSafe(value))
+
+        hits = [of_category(*category) for category in groupby(self.levels, key=lambda level: level[0])]
+        return F.concat(F.array(), *hits).cast("array<int>")
 
     def encode(self, flows: DataFrame, ids: Sequence[str]) -> DataFrame:
         """One row per flow and indicator, with its ``column_name``."""
@@ -258,5 +266,5 @@ class Preparation:
         )
 
 
-def _double(value: float | None) -> str:
-    return "double(NULL)" if value is None else f"double('{value!r}')"
+def _array(items_sql: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(items_sql)})")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowguard.functions.flows import binary_label
 from flowguard.operators.cleaning import deduplicate
 from flowguard.operators.ranking import with_row_numbers
-from flowguard.runtime import checkpoint, join_null_safe, local_frame, measured
+from flowguard.runtime import broadcast_if_small, checkpoint, concurrently, join_null_safe, local_frame, measured
 from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES, FLOW_IDENTITY
 
 
@@ -41,7 +41,6 @@ ID_COLUMNS = tuple(dimension.id_column for dimension in DIMENSIONS)
 FACT_COLUMNS = (*ID_COLUMNS, *COLUMN_TYPES)
 FACT_KEY = (*FLOW_IDENTITY, "label_id")
 
-# Dimensions are stored tables: Spark broadcasts them by their size on disk, so no join here forces it.
 Dimensions = Mapping[Dimension, DataFrame]
 
 
@@ -104,7 +103,7 @@ def dimension_table(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def look_up_ids(flows: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Add each dimension's id to every flow; null where the flow finds no member."""
-    for dimension, table in dimensions.items():
+    for dimension, table in _for_lookup(dimensions).items():
         flows = flows.join(table, list(dimension.columns), "left")
     return flows
 
@@ -126,7 +125,7 @@ def unseen_facts(batch: DataFrame, stored: DataFrame, id_column: str) -> DataFra
 
 def with_names(facts: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The facts whose ids all have a member, with these members' names."""
-    for dimension, table in dimensions.items():
+    for dimension, table in _for_lookup(dimensions).items():
         facts = facts.join(table, dimension.id_column)
     return facts
 
@@ -187,6 +186,13 @@ def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _for_lookup(dimensions: Dimensions) -> Dimensions:
+    """Most flows share one member, so a shuffle on it is kept for a dimension that is too large to broadcast."""
+    tables = list(dimensions.values())
+    sizes = concurrently(tables[0].sparkSession, *(table.count for table in tables))
+    return dict(zip(dimensions, map(broadcast_if_small, tables, sizes)))
+
+
 def _as_member(dimension: Dimension) -> list[Column]:
     attribute = F.col("binary_label") if dimension == LABEL else F.lit(None).cast("string")
     return [

@@ -94,7 +94,7 @@ def load_model_metrics(store: TableStore, lines: DataFrame) -> DataFrame:
     exports = CheckedExports.check(lines, layouts=[SUMMARY])
     models = store.write(MODELS, facts.model_dimension(store.spark))
     metrics = facts.model_metric_facts(exports.lines_of_accepted_runs())
-    return _write(store, exports, {MODEL_METRICS: metrics})[MODEL_METRICS].join(models, "model_id")
+    return _write(store, exports, {MODEL_METRICS: metrics})[MODEL_METRICS].join(F.broadcast(models), "model_id")
 
 
 def load_feature_importances(store: TableStore, lines: DataFrame) -> DataFrame:

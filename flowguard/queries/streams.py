@@ -49,6 +49,6 @@ def stream_model_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each test's headline metrics, kept current while its predictions arrive."""
     store = TableStore.scratch(spark, "metric-stream")
     detection.start_model_metrics(stream_table(spark, folder, "prediction_log"), store).awaitTermination()
-    return detection.current_model_metrics(store).select(
+    return detection.model_metrics(store).current().select(
         "run_id", "detector", "test_rows", "correct_rows", "class_count", "accuracy", "f1_macro", "f1_weighted"
     )

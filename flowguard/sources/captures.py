@@ -20,14 +20,14 @@ def is_capture_header(line: Column) -> Column:
 
 
 def land_deliveries(deliveries: DataFrame, store: TableStore, name: str = "landing") -> str:
-    """Put files that came as rows (``source_file``, ``source_day``, ``csv_text``) in a folder; returns its path.
+    """Put files that came as rows (``source_file``, ``source_day``, ``csv_text``) in a new folder; returns its path.
 
     A file delivered twice lands once. Not every name is a valid path, so each file goes into a
     subfolder named by a hash, and a manifest keeps its real name and session.
     """
     files = deliveries.dropDuplicates(["source_file"]).withColumn("delivery", F.sha2("source_file", 256))
     files = checkpoint(files.repartition(store.spark.sparkContext.defaultParallelism))
-    files.select("delivery", "csv_text").write.partitionBy("delivery").mode("overwrite").text(store.path(name))
+    files.select("delivery", "csv_text").write.partitionBy("delivery").text(store.path(name))
     store.child(name).write(_MANIFEST, files.select("delivery", "source_file", "source_day"))
     return store.path(name)
 

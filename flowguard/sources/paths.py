@@ -15,6 +15,15 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ()]
 
 
+def holds_other_files(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder with anything but the parts, partitions and markers of a Spark write."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return False
+    written = file_system.globStatus(_locate(spark, f"{path}/{{part-*,*=*,_*,.*}}")[1]) or ()
+    return file_system.isFile(location) or len(file_system.listStatus(location)) > len(written)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

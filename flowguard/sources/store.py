@@ -13,7 +13,7 @@ from flowguard.runtime import concurrently
 from flowguard.schema import MEASURES
 from flowguard.session import shared_folder
 from flowguard.sources.csv_files import WRITE_OPTIONS
-from flowguard.sources.paths import finished_folders
+from flowguard.sources.paths import finished_folders, holds_other_files
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,12 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    def replaceable_path(self, name: str) -> str:
+        """The path for a write that replaces a table. Spark clears that path, so it must hold nothing else."""
+        if holds_other_files(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} holds files that no job wrote, so it is not replaced.")
+        return self.path(name)
+
     def child(self, name: str) -> Self:
         return type(self)(self.spark, self.path(name))
 
@@ -50,7 +56,7 @@ class TableStore:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table and return what was written."""
-        _parquet_writer(frame, partition_by).parquet(self.path(name), mode="overwrite")
+        _parquet_writer(frame, partition_by).parquet(self.replaceable_path(name), mode="overwrite")
         return self.read(name, frame.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -69,7 +75,7 @@ class TableStore:
 
     def export_csv(self, name: str, frame: DataFrame, header: bool = True) -> str:
         """Replace a folder of CSV part files and return its path."""
-        frame.write.options(**WRITE_OPTIONS).csv(self.path(name), mode="overwrite", header=header)
+        frame.write.options(**WRITE_OPTIONS).csv(self.replaceable_path(name), mode="overwrite", header=header)
         return self.path(name)
 
 

@@ -17,9 +17,8 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowguard.runtime import local_frame, lookup_table
+from flowguard.runtime import checkpoint, local_frame, lookup_table
 from flowguard.sources.paths import absolute_path
-from flowguard.sources.store import TableStore
 
 DescribeHeader = Callable[[Column], Column]
 
@@ -45,12 +44,12 @@ class TextFolder:
         self._spark = spark
         self._root = absolute_path(spark, folder)
         self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        self._paths = self._text.inputFiles()
 
     def files(self) -> DataFrame:
         """The ``path`` of each file, and its ``name`` within the folder. No file is opened."""
-        paths = self._text.inputFiles()
-        names = [unquote(urlsplit(path).path).removeprefix(self._root).lstrip("/") for path in paths]
-        listed = local_frame(self._spark, zip(paths, names), "path string, name string")
+        names = [unquote(urlsplit(path).path).removeprefix(self._root).lstrip("/") for path in self._paths]
+        listed = local_frame(self._spark, zip(self._paths, names), "path string, name string")
         return listed.withColumn("path", _plain_path("path"))
 
     def lines(self, files: DataFrame, describe_header: DescribeHeader) -> DataFrame:
@@ -60,7 +59,7 @@ class TextFolder:
         blocks, and every block is handed the header.
         """
         # Positions depend on how the files were split between tasks, so they are stored before they are compared.
-        scan = TableStore.scratch(self._spark, "scan").write("lines", self._scan(files))
+        scan = checkpoint(self._scan(files))
         numbered = scan.join(lookup_table(_blocks(scan)), ["path", "block"])
         numbered = numbered.withColumn("line_no", F.col("position") + F.col("shift"))
         headers = numbered.where(F.col("position") == F.col("header_at")).select(
@@ -75,7 +74,8 @@ class TextFolder:
     def _scan(self, files: DataFrame) -> DataFrame:
         # Spark already holds the whole listing, and it applies a filter on the path before it opens a file.
         path, chosen = _plain_path("_metadata.file_path"), files.select("path").toArrow()["path"].to_pylist()
-        return self._text.where(path.isin(chosen)).select(
+        text = self._text if len(chosen) == len(self._paths) else self._text.where(path.isin(chosen))
+        return text.select(
             path.alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("position"),

@@ -9,7 +9,7 @@ from flowguard.detectors.signatures import DEFAULT_THRESHOLDS, Thresholds, apply
 from flowguard.operators import evaluation
 from flowguard.schema import BENIGN
 from flowguard.sources.store import TableStore
-from flowguard.streaming.sinks import latest, start, write_batch
+from flowguard.streaming.sinks import UpsertTable, start
 
 ALERT_COUNTS = "alert_counts"
 VERDICTS = "streamed_verdicts"
@@ -17,7 +17,6 @@ CONFUSION_COUNTS = "confusion_counts"
 MODEL_METRICS = "model_metrics"
 
 _TEST = ["run_id", "detector"]
-_CELL = [*_TEST, "true_label", "predicted_label"]
 
 
 def start_alert_counts(
@@ -50,17 +49,17 @@ def start_model_metrics(predictions: DataFrame, store: TableStore, every: str |
     """Upsert the confusion cells that each batch changes, and the metrics of the tests that they belong to."""
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
-        touched = write_batch(store, CONFUSION_COUNTS, batch_id, changed)
-        cells = latest(store.read(CONFUSION_COUNTS).join(touched, _TEST, "left_semi"), _CELL)
-        write_batch(store, MODEL_METRICS, batch_id, evaluation.summary(cells, _TEST))
+        touched = confusion_counts(store).upsert(batch_id, changed)
+        cells = confusion_counts(store).current().join(touched, _TEST, "left_semi")
+        model_metrics(store).upsert(batch_id, evaluation.summary(cells, _TEST))
 
     writer = evaluation.confusion_cells(predictions, _TEST).writeStream.outputMode("update").foreachBatch(upsert)
     return start(writer, store, "model_metrics", every)
 
 
-def current_confusion_counts(store: TableStore) -> DataFrame:
-    return latest(store.read(CONFUSION_COUNTS), _CELL)
+def confusion_counts(store: TableStore) -> UpsertTable:
+    return UpsertTable(store, CONFUSION_COUNTS, [*_TEST, "true_label", "predicted_label"])
 
 
-def current_model_metrics(store: TableStore) -> DataFrame:
-    return latest(store.read(MODEL_METRICS), _TEST)
+def model_metrics(store: TableStore) -> UpsertTable:
+    return UpsertTable(store, MODEL_METRICS, _TEST)

@@ -1,6 +1,7 @@
 """Starting streams, and writing their batches so that a replayed batch changes nothing."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from flowguard.operators.ranking import first_rows
 from flowguard.sources.store import TableStore
 
 BATCH_COLUMN = "batch_id"
+BATCHES_PER_SNAPSHOT = 50
 
 
 def start(writer: DataStreamWriter, store: TableStore, name: str, every: str | None) -> StreamingQuery:
@@ -28,6 +30,34 @@ def write_batch(
     return store.replace_partition(table, BATCH_COLUMN, batch_id, rows, partition_by)
 
 
-def latest(batches: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The current rows of a table whose batches are upserts: for each key, that of the last batch."""
-    return first_rows(batches, "_age", key, [F.desc(BATCH_COLUMN)], 1).drop("_age", BATCH_COLUMN)
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table in which each batch replaces the rows of the keys that it brings.
+
+    Parquet files cannot be changed, so a batch writes only its own rows and readers take each key's
+    newest. Now and then a batch writes all current rows, which keeps the batches to be read few.
+    """
+
+    store: TableStore
+    name: str
+    key: Sequence[str]
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Write a batch and return the rows that were written."""
+        earlier = [number for number in self._batches() if number < batch_id]
+        if earlier and len(earlier) % BATCHES_PER_SNAPSHOT == 0:
+            rows = self._newest(self._read(earlier).unionByName(rows.withColumn(BATCH_COLUMN, F.lit(batch_id))))
+        return write_batch(self.store, self.name, batch_id, rows)
+
+    def current(self) -> DataFrame:
+        return self._newest(self._read(self._batches()))
+
+    def _batches(self) -> list[int]:
+        return self.store.finished_partitions(self.name, BATCH_COLUMN)
+
+    def _read(self, batches: list[int]) -> DataFrame:
+        last_snapshot = (len(batches) - 1) // BATCHES_PER_SNAPSHOT * BATCHES_PER_SNAPSHOT
+        return self.store.read(self.name).where(F.col(BATCH_COLUMN).isin(batches[last_snapshot:]))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, "_age", self.key, [F.desc(BATCH_COLUMN)], 1).drop("_age", BATCH_COLUMN)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from flowguard.detectors.signatures import RULE_LABELS
 from flowguard.operators import anomaly_review, evaluation, ranking
 from flowguard.plans.exports import export_evaluation, export_matrices
 from flowguard.runtime import local_frame
@@ -29,6 +30,32 @@ def test_metrics_of_a_known_binary_test(spark):
     assert rows(evaluation.class_report(cells))[0] == pytest.approx(attack, abs=1e-6)
 
 
+def test_metrics_of_a_known_test_with_classes_that_are_never_predicted(spark):
+    # The signature rules on 565,341 flows: per true class, its flows under each label that the rules can give.
+    counts = {
+        "BENIGN": (207895, 85235, 61576, 15, 5481, 26363, 1000, 66286),
+        "Bot": (360, 1, 12, 0, 0, 20, 0, 0),
+        "DDoS": (0, 10211, 65, 0, 0, 2, 0, 15324),
+        "DoS GoldenEye": (0, 1994, 0, 0, 0, 0, 0, 64),
+        "DoS Hulk": (0, 28381, 564, 0, 0, 8279, 0, 8959),
+        "DoS Slowhttptest": (0, 893, 46, 0, 0, 24, 0, 137),
+        "DoS slowloris": (0, 678, 14, 0, 0, 1, 0, 466),
+        "FTP-Patator": (574, 0, 1, 787, 0, 225, 0, 0),
+        "Heartbleed": (1, 0, 0, 0, 0, 0, 0, 0),
+        "Infiltration": (1, 6, 0, 0, 0, 0, 0, 0),
+        "PortScan": (31066, 75, 201, 0, 26, 332, 0, 86),
+        "SSH-Patator": (581, 0, 0, 0, 0, 0, 598, 0),
+        "Web Attack - Brute Force": (0, 239, 0, 0, 0, 0, 0, 62),
+        "Web Attack - SQL Injection": (0, 2, 0, 0, 0, 0, 0, 2),
+        "Web Attack - XSS": (0, 120, 0, 0, 0, 0, 0, 10),
+    }
+    summary = (565341, 0.371880, 0.698822, 0.371880, 0.484895, 0.149277, 0.112824, 0.114002)
+
+    verdicts = sorted(["BENIGN", *RULE_LABELS])
+    cells = local_frame(spark, [(name, *cell) for name, line in counts.items() for cell in zip(verdicts, line)], CELLS)
+    assert rows(evaluation.summary(cells), "test_rows", *SUMMARY_HEADINGS) == [pytest.approx(summary, abs=1e-6)]
+
+
 def test_listed_classes_appear_but_do_not_lower_the_averages(spark):
     cells = evaluation.with_empty_classes(local_frame(spark, [("a", "a", 3), ("a", "A", 1)], CELLS), ["a", "z"])
     assert rows(evaluation.wide_matrix(cells), "true_label", "counts") == [

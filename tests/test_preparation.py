@@ -72,6 +72,10 @@ def test_split_depends_on_the_seed_and_on_nothing_else(classes):
     assert np.mean([flow_id for flow_id, _ in test]) == pytest.approx(10_000, rel=0.03)
 
 
+def test_split_without_a_target_takes_the_share_of_all_flows(classes):
+    assert with_split(classes, None).where("split = 'test'").count() == 4_006
+
+
 def test_split_does_not_shuffle_the_flows(classes):
     assert "Exchange hashpartitioning" not in physical_plan(with_split(classes, "kind"))
 

@@ -1,5 +1,6 @@
 """The guards around collects, broadcasts and checkpoints."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -35,6 +36,17 @@ def test_scratch_stores_lie_in_the_configured_folder(spark):
     assert TableStore.scratch(spark, "test").root.startswith(shared_folder(spark))
 
 
+def test_only_tables_are_ever_replaced(spark, store):
+    for size in (3, 2):
+        assert store.write("table", spark.range(size)).count() == size
+    notes = Path(store.path("table/notes.txt"))
+    notes.write_text("not a part file")
+    for name in ("table", "table/notes.txt", "table/.."):
+        with pytest.raises(FileExistsError):
+            store.export_csv(name, spark.range(1))
+    assert notes.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

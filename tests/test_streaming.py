@@ -13,8 +13,7 @@ from flowguard.queries import streams, streams_sql
 from flowguard.queries.cleaning_sql import DEDUPLICATE_FLOWS, LOAD_CAPTURE_FILES
 from flowguard.queries.common import stored_dimensions
 from flowguard.sources.tables import read_table, stream_table
-from flowguard.streaming import detection, ingest
-from flowguard.streaming.sinks import start
+from flowguard.streaming import detection, ingest, sinks
 from tests.support import assert_same_rows, rows, run_sql, staged_rows, stopping_at
 
 
@@ -62,7 +61,7 @@ def test_one_batch_keeps_the_first_record_of_each_flow(spark, small):
 def test_watermarked_deduplication_drops_punctual_copies(spark, store):
     staged = store.write("staged", staged_rows(spark, {}, {}, {"label": "Bot"}, *[{"flow_timestamp": None}] * 2))
     unique = ingest.deduplicate_within(spark.readStream.schema(staged.schema).parquet(store.path("staged")), "1 day")
-    start(
+    sinks.start(
         unique.writeStream.format("parquet").option("path", store.path("unique")), store, "test", None
     ).awaitTermination()
     assert store.read("unique").count() == 3
@@ -85,11 +84,12 @@ def test_late_alerts_count_once_in_their_own_hour(store, small, replay):
     )
 
 
-def test_upserted_metrics_equal_those_of_all_predictions(spark, store, small, replay):
+def test_upserted_metrics_equal_those_of_all_predictions(spark, store, small, replay, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_SNAPSHOT", 2)
     replay(
         "prediction_log", lambda predictions: detection.start_model_metrics(predictions, store), detection.MODEL_METRICS
     )
     expected = run_sql(small, streams_sql.STREAM_MODEL_METRICS)
-    assert_same_rows(detection.current_model_metrics(store).select(expected.column_names).toArrow(), expected)
+    assert_same_rows(detection.model_metrics(store).current().select(expected.column_names).toArrow(), expected)
     cells = evaluation.confusion_cells(read_table(spark, small, "prediction_log"), ["run_id", "detector"])
-    assert rows(detection.current_confusion_counts(store)) == rows(cells)
+    assert rows(detection.confusion_counts(store).current()) == rows(cells)

@@ -9,9 +9,10 @@ from flowguard import cli
 from flowguard.detectors.boosting import SHORT_SCHEDULE
 from flowguard.detectors.cascade import Cascade
 from flowguard.plans import metric_warehouse, training
+from flowguard.plans.rebuild import read_facts
 from flowguard.queries import classifiers
 from flowguard.sources.tables import read_table
-from tests.support import read_csv_parts, rows, stopping_at
+from tests.support import flat_rows, read_csv_parts, rows, staged_rows, stopping_at
 
 
 def test_the_classifier_beats_the_rules_and_everything_is_exported(spark, store, small, job_log):
@@ -56,3 +57,21 @@ def test_captures_become_dashboard_tables_and_a_stopped_run_resumes(store, tiny,
 
     cli.main(["score", str(captures), store.path("reports"), "--store", store.root, "--tuned-rules"])
     assert "final_prediction" in capsys.readouterr().out
+
+
+def test_the_warehouse_is_maintained_from_the_command_line(spark, store):
+    def run(*command):
+        cli.main([*command, "--store", store.root])
+        return [record_id for (record_id,) in rows(read_facts(store, "record_id"), "record_id")]
+
+    def table(name, frame):
+        store.write(name, frame)
+        return store.path(name)
+
+    assert run("rebuild-warehouse", "--staging", table("staged", staged_rows(spark, {}))) == [1]
+    stored_flow, sunday = {"flow_id": 5, "flow_duration": 1.0}, {"source_day": "Sunday", "source_port": 7}
+    assert run("merge", table("new", flat_rows(spark, stored_flow, {"flow_id": 6, **sunday}))) == [1, 6]
+    assert run("reload-day", "Sunday", table("corrected", flat_rows(spark, {"flow_id": 8, **sunday}))) == [1, 8]
+    assert run("stream", "facts", table("arriving", flat_rows(spark, {"flow_id": 9}))) == [1, 8, 9]
+    run("export", "fact_network_flow", store.path("extracts"))
+    assert len(read_csv_parts(store.path("extracts/fact_network_flow.csv"))) == 3
