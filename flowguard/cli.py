@@ -8,7 +8,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from flowguard.detectors.boosting import FULL_SCHEDULE, SHORT_SCHEDULE
-from flowguard.detectors.boosting_fit import BoostingSettings
+from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.operators.split import with_split
 from flowguard.plans import end_to_end, ingest, maintenance, metric_warehouse, rebuild, scoring, training
 from flowguard.session import build_session

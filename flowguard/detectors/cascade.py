@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowguard.detectors.boosting import SHORT_SCHEDULE, BoostedClassifier
-from flowguard.detectors.boosting_fit import BoostingSettings
+from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.detectors.isolation_forest import IsolationForest
 from flowguard.detectors.signatures import DEFAULT_THRESHOLDS, Thresholds, first_match, rule_conditions, rule_label
 from flowguard.operators.preparation import Preparation

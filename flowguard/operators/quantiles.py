@@ -37,29 +37,18 @@ def column_quantiles(
     """
 
     def bracket_ranks(count: int) -> list[int]:
-        positions = [fraction * (count - 1) for fraction in fractions]
-        return [rank for at in positions for rank in (math.floor(at) - int(RANK_ERROR * count), math.ceil(at))]
+        positions, slack = [fraction * (count - 1) for fraction in fractions], math.ceil(RANK_ERROR * count)
+        return [rank for at in positions for rank in (math.floor(at) - slack, math.ceil(at))]
 
     found = dict.fromkeys(columns, Quantiles())
     if not exact:
         return found | _collected(approximate_quantiles(frame, columns, fractions))
 
-    unsettled = {}
-    for name, (count, edges) in _collected(values_at_ranks(frame, columns, bracket_ranks, RANK_ERROR)).items():
-        found[name] = Quantiles(count, edges[::2])
-        if edges[::2] != edges[1::2]:
-            unsettled[name] = (count, sorted(edges[::2]), sorted(edges[1::2]))
-    if not unsettled:
-        return found
-
-    schema = "position int, value_count bigint, lows array<double>, highs array<double>"
-    brackets = local_frame(frame.sparkSession, [(i, *row) for i, row in enumerate(unsettled.values())], schema)
-    # Moving the other values to a bracket's edge keeps their order, and with it the ranks inside the brackets.
-    cases = " ".join(f"WHEN value <= highs[{i}] THEN greatest(value, lows[{i}])" for i in range(len(fractions)))
-    coarse = F.expr(f"CASE {cases} ELSE highs[{len(fractions) - 1}] END")
-    values = _values(frame, list(unsettled)).join(F.broadcast(brackets), "position").withColumn("value", coarse)
-    most_inside = len(fractions) * (3 + int(2 * RANK_ERROR * max(count for count, _ in found.values())))
-    return found | _collected(_rank_and_interpolate(values, list(unsettled), fractions, most_inside))
+    brackets = _collected(values_at_ranks(frame, columns, bracket_ranks, RANK_ERROR))
+    # A bracket whose edges are equal is the quantile, so flags and counters seldom need the second pass.
+    settled = {name: Quantiles(n, edges[::2]) for name, (n, edges) in brackets.items() if edges[::2] == edges[1::2]}
+    unsettled = {name: bracket for name, bracket in brackets.items() if name not in settled}
+    return found | settled | (_rank_in_brackets(frame, unsettled, fractions) if unsettled else {})
 
 
 def approximate_quantiles(
@@ -84,6 +73,21 @@ def grouped_quantiles(
     return _rank_and_interpolate(values, columns, fractions, seen["largest"] or 0, by)
 
 
+def _rank_in_brackets(
+    frame: DataFrame, brackets: dict[str, Quantiles], fractions: Sequence[float]
+) -> dict[str, Quantiles]:
+    """``brackets`` has, per column, the lower and upper edge for each fraction in turn."""
+    rows = [(i, count, sorted(edges[::2]), sorted(edges[1::2])) for i, (count, edges) in enumerate(brackets.values())]
+    schema = "position int, value_count bigint, lows array<double>, highs array<double>"
+    values = _values(frame, list(brackets)).join(F.broadcast(local_frame(frame.sparkSession, rows, schema)), "position")
+
+    # Moving the other values to a bracket's edge keeps their order, and with it the ranks inside the brackets.
+    cases = " ".join(f"WHEN value <= highs[{i}] THEN greatest(value, lows[{i}])" for i in range(len(fractions)))
+    coarse = values.withColumn("value", F.expr(f"CASE {cases} ELSE highs[{len(fractions) - 1}] END"))
+    most_inside = len(fractions) * (4 + int(2 * RANK_ERROR * max(count for count, _ in brackets.values())))
+    return _collected(_rank_and_interpolate(coarse, list(brackets), fractions, most_inside))
+
+
 def _values(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     cells = frame.select(*by, F.posexplode(double_array(columns)).alias("position", "value"))
     return cells.where("value IS NOT NULL AND NOT isnan(value)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowguard.runtime import checkpoint, join_null_safe, lookup_table
 
 # The most rows of one group that a single task is asked to sort.
-WINDOW_ROWS = 1_000_000
+WINDOW_ROWS = 200_000
 
 
 def with_running_totals(

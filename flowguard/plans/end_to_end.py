@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.detectors.boosting import FULL_SCHEDULE
-from flowguard.detectors.boosting_fit import BoostingSettings
+from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.plans import ingest, maintenance, metric_warehouse, rebuild, training
 from flowguard.runtime import union_tagged
 from flowguard.sources.metric_exports import read_export_folder

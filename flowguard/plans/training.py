@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from flowguard.detectors import signatures
 from flowguard.detectors.boosting import FULL_SCHEDULE, BoostedClassifier
-from flowguard.detectors.boosting_fit import BoostingSettings
+from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.detectors.isolation_forest import IsolationForest, alarm_label, attack_share
 from flowguard.functions.flows import is_labelled
 from flowguard.operators import balancing

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.flows import capture_day
 from flowguard.functions.parsing import column_name
-from flowguard.runtime import checkpoint
+from flowguard.runtime import checkpoint, spread
 from flowguard.schema import CAPTURE_FIELDS
 from flowguard.sources.store import TableStore
 from flowguard.sources.text_files import TextFolder, lines_of_texts
@@ -26,8 +26,8 @@ def land_deliveries(deliveries: DataFrame, store: TableStore, name: str = "landi
     subfolder named by a hash, and a manifest keeps its real name and session.
     """
     files = deliveries.dropDuplicates(["source_file"]).withColumn("delivery", F.sha2("source_file", 256))
-    files = checkpoint(files.repartition(store.spark.sparkContext.defaultParallelism))
-    files.select("delivery", "csv_text").write.partitionBy("delivery").text(store.path(name))
+    files = checkpoint(files)
+    spread(files).select("delivery", "csv_text").write.partitionBy("delivery").text(store.path(name))
     store.child(name).write(_MANIFEST, files.select("delivery", "source_file", "source_day"))
     return store.path(name)
 

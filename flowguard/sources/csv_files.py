@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flowguard.functions.parsing import parse_day_first
-from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES
+from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES, PORTS
 
 # RFC 4180 quoting, white space kept, times to the microsecond.
 _DIALECT = {
@@ -55,6 +55,11 @@ def _flow_column(heading: str) -> str:
 
 
 def _upload_value(name: str) -> Column:
-    """Unlike staging, uploads keep NaN and the infinities: the signature rules give them a meaning."""
-    value = F.col(name).try_cast(COLUMN_TYPES[name])
-    return F.coalesce(parse_day_first(name), value) if name == "flow_timestamp" else value
+    """Uploads come from all kinds of tools, so they are read more leniently than staging.
+
+    A port may be written '80.0' and a time year first. NaN and the infinities stay: the rules give them a meaning.
+    """
+    if name == "flow_timestamp":
+        return F.coalesce(parse_day_first(name), F.col(name).try_cast(COLUMN_TYPES[name]))
+    number = F.col(name).try_cast("double")
+    return F.when(number == F.rint(number), number.try_cast("int")) if name in PORTS else number

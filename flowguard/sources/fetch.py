@@ -34,9 +34,9 @@ def fetch_table(
 
 
 def fetch_flows_of_class(facts: DataFrame, labels: DataFrame, label: str) -> DataFrame:
-    """The flow facts of the class with exactly this name."""
+    """The flow facts of the class with exactly this name. Only that member is broadcast."""
     query = """
-        SELECT labels.label, facts.*
+        SELECT /*+ BROADCAST(labels) */ labels.label, facts.*
         FROM {facts} AS facts JOIN {labels} AS labels ON facts.label_id = labels.label_id
         WHERE labels.label = :label
     """

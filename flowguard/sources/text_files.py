@@ -17,24 +17,36 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowguard.runtime import checkpoint, local_frame, lookup_table
+from flowguard.runtime import checkpoint, local_frame, lookup_table, spread
 from flowguard.sources.paths import absolute_path
 
+# If any text is longer than this, the texts are cut into pieces of so many lines.
+LONG_TEXT_BYTES = 2_000_000
+PIECE_LINES = 2_000
+
 DescribeHeader = Callable[[Column], Column]
 
 
 def lines_of_texts(files: DataFrame, describe_header: DescribeHeader) -> DataFrame:
     """Split files that are held as rows, in a ``csv_text`` column. Their other columns are kept."""
     tags = [name for name in files.columns if name != "csv_text"]
-    split = files.select(*tags, F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"))
-    headed = split.withColumn("header_line", F.get(F.array_remove("lines", ""), 0)).select(
+    has_long_file = not files.where(F.octet_length("csv_text") > LONG_TEXT_BYTES).isEmpty()
+    all_lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
+    split = spread(files).select(*tags, all_lines.alias("lines"))
+    pieces = split.withColumn("header_line", F.get(F.array_remove("lines", ""), 0)).select(
         *tags,
         "lines",
+        F.lit(1).alias("start"),
         describe_header(F.col("header_line")).alias("header"),
         F.array_position("lines", F.col("header_line")).alias("header_no"),
     )
-    lines = headed.select(*tags, "header", "header_no", F.posexplode_outer("lines").alias("position", "line"))
-    return _below_header(lines.withColumn("line_no", F.col("position").cast("long") + 1), tags)
+    if has_long_file:
+        # One task has to read a row, but the others can take a share of its lines.
+        starts = F.explode(F.sequence("start", F.size("lines"), F.lit(PIECE_LINES)))
+        pieces = pieces.withColumn("start", starts).withColumn("lines", F.slice("lines", F.col("start"), PIECE_LINES))
+        pieces = pieces.repartition(*tags, "start")
+    lines = pieces.select("*", F.posexplode_outer("lines").alias("position", "line"))
+    return _below_header(lines.withColumn("line_no", F.col("start").cast("long") + F.col("position")), tags)
 
 
 class TextFolder:

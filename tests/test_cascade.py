@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pandas as pd
 import pytest
 
 from flowguard.detectors.cascade import VERDICT_COLUMNS, Cascade
@@ -10,7 +11,7 @@ from flowguard.queries import cascade
 from flowguard.queries.common import train_flows
 from flowguard.queries.signatures_sql import SIGNATURE_VERDICTS
 from flowguard.sources.artifacts import MissingArtifactError
-from flowguard.sources.csv_files import read_export, stream_uploads
+from flowguard.sources.csv_files import read_export, read_uploads, stream_uploads
 from flowguard.sources.store import TableStore
 from flowguard.sources.tables import read_table
 from flowguard.streaming.detection import VERDICTS, start_cascade_scoring
@@ -96,6 +97,14 @@ def test_a_csv_upload_is_scored_whatever_it_lacks(spark, store, models, tmp_path
     assert rows(report, "note", "stage") == rows(preview, "note", "stage")
 
 
+def test_a_csv_from_another_tool_gets_the_verdicts_of_its_table(spark, small, models, tmp_path):
+    pd.read_parquet(f"{small}/upload_flows.parquet").to_csv(tmp_path / "upload.csv", index=False)
+    sources = (read_uploads(spark, str(tmp_path / "upload.csv")), read_table(spark, small, "upload_flows"))
+    compared = ["flow_id", "destination_port", "flow_timestamp", "analyst_note", *VERDICT_COLUMNS]
+    from_csv, from_table = (Cascade.load(models).score(flows).select(compared) for flows in sources)
+    assert rows(from_csv.withColumn("flow_id", from_csv.flow_id.cast("bigint"))) == rows(from_table.replace("", None))
+
+
 def test_dropped_files_are_scored_once_across_restarts(spark, store, models, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

@@ -5,10 +5,12 @@ import pytest
 from flowguard.plans import ingest
 from flowguard.runtime import local_frame
 from flowguard.schema import CAPTURE_FIELDS
+from flowguard.sources import text_files
 from flowguard.sources.captures import land_deliveries
 from tests.support import capture_line, column, rows, stopping_at
 
 HEADER = ",".join(f" {name.replace('_', ' ').title()}" for name in CAPTURE_FIELDS)
+DELIVERIES = "source_file string, source_day string, csv_text string"
 
 
 @pytest.fixture
@@ -19,7 +21,7 @@ def folder(tmp_path):
 
 
 def test_files_and_lines_are_staged_or_quarantined(store, folder):
-    lines = ["﻿" + HEADER, capture_line(label=' "x '), "", HEADER, "," * 80, capture_line() + ",", " ", "1,2"]
+    lines = ["\ufeff" + HEADER, capture_line(label=' "x '), "", HEADER, "," * 80, capture_line() + ",", " ", "1,2"]
     (folder / "Friday-Afternoon-DDos a+b.csv").write_bytes("\r\n".join(lines).encode())
     (folder / "other.csv").write_text(f"a,b\n{capture_line()}\n")
     (folder / "blank.csv").write_text("\n\n")
@@ -56,6 +58,16 @@ def test_a_file_split_between_tasks_keeps_its_line_numbers(spark, store, folder)
     assert rows(staged, "record_id", "source_port") == [((1 << 32) + 3_002 + i, str(i)) for i in range(200)]
 
 
+def test_a_delivery_cut_into_pieces_keeps_its_line_numbers(spark, store, monkeypatch):
+    monkeypatch.setattr(text_files, "LONG_TEXT_BYTES", 100)
+    monkeypatch.setattr(text_files, "PIECE_LINES", 3)
+    text = "\n" * 4 + "\n".join([HEADER, *(capture_line(source_port=str(i)) for i in range(10))])
+    ingest.load_deliveries(store, local_frame(spark, [("long.csv", None, text)], DELIVERIES))
+    assert rows(ingest.read_loaded(store), "record_id", "source_port") == [
+        ((1 << 32) + 6 + i, str(i)) for i in range(10)
+    ]
+
+
 def test_reruns_and_stopped_loads_never_double_a_row(store, folder):
     (folder / "b.csv").write_text(f"{HEADER}\n{capture_line()}")
     ingest.load_capture_folder(store, str(folder))
@@ -70,7 +82,7 @@ def test_reruns_and_stopped_loads_never_double_a_row(store, folder):
 def test_deliveries_may_have_any_name(spark, store):
     tags = [("", ""), ("../_up/ü*.csv", None), ("x" * 400, "Monday")]
     files = [(*tag, f"{HEADER}\n{capture_line()}") for tag in tags * 2]
-    deliveries = local_frame(spark, files, "source_file string, source_day string, csv_text string")
+    deliveries = local_frame(spark, files, DELIVERIES)
     assert rows(
         ingest.load_capture_folder(store, land_deliveries(deliveries, store)), "source_file", "source_day"
     ) == tags
