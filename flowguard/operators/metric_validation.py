@@ -14,6 +14,8 @@ from flowguard.schema import ANOMALY, BINARY_LABEL_IDS, REPORT_SUMMARY_LINES
 from flowguard.sources.metric_exports import LAYOUTS, MATRIX, REPORT, SCORES, SUMMARY, Layout, field, file_names
 
 OK = "ok"
+# A file's status is the first of these that applies.
+FAULTS = ("missing", "bad_columns", "unknown_class", "bad_shape", "bad_number", "one_sided")
 
 _FILE = ["run_id", "file_name"]
 
@@ -22,9 +24,7 @@ _FILE = ["run_id", "file_name"]
 class CheckedExports:
     """Export lines and their verdicts.
 
-    ``runs`` has each ``run_id``, whether the run is ``accepted``, and its ``files`` as a map to the
-    first status that applies: 'missing', 'bad_columns', 'unknown_class', 'bad_shape', 'bad_number',
-    'one_sided' or 'ok'.
+    ``runs`` has each ``run_id``, whether the run is ``accepted``, and its ``files`` as a map from name to status.
     """
 
     lines: DataFrame
@@ -85,32 +85,39 @@ class CheckedExports:
 
 def _file_verdicts(lines: DataFrame, classes: Sequence[str], layouts: Sequence[Layout], two_sided: bool) -> DataFrame:
     """Lines are judged one by one and merged per class and then per file, so no file has to fit into one task."""
-    known, matrix_columns = _known_classes(classes), _matrix_columns()
-    line_class, predicted_class = _line_classes()
-    on_header, on_data = F.col("line").isNull(), _is_data()
-    has_each_column = (F.size(matrix_columns) == len(classes)) & (matrix_columns == F.array_distinct(matrix_columns))
-    faults = {
-        "bad_columns": (on_header & (F.col("header").isNull() | (F.size(_missing_columns(layouts)) > 0)))
-        | (on_data & (F.size("fields") != F.size("header"))),
-        "unknown_class": on_header & (F.size(F.array_except(matrix_columns, known)) > 0),
+    actual, predicted = _line_classes()
+    in_a_line, across_lines = _line_faults(classes, layouts), _file_faults(classes, two_sided)
+    per_class = lines.groupBy(*_FILE, actual.alias("actual"), predicted.alias("predicted")).agg(
+        F.count_if(_is_data()).alias("lines"), *(F.bool_or(fault).alias(name) for name, fault in in_a_line.items())
+    )
+    checks = [*((name, F.bool_or(name)) for name in in_a_line), *across_lines.items()]
+    found = [F.when(applies, name) for name, applies in sorted(checks, key=lambda check: FAULTS.index(check[0]))]
+    return per_class.groupBy(_FILE).agg(F.coalesce(*found, F.lit(OK)).alias("status"), F.sum("lines").alias("lines"))
+
+
+def _line_faults(classes: Sequence[str], layouts: Sequence[Layout]) -> dict[str, Column]:
+    """Faults that show in one row. The header is judged in the rows that have no line."""
+    on_header, on_data, columns = F.col("line").isNull(), _is_data(), _matrix_columns()
+    lacks_columns = F.col("header").isNull() | (F.size(_missing_columns(layouts)) > 0)
+    has_each_column = (F.size(columns) == len(classes)) & (columns == F.array_distinct(columns))
+    return {
+        "bad_columns": (on_header & lacks_columns) | (on_data & (F.size("fields") != F.size("header"))),
+        "unknown_class": on_header & (F.size(F.array_except(columns, text_array(classes))) > 0),
         "bad_shape": on_header & MATRIX.matches() & ~has_each_column,
         "bad_number": on_data & ~_numbers_are_valid(layouts),
     }
-    per_class = lines.groupBy(*_FILE, line_class.alias("actual"), predicted_class.alias("predicted")).agg(
-        F.count_if(on_data).alias("lines"), *(F.bool_or(fault).alias(name) for name, fault in faults.items())
-    )
 
-    size, sides = F.sum("lines"), (F.col("actual"), F.col("predicted"))
+
+def _file_faults(classes: Sequence[str], two_sided: bool) -> dict[str, Column]:
+    """Faults as aggregates over a file's counts of ``lines`` per ``actual`` and ``predicted`` class."""
+    known, size, sides = _known_classes(classes), F.sum("lines"), (F.col("actual"), F.col("predicted"))
     has_each_line = (size == F.size(known)) & (F.count("actual") == size)
-    across_lines = {
+    rarest_label = F.least(*(F.count_if(side == label) for side in sides for label in BINARY_LABEL_IDS))
+    return {
         "unknown_class": F.bool_or(~F.array_contains(known, sides[0]) | ~F.array_contains(known, sides[1])),
         "bad_shape": ((REPORT.matches() | MATRIX.matches()) & ~has_each_line) | (SUMMARY.matches() & (size != 1)),
+        "one_sided": F.lit(two_sided) & SCORES.matches() & (rarest_label == 0),
     }
-    found = [F.when(F.bool_or(name) | across_lines.get(name, F.lit(False)), name) for name in faults]
-    if two_sided:
-        rarest = F.least(*(F.count_if(side == label) for side in sides for label in BINARY_LABEL_IDS))
-        found.append(F.when(SCORES.matches() & (rarest == 0), "one_sided"))
-    return per_class.groupBy(_FILE).agg(F.coalesce(*found, F.lit(OK)).alias("status"), size.alias("lines"))
 
 
 def _is_data() -> Column:

@@ -8,31 +8,36 @@ import pyarrow as pa
 from flowguard.functions.distances import allowance, best_per_query, nearest_pairs, squared_distances
 from flowguard.functions.vectors import to_matrix
 
-# The columns of a point on its way through the cells. Its neighbours are looked for within ``radius``.
-PLACED = ("cell", "flow_id", "label", "inputs", "radius")
+# The columns of a point on its way through the cells. It lies at most ``offset`` from its cell's pivot,
+# and its neighbours are looked for within ``radius``.
+PLACED = ("cell", "flow_id", "label", "inputs", "offset", "radius")
 
 _FAR = 1e150
 
 
-def route(points: pa.Table, pivots: pa.Table, k: int, visiting: bool) -> pa.Table:
-    """Send each point to its nearest pivot's cell and, if ``visiting``, to all cells that border within its radius."""
+def settle(points: pa.Table, pivots: pa.Table, k: int) -> pa.Table:
+    """Send each point to the cell of its nearest pivot."""
     pivots = pivots.sort_by("child")
-    centres = to_matrix(pivots["inputs"])
-    vectors, centres = to_matrix(points["inputs"]) - centres[0], centres - centres[0]
-    squares = squared_distances(vectors, centres)
-    rows, chosen = np.arange(len(points)), squares.argmin(axis=1)
+    vectors, _, squares, radius = _measure(points, pivots, k)
+    nearest = squares.min(axis=1)
+    offset = np.sqrt(np.abs(nearest) + allowance(vectors, nearest))
+    return _placed(points, cell=pivots["child"].take(squares.argmin(axis=1)), offset=offset, radius=radius)
 
-    radius = points["radius"].to_numpy()
-    if len(centres) > k:
-        # Pivots are points too, so they bound the radius even of a point that ends up alone in a cell.
-        bound = np.partition(squares, k, axis=1)[:, k]
-        radius = np.minimum(radius, np.sqrt(np.abs(bound) + allowance(vectors, bound)))
-    if visiting:
-        # The border between two cells lies (difference of the squares) / (2 * spacing of their pivots) away.
-        nearest, limit = squares[rows, chosen], np.minimum(radius, _FAR)
-        spacing = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])
-        excess = squares - (nearest + 8 * allowance(vectors, nearest + limit**2))[:, None]
-        rows, chosen = np.nonzero(excess <= 2 * spacing[chosen] * limit[:, None])
+
+def visit(points: pa.Table, pivots: pa.Table, k: int) -> pa.Table:
+    """Send each point to every cell that may hold a point within its radius.
+
+    A cell lies within its ``extent`` of its pivot, and behind its border with the point's nearest
+    cell. That border is (difference of the squared distances) / (2 * spacing of the pivots) away.
+    """
+    pivots = pivots.sort_by("child")
+    vectors, centres, squares, radius = _measure(points, pivots, k)
+    nearest, limit = squares.min(axis=1), np.minimum(radius, _FAR)
+    least_squares = squares - 8 * allowance(vectors, nearest + limit**2)[:, None]
+    spacing = np.array([np.linalg.norm(centres - centre, axis=1) for centre in centres])[squares.argmin(axis=1)]
+    border_is_near = least_squares - nearest[:, None] <= 2 * spacing * limit[:, None]
+    extent_is_near = least_squares <= (pivots["extent"].to_numpy() + limit[:, None]) ** 2
+    rows, chosen = np.nonzero(border_is_near & extent_is_near)
     return _placed(points.take(rows), cell=pivots["child"].take(chosen), radius=radius[rows])
 
 
@@ -59,6 +64,18 @@ def scan(queries: pa.Table, batches: Iterator[pa.RecordBatch], k: int) -> Iterat
         yield from pairs.drop_columns("query").to_batches()
 
 
+def _measure(points: pa.Table, pivots: pa.Table, k: int) -> tuple[np.ndarray, ...]:
+    """Points and pivots as seen from the first pivot, their squared distances, and each point's radius."""
+    centres = to_matrix(pivots["inputs"])
+    vectors, centres = to_matrix(points["inputs"]) - centres[0], centres - centres[0]
+    squares, radius = squared_distances(vectors, centres), points["radius"].to_numpy()
+    if len(centres) > k:
+        # Pivots are points too, so they bound the radius even of a point that ends up alone in a cell.
+        bound = np.partition(squares, k, axis=1)[:, k]
+        radius = np.minimum(radius, np.sqrt(np.abs(bound) + allowance(vectors, bound)))
+    return vectors, centres, squares, radius
+
+
 def _pairs(queries: pa.Table, points: pa.Table | pa.RecordBatch, k: int, radius: np.ndarray) -> pa.Table:
     sides = [(to_matrix(side["inputs"]), side["flow_id"].to_numpy()) for side in (queries, points)]
     query, point, distance = nearest_pairs(*sides[0], *sides[1], k, radius)

@@ -58,24 +58,13 @@ def nearest_neighbours(
 
     Space is cut into cells around randomly drawn pivots, again and again, until no cell is crowded.
     A point's own cell gives a radius within which its neighbours lie. The point then visits the
-    cells whose border is within ``reach`` times that radius, which at 1 misses nothing.
+    cells that come within ``reach`` times that radius, which at 1 misses nothing.
     """
     wanted = F.lit(True) if of is None else of
-    rooted = points.withColumns({"cell": F.hex("label") if same_class else F.lit(""), "radius": F.lit(float("inf"))})
-    distinct, pairs_of_copies = _set_copies_aside(rooted, k, wanted)
+    root = {"cell": F.hex("label") if same_class else F.lit(""), "offset": F.lit(0.0), "radius": F.lit(float("inf"))}
+    distinct, pairs_of_copies = _set_copies_aside(points.withColumns(root), k, wanted)
     residents, levels = _build_cells(distinct, k)
-
-    visitors = residents.where(wanted)
-    if levels:
-        at_home = residents.groupBy("cell").applyInArrow(
-            lambda cell: in_task.tighten_radius(cell, k, reach), residents.schema
-        )
-        travelling = checkpoint(at_home.where(wanted).withColumn("cell", F.substring_index("cell", "/", 1)))
-        arrived = []
-        for level in levels:
-            stayed, travelling = _descend(travelling, level, partial(in_task.route, k=k, visiting=True))
-            arrived.append(stayed)
-        visitors = reduce(DataFrame.unionByName, arrived, travelling)
+    visitors = _send_visitors(residents, levels, wanted, k, reach) if levels else residents.where(wanted)
     pairs = _meet_in_cells(visitors, residents, partial(in_task.search, k=k, reach=reach), _PAIRS)
     return _best(pairs.unionByName(pairs_of_copies), k)
 
@@ -107,17 +96,39 @@ def _set_copies_aside(points: DataFrame, k: int, wanted: Column) -> tuple[DataFr
 def _build_cells(points: DataFrame, k: int) -> tuple[DataFrame, list[_Level]]:
     """Every point in the cell where it ends up, and the cuts that lead there."""
     settled, levels = [], []
-    while len(levels) < _MOST_LEVELS:
-        crowded, seen = measured(points.groupBy("cell").count().where(F.col("count") > CELL_POINTS), checkpoint)
-        if not seen["rows"]:
-            break
-        crowded = broadcast_if_small(crowded, seen["rows"])
-        levels.append(_Level(crowded, checkpoint(_draw_pivots(points.join(crowded, "cell"), k))))
-        stayed, points = _descend(points, levels[-1], partial(in_task.route, k=k, visiting=False))
+    _, crowded = _take_stock(points)
+    while crowded is not None and len(levels) < _MOST_LEVELS:
+        pivots = checkpoint(_draw_pivots(points.join(crowded, "cell"), k))
+        stayed, points = _descend(points, _Level(crowded, pivots), partial(in_task.settle, k=k))
+        extents, still_crowded = _take_stock(points)
         settled.append(stayed)
+        levels.append(_Level(crowded, pivots.join(extents.withColumnRenamed("cell", "child"), "child")))
+        crowded = still_crowded
     return reduce(DataFrame.unionByName, settled, points), levels
 
 
+def _take_stock(points: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The ``extent`` of every cell, and the ``count`` of those that are crowded, if any is."""
+    is_crowded = F.col("count") > CELL_POINTS
+    cells = points.groupBy("cell").agg(F.count("*").alias("count"), F.max("offset").alias("extent"))
+    cells, seen = measured(cells, checkpoint, crowded=F.count_if(is_crowded))
+    crowded = broadcast_if_small(cells.where(is_crowded).drop("extent"), seen["crowded"])
+    return cells.drop("count"), crowded if seen["crowded"] else None
+
+
+def _send_visitors(residents: DataFrame, levels: list[_Level], wanted: Column, k: int, reach: float) -> DataFrame:
+    """The wanted points once for each cell that they have to search, their own included."""
+    at_home = residents.groupBy("cell").applyInArrow(
+        lambda cell: in_task.tighten_radius(cell, k, reach), residents.schema
+    )
+    travelling = checkpoint(at_home.where(wanted).withColumn("cell", F.substring_index("cell", "/", 1)))
+    arrived = []
+    for level in levels:
+        stayed, travelling = _descend(travelling, level, partial(in_task.visit, k=k))
+        arrived.append(stayed)
+    return reduce(DataFrame.unionByName, arrived, travelling)
+
+
 def _draw_pivots(points: DataFrame, k: int) -> DataFrame:
     """Random points of each cell: enough for children well below the limit, as their sizes vary widely."""
     wanted = F.greatest(F.least(F.ceil(F.col("count") * 10 / CELL_POINTS), F.lit(MOST_PIVOTS)), F.lit(k + 2))

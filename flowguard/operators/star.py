@@ -45,8 +45,7 @@ Dimensions = Mapping[Dimension, DataFrame]
 
 
 def fact_schema(id_column: str) -> str:
-    types = {**dict.fromkeys((id_column, *ID_COLUMNS), "bigint"), **COLUMN_TYPES}
-    return ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return ", ".join(f"{name} {kind}" for name, kind in _fact_types(id_column).items())
 
 
 def members_in_use(flows: DataFrame) -> DataFrame:
@@ -113,8 +112,9 @@ def has_all_ids() -> Column:
 
 
 def to_facts(looked_up: DataFrame, id_column: str) -> DataFrame:
-    """The fact rows of the flows that found all their members."""
-    return looked_up.where(has_all_ids()).selectExpr(id_column, *FACT_COLUMNS)
+    """The fact rows of the flows that found all their members, in the types of the fact table."""
+    typed = [f"CAST({name} AS {kind}) AS {name}" for name, kind in _fact_types(id_column).items()]
+    return looked_up.where(has_all_ids()).selectExpr(*typed)
 
 
 def unseen_facts(batch: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
@@ -186,6 +186,10 @@ def compare_days(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def _fact_types(id_column: str) -> dict[str, str]:
+    return {**dict.fromkeys((id_column, *ID_COLUMNS), "bigint"), **COLUMN_TYPES}
+
+
 def _for_lookup(dimensions: Dimensions) -> Dimensions:
     """Most flows share one member, so a shuffle on it is kept for a dimension that is too large to broadcast."""
     tables = list(dimensions.values())
