@@ -16,6 +16,7 @@ from flowguard.runtime import checkpoint, concurrently, spread
 
 
 def default_estimators() -> dict[str, Estimator]:
+    """The trees are as deep as the boosted ones, so that only boosting makes the difference."""
     return {
         "logistic_regression": LogisticRegression(family="multinomial", maxIter=20, regParam=1e-4),
         "decision_tree": DecisionTreeClassifier(maxDepth=8, seed=SEED),
@@ -25,6 +26,8 @@ def default_estimators() -> dict[str, Estimator]:
 
 @dataclass(frozen=True)
 class Baselines:
+    """Fitted models by name, and the class list that decodes their predictions."""
+
     classes: ClassList
     models: dict[str, Model]
 

@@ -24,6 +24,8 @@ VERDICT_COLUMNS = ("stage", "final_prediction", "rule_prediction", "anomaly_scor
 
 @dataclass(frozen=True)
 class Cascade:
+    """Everything fitted that scoring needs. Nothing is ever fitted on the flows that are scored."""
+
     preparation: Preparation
     forest: IsolationForest
     classifier: BoostedClassifier

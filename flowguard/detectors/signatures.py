@@ -90,10 +90,12 @@ def apply_rules(flows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> Da
 
 
 def first_match(conditions: Sequence[Column]) -> Column:
+    """The number, from 1, of the first condition that holds; null if none does."""
     return F.coalesce(*(F.when(matches, number) for number, matches in enumerate(conditions, start=1)))
 
 
 def rule_label(rule_no: Column) -> Column:
+    """What a rule says, and BENIGN for no rule."""
     return F.coalesce(F.get(F.lit(list(RULE_LABELS)), rule_no - 1), F.lit(BENIGN))
 
 

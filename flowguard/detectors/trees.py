@@ -50,6 +50,7 @@ class Tree(NamedTuple):
         return node
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
+        """The value of every row's leaf."""
         return self.value.take(self.walk(columns), axis=0)
 
 
@@ -59,12 +60,14 @@ def check_model_size(trees: int, depth: int) -> None:
 
 
 def node_table(number: int, tree: Tree) -> pa.Table:
+    """A tree as rows of :data:`NODE_SCHEMA`."""
     nodes = np.arange(len(tree.left))
     columns = {**tree._asdict(), "value": to_vectors(tree.value.astype(float))}
     return pa.table({"tree": np.full_like(nodes, number), "node": nodes, **columns})
 
 
 def trees_of(nodes: pa.Table) -> tuple[Tree, ...]:
+    """The trees in rows of :data:`NODE_SCHEMA`, which may come in any order."""
     nodes = nodes.sort_by([("tree", "ascending"), ("node", "ascending")])
     roots = np.flatnonzero(nodes["node"].to_numpy() == 0)[1:]
     arrays = [*(nodes[name].to_numpy() for name in ("feature", "threshold", "left")), to_matrix(nodes["value"])]

@@ -42,6 +42,7 @@ def nearest_pairs(
     for chunk in np.array_split(np.argsort(query_lengths), -(-len(queries) // _CHUNK_QUERIES)):
         first, centred, limit = firsts[chunk].min(), queries[chunk] - centre, radius[chunk] ** 2
         squares = _left_factor(centred) @ factors[first : max(ends[chunk].max(), first + 1)].T
+        # Candidates are the points that may be among the nearest k + 1, since one of those is the query itself.
         near = squares.min(axis=1) <= limit + allowance(centred, limit)
         squares, last = squares[near], min(k, squares.shape[1] - 1)
         bound = np.minimum(np.partition(squares, last, axis=1)[:, last], limit[near])

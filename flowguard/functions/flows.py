@@ -35,6 +35,7 @@ def capture_day(file_name: Column) -> Column:
 
 
 def retagged_day(source_day: Column, source_file: Column) -> Column:
+    """The session as tagged, except for the one file whose tag is wrong."""
     return F.when(source_file == MISTAGGED_FILE, MISTAGGED_FILE_DAY).otherwise(source_day)
 
 
@@ -55,6 +56,7 @@ def binary_label(label: Column) -> Column:
 
 
 def port_group(port: Column) -> Column:
+    """The service group of a typed port; 'Other' for a null one too."""
     groups = [F.when(port.isin(*ports), group) for group, ports in PORT_GROUPS.items()]
     return F.coalesce(*groups, F.lit("Other"))
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.arrays import text_array
@@ -111,16 +111,9 @@ def oversample(
         for label, target in targets_with_pairs.items()
         if label in seed_counts
     ]
-    lines = (
-        _draws(points, quotas, seed)
-        .join(seeds, ["label", "seed_no"])
-        .join(mates.select("flow_id", "neighbour_rank", "neighbour_id"), ["flow_id", "neighbour_rank"])
-        .join(small.selectExpr("flow_id", "inputs AS start"), "flow_id")
-        .join(small.selectExpr("flow_id AS neighbour_id", "inputs AS end"), "neighbour_id")
-    )
-    between = "zip_with(start, end, (a, b) -> a + step * (b - a)) AS inputs"
-    synthetic = lines.selectExpr("label", "synthetic_no", "flow_id AS seed_id", "neighbour_id", "step", between)
-    return Oversampling(points, checkpoint(synthetic), targets, seed_counts)
+    pairs = _draws(points.sparkSession, quotas, seed).join(seeds, ["label", "seed_no"])
+    pairs = pairs.join(mates.select("flow_id", "neighbour_rank", "neighbour_id"), ["flow_id", "neighbour_rank"])
+    return Oversampling(points, checkpoint(_interpolate(pairs, small)), targets, seed_counts)
 
 
 def mark_kept(points: DataFrame, neighbours: int = 3, unanimous: bool = True, reach: float = APPROXIMATE) -> DataFrame:
@@ -149,11 +142,14 @@ def _count_strangers(points: DataFrame, neighbours: DataFrame) -> DataFrame:
     return points.join(strangers, "flow_id", "left").withColumn("other_class_neighbours", count).drop("count")
 
 
-def _draws(points: DataFrame, quotas: list[tuple[str, int, int, int]], seed: int) -> DataFrame:
-    """One row per point to make, with its random seed number, classmate rank and step."""
+def _draws(spark: SparkSession, quotas: list[tuple[str, int, int, int]], seed: int) -> DataFrame:
+    """One row per point to make, with its random seed number, classmate rank and step.
+
+    A quota is a class's label, the points to add, and the seeds and classmates that there are to choose from.
+    """
     classes = F.array(*(F.struct(*map(F.lit, quota)) for quota in quotas))
     classes = classes.cast("array<struct<label: string, to_add: bigint, seeds: bigint, mates: int>>")
-    numbers = points.sparkSession.range(1, 1 + max((to_add for _, to_add, _, _ in quotas), default=0))
+    numbers = spark.range(1, 1 + max((to_add for _, to_add, _, _ in quotas), default=0))
     return numbers.select("id", F.inline(classes)).where("id <= to_add").select(
         "label",
         F.col("id").cast("int").alias("synthetic_no"),
@@ -161,3 +157,10 @@ def _draws(points: DataFrame, quotas: list[tuple[str, int, int, int]], seed: int
         (1 + F.pmod(draw(seed, "classmate", "label", "id"), F.col("mates"))).alias("neighbour_rank"),
         uniform(seed, "step", "label", "id").alias("step"),
     )
+
+
+def _interpolate(pairs: DataFrame, points: DataFrame) -> DataFrame:
+    ends = pairs.join(points.selectExpr("flow_id", "inputs AS start"), "flow_id")
+    ends = ends.join(points.selectExpr("flow_id AS neighbour_id", "inputs AS end"), "neighbour_id")
+    between = "zip_with(start, end, (a, b) -> a + step * (b - a)) AS inputs"
+    return ends.selectExpr("label", "synthetic_no", "flow_id AS seed_id", "neighbour_id", "step", between)

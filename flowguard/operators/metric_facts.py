@@ -32,6 +32,7 @@ class GrainTables(NamedTuple):
         return f"{self.name}_{grain}"
 
     def split(self, facts: DataFrame) -> dict[str, DataFrame]:
+        """One table per grain, by name."""
         tables = {}
         for grain, key in _GRAIN_KEYS.items():
             stored_names = {name: prefix + key for name, prefix in self.id_prefixes.items()}
@@ -40,6 +41,7 @@ class GrainTables(NamedTuple):
         return tables
 
     def combine(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """The reverse of :meth:`split`."""
         grains = {}
         for grain, key in _GRAIN_KEYS.items():
             common_names = {prefix + key: name for name, prefix in self.id_prefixes.items()}
@@ -63,6 +65,7 @@ def binary_label_dimension(spark: SparkSession) -> DataFrame:
 
 
 def feature_dimension(lines: DataFrame) -> DataFrame:
+    """The feature names of all importance files, numbered from 1."""
     names = lines.where(IMPORTANCE.matches()).select(field("Feature").alias("feature_name")).distinct()
     names, seen = measured(names, checkpoint)
     numbered = with_row_numbers(names, "feature_id", [], ["feature_name"], seen["rows"])
@@ -70,10 +73,12 @@ def feature_dimension(lines: DataFrame) -> DataFrame:
 
 
 def model_metric_facts(lines: DataFrame) -> DataFrame:
+    """One row per summary file. Its name, and not its Model field, says which model it is about."""
     return lines.where(SUMMARY.matches()).select("run_id", _model_id(), *_numbers(SUMMARY_HEADINGS))
 
 
 def class_metric_facts(lines: DataFrame, ids: ClassIds) -> DataFrame:
+    """One row per class line of the reports, in both grains."""
     name, is_binary = F.get("fields", 0), F.col("file_name") == REPORT.file_name(ANOMALY)
     return lines.where(REPORT.matches()).select(
         "run_id",
@@ -114,6 +119,7 @@ def named_binary_cells(cells: DataFrame, binary_labels: DataFrame) -> DataFrame:
 
 
 def anomaly_score_facts(lines: DataFrame) -> DataFrame:
+    """One row per scored test flow; equal lines all stay."""
     return lines.where(SCORES.matches()).select(
         "run_id",
         _model_id(),

@@ -55,6 +55,7 @@ class CheckedExports:
         return cls(lines, classes, tuple(layouts), runs, seen["rows"], seen["longest"] or 0)
 
     def statuses(self) -> DataFrame:
+        """One row per run and expected file."""
         return self.runs.select("run_id", F.explode("files").alias("file_name", "status"))
 
     def faults(self) -> DataFrame:
@@ -72,10 +73,12 @@ class CheckedExports:
         return failed.join(details, [*_FILE, "status"], "left")
 
     def lines_of_accepted_runs(self) -> DataFrame:
+        """The data lines of the runs whose files are all ok."""
         accepted = broadcast_if_small(self.runs.where("accepted").select("run_id"), self.run_count)
         return self.lines.where(_is_data()).join(accepted, "run_id", "left_semi")
 
     def lines_of_ok_files(self) -> DataFrame:
+        """The data lines of every file that is ok, whatever else its run has."""
         return self._lines_of(self.statuses().where(F.col("status") == OK)).where(_is_data())
 
     def _lines_of(self, files: DataFrame) -> DataFrame:

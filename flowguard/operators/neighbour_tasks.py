@@ -49,6 +49,7 @@ def tighten_radius(cell: pa.Table, k: int, reach: float) -> pa.Table:
 
 
 def search(visitors: pa.Table, residents: pa.Table, k: int, reach: float) -> pa.Table:
+    """The visitors' best pairs in one cell. A cell that is visited at all is searched to the full radius."""
     return _pairs(visitors, residents, k, visitors["radius"].to_numpy() / reach).drop_columns("query")
 
 

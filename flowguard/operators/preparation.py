@@ -29,6 +29,8 @@ def with_hour(flows: DataFrame, drop_timestamp: bool = True) -> DataFrame:
 
 
 class FeatureScale(NamedTuple):
+    """One feature's quartiles, which are null if it has no training values, and its divisor."""
+
     feature: str
     value_count: int
     q1: float | None
@@ -119,7 +121,9 @@ class MedianImputer:
 
 
 def columns_with_gaps(flows: DataFrame, columns: Sequence[str]) -> list[str]:
-    cells = flows.select(F.posexplode(double_array(columns)).alias("position", "value"))
+    """Those of the numeric ``columns`` that hold a null."""
+    gappy = flows.where(" OR ".join(f"`{name}` IS NULL" for name in columns))
+    cells = gappy.select(F.posexplode(double_array(columns)).alias("position", "value"))
     gaps = cells.where(F.col("value").isNull()).select("position").distinct()
     return [columns[position] for (position,) in sorted(gaps.collect())]
 

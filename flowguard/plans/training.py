@@ -59,6 +59,7 @@ class RunFolders:
 
     @classmethod
     def within(cls, store: TableStore, run_id: int = 1) -> Self:
+        """The folders of one numbered run in a store."""
         return cls(store.child(f"{MODELS_FOLDER}/run_id={run_id:d}"), run_exports(store.child(EXPORTS_FOLDER), run_id))
 
 
@@ -174,7 +175,7 @@ def run_classifier(run: RunFolders, split: DataFrame, options: TrainingOptions =
         lambda: overlap(train, test).first(),
         lambda: columns_with_gaps(with_hour(split), (*FEATURES, HOUR)),
     )
-    log.info("%d of %d test flows (share %s) repeat a train flow's features", repeats[1], repeats[0], repeats[2])
+    log.info("Test flows that repeat a train flow's features: %s", repeats.asDict())
     log.info("Columns filled with their train median: %s", gappy)
 
     points = preparation.points(train)
@@ -197,6 +198,7 @@ def run_classifier(run: RunFolders, split: DataFrame, options: TrainingOptions =
 
 
 def oversample_borders(points: DataFrame) -> balancing.Oversampling:
+    """Oversample the small classes near their boundaries, and warn of each that stays below its target."""
     oversampling = balancing.oversample(points, _targets(points))
     _warn_of_shortfalls(oversampling.targets, oversampling.sizes_after())
     return oversampling

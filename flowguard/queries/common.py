@@ -28,10 +28,12 @@ def present(flows: DataFrame, *columns: str) -> DataFrame:
 
 
 def train_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled flows of the flat table."""
     return read_table(spark, folder, "typed_flows").where(is_labelled())
 
 
 def holdout_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """The labelled flows that nothing is fitted on."""
     return read_table(spark, folder, "holdout_flows").where(is_labelled())
 
 

@@ -50,6 +50,7 @@ class UpsertTable:
         return write_batch(self.store, self.name, batch_id, rows)
 
     def current(self) -> DataFrame:
+        """Each key's newest row. A batch that is still being written is left out."""
         return self._newest(self._read(self._batches()))
 
     def _batches(self) -> list[int]:
