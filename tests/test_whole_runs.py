@@ -34,12 +34,12 @@ def test_the_classifier_beats_the_rules_and_everything_is_exported(spark, store,
         assert report in job_log.text
 
 
-def test_one_detector_trains_alone_with_the_aggressive_balancing(store, tiny, capsys):
-    options = ["--detector", "classifier", "--balancing", "oversample_and_clean", "--short", "--rounds", "10"]
-    cli.main(["train", "--flows", f"{tiny}/typed_flows.parquet", "--store", store.root, *options])
+def test_one_detector_trains_alone_with_the_aggressive_balancing(store, small, capsys):
+    options = ["--detector", "classifier", "--balancing", "oversample_and_clean", "--short"]
+    cli.main(["train", "--flows", f"{small}/typed_flows.parquet", "--store", store.root, *options])
     assert "XGBoost" in capsys.readouterr().out
     exports = training.RunFolders.within(store).exports
-    assert read_csv_parts(exports.path("xgboost_metrics_summary.csv")).Accuracy.item() > 0.85
+    assert read_csv_parts(exports.path("xgboost_metrics_summary.csv")).Accuracy.item() > 0.9
 
 
 def test_the_clock_study_trains_both_variants(spark, tiny):
