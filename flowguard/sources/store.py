@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from flowguard.runtime import concurrently
+from flowguard.runtime import concurrently, local_frame
 from flowguard.schema import MEASURES
 from flowguard.session import shared_folder
 from flowguard.sources.csv_files import WRITE_OPTIONS
@@ -64,6 +64,14 @@ class TableStore:
         written = concurrently(self.spark, *(partial(self.write, name, frame) for name, frame in tables.items()))
         return dict(zip(tables, written))
 
+    def prepare_append(self, name: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+        """Create the table if it is absent. Call this before reading it to decide what to append.
+
+        A killed job leaves finished task files hidden in the table, and the next append publishes
+        them along with its own. Appending nothing first brings them to light, so that none is written twice.
+        """
+        self.append(name, local_frame(self.spark, [], schema), partition_by)
+
     def append(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> None:
         _parquet_writer(frame, partition_by).parquet(self.path(name), mode="append")
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowguard.operators import cleaning, star
 from flowguard.plans.ingest import load_deliveries
 from flowguard.plans.rebuild import FACT_TABLE, read_facts
-from flowguard.runtime import checkpoint, concurrently, join_null_safe, local_frame
+from flowguard.runtime import checkpoint, concurrently, join_null_safe
 from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES
 from flowguard.sources.store import TableStore
 from flowguard.streaming.sinks import BATCH_COLUMN, start, write_batch
@@ -61,7 +61,7 @@ def start_fact_load(
     flows: DataFrame, dimensions: star.Dimensions, store: TableStore, id_column: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the flows that find all their members to the fact table, and the others to a quarantine."""
-    store.append(FACT_TABLE, local_frame(store.spark, [], star.fact_schema(id_column)), partition_by=["day_id"])
+    store.prepare_append(FACT_TABLE, star.fact_schema(id_column), partition_by=["day_id"])
     just_started = True
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -7,6 +7,7 @@ import pytest
 from flowguard.operators import cleaning, star
 from flowguard.plans import maintenance, rebuild
 from flowguard.queries.common import stored_dimensions
+from flowguard.runtime import local_frame
 from flowguard.sources import fetch
 from flowguard.sources.tables import read_table
 from tests.support import flat_rows, physical_plan, read_csv_parts, rows, staged_rows, stopping_at
@@ -83,6 +84,20 @@ def test_merging_inserts_each_new_flow_once(spark, store, live, job_log):
     assert "0 inserted, 3 skipped, 1 quarantined" in job_log.text
 
 
+def test_a_killed_append_doubles_nothing(spark, store, live):
+    # A job that is killed between its tasks' commits and its own leaves their files in this folder.
+    leftovers = "_temporary/0/task_202403040915_0001_m_000000"
+    batch = flat_rows(spark, {"flow_id": 3, "source_port": 7}, {"flow_id": 4, "source_day": "Friday"})
+    store.replace_partition(
+        f"{rebuild.FACT_TABLE}/{leftovers}", "day_id", 1, star.to_facts(star.look_up_ids(batch, live), "flow_id")
+    )
+    store.write(f"dim_day/{leftovers}", local_frame(spark, [(3, "Friday")], star.DAY.schema))
+
+    assert rows(maintenance.merge_flows(store, batch, live, "flow_id"), "flow_id") == [(1,), (2,), (3,)]
+    maintenance.upsert_dimensions(store, batch)
+    assert rows(store.read("dim_day")) == [(1, "Monday"), (2, "Tuesday"), (3, "Friday")]
+
+
 def test_reloading_replaces_one_session_only(spark, store, live):
     delivery = flat_rows(spark, {"flow_id": 7}, {"flow_id": 8})
     for day, expected in [("Monday", [2, 7, 8]), ("Monday", [2, 7, 8]), ("Sunday", [2, 7, 8]), ("Tuesday", [7, 8])]:
