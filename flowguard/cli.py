@@ -1,6 +1,7 @@
 """The command line: ``python -m flowguard <command>``, or ``spark-submit`` of ``flowguard/__main__.py``."""
 
 import argparse
+import importlib
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -105,6 +106,11 @@ def stream(store: TableStore, args: Arguments) -> None:
     jobs[args.job]().awaitTermination()
 
 
+def query(store: TableStore, args: Arguments) -> DataFrame:
+    """Run a ready-made query on a folder of tables, and store its result under its name."""
+    return store.write(f"results/{args.query.__name__}", args.query(store.spark, args.folder))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="flowguard", description="Network-flow warehousing and intrusion detection.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -150,6 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
     option("reports", help="the folder for the reports")
     option("--tuned-rules", action="store_true", help="use the run's tuned rule thresholds instead of the defaults")
 
+    option = add(query)
+    option("query", type=_ready_made_query, help="module and name, such as cleaning.cast_failure_profile")
+    option("folder")
+
     option = add(stream)
     option("job", choices=("captures", "deduplicate", "facts", "alerts", "score", "metrics"))
     option("folder", help="a folder of Parquet files; it must hold one already, which gives the schema")
@@ -167,6 +177,14 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(_SHOWN_ROWS, truncate=False)
 
 
+def _ready_made_query(name: str) -> Callable:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"flowguard.queries.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+
+
 def _flows(store: TableStore, args: Arguments, id_column: str) -> DataFrame:
     return _with_id(store.spark.read.parquet(args.flows) if args.flows else store.read(rebuild.FLAT_TABLE), id_column)
 

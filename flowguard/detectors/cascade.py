@@ -30,6 +30,10 @@ class Cascade:
     forest: IsolationForest
     classifier: BoostedClassifier
 
+    def __post_init__(self) -> None:
+        if [name for name, _ in self.classifier.gains] != self.preparation.input_names:
+            raise ValueError("The classifier was trained on other inputs than this preparation gives.")
+
     @classmethod
     def fit(cls, train: DataFrame, settings: BoostingSettings = SHORT_SCHEDULE) -> Self:
         """Fit the preparation and both models on labelled flows."""

@@ -1,11 +1,13 @@
 """Scoring uploads with the cascade, in batch and as a stream. The uploaded files are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pandas as pd
 import pytest
 
 from flowguard.detectors.cascade import VERDICT_COLUMNS, Cascade
+from flowguard.operators.preparation import OneHotEncoder
 from flowguard.plans import scoring
 from flowguard.queries import cascade
 from flowguard.queries.common import train_flows
@@ -114,8 +116,10 @@ def test_dropped_files_are_scored_once_across_restarts(spark, store, models, tmp
     assert store.read(VERDICTS).count() == 6
 
 
-def test_a_missing_model_is_named(store, models):
+def test_missing_and_mismatched_models_are_refused(store, models):
     loaded = Cascade.load(models)
+    with pytest.raises(ValueError, match="other inputs"):
+        replace(loaded, preparation=replace(loaded.preparation, encoder=OneHotEncoder(())))
     loaded.preparation.save(store)
     loaded.classifier.save(store)
     with pytest.raises(MissingArtifactError, match="isolation_forest"):

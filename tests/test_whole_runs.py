@@ -83,3 +83,10 @@ def test_the_warehouse_is_maintained_from_the_command_line(spark, store):
     assert run("stream", "facts", table("arriving", flat_rows(spark, {"flow_id": 9}))) == [1, 8, 9]
     run("export", "fact_network_flow", store.path("extracts"))
     assert len(read_csv_parts(store.path("extracts/fact_network_flow.csv"))) == 3
+
+
+def test_a_ready_made_query_runs_from_the_command_line(store, tiny):
+    cli.main(["query", "signatures.signature_rule_hits", tiny, "--store", store.root])
+    assert store.read("results/signature_rule_hits").count() == 7
+    with pytest.raises(SystemExit):
+        cli.main(["query", "signatures.unknown", tiny, "--store", store.root])
