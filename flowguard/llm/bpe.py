@@ -20,20 +20,20 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from flowguard.llm.buffers import deal, hash_spans, lists, offsets_of, pack, portions, unpack, whole
-from flowguard.llm.execution import bucket_count, per_worker, text_or_empty, total_text_bytes
+from flowguard.llm.execution import bucket_count, per_worker, release_memory, text_or_empty, total_text_bytes
 from flowguard.llm.tokenizer_files import byte_of_character, read_definition
-from flowguard.runtime import local_frame
 
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_500_000
 MOST_PIECES = 2_000_000
 
 # No token spans the place where white space begins, so a word here is a run of white space and what follows it.
 _WORD_BOUNDARY = r"(?=[ \n])(?<=\P{IsWhite_Space})"
-_BUCKET_TEXT_BYTES = 16 << 20
-_WORDS_AT_ONCE = 200_000
+_BUCKET_TEXT_BYTES = 8 << 20
+_ITEMS_AT_ONCE = 200_000
 _BLOCK_MESSAGES = "bucket bigint, block bigint, words binary, documents binary, positions binary"
 _ANSWERS = "bucket bigint, block bigint, source bigint, ids binary"
 _END_OF_WORD = 0xFF
@@ -52,21 +52,23 @@ def encode(
     columns are null. Other columns are ignored, whatever their names; a kept ``ids`` is replaced.
     ``text_bytes``, the size of the corpus, only sets the number of buckets and is measured if not given.
     """
-    spark = documents.sparkSession
-    tokenizer = per_worker(spark, Tokenizer.from_str, json.dumps(read_definition(tokenizer_file)))
+    spark, definition = documents.sparkSession, read_definition(tokenizer_file)
+    tokenizer = per_worker(spark, Tokenizer.from_str, json.dumps(definition))
+    id_type = np.min_scalar_type(max(_vocabulary(definition).values()) + 1)
     buckets = bucket_count(spark, text_bytes or total_text_bytes(documents), _BUCKET_TEXT_BYTES)
-    result_schema = documents.select(*keep).withColumn("ids", F.lit(None).cast("array<int>")).schema
+    result = documents.select(*keep).withColumn("ids", F.lit(None).cast("array<int>")).schema
+    answer = partial(_encode_words, tokenizer, id_type, buckets)
+    join = partial(_join_by_position, id_type, to_arrow_schema(result))
 
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty())
     # In a fixed order, a task that is run again after a lost executor makes the same blocks.
     ordered = rows.sortWithinPartitions(F.xxhash64("kept", "text"))
     words = ordered.select("kept", F.split("text", _WORD_BOUNDARY).alias("words"))
     messages = words.mapInArrow(partial(_index_blocks, buckets, block_words), _BLOCK_MESSAGES)
-    answers = messages.groupBy("bucket").applyInArrow(lambda asked: _encode_words(tokenizer, buckets, asked), _ANSWERS)
+    answers = messages.groupBy("bucket").applyInArrow(lambda asked: answer(asked), _ANSWERS)
     # Both uses of ``messages`` read one shuffle.
     blocks = messages.toDF(*messages.columns).groupBy("bucket").cogroup(answers.groupBy("bucket"))
-    joined = blocks.applyInArrow(_attach_answers, "documents binary, positions binary, ids binary")
-    return joined.mapInArrow(partial(_join_by_position, result_schema.names), result_schema)
+    return blocks.applyInArrow(lambda sent, answered: join(sent, answered), result)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -74,16 +76,11 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     Null and empty arrays give an empty text; null and unknown ids are skipped; bytes that are no UTF-8
     become U+FFFD. Every row stays, with its other columns, and a ``text`` column is replaced.
-    The pieces are broadcast, so a document's ids stay together and in order, and nothing is shuffled.
+    The table of pieces is broadcast, and each task joins its ids with it in place, so nothing is shuffled.
     """
-    pieces = local_frame(encoded.sparkSession, _pieces(tokenizer_file).items(), "id int, piece binary")
-    others = encoded.drop("ids", "text")
-    kept = F.struct(F.lit(True).alias("text"), *(f"`{name}`" for name in others.columns))
-    tokens = encoded.select(kept.alias("kept"), F.posexplode_outer("ids").alias("position", "id"))
-    opening = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("kept")).alias("opening")
-    spelled = tokens.join(F.broadcast(pieces), "id", "left").select(opening, "piece")
-    result_schema = others.withColumn("text", F.lit("")).schema
-    return spelled.mapInArrow(partial(_concatenate, result_schema.names), result_schema)
+    pieces = per_worker(encoded.sparkSession, pa.table, _piece_table(tokenizer_file))
+    rows = encoded.drop("text").withColumn("ids", F.coalesce(F.col("ids").cast("array<int>"), F.array()))
+    return rows.mapInArrow(partial(_join_pieces, pieces), rows.drop("ids").withColumn("text", F.lit("")).schema)
 
 
 def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,13 +91,14 @@ def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBat
         for part in portions(counts, block_words):
             indexed = words[part].flatten().dictionary_encode()
             data, offsets = unpack(indexed.dictionary)
-            order, targets, bounds = deal(hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(buckets))
+            word_buckets = hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(buckets)
+            order, targets, bounds = deal(word_buckets)
             data, offsets = unpack(indexed.dictionary.take(order))
             requests = pack(np.insert(data, offsets[1:], _END_OF_WORD), offsets[bounds] + bounds)
 
             documents = _compress(pa.table({"kept": kept[part], "words": counts[part]}))
             # Positions are mostly small, so their bytes compress far better plane by plane.
-            planes = np.concatenate([order, indexed.indices], dtype="<u4", casting="unsafe").view(np.uint8)
+            planes = np.concatenate([word_buckets, indexed.indices], dtype="<u4", casting="unsafe").view(np.uint8)
             positions = _compress(pa.table({str(plane): planes[plane::4] for plane in range(4)}))
             block = xxhash.xxh3_64_intdigest(documents + positions + data.tobytes()) >> 1
             blank = [None] * len(targets)
@@ -115,19 +113,19 @@ def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBat
             )
 
 
-def _encode_words(tokenizer: Callable[[], Tokenizer], buckets: int, messages: pa.Table) -> pa.Table:
-    """Encode a bucket's distinct words. Each request is answered with its words' ids, each word closed by -1."""
-    requests = messages.select(["bucket", "block", "words"]).drop_null()
+def _encode_words(tokenizer: Callable[[], Tokenizer], id_type: np.dtype, buckets: int, messages: pa.Table) -> pa.Table:
+    """Encode a bucket's distinct words, and answer each request with its words' ids. The highest number ends a word."""
+    requests, end = messages.select(["bucket", "block", "words"]).drop_null(), np.iinfo(id_type).max
     data, request_offsets = unpack(requests["words"])
     word_offsets = np.append(0, np.flatnonzero(data == _END_OF_WORD) + 1)
     indexed = pack(data, word_offsets).dictionary_encode()
 
     encode_word = partial(tokenizer().encode, add_special_tokens=False)
     distinct = unpack(indexed.dictionary)[0].tobytes().split(bytes([_END_OF_WORD]))[:-1]
-    ids = np.fromiter(chain.from_iterable([*encode_word(word.decode()).ids, -1] for word in distinct), np.int32)
-    table = pack(ids, np.append(0, np.flatnonzero(ids < 0) + 1))
+    ids = np.fromiter(chain.from_iterable([*encode_word(word.decode()).ids, end] for word in distinct), id_type)
+    table = pack(ids, np.append(0, np.flatnonzero(ids == end) + 1))
 
-    answers, offsets = unpack(table.take(indexed.indices), np.int32)
+    answers, offsets = unpack(table.take(indexed.indices), id_type)
     return pa.table(
         {
             "bucket": requests["block"].to_numpy() % buckets,
@@ -138,31 +136,32 @@ def _encode_words(tokenizer: Callable[[], Tokenizer], buckets: int, messages: pa
     )
 
 
-def _attach_answers(messages: pa.Table, answers: pa.Table) -> pa.Table:
-    """Give each block the ids of its distinct words, in the order in which it asked. Equal blocks share them."""
+def _join_by_position(id_type: np.dtype, schema: pa.Schema, messages: pa.Table, answers: pa.Table) -> pa.Table:
+    """Give each block of a bucket its answers, in the order in which it asked. Equal blocks share them."""
+    release_memory()
     parts: dict[int, dict[int, bytes]] = {}
     for answer in answers.sort_by("source").to_pylist():
         parts.setdefault(answer["block"], {})[answer["source"]] = answer["ids"]
-    blocks = messages.select(["block", "documents", "positions"]).drop_null()
-    ids = [b"".join(parts[block].values()) for block in blocks["block"].to_pylist()]
-    return blocks.drop_columns("block").append_column("ids", pa.array(ids, pa.binary()))
+    batches = [
+        pa.record_batch(columns, schema)
+        for block, *content in zip(*messages.select(["block", "documents", "positions"]).drop_null().columns)
+        for columns in _block_ids(*content, np.frombuffer(b"".join(parts[block.as_py()].values()), id_type))
+    ]
+    return pa.Table.from_batches(batches, schema)
 
 
-def _join_by_position(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for documents, positions, answer in chain.from_iterable(zip(*batch.columns) for batch in batches):
-        marked = np.frombuffer(answer.as_buffer(), np.int32)
-        ends = np.flatnonzero(marked < 0)
-        asked = pack(marked[marked >= 0], np.append(0, ends - np.arange(len(ends))))
-        order, positions = np.split(np.column_stack(_expand(positions).columns).view("<u4").ravel(), [len(ends)])
-        table = asked.take(np.argsort(order))
+def _block_ids(documents: pa.BinaryScalar, positions: pa.BinaryScalar, answers: np.ndarray) -> Iterator[dict]:
+    ends = np.flatnonzero(answers == np.iinfo(answers.dtype).max)
+    asked = pack(np.delete(answers, ends).astype(np.int32), np.append(0, ends - np.arange(len(ends))))
+    word_buckets, positions = np.split(np.column_stack(_expand(positions).columns).view("<u4").ravel(), [len(ends)])
+    table = asked.take(np.argsort(deal(word_buckets)[0]))
 
-        kept, counts = map(whole, _expand(documents).columns)
-        first_word = offsets_of(counts.to_numpy())
-        for part in portions(counts.to_numpy(), _WORDS_AT_ONCE):
-            bounds = first_word[part.start : part.stop + 1]
-            ids, offsets = unpack(table.take(positions[bounds[0] : bounds[-1]]), np.int32)
-            columns = dict(zip(kept.type.names, kept[part].flatten())) | {"ids": lists(ids, offsets[bounds - bounds[0]])}
-            yield pa.record_batch(columns).select(names)
+    kept, counts = map(whole, _expand(documents).columns)
+    first_word = offsets_of(counts.to_numpy())
+    for part in portions(counts.to_numpy(), _ITEMS_AT_ONCE):
+        bounds = first_word[part.start : part.stop + 1]
+        ids, offsets = unpack(table.take(positions[bounds[0] : bounds[-1]]), np.int32)
+        yield dict(zip(kept.type.names, kept[part].flatten())) | {"ids": lists(ids, offsets[bounds - bounds[0]])}
 
 
 def _compress(table: pa.Table) -> bytes:
@@ -176,38 +175,29 @@ def _expand(compressed: pa.BinaryScalar) -> pa.Table:
     return pa.ipc.open_stream(compressed.as_py()).read_all()
 
 
-def _pieces(tokenizer_file: str) -> dict[int, bytes]:
-    definition, byte_of = read_definition(tokenizer_file), byte_of_character()
+def _vocabulary(definition: dict) -> dict[str, int]:
     vocabulary = definition["model"]["vocab"] | {token["content"]: token["id"] for token in definition["added_tokens"]}
-    if (definition["decoder"] or {}).get("type") != "ByteLevel" or len(vocabulary) > MOST_PIECES:
-        raise ValueError(f"{tokenizer_file} is no byte-level vocabulary of at most {MOST_PIECES:,} pieces.")
-    return {
-        number: bytes(map(byte_of.get, piece)) if byte_of.keys() >= set(piece) else piece.encode()
-        for piece, number in vocabulary.items()
-    }
-
-
-def _concatenate(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join each document's pieces. Its first row carries its other columns; its last may be in a later batch."""
-    openings: list[pa.Array] = []
-    spellings: list[bytearray] = []
-
-    def finished(count: int) -> pa.RecordBatch:
-        rows = pa.concat_arrays(openings)
-        texts = pa.array([spelling.decode(errors="replace") for spelling in spellings[:count]], pa.string())
-        openings[:], spellings[:] = [rows[count:]], spellings[count:]
-        return pa.record_batch([*rows[:count].flatten()[1:], texts], names)
-
-    for number, batch in enumerate(batches, start=1):
-        opening, pieces = batch.columns
-        data, offsets = unpack(pieces)
-        first_rows = np.flatnonzero(pc.is_valid(opening))
-        cuts = [*offsets[first_rows].tolist(), len(data)]
-        if cuts[0]:
-            spellings[-1].extend(data[: cuts[0]])
-        spellings.extend(bytearray(data[start:stop]) for start, stop in pairwise(cuts))
-        openings.append(opening.take(first_rows))
-        if number % 64 == 0:
-            yield finished(len(spellings) - 1)
-    if spellings:
-        yield finished(len(spellings))
+    if len(vocabulary) > MOST_PIECES:
+        raise ValueError(f"A vocabulary is sent to every task, so it may have at most {MOST_PIECES:,} pieces.")
+    return vocabulary
+
+
+def _piece_table(tokenizer_file: str) -> pa.Table:
+    definition, byte_of = read_definition(tokenizer_file), byte_of_character()
+    if (definition["decoder"] or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{tokenizer_file} is not supported: only byte-level vocabularies can be decoded.")
+    vocabulary = _vocabulary(definition)
+    pieces = [bytes(map(byte_of.get, name)) if byte_of.keys() >= set(name) else name.encode() for name in vocabulary]
+    return pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces})
+
+
+def _join_pieces(pieces: Callable[[], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    known_ids, spellings = map(whole, pieces().columns)
+    for batch in batches:
+        release_memory()
+        counts = batch["ids"].value_lengths().to_numpy()
+        for part in portions(counts, 5 * _ITEMS_AT_ONCE):
+            data, offsets = unpack(spellings.take(pc.index_in(batch["ids"][part].flatten(), known_ids)))
+            cuts = pairwise(offsets[offsets_of(counts[part])].tolist())
+            texts = pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in cuts], pa.string())
+            yield batch[part].append_column("text", texts).drop_columns("ids")

@@ -72,6 +72,12 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: Any)
     return built
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Python workers are reused, and each would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_portions(texts: pa.Array, budget: int = PORTION_BYTES) -> Iterator[slice]:
     """Cut a batch into portions of whole texts, so that a task's working memory does not follow the batch size."""
     return portions(pc.binary_length(texts).fill_null(0).to_numpy() + 256, budget)
