@@ -104,11 +104,10 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     return hashes
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' words, which are the runs of ``in_word`` bytes, and each text's offset among them."""
-    joined = np.zeros(len(data) + 1, bool)
+def find_words(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts and lengths of the texts' words, which are the runs of marked bytes, and the texts' offsets in them."""
+    joined = np.zeros(len(in_word) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[offsets] = False
     starts = np.flatnonzero(in_word & ~joined[:-1])
-    ends = np.flatnonzero(in_word & ~joined[1:]) + 1
-    return hash_spans(data, starts, ends - starts), np.searchsorted(starts, offsets)
+    return starts, np.flatnonzero(in_word & ~joined[1:]) + 1 - starts, np.searchsorted(starts, offsets)

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from flowguard.llm.buffers import (
     GOLDEN_RATIO,
     deal,
-    hash_words,
+    find_words,
+    hash_spans,
     lists,
     mix,
     offsets_of,
@@ -50,8 +51,8 @@ _CANDIDATES = "anchor bigint, set_id bigint, size bigint, shingles binary, frequ
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Each text's distinct shingles of ``width`` words, and their offsets. Fewer words make one shingle."""
     data, offsets = unpack(pc.ascii_lower(texts))
-    words, first_words = hash_words(data, offsets, (data != 32) & ((data < 9) | (data > 13)))
-    padded = np.insert(words, np.repeat(first_words[1:], width), 0)
+    starts, lengths, first_words = find_words((data != 32) & ((data < 9) | (data > 13)), offsets)
+    padded = np.insert(hash_spans(data, starts, lengths), np.repeat(first_words[1:], width), 0)
     rolling = padded[: len(padded) - width].copy()
     for shift in range(1, width):
         rolling *= GOLDEN_RATIO

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowguard.llm.buffers import hash_words, owners, run_offsets, run_sums, unpack
+from flowguard.llm.buffers import find_words, hash_spans, mix, owners, run_offsets, run_sums, unpack
 
 # Kinds of byte: each punctuation mark is its own, and the last two are other ASCII and non-ASCII bytes.
 _KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation)
@@ -15,6 +15,8 @@ _KIND_OF_BYTE = np.array(
     [next((n for n, kind in enumerate(_KINDS) if chr(byte) in kind), len(_KINDS) + (byte > 127)) for byte in range(256)]
 )
 _IN_WORD = bytes(byte > 127 or chr(byte).isalnum() for byte in range(256))
+# A word's first bytes stand in for its stem in any language, so that a rating of one form teaches the others.
+_STEM_BYTES = (4, 6)
 
 SURFACE_MEASURES = len(_KINDS) + 2 + 3
 # Shares are small numbers. Scaled up, they need small weights, which the penalty on weights then spares.
@@ -37,30 +39,49 @@ class SparseRows(NamedTuple):
 
 
 def text_features(texts: pa.Array, hash_bits: int) -> SparseRows:
-    """One row per text: the surface measures, then ``2 ** hash_bits`` columns that are 1 for the words in it.
+    """One row per text: the surface measures, then ``2 ** hash_bits`` columns that are 1 for its words and their stems.
 
     Words are not weighted by the text's length, so that a few abusive ones count in a long text too.
     """
     data, offsets = unpack(pc.ascii_lower(texts))
-    hashes, first_words = hash_words(data, offsets, np.frombuffer(data.tobytes().translate(_IN_WORD), bool))
-    cells = np.sort(owners(first_words) << hash_bits | (hashes >> np.uint64(64 - hash_bits)).view(np.int64))
-    cells = cells[run_offsets(cells)[:-1]]
-    word_rows, word_columns = cells >> hash_bits, cells & ((1 << hash_bits) - 1)
+    starts, lengths, first_words = find_words(np.frombuffer(data.tobytes().translate(_IN_WORD), bool), offsets)
+    hashes, word_rows = hash_spans(data, starts, lengths), owners(first_words)
 
-    words, distinct = np.diff(first_words), np.bincount(word_rows, minlength=len(texts))
-    echoes = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
-    echoes[first_words[:-1][words > 0]] = False
-    repetition = np.column_stack([words - distinct, run_sums(echoes, first_words), words == 0])
-    surface = np.hstack([np.sqrt(_byte_shares(texts)), repetition / np.maximum(words, 1)[:, None]])
+    def cells_of(rows: np.ndarray, hashed: np.ndarray) -> np.ndarray:
+        return rows << hash_bits | (hashed >> np.uint64(64 - hash_bits)).view(np.int64)
+
+    def stems(size: int) -> np.ndarray:
+        long_enough = np.flatnonzero(lengths >= size)
+        stem_hashes = mix(hash_spans(data, starts[long_enough], np.full(len(long_enough), size)))
+        return cells_of(word_rows[long_enough], stem_hashes)
+
+    words = _distinct(cells_of(word_rows, hashes))
+    cells = _distinct(np.concatenate([words, *map(stems, _STEM_BYTES)]))
+    repetition = _repetition(hashes, first_words, np.bincount(words >> hash_bits, minlength=len(texts)))
+    surface = np.hstack([np.sqrt(_byte_shares(texts)), repetition])
     rows, columns = np.nonzero(surface)
     return SparseRows(
-        np.concatenate([rows, word_rows], dtype=np.int32),
-        np.concatenate([columns, word_columns + SURFACE_MEASURES], dtype=np.int32),
+        np.concatenate([rows, cells >> hash_bits], dtype=np.int32),
+        np.concatenate([columns, (cells & ((1 << hash_bits) - 1)) + SURFACE_MEASURES], dtype=np.int32),
         np.concatenate([surface[rows, columns] * _SURFACE_SCALE, np.ones(len(cells))], dtype=np.float32),
         len(texts),
     )
 
 
+def _distinct(cells: np.ndarray) -> np.ndarray:
+    cells.sort()
+    return cells[run_offsets(cells)[:-1]]
+
+
+def _repetition(hashes: np.ndarray, first_words: np.ndarray, distinct: np.ndarray) -> np.ndarray:
+    """The shares of words that repeat any earlier one and the one just before, and whether there is no word."""
+    counts = np.diff(first_words)
+    echoes = np.append(False, hashes[1:] == hashes[:-1])[: len(hashes)]
+    echoes[first_words[:-1][counts > 0]] = False
+    repeats = np.column_stack([counts - distinct, run_sums(echoes, first_words), counts == 0])
+    return repeats / np.maximum(counts, 1)[:, None]
+
+
 def _byte_shares(texts: pa.Array) -> np.ndarray:
     data, offsets = unpack(texts)
     counts = np.array([np.bincount(text, minlength=256) for text in np.split(data, offsets[1:-1])], float)
