@@ -11,7 +11,6 @@ import numpy as np
 
 from flowguard.llm.text_features import SparseRows
 
-_WORKING_SET_STEPS = 12
 _QUASI_NEWTON_STEPS = 150
 
 
@@ -22,38 +21,26 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 
 
 def fit_ordinal(
-    features: SparseRows, width: int, grades: np.ndarray, l1: float, l2: float
+    features: SparseRows, grades: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, l1: float, l2: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and thresholds of the highest penalised likelihood, for grades that run from 0 without gaps.
+    """Move weights and thresholds to the highest penalised likelihood, for grades that run from 0 without gaps."""
+    width = len(weights)
 
-    The L1 penalty leaves most weights at zero. So the fit works on a set of columns, and widens it by
-    those whose gradient beats the penalty until there are none.
-    """
-    weights, steps = np.zeros(width), np.zeros(grades.max())
-    active = np.zeros(width, bool)
-    for _ in range(_WORKING_SET_STEPS if len(steps) else 0):
-        count, cells = active.sum(), active[features.columns]
-        columns = (np.cumsum(active) - 1)[features.columns[cells]]
-        narrow = SparseRows(features.rows[cells].astype(np.intp), columns, features.values[cells], features.height)
-
-        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            own = point[:count]
-            loss, by_score, by_step = likelihood(narrow.times(own), point[count:], grades)
-            return loss + l2 / 2 * own @ own, np.append(narrow.transposed_times(by_score, count) + l2 * own, by_step)
-
-        curvature = np.bincount(columns, narrow.values**2, count)
-        scales = np.append(curvature, np.full(len(steps), len(grades))) ** -0.25
-        penalties = np.append(np.full(count, l1), np.zeros(len(steps)))
-        best = minimise(objective, np.append(weights[active], steps), penalties, scales)
-        weights[active], steps = best[:count], best[count:]
-
-        by_score = likelihood(narrow.times(weights[active]), steps, grades)[1]
-        excess = np.where(active, 0, np.abs(features.transposed_times(by_score, width)) - l1)
-        if not len(joining := np.flatnonzero(excess > 0)):
-            break
-        active = weights != 0
-        active[joining[np.argsort(-excess[joining])[: max(256, 2 * active.sum())]]] = True
-    return weights, ordered_thresholds(steps)
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        own, steps = np.split(point, [width])
+        loss, by_score, by_step = likelihood(features.times(own), steps, grades)
+        return loss + l2 / 2 * own @ own, np.append(features.transposed_times(by_score, width) + l2 * own, by_step)
+
+    start = np.concatenate([weights, thresholds[:1], np.log(np.diff(thresholds))])
+    curvature = np.append(np.bincount(features.columns, features.values**2, width), [len(grades)] * len(thresholds))
+    best = minimise(objective, start, l1 * (np.arange(len(start)) < width), curvature.clip(1) ** -0.25)
+    return best[:width], ordered_thresholds(best[width:])
+
+
+def score_gradients(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> np.ndarray:
+    """The loss's slope by each row's score: the probability of a higher grade less that of a lower one."""
+    tails, rows = tail_probabilities(scores, thresholds), np.arange(len(scores))
+    return tails[rows, grades + 1] + tails[rows, grades] - 1
 
 
 def ordered_thresholds(steps: np.ndarray) -> np.ndarray:

@@ -1,23 +1,27 @@
 """A quality classifier learned from graded ratings: hashed-text weights shared by ordered thresholds."""
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.numeric import SEED, draw, uniform
 from flowguard.llm.buffers import owners, pack, unpack
 from flowguard.llm.execution import stored, stored_lookup, text_or_empty, text_portions, with_text_measures
-from flowguard.llm.ordinal import fit_ordinal, tail_probabilities
+from flowguard.llm.ordinal import fit_ordinal, score_gradients, tail_probabilities
 from flowguard.llm.text_features import SURFACE_MEASURES, SparseRows, text_features
-from flowguard.runtime import local_frame, measured
+from flowguard.runtime import collect_bounded, local_frame, measured
 
-_SAMPLE_SCHEMA = "grade int, draw bigint, columns binary, values binary"
+MOST_GRADES = 1_000
+
+_GRID = 1 << 12
+_FEATURE_SCHEMA = "grade int, draw bigint, columns binary, values binary"
 _MODEL_SCHEMA = "grades array<int>, thresholds array<double>, columns array<int>, weights array<double>, hash_bits int"
 
 
@@ -26,8 +30,9 @@ class QualityTraining:
     """How a model is fitted.
 
     It learns from a bounded random sample of the rated rows, about ``sample_rows`` of them and ``sample_bytes``
-    of text at most; smaller inputs are used whole. Texts become features on the executors. ``l1`` and ``l2``
-    are penalties on the summed loss: a word gets a weight only if about ``l1`` ratings cannot do without it.
+    of text at most; smaller inputs are used whole. ``l1`` and ``l2`` are penalties on the summed loss: a word
+    gets a weight only if about ``l1`` ratings cannot do without it. The set of words with a weight may
+    triple up to ``widenings`` times.
     """
 
     sample_rows: int = 30_000
@@ -35,6 +40,7 @@ class QualityTraining:
     hash_bits: int = 22
     l1: float = 1.5
     l2: float = 0.1
+    widenings: int = 12
     seed: int = SEED
 
 
@@ -56,17 +62,18 @@ class QualityModel:
         empty. With one grade the model gives it to every text; with none it has no opinion and selects every text.
         """
         sample = _rated_sample(documents, ratings, training)
-        featurised = sample.mapInArrow(partial(_featurise, training.hash_bits), _SAMPLE_SCHEMA)
-        table = featurised.toArrow().sort_by("draw")
-
-        grades, ranks = np.unique(table["grade"].to_numpy(), return_inverse=True)
-        if not len(grades):
-            return cls(grades, np.empty(0), np.empty(0, int), np.empty(0), training.hash_bits)
-        (columns, offsets), (values, _) = unpack(table["columns"], np.int32), unpack(table["values"], np.float32)
-        features = SparseRows(owners(offsets).astype(np.int32), columns, values, len(ranks))
-        width = SURFACE_MEASURES + (1 << training.hash_bits)
-        weights, thresholds = fit_ordinal(features, width, ranks, training.l1, training.l2)
-        return cls(grades, thresholds, np.flatnonzero(weights), weights[weights != 0], training.hash_bits)
+        features = stored(sample.mapInArrow(partial(_featurise, training.hash_bits), _FEATURE_SCHEMA))
+        sizes = sorted(collect_bounded(features.groupBy("grade").count(), "grades", MOST_GRADES))
+        grades, counts = np.array(sizes, int).reshape(-1, 2).T
+        at_most = np.cumsum(counts)[:-1]
+        model = cls(grades, np.log(at_most / (counts.sum() - at_most)), np.empty(0, int), np.empty(0), training.hash_bits)
+        # The L1 penalty leaves most weights at zero. So the executors find the columns whose gradient
+        # beats the penalty, and only those join the fit, until there are no more.
+        for _ in range(training.widenings if len(grades) > 1 else 0):
+            if not len(joining := model._promising_columns(features, training.l1)):
+                break
+            model = model._refitted(features, joining, training)
+        return model
 
     def rate(self, documents: DataFrame, min_grade: int) -> DataFrame:
         """Add ``expected_grade`` and ``tail_probability``, that of ``min_grade`` or better, from the whole ``text``.
@@ -92,12 +99,40 @@ class QualityModel:
         grades, thresholds, columns, weights, hash_bits = spark.read.parquet(path).first()
         return cls(np.array(grades, int), np.array(thresholds), np.array(columns, int), np.array(weights), hash_bits)
 
+    def _promising_columns(self, features: DataFrame, l1: float) -> np.ndarray:
+        slopes = features.mapInArrow(self._slopes, "column int, slope double")
+        totals = slopes.groupBy("column").agg(F.abs(F.sum("slope")).alias("slope")).where(F.col("slope") > 1.01 * l1)
+        steepest = totals.orderBy(F.desc("slope"), "column").limit(max(512, 2 * len(self.columns)))
+        return steepest.toArrow()["column"].to_numpy()
+
+    def _slopes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A task's share of the gradient by the unused columns, rounded so that it adds up alike in any order."""
+        weights, slopes = self._all_weights(), 0
+        for batch in batches:
+            features, grades = _sparse_rows(batch), np.searchsorted(self.grades, batch["grade"])
+            by_score = score_gradients(features.times(weights), self.thresholds, grades)
+            slopes += features.transposed_times(np.round(by_score * _GRID) / _GRID, len(weights))
+        columns = np.flatnonzero((slopes != 0) & (weights == 0)).astype(np.int32)
+        if len(columns):
+            yield pa.record_batch({"column": columns, "slope": slopes[columns]})
+
+    def _refitted(self, features: DataFrame, joining: np.ndarray, training: QualityTraining) -> Self:
+        columns = np.append(self.columns, joining)
+        narrow = features.mapInArrow(partial(_narrow, columns), _FEATURE_SCHEMA).toArrow().sort_by("draw")
+        start = np.append(self.weights, np.zeros(len(joining))), self.thresholds
+        grades = np.searchsorted(self.grades, narrow["grade"])
+        weights, thresholds = fit_ordinal(_sparse_rows(narrow), grades, *start, training.l1, training.l2)
+        return replace(self, thresholds=thresholds, columns=columns[weights != 0], weights=weights[weights != 0])
+
+    def _all_weights(self) -> np.ndarray:
+        weights = np.zeros(SURFACE_MEASURES + (1 << self.hash_bits), np.float32)
+        weights[self.columns] = self.weights
+        return weights
+
     def _rate_texts(self, min_grade: int, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
         if not len(self.grades):
             return {"expected_grade": pa.nulls(len(texts), pa.float64()), "tail_probability": np.ones(len(texts))}
-        weights = np.zeros(SURFACE_MEASURES + (1 << self.hash_bits), np.float32)
-        weights[self.columns] = self.weights
-        tails = tail_probabilities(text_features(texts, self.hash_bits).times(weights), self.thresholds)
+        tails = tail_probabilities(text_features(texts, self.hash_bits).times(self._all_weights()), self.thresholds)
         return {
             "expected_grade": (-np.diff(tails) * self.grades).sum(axis=1),
             "tail_probability": tails[:, np.searchsorted(self.grades, min_grade)],
@@ -122,3 +157,19 @@ def _featurise(hash_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             offsets = np.searchsorted(features.rows[order], np.arange(len(texts) + 1))
             cells = {"columns": pack(features.columns[order], offsets), "values": pack(features.values[order], offsets)}
             yield pa.record_batch({"grade": grades, "draw": draws, **cells})
+
+
+def _narrow(wanted: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows with only the ``wanted`` columns, renumbered by their place among these."""
+    for batch in batches:
+        (columns, offsets), (values, _) = unpack(batch["columns"], np.int32), unpack(batch["values"], np.float32)
+        places = pc.index_in(columns, pa.array(wanted, pa.int32()))
+        cells = np.flatnonzero(places.is_valid())
+        offsets = np.searchsorted(cells, offsets)
+        kept = {"columns": pack(places.drop_null().to_numpy(), offsets), "values": pack(values[cells], offsets)}
+        yield pa.record_batch({"grade": batch["grade"], "draw": batch["draw"], **kept})
+
+
+def _sparse_rows(rows: pa.Table | pa.RecordBatch) -> SparseRows:
+    (columns, offsets), (values, _) = unpack(rows["columns"], np.int32), unpack(rows["values"], np.float32)
+    return SparseRows(owners(offsets), columns.astype(np.intp), values, len(rows))
