@@ -13,7 +13,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.numeric import SEED, draw, uniform
@@ -29,7 +29,7 @@ BLOCK_BYTES = 4 << 20
 _CELL_ENTRIES = 16
 _PACK_QUERIES = 256
 _PACK_VISITS = 2_000_000
-_MOST_BLOCK_ENTRIES = 8192
+_FEWEST_BLOCK_ENTRIES, _MOST_BLOCK_ENTRIES = 256, 8192
 _BLOCKS = "block bigint, ids binary, cells binary, vectors binary"
 _PACKS = "block bigint, query_ids binary, queries binary, visited_cells binary, visitors binary"
 _MATCHES = "query_id bigint, vec_id bigint, score double, cell int"
@@ -67,7 +67,7 @@ class VectorIndex:
         counted = usable.groupBy(cell_of("embedding").alias("cell")).count().toArrow()
         sizes = np.zeros(quantiser.cell_count, np.int64)
         sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
-        entries = int(np.clip(block_bytes // (8 * dimension), 1, _MOST_BLOCK_ENTRIES))
+        entries = _block_entries(vectors.sparkSession, seen["rows"], block_bytes // (8 * dimension))
         layout = per_worker(vectors.sparkSession, offsets_of, sizes)
         drawn = usable.withColumn("draw", draw(seed, "place", "vec_id"))
         schema = "vec_id bigint, embedding array<double>, cell bigint, block bigint"
@@ -109,6 +109,12 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
+def _block_entries(spark: SparkSession, rows: int, fitting: int) -> int:
+    """Blocks are of equal size, and in a small index they are small enough to occupy every task."""
+    largest = int(np.clip(fitting, 1, _MOST_BLOCK_ENTRIES))
+    return min(largest, max(_FEWEST_BLOCK_ENTRIES, -(-rows // bucket_count(spark, rows, largest))))
+
+
 def _sample(usable: DataFrame, rows: int, wanted: int, dimension: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     drawn = usable.withColumn("draw", uniform(seed, "sample", "vec_id"))
     sample = drawn.where(F.col("draw") * rows < wanted).toArrow().sort_by("draw")
