@@ -24,18 +24,27 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from tokenizers import Tokenizer
 
 from flowguard.llm.buffers import deal, hash_spans, lists, offsets_of, pack, portions, unpack, whole
-from flowguard.llm.execution import bucket_count, per_worker, release_memory, text_or_empty, total_text_bytes
+from flowguard.llm.execution import (
+    bucket_count,
+    gathered,
+    limit_arrow_batches,
+    per_worker,
+    release_memory,
+    text_or_empty,
+    total_text_bytes,
+)
 from flowguard.llm.tokenizer_files import byte_of_character, read_definition
 
-BLOCK_WORDS = 2_500_000
+BLOCK_WORDS = 3_000_000
 MOST_PIECES = 2_000_000
 
 # No token spans the place where white space begins, so a word here is a run of white space and what follows it.
 _WORD_BOUNDARY = r"(?=[ \n])(?<=\P{IsWhite_Space})"
 _BUCKET_TEXT_BYTES = 8 << 20
-_ITEMS_AT_ONCE = 200_000
-_BLOCK_MESSAGES = "bucket bigint, block bigint, words binary, documents binary, positions binary"
-_ANSWERS = "bucket bigint, block bigint, source bigint, ids binary"
+_BLOCK_ARROW_BYTES = 20 << 20
+_WORDS_AT_ONCE = 200_000
+_BLOCK_MESSAGES = "address bigint, sender bigint, words binary, documents binary, positions binary"
+_ANSWERS = "address bigint, sender bigint, ids binary"
 _END_OF_WORD = 0xFF
 
 
@@ -53,11 +62,12 @@ def encode(
     ``text_bytes``, the size of the corpus, only sets the number of buckets and is measured if not given.
     """
     spark, definition = documents.sparkSession, read_definition(tokenizer_file)
+    limit_arrow_batches(spark)
     tokenizer = per_worker(spark, Tokenizer.from_str, json.dumps(definition))
     id_type = np.min_scalar_type(max(_vocabulary(definition).values()) + 1)
     buckets = bucket_count(spark, text_bytes or total_text_bytes(documents), _BUCKET_TEXT_BYTES)
     result = documents.select(*keep).withColumn("ids", F.lit(None).cast("array<int>")).schema
-    answer = partial(_encode_words, tokenizer, id_type, buckets)
+    answer = partial(_encode_words, tokenizer, id_type)
     join = partial(_join_by_position, id_type, to_arrow_schema(result))
 
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty())
@@ -65,9 +75,9 @@ def encode(
     ordered = rows.sortWithinPartitions(F.xxhash64("kept", "text"))
     words = ordered.select("kept", F.split("text", _WORD_BOUNDARY).alias("words"))
     messages = words.mapInArrow(partial(_index_blocks, buckets, block_words), _BLOCK_MESSAGES)
-    answers = messages.groupBy("bucket").applyInArrow(lambda asked: answer(asked), _ANSWERS)
+    answers = messages.groupBy("address").applyInArrow(lambda asked: answer(asked), _ANSWERS)
     # Both uses of ``messages`` read one shuffle.
-    blocks = messages.toDF(*messages.columns).groupBy("bucket").cogroup(answers.groupBy("bucket"))
+    blocks = messages.toDF(*messages.columns).groupBy("address").cogroup(answers.groupBy("address"))
     return blocks.applyInArrow(lambda sent, answered: join(sent, answered), result)
 
 
@@ -78,44 +88,47 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     become U+FFFD. Every row stays, with its other columns, and a ``text`` column is replaced.
     The table of pieces is broadcast, and each task joins its ids with it in place, so nothing is shuffled.
     """
+    limit_arrow_batches(encoded.sparkSession)
     pieces = per_worker(encoded.sparkSession, pa.table, _piece_table(tokenizer_file))
     rows = encoded.drop("text").withColumn("ids", F.coalesce(F.col("ids").cast("array<int>"), F.array()))
     return rows.mapInArrow(partial(_join_pieces, pieces), rows.drop("ids").withColumn("text", F.lit("")).schema)
 
 
 def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each block to its own bucket, and its distinct words to theirs."""
-    for batch in batches:
-        kept, words = batch.columns
-        counts = words.value_lengths().to_numpy()
-        for part in portions(counts, block_words):
-            indexed = words[part].flatten().dictionary_encode()
-            data, offsets = unpack(indexed.dictionary)
-            word_buckets = hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(buckets)
-            order, targets, bounds = deal(word_buckets)
-            data, offsets = unpack(indexed.dictionary.take(order))
-            requests = pack(np.insert(data, offsets[1:], _END_OF_WORD), offsets[bounds] + bounds)
-
-            documents = _compress(pa.table({"kept": kept[part], "words": counts[part]}))
-            # Positions are mostly small, so their bytes compress far better plane by plane.
-            planes = np.concatenate([word_buckets, indexed.indices], dtype="<u4", casting="unsafe").view(np.uint8)
-            positions = _compress(pa.table({str(plane): planes[plane::4] for plane in range(4)}))
-            block = xxhash.xxh3_64_intdigest(documents + positions + data.tobytes()) >> 1
-            blank = [None] * len(targets)
-            yield pa.record_batch(
-                {
-                    "bucket": np.append(targets, block % buckets),
-                    "block": np.full(len(targets) + 1, block),
-                    "words": pa.concat_arrays([requests, pa.nulls(1, pa.binary())]),
-                    "documents": [*blank, documents],
-                    "positions": [*blank, positions],
-                }
-            )
-
-
-def _encode_words(tokenizer: Callable[[], Tokenizer], id_type: np.dtype, buckets: int, messages: pa.Table) -> pa.Table:
+    for rows in gathered(batches, _BLOCK_ARROW_BYTES):
+        counts = pc.list_value_length(rows["words"]).to_numpy()
+        yield from (_block_messages(rows[part], buckets) for part in portions(counts, block_words))
+    release_memory()
+
+
+def _block_messages(rows: pa.Table, buckets: int) -> pa.RecordBatch:
+    """A request to each bucket for its share of the distinct words, and the block itself at an address of its own."""
+    indexed = pc.list_flatten(rows["words"]).dictionary_encode().combine_chunks()
+    data, offsets = unpack(indexed.dictionary)
+    word_buckets = hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(buckets)
+    order, targets, bounds = deal(word_buckets)
+    data, offsets = unpack(indexed.dictionary.take(order))
+    requests = pack(np.insert(data, offsets[1:], _END_OF_WORD), offsets[bounds] + bounds)
+
+    documents = _compress(pa.table({"kept": rows["kept"], "words": pc.list_value_length(rows["words"])}))
+    # Positions are mostly small, so their bytes compress far better plane by plane.
+    planes = np.concatenate([word_buckets, indexed.indices], dtype="<u4", casting="unsafe").view(np.uint8)
+    positions = _compress(pa.table({str(plane): planes[plane::4] for plane in range(4)}))
+    address, blank = -1 - (xxhash.xxh3_64_intdigest(documents + positions + data.tobytes()) >> 1), [None] * len(targets)
+    return pa.record_batch(
+        {
+            "address": np.append(targets, address),
+            "sender": np.full(len(targets) + 1, address),
+            "words": pa.concat_arrays([requests, pa.nulls(1, pa.binary())]),
+            "documents": [*blank, documents],
+            "positions": [*blank, positions],
+        }
+    )
+
+
+def _encode_words(tokenizer: Callable[[], Tokenizer], id_type: np.dtype, messages: pa.Table) -> pa.Table:
     """Encode a bucket's distinct words, and answer each request with its words' ids. The highest number ends a word."""
-    requests, end = messages.select(["bucket", "block", "words"]).drop_null(), np.iinfo(id_type).max
+    requests, end = messages.select(["address", "sender", "words"]).drop_null(), np.iinfo(id_type).max
     data, request_offsets = unpack(requests["words"])
     word_offsets = np.append(0, np.flatnonzero(data == _END_OF_WORD) + 1)
     indexed = pack(data, word_offsets).dictionary_encode()
@@ -126,27 +139,17 @@ def _encode_words(tokenizer: Callable[[], Tokenizer], id_type: np.dtype, buckets
     table = pack(ids, np.append(0, np.flatnonzero(ids == end) + 1))
 
     answers, offsets = unpack(table.take(indexed.indices), id_type)
-    return pa.table(
-        {
-            "bucket": requests["block"].to_numpy() % buckets,
-            "block": requests["block"],
-            "source": requests["bucket"],
-            "ids": pack(answers, offsets[np.searchsorted(word_offsets, request_offsets)]),
-        }
-    )
+    packed = pack(answers, offsets[np.searchsorted(word_offsets, request_offsets)])
+    return pa.table({"address": requests["sender"], "sender": requests["address"], "ids": packed})
 
 
 def _join_by_position(id_type: np.dtype, schema: pa.Schema, messages: pa.Table, answers: pa.Table) -> pa.Table:
-    """Give each block of a bucket its answers, in the order in which it asked. Equal blocks share them."""
+    """Give a block its answers, in the order in which it asked. Equal blocks share an address and the answers."""
     release_memory()
-    parts: dict[int, dict[int, bytes]] = {}
-    for answer in answers.sort_by("source").to_pylist():
-        parts.setdefault(answer["block"], {})[answer["source"]] = answer["ids"]
-    batches = [
-        pa.record_batch(columns, schema)
-        for block, *content in zip(*messages.select(["block", "documents", "positions"]).drop_null().columns)
-        for columns in _block_ids(*content, np.frombuffer(b"".join(parts[block.as_py()].values()), id_type))
-    ]
+    by_bucket = {answer["sender"]: answer["ids"] for answer in answers.sort_by("sender").to_pylist()}
+    ids = np.frombuffer(b"".join(by_bucket.values()), id_type)
+    blocks = zip(*messages.select(["documents", "positions"]).drop_null().columns)
+    batches = [pa.record_batch(columns, schema) for block in blocks for columns in _block_ids(*block, ids)]
     return pa.Table.from_batches(batches, schema)
 
 
@@ -158,7 +161,9 @@ def _block_ids(documents: pa.BinaryScalar, positions: pa.BinaryScalar, answers:
 
     kept, counts = map(whole, _expand(documents).columns)
     first_word = offsets_of(counts.to_numpy())
-    for part in portions(counts.to_numpy(), _ITEMS_AT_ONCE):
+    if first_word[-1] != len(positions):
+        raise RuntimeError("A block lacks some of its words' ids, because its input changed between two attempts.")
+    for part in portions(counts.to_numpy(), _WORDS_AT_ONCE):
         bounds = first_word[part.start : part.stop + 1]
         ids, offsets = unpack(table.take(positions[bounds[0] : bounds[-1]]), np.int32)
         yield dict(zip(kept.type.names, kept[part].flatten())) | {"ids": lists(ids, offsets[bounds - bounds[0]])}
@@ -194,10 +199,8 @@ def _piece_table(tokenizer_file: str) -> pa.Table:
 def _join_pieces(pieces: Callable[[], pa.Table], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known_ids, spellings = map(whole, pieces().columns)
     for batch in batches:
-        release_memory()
-        counts = batch["ids"].value_lengths().to_numpy()
-        for part in portions(counts, 5 * _ITEMS_AT_ONCE):
-            data, offsets = unpack(spellings.take(pc.index_in(batch["ids"][part].flatten(), known_ids)))
-            cuts = pairwise(offsets[offsets_of(counts[part])].tolist())
-            texts = pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in cuts], pa.string())
-            yield batch[part].append_column("text", texts).drop_columns("ids")
+        data, offsets = unpack(spellings.take(pc.index_in(batch["ids"].flatten(), known_ids)))
+        cuts = pairwise(offsets[offsets_of(batch["ids"].value_lengths().to_numpy())].tolist())
+        texts = pa.array([str(data[start:stop], "utf-8", "replace") for start, stop in cuts], pa.string())
+        yield batch.append_column("text", texts).drop_columns("ids")
+    release_memory()

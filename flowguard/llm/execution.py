@@ -1,6 +1,6 @@
 """What the corpus operators share on the Spark side: intermediate tables, sizing, and Arrow functions of a text."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -16,7 +16,10 @@ from flowguard.llm.buffers import portions
 from flowguard.runtime import broadcast_if_small, measured
 from flowguard.sources.store import TableStore
 
+ARROW_BATCH_BYTES = 8 << 20
 PORTION_BYTES = 2 << 20
+
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,6 +75,28 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *arguments: Any)
     return built
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Lower the session's limit on the size of an Arrow batch, unless its owner has chosen one.
+
+    A batch is held several times over, outside the JVM's heap and in Python. At Spark's default of 64 MB,
+    which rows of text readily reach, that costs a small executor a fifth of its memory.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, ARROW_BATCH_BYTES)
+
+
+def gathered(batches: Iterable[pa.RecordBatch], budget: int) -> Iterator[pa.Table]:
+    """Consecutive batches as tables that exceed ``budget`` bytes by less than their last batch."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(part.nbytes for part in waiting) >= budget:
+            yield pa.Table.from_batches(waiting)
+            waiting.clear()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system. Python workers are reused, and each would otherwise keep its peak."""
     pa.default_memory_pool().release_unused()
@@ -90,6 +115,7 @@ def with_text_measures(
 
     Columns of the same names are replaced. No other column leaves the JVM.
     """
+    limit_arrow_batches(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 

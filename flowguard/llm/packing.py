@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.numeric import SEED, draw
 from flowguard.llm import bpe
-from flowguard.llm.buffers import mix, pack, portions, ranges
-from flowguard.llm.execution import bucket_count, release_memory, total_text_bytes
+from flowguard.llm.buffers import mix, pack, ranges
+from flowguard.llm.execution import bucket_count, total_text_bytes
 
 # A group fills about a thousand sequences of 2,048 tokens, so its one unfilled sequence wastes under 0.1%.
 GROUP_TEXT_BYTES = 6 << 20
 
-_TOKENS_AT_ONCE = 1_000_000
 _CUT_PIECES = "group bigint, draw bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACED_PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -86,7 +85,7 @@ class TournamentTree:
 def _cut(capacity: int, end_id: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut documents into pieces and draw each one's group. Neither a long document nor its copies crowd a group."""
     copies: Counter[int] = Counter()
-    for batch in _small_batches(batches):
+    for batch in batches:
         doc_ids, arrays, draws = batch.columns
         earlier_copies = np.zeros(len(batch), np.uint64)
         for row, drawn in enumerate(draws.to_pylist()):
@@ -112,12 +111,6 @@ def _cut(capacity: int, end_id: int, groups: int, batches: Iterator[pa.RecordBat
         )
 
 
-def _small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        release_memory()
-        yield from (batch[part] for part in portions(batch["ids"].value_lengths().to_numpy(), _TOKENS_AT_ONCE))
-
-
 def _place(capacity: int, group: pa.Table) -> pa.Table:
     pieces = group.sort_by([("length", "descending"), ("draw", "ascending")])
     lengths = pieces["length"].to_pylist()

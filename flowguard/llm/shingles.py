@@ -30,7 +30,15 @@ from flowguard.llm.buffers import (
     run_sums,
     unpack,
 )
-from flowguard.llm.execution import bucket_count, per_worker, stored, text_or_empty, text_portions, with_text_measures
+from flowguard.llm.execution import (
+    bucket_count,
+    gathered,
+    per_worker,
+    stored,
+    text_or_empty,
+    text_portions,
+    with_text_measures,
+)
 from flowguard.llm.prefix_filter import least_overlap
 from flowguard.llm.survivors import row_key
 from flowguard.runtime import collect_bounded, concurrently, measured
@@ -42,7 +50,7 @@ MOST_HOT_SHINGLES = 200_000
 _HOT_IN_PORTION = 16
 # Lifts the frequency of a hot shingle above that of all others, as its count leaves out the portions where it is rare.
 _HOT_SCALE = float(1 << 40)
-_PARCEL_TEXT_BYTES = 8 << 20
+_PARCEL_TEXT_BYTES = 7 << 20
 _SURVEY = "set_id bigint, set_check bigint, size bigint, hot array<struct<shingle: bigint, sets: bigint>>"
 _PARCELS = "bucket bigint, set_ids binary, shingles binary"
 _CANDIDATES = "anchor bigint, set_id bigint, size bigint, shingles binary, frequencies binary"
@@ -136,8 +144,8 @@ def _deal(
         set_ids, checks = _set_hashes(shingles, offsets)
         return _of_distinct_sets(np.where(np.isin(set_ids, clashes), checks, set_ids), shingles, offsets)
 
-    for texts in (batch[0][part] for batch in batches for part in text_portions(batch[0], _PARCEL_TEXT_BYTES)):
-        set_ids, shingles = np.hstack([entries(texts[part]) for part in text_portions(texts)])
+    for texts in gathered((batch[part] for batch in batches for part in text_portions(batch[0])), _PARCEL_TEXT_BYTES):
+        set_ids, shingles = np.hstack(list(map(entries, texts[0].chunks)))
         is_hot = pc.is_in(shingles, hot()["shingle"]).to_numpy(zero_copy_only=False)
         yield _parcels((shingles ^ set_ids * is_hot) % buckets, set_ids=set_ids, shingles=shingles)
 
