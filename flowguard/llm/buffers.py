@@ -46,7 +46,7 @@ def owners(offsets: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
 
 
-def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The indices of several ranges, one after the other."""
     offsets = offsets_of(lengths)
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
@@ -98,14 +98,14 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.
     hashes = eight_bytes(starts, lengths)
     longer = np.flatnonzero(lengths > 8)
     steps = (lengths[longer] - 1) // 8
-    skipped = 8 * ranges(np.ones_like(steps), steps)
+    skipped = 8 * ranges(1, steps)
     later = eight_bytes(np.repeat(starts[longer], steps) + skipped, np.repeat(lengths[longer], steps) - skipped)
     hashes[longer] += run_sums(later, offsets_of(steps))
     return hashes
 
 
 def find_words(in_word: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The starts and lengths of the texts' words, which are the runs of marked bytes, and the texts' offsets in them."""
+    """The starts and lengths of the runs of marked bytes within each text, and the texts' offsets among these."""
     joined = np.zeros(len(in_word) + 1, bool)
     joined[1:-1] = in_word[:-1] & in_word[1:]
     joined[offsets] = False

@@ -76,8 +76,9 @@ def _verdicts(documents: DataFrame, bucket_bytes: int) -> DataFrame:
 def _resolve(merged: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
     """Spill one level's records and give each of their members ``first``, ``group_size``, ``kept`` and a digest."""
     # A huge record counts as a quarter of a bucket, so that a few of them always fit together and can be compared.
-    size = F.octet_length("content") + F.size("members") * _MEMBER_BYTES + _RECORD_OVERHEAD
-    numbered = merged.withColumns({"key": F.monotonically_increasing_id(), "size": F.least(size, F.lit(bucket_bytes // 4))})
+    record_bytes = F.octet_length("content") + F.size("members") * _MEMBER_BYTES + _RECORD_OVERHEAD
+    size = F.least(record_bytes, F.lit(bucket_bytes // 4))
+    numbered = merged.withColumns({"key": F.monotonically_increasing_id(), "size": size})
     spill, seen = measured(numbered, stored, total=F.sum("size"))
     buckets = bucket_count(merged.sparkSession, seen["total"], bucket_bytes // 2)
     records = spill.withColumn("bucket", F.pmod(F.xxhash64(F.lit(level), "hash"), F.lit(buckets)))
@@ -86,15 +87,15 @@ def _resolve(merged: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
     oversize, count = stored_lookup(records.groupBy("bucket").agg(salts).where("salts > 1"))
     fitting = records.join(oversize, "bucket", "left_anti") if count else records
     digested = fitting.withColumn("text_sha256", F.sha2("content", 256)).repartition(buckets, "bucket")
-    verdict_schema = digested.selectExpr("members", "first", "copies AS group_size", "true AS kept", "text_sha256").schema
-    verdicts = digested.groupBy("bucket").applyInArrow(_settle_bucket, verdict_schema)
+    schema = digested.selectExpr("members", "first", "copies AS group_size", "true AS kept", "text_sha256").schema
+    verdicts = digested.groupBy("bucket").applyInArrow(_settle_bucket, schema)
     if count:
         crowded = records.join(oversize, "bucket").withColumn("hash", F.xxhash64(F.lit(level), "content"))
         salted = crowded.drop("members").withColumn("salt", F.pmod(F.xxhash64("key"), "salts"))
         remerged = salted.groupBy("bucket", "salt").applyInArrow(_merge_copies, _merged_schema(salted))
         deeper = _resolve(remerged, bucket_bytes, level + 1)
         verdicts = verdicts.unionByName(crowded.select("key", "members").join(deeper, "key").drop("key"))
-    members = verdicts.select(F.posexplode("members").alias("place", "key"), *verdict_schema.names[1:])
+    members = verdicts.select(F.posexplode("members").alias("place", "key"), *schema.names[1:])
     return members.withColumn("kept", F.expr("kept AND place = 0")).drop("place")
 
 

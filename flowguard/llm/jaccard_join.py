@@ -165,7 +165,8 @@ def _join_within(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iter
             indexed = np.logical_or.reduceat(index.indexed[prefixes], starts)
             postings.append((shingles[prefixes[starts]], held_by[starts], mixed, indexed))
         shingle, label, mixed, indexed = map(np.concatenate, zip(*postings))
-        rows = pa.StructArray.from_arrays([shingle, pa.array(label, mask=mixed), indexed], ["shingle", "label", "indexed"])
+        fields = {"shingle": shingle, "label": pa.array(label, mask=mixed), "indexed": indexed}
+        rows = pa.record_batch(fields).to_struct_array()
         labelled = batch.append_column("labels", lists(labels, offsets_of(batch["sets"].value_lengths().to_numpy())))
         yield labelled.append_column("postings", lists(rows, offsets_of([len(own[0]) for own in postings])))
 

@@ -38,7 +38,7 @@ class HalfQuantiser:
         return _nearest(front, self.first) * len(self.second) + _nearest(back, self.second)
 
     def nearest_cells(self, query: np.ndarray, count: int) -> np.ndarray:
-        """The first ``count`` cells by summed distance. A heap holds the frontier, so the others are never looked at."""
+        """The first ``count`` cells by summed distance. A heap holds the frontier, so no other cell is looked at."""
         distances = self._half_distances(query)
         rows, columns = (np.argsort(half, kind="stable") for half in distances)
         by_row, by_column = distances[0][rows].tolist(), distances[1][columns].tolist()

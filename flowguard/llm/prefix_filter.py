@@ -61,7 +61,8 @@ class PrefixIndex:
 
         for own in by_size[1:].tolist():
             probes = self._offsets[own] + np.flatnonzero(self.probing[self._offsets[own] : self._offsets[own + 1]])
-            starts, stops = np.searchsorted(posting_keys, self._ranks[probes] << 32 | [[first_turns[own]], [turns[own]]])
+            bounds = self._ranks[probes] << 32 | [[first_turns[own]], [turns[own]]]
+            starts, stops = np.searchsorted(posting_keys, bounds)
             theirs, mine = postings[ranges(starts, stops - starts)], np.repeat(probes, stops - starts)
             open_pairs = np.flatnonzero(((labels != labels[own]) & (sides != sides[own]))[self.owners[theirs]])
             first_meetings = open_pairs[np.unique(self.owners[theirs[open_pairs]], return_index=True)[1]]

@@ -55,10 +55,14 @@ def document_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_quality_model(spark: SparkSession, folder: str) -> QualityModel:
-    """A model of the three grades that ``labels`` gives: junk, readable but toxic, and clean."""
+    """A quality model of the folder's labelled documents."""
+    return QualityModel.fit(read_table(spark, folder, "documents"), graded(read_table(spark, folder, "labels")))
+
+
+def graded(labels: DataFrame) -> DataFrame:
+    """The ``quality`` and ``toxic`` flags as one of three grades: junk, readable but toxic, and clean."""
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("toxic") == 1, TOXIC).when(F.col("quality") == 1, CLEAN)
-    ratings = read_table(spark, folder, "labels").select("doc_id", grade.alias("grade"))
-    return QualityModel.fit(read_table(spark, folder, "documents"), ratings)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def similar_document_components(spark: SparkSession, folder: str) -> DataFrame:

@@ -227,7 +227,8 @@ class _Block:
         scores[query_ids[:, None] == self.ids] = -np.inf
         last = max(len(self.ids) - k, 0)
         slack = 1e-12 * np.abs(queries) @ np.abs(self.vectors).max(axis=0)
-        rows, entries = np.nonzero((scores >= (np.partition(scores, last)[:, last] - slack)[:, None]) & (scores > -np.inf))
+        least = np.partition(scores, last)[:, last] - slack
+        rows, entries = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
         parts = np.array_split(np.arange(len(rows)), len(rows) // 4096 + 1)
         exact = np.concatenate([(queries[rows[part]] * self.vectors[entries[part]]).sum(axis=1) for part in parts])
         runs = run_offsets(rows)
