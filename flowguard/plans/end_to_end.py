@@ -18,6 +18,10 @@ PROGRESS_FOLDER = "progress"
 _COUNTS = "table_name string, row_count bigint"
 
 
+class RejectedRunError(ValueError):
+    """A run's own metric exports are missing or failed validation. Mend them and resume the run."""
+
+
 def run_all(
     store: TableStore, capture_folder: str, run_id: int = 1, settings: BoostingSettings = FULL_SCHEDULE
 ) -> DataFrame:
@@ -68,8 +72,10 @@ def _train_detectors(store: TableStore, run_id: int, settings: BoostingSettings)
 
 def _load_metrics(store: TableStore, run_id: int) -> DataFrame:
     lines = read_export_folder(store.spark, store.path(training.EXPORTS_FOLDER))
-    loaded = metric_warehouse.load_all(store, lines, rebuild.read_labels(store))
-    return loaded.where(F.col("run_id") == run_id).select("table_name", "row_count")
+    own = metric_warehouse.load_all(store, lines, rebuild.read_labels(store)).where(F.col("run_id") == run_id)
+    if own.where("loaded").isEmpty():
+        raise RejectedRunError(f"Run {run_id} was not loaded; see {store.path(metric_warehouse.FAULTS)}.")
+    return own.select("table_name", "row_count")
 
 
 def _row_counts(tables: dict[str, DataFrame]) -> DataFrame:

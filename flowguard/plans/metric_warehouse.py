@@ -15,13 +15,11 @@ from flowguard.functions.arrays import text_array
 from flowguard.operators import metric_facts as facts
 from flowguard.operators.metric_validation import CheckedExports
 from flowguard.plans.rebuild import require_keys
-from flowguard.plans.reporting import log_rows
+from flowguard.plans.reporting import report
 from flowguard.runtime import concurrently, union_tagged
 from flowguard.sources.metric_exports import IMPORTANCE, MATRIX, REPORT, SCORES, SUMMARY
 from flowguard.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 MODELS = "dim_model"
 BINARY_LABELS = "dim_binary_label"
 FEATURES = "dim_feature"
@@ -32,6 +30,8 @@ IMPORTANCES = "fact_feature_importance"
 ANOMALY_SCORES = "fact_anomaly_scores"
 ANOMALY_CONFUSION = "fact_iso_confusion"
 FAULTS = "metric_file_faults"
+UNEQUAL_SUPPORT = "unequal_support"
+DIFFERING_TOTALS = "differing_totals"
 
 Tables = dict[str, DataFrame]
 
@@ -73,7 +73,8 @@ def load_class_metrics(store: TableStore, lines: DataFrame, labels: DataFrame) -
 
     totals = written.groupBy("run_id", "model_id").agg(F.round(F.sum("support")).alias("total"))
     ranges = totals.groupBy("run_id").agg(F.min("total").alias("fewest"), F.max("total").alias("most"))
-    log_rows(log, "Support totals differ between models", ranges.where("fewest < most"), logging.WARNING)
+    unequal = ranges.where("fewest < most")
+    report(store, UNEQUAL_SUPPORT, "Support totals differ between models", unequal, logging.WARNING)
     return written
 
 
@@ -85,7 +86,7 @@ def load_confusion(store: TableStore, lines: DataFrame, labels: DataFrame) -> Da
     written = CONFUSION.combine(_write(store, exports, contents))
 
     totals = written.groupBy("run_id", "model_id").agg(F.sum("count_val").alias("total"))
-    log_rows(log, "Confusion total", store.write("confusion_totals", totals))
+    report(store, "confusion_totals", "Confusion total", totals)
     return written
 
 
@@ -118,15 +119,14 @@ def check_totals(store: TableStore, lines: DataFrame, labels: DataFrame) -> Data
     """Compare each run's test sizes. Models may be tested on different flows, so a difference only warns."""
     exports = CheckedExports.check(lines, facts.class_ids(labels), [REPORT, MATRIX, SCORES])
     totals = store.write("support_totals", facts.support_totals(exports))
-    log_rows(log, "Totals differ", totals.where("NOT totals_agree OR NOT models_agree"), logging.WARNING)
+    differing = totals.where("NOT totals_agree OR NOT models_agree")
+    report(store, DIFFERING_TOTALS, "Totals differ", differing, logging.WARNING)
     return totals
 
 
 def report_faults(store: TableStore, exports: CheckedExports) -> DataFrame:
     """Write why files were rejected to a table, warn of them, and return the table."""
-    faults = store.write(FAULTS, exports.faults())
-    log_rows(log, "Rejected", faults, logging.WARNING)
-    return faults
+    return report(store, FAULTS, "Rejected", exports.faults(), logging.WARNING)
 
 
 def _write(store: TableStore, exports: CheckedExports, contents: Tables) -> Tables:

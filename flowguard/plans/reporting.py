@@ -1,16 +1,20 @@
-"""Showing result tables in a job's log."""
+"""Reports that a job makes along the way."""
 
 import logging
 
 from pyspark.sql import DataFrame
 
-_LOGGED_ROWS = 100
+from flowguard.runtime import measured
+from flowguard.sources.store import TableStore
 
+log = logging.getLogger(__name__)
 
-def log_rows(log: logging.Logger, title: str, frame: DataFrame, level: int = logging.INFO) -> None:
-    """One log line per row. A log is no place for a long table, so it notes where one is cut off."""
-    rows = frame.take(_LOGGED_ROWS + 1)
-    for row in rows[:_LOGGED_ROWS]:
-        log.log(level, "%s: %s", title, ", ".join(f"{name}={value!r}" for name, value in row.asDict().items()))
-    if len(rows) > _LOGGED_ROWS:
-        log.log(level, "%s: only the first %d rows are logged", title, _LOGGED_ROWS)
+
+def report(store: TableStore, name: str, title: str, frame: DataFrame, level: int = logging.INFO) -> DataFrame:
+    """Store a report whole, log where it is and every row of it, and return the stored table."""
+    table, seen = measured(frame, lambda rows: store.write(name, rows))
+    log.info("%s: %d rows in %s", title, seen["rows"], store.path(name))
+    if seen["rows"] and log.isEnabledFor(level):
+        for row in table.toLocalIterator():
+            log.log(level, "%s: %s", title, ", ".join(f"{key}={value!r}" for key, value in row.asDict().items()))
+    return table

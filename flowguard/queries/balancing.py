@@ -1,20 +1,16 @@
 """Neighbours among the prepared training flows, and the balancing that builds on them."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.operators import balancing, neighbours
 from flowguard.operators.preparation import Preparation
 from flowguard.plans import training
-from flowguard.plans.reporting import log_rows
+from flowguard.plans.reporting import report
 from flowguard.queries.common import train_flows
 from flowguard.runtime import checkpoint, local_frame
 from flowguard.sources.store import TableStore
 
-log = logging.getLogger(__name__)
-
 _NEIGHBOUR = ("flow_id", "neighbour_rank", "neighbour_id", "distance")
 _BALANCED_TABLE = "balanced_flows"
 
@@ -65,7 +61,7 @@ def edited_neighbour_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each training flow agrees with its three nearest neighbours, and so survives cleaning."""
     marked = checkpoint(balancing.mark_kept(_points(spark, folder)).drop("inputs"))
     sizes = marked.groupBy("label").agg(F.count("*").alias("before"), F.count_if("kept").alias("after"))
-    log_rows(log, "Neighbour cleaning", sizes)
+    report(TableStore.scratch(spark, "cleaning"), "class_sizes", "Neighbour cleaning", sizes)
     return marked
 
 

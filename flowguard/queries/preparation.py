@@ -15,7 +15,7 @@ from flowguard.operators.preparation import (
     with_hour,
 )
 from flowguard.operators.split import overlap, stack_sides, with_split
-from flowguard.plans.reporting import log_rows
+from flowguard.plans.reporting import report
 from flowguard.plans.training import labelled_flows
 from flowguard.queries.common import FLAT_FLOW, holdout_flows, present, train_flows
 from flowguard.schema import FEATURES
@@ -80,7 +80,7 @@ def encode_class_labels(spark: SparkSession, folder: str) -> DataFrame:
     number = classes.encode(F.col("label")).alias("class_index")
     encoded = holdout_flows(spark, folder).select("flow_id", "label", number)
     unseen = encoded.where("class_index IS NULL").groupBy("label").count()
-    log_rows(log, "Never seen in training", unseen, logging.WARNING)
+    report(store, "unseen_labels", "Never seen in training", unseen, logging.WARNING)
     return encoded.withColumn("decoded_label", ClassList.load(store).decode(F.col("class_index")))
 
 
