@@ -4,17 +4,17 @@ Fitting is a distributed aggregation. What it yields is a few numbers per column
 applied as plain column expressions and saved as small Parquet tables.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowguard.functions.arrays import double_array, text_array
+from flowguard.functions.arrays import text_array
 from flowguard.operators.quantiles import column_quantiles
-from flowguard.runtime import collect_bounded, concurrently
+from flowguard.runtime import collect_bounded, concurrently, measured
 from flowguard.schema import CATEGORIES, FEATURES
 from flowguard.sources.artifacts import load_rows, save_rows
 from flowguard.sources.store import TableStore
@@ -121,11 +121,17 @@ class MedianImputer:
 
 
 def columns_with_gaps(flows: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of the numeric ``columns`` that hold a null."""
-    gappy = flows.where(" OR ".join(f"`{name}` IS NULL" for name in columns))
-    cells = gappy.select(F.posexplode(double_array(columns)).alias("position", "value"))
-    gaps = cells.where(F.col("value").isNull()).select("position").distinct()
-    return [columns[position] for (position,) in sorted(gaps.collect())]
+    """Those of the ``columns`` that hold a null."""
+    return watch_gaps(flows, columns, lambda watched: watched.write.format("noop").save(mode="append"))[1]
+
+
+def watch_gaps[T](flows: DataFrame, columns: Sequence[str], action: Callable[[DataFrame], T]) -> tuple[T, list[str]]:
+    """The result of ``action`` on the flows and, from the same pass, those of the ``columns`` that hold a null."""
+    words = {f"gaps_{number}": names for number, names in enumerate(batched(columns, 63))}
+    bits = {word: (f"if(`{name}` IS NULL, {1 << at}L, 0L)" for at, name in enumerate(words[word])) for word in words}
+    masked = flows.withColumns({word: F.expr(" | ".join(terms)) for word, terms in bits.items()})
+    result, seen = measured(masked, lambda rows: action(rows.drop(*words)), **{word: F.bit_or(word) for word in words})
+    return result, [name for word in words for at, name in enumerate(words[word]) if (seen[word] or 0) >> at & 1]
 
 
 @dataclass(frozen=True)

@@ -25,10 +25,10 @@ from flowguard.operators.preparation import (
     Preparation,
     RobustScaler,
     class_sizes,
-    columns_with_gaps,
+    watch_gaps,
     with_hour,
 )
-from flowguard.operators.split import TEST, overlap, sides, with_split
+from flowguard.operators.split import TEST, sides, split_overlap, with_split
 from flowguard.plans.exports import COMPARISON_FILE, export_evaluation, export_importances, with_summary_headings
 from flowguard.runtime import checkpoint, concurrently
 from flowguard.schema import (
@@ -142,20 +142,20 @@ def run_signatures(run: RunFolders, split: DataFrame, options: TrainingOptions =
 def run_anomaly_detector(run: RunFolders, split: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> Outcome:
     """Fit the forest, without labels, on the train side of flows split by binary label, and score the test side."""
     train, _ = sides(split)
-    scaler, (attack_ratio,), gappy = concurrently(
-        split.sparkSession,
-        lambda: RobustScaler.fit(train),
-        train.agg(attack_share()).first,
-        lambda: columns_with_gaps(split, FEATURES),
+    scaler, (attack_ratio,) = concurrently(
+        split.sparkSession, partial(RobustScaler.fit, train), train.agg(attack_share()).first
     )
     forest = IsolationForest.fit(train, scaler)
-    log.info("Attack ratio of the train flows: %.4f; columns filled with their median: %s", attack_ratio, gappy)
     if options.contamination is not None:
         forest = forest.with_contamination(train, options.contamination)
 
-    score = forest.score(split, only=F.col("split") == TEST)
-    scored = split.select("flow_id", "binary_label", "split", score.alias("anomaly_score"))
-    flows = checkpoint(scored.withColumn("predicted_label", alarm_label(F.col("anomaly_score"))))
+    def score_test_side(flows: DataFrame) -> DataFrame:
+        score = forest.score(flows, only=F.col("split") == TEST)
+        scored = flows.select("flow_id", "binary_label", "split", score.alias("anomaly_score"))
+        return checkpoint(scored.withColumn("predicted_label", alarm_label(F.col("anomaly_score"))))
+
+    flows, gappy = watch_gaps(split, FEATURES, score_test_side)
+    log.info("Attack ratio of the train flows: %.4f; columns filled with their median: %s", attack_ratio, gappy)
     predictions = _predictions(flows, "binary_label").select("true_label", "predicted_label", "anomaly_score")
     summary, _, _ = concurrently(
         split.sparkSession,
@@ -168,23 +168,23 @@ def run_anomaly_detector(run: RunFolders, split: DataFrame, options: TrainingOpt
 
 def run_classifier(run: RunFolders, split: DataFrame, options: TrainingOptions = DEFAULT_OPTIONS) -> Outcome:
     """Prepare and balance the train side of flows split by label, boost on it, and classify the test side."""
-    train, test = sides(split)
-    preparation, repeats, gappy = concurrently(
-        split.sparkSession,
-        lambda: Preparation.fit(train),
-        lambda: overlap(train, test).first(),
-        lambda: columns_with_gaps(with_hour(split), (*FEATURES, HOUR)),
-    )
+    train, _ = sides(split)
+    preparation, repeats = concurrently(split.sparkSession, partial(Preparation.fit, train), split_overlap(split).first)
     log.info("Test flows that repeat a train flow's features: %s", repeats.asDict())
+
+    def prepare(flows: DataFrame) -> DataFrame:
+        return checkpoint(flows.select("flow_id", "label", "split", preparation.inputs(flows).alias("inputs")))
+
+    prepared, gappy = watch_gaps(with_hour(split), (*FEATURES, HOUR), prepare)
     log.info("Columns filled with their train median: %s", gappy)
 
-    points = preparation.points(train)
+    points = sides(prepared)[0].drop("split")
     if options.balancing == "borderline":
         balanced = oversample_borders(points).balanced()
     else:
         balanced = oversample_and_mark(points).where("kept")
     classifier = BoostedClassifier.fit(balanced, preparation.input_names, options.boosting)
-    predicted = classifier.predict(split, F.when(F.col("split") == TEST, preparation.inputs(split)))
+    predicted = classifier.predict(prepared, F.when(F.col("split") == TEST, F.col("inputs")))
     flows = checkpoint(predicted.select("flow_id", "label", "split", "predicted_label", "confidence"))
     classes = [*classifier.classes.labels, *options.listed_classes]
     summary, *_ = concurrently(

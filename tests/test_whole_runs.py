@@ -7,12 +7,16 @@ import pytest
 
 from flowguard import cli
 from flowguard.detectors.boosting import SHORT_SCHEDULE
+from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.detectors.cascade import Cascade
 from flowguard.plans import metric_warehouse, training
+from flowguard.plans.clock_study import VARIANTS, compare_clock_repair
+from flowguard.plans.end_to_end import RejectedRunError
 from flowguard.plans.rebuild import read_facts
-from flowguard.queries import classifiers
+from flowguard.queries import classifiers, signatures, warehouse
+from flowguard.queries.common import train_flows
 from flowguard.sources.tables import read_table
-from tests.support import flat_rows, read_csv_parts, rows, staged_rows, stopping_at
+from tests.support import flat_rows, macro_f1, read_csv_parts, rows, staged_rows, stopping_at
 
 
 def test_the_classifier_beats_the_rules_and_everything_is_exported(spark, store, small, job_log):
@@ -46,9 +50,51 @@ def test_the_clock_study_trains_both_variants(spark, tiny):
     study = classifiers.retrain_after_clock_repair(spark, tiny).toPandas()
     assert study.variant.tolist() == ["as_recorded", "repaired"]
     assert study.hour_importance.between(0, 1).all()
+    assert study.hour_importance.nunique() == 2
     assert study.accuracy.min() > 0.85
 
 
+def test_the_clock_study_repairs_only_one_variant(spark, store):
+    staged = staged_rows(spark, *({"source_day": "Thursday-Afternoon", "source_port": str(n)} for n in range(9)))
+    compare_clock_repair(store, staged, BoostingSettings(rounds=1, depth=1))
+    hours = {variant: store.read(f"{variant}/clean_flows").first().flow_timestamp.hour for variant in VARIANTS}
+    assert hours == {"as_recorded": 9, "repaired": 21}
+
+
+def test_the_classifier_run_labels_exactly_the_real_test_flows(spark, small):
+    flows = classifiers.run_boosted_classifier(spark, small).toPandas()
+    assert sorted(zip(flows.flow_id, flows.label)) == rows(train_flows(spark, small), "flow_id", "label")
+    train, test = (flows[flows.split == side] for side in ("train", "test"))
+    assert train[["predicted_label", "confidence"]].isna().all(axis=None) and len(train) + len(test) == len(flows)
+    assert test.confidence.between(1 / train.label.nunique(), 1).all() and set(test.predicted_label) <= set(train.label)
+    assert (test.label == test.predicted_label).mean() > 0.95 and macro_f1(test.label, test.predicted_label) > 0.6
+
+
+def test_the_comparison_lists_all_detectors_and_warns_of_labels_that_training_never_saw(spark, store, tiny, job_log):
+    store.write("typed_flows.parquet", read_table(spark, tiny, "typed_flows").where("label <> 'Heartbleed'"))
+    models = classifiers.train_and_compare_detectors(spark, store.root).toPandas().set_index("model")
+    assert set(models.index) == {"XGBoost", "IsolationForest", "Rule-Based Signature Engine"}
+    assert models.accuracy.idxmax() == "XGBoost" and models.labelled_flows.nunique() == 1
+    (warning,) = (record for record in job_log.records if "training never saw" in record.message)
+    assert warning.levelname == "WARNING" and "Heartbleed" in warning.message
+
+
+def test_the_rules_are_tuned_on_the_train_side_and_label_only_the_test_side(spark, small):
+    flows = signatures.run_signature_detector(spark, small).toPandas()
+    assert (flows.predicted_label.notna() == (flows.split == "test")).all()
+    measures = pd.read_parquet(f"{small}/typed_flows.parquet").merge(flows.flow_id[flows.split == "train"])
+    (limits,) = flows.drop(columns=["flow_id", "label", "split", "predicted_label"]).drop_duplicates().to_numpy()
+    expected = [measures.flow_duration.quantile(0.05), measures.flow_packets_s.quantile(0.95)]
+    assert sorted(limits) == pytest.approx(sorted(expected))
+
+
+def test_delivered_files_fill_every_dashboard_table(spark, tiny):
+    counts = dict(rows(warehouse.captures_to_dashboard_tables(spark, tiny), "table_name", "row_count"))
+    assert counts["raw_flows"] >= counts["clean_flows"] >= counts["fact_network_flow"] > 0
+    assert counts["fact_confusion_matrix_multiclass"] == 2 * counts["dim_label"] ** 2
+    assert counts["fact_model_metrics"] == 3 and all(counts[name] for name in counts if name.startswith("fact_"))
+
+
 def test_captures_become_dashboard_tables_and_a_stopped_run_resumes(store, tiny, tmp_path, job_log, capsys):
     captures = tmp_path / "captures"
     captures.mkdir()
@@ -57,6 +103,12 @@ def test_captures_become_dashboard_tables_and_a_stopped_run_resumes(store, tiny,
     command = ["run-all", str(captures), "--store", store.root, "--rounds", "3"]
     with stopping_at(metric_warehouse.MODELS):
         cli.main(command)
+    # A made-up second summary line, which validation rejects.
+    surplus = Path(store.path("exports/run_id=1/xgboost_metrics_summary.csv/part-surplus.csv"))
+    surplus.write_text("Model\nanother\n")
+    with pytest.raises(RejectedRunError, match="metric_file_faults"):
+        cli.main(command)
+    surplus.unlink()
     cli.main(command)
     assert job_log.text.count("Top ten inputs") == 1
     assert "already finished train_detectors" in job_log.text
