@@ -140,6 +140,22 @@ def check_keys(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
 
     One row per key: ``fact_rows``, ``null_rows``, ``orphan_rows``, ``orphan_ids`` and whether it ``holds``.
     """
+    is_orphan = F.col("is_orphan")
+    totals = _key_use(facts, parents).groupBy("key_column").agg(
+        F.sum("count").alias("fact_rows"),
+        F.sum(F.when(F.col("id").isNull(), F.col("count")).otherwise(0)).alias("null_rows"),
+        F.sum(F.when(is_orphan, F.col("count")).otherwise(0)).alias("orphan_rows"),
+        F.sort_array(F.collect_list(F.when(is_orphan, F.col("id")))).alias("orphan_ids"),
+    )
+    return totals.withColumn("holds", F.col("orphan_rows") == 0)
+
+
+def orphan_ids(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The orphans of :func:`check_keys` as rows of ``key_column``, ``id`` and ``count``, however many there are."""
+    return _key_use(facts, parents).where("is_orphan").drop("is_orphan")
+
+
+def _key_use(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     entries = ", ".join(f"struct('{name}' AS key_column, bigint({name}) AS id)" for name in parents)
     used = facts.selectExpr(f"inline(array({entries}))").groupBy("key_column", "id").count()
     unused = local_frame(
@@ -150,14 +166,7 @@ def check_keys(facts: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         for name, ids in parents.items()
     ]
     checked = used.unionByName(unused).join(reduce(DataFrame.unionByName, valid), ["key_column", "id"], "left")
-    is_orphan = F.col("id").isNotNull() & F.col("found").isNull()
-    totals = checked.groupBy("key_column").agg(
-        F.sum("count").alias("fact_rows"),
-        F.sum(F.when(F.col("id").isNull(), F.col("count")).otherwise(0)).alias("null_rows"),
-        F.sum(F.when(is_orphan, F.col("count")).otherwise(0)).alias("orphan_rows"),
-        F.sort_array(F.collect_list(F.when(is_orphan, F.col("id")))).alias("orphan_ids"),
-    )
-    return totals.withColumn("holds", F.col("orphan_rows") == 0)
+    return checked.withColumn("is_orphan", F.col("id").isNotNull() & F.col("found").isNull()).drop("found")
 
 
 def flow_keys(dimensions: Dimensions) -> dict[str, DataFrame]:

@@ -1,6 +1,8 @@
-"""Questions to the file system, asked through Hadoop so that paths mean what they mean to Spark."""
+"""The file system, reached through Hadoop so that paths mean what they mean to Spark."""
 
-from pyspark.sql import SparkSession
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def absolute_path(spark: SparkSession, path: str) -> str:
@@ -15,6 +17,34 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().getParent().getName() for status in file_system.globStatus(markers) or ()]
 
 
+def literal_pattern(path: str) -> str:
+    """A pattern that matches just this path. Spark reads every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+
+
+def publish_partitions(spark: SparkSession, staging: str, table: str) -> None:
+    """Move the files of a staged, partitioned write into a table. A repeat moves those that are left, if any."""
+    file_system, parts = _locate(spark, f"{staging}/*=*/part-*")
+    for status in file_system.globStatus(parts) or ():
+        part = status.getPath()
+        _, target = _locate(spark, f"{table}/{part.getParent().getName()}/{part.getName()}")
+        if not (file_system.mkdirs(target.getParent()) and file_system.rename(part, target)):
+            raise OSError(f"Could not move {part.toString()} into {table}.")
+
+
+def listed_files(frame: DataFrame) -> DataFrame:
+    """The ``path`` of every file behind a frame, empty ones too. The list goes from Spark's index to its tasks."""
+    spark = frame.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(frame._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
 def holds_other_files(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a file, or a folder with anything but the parts, partitions and markers of a Spark write."""
     file_system, location = _locate(spark, path)

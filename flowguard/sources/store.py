@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
-from flowguard.runtime import concurrently, local_frame
+from flowguard.runtime import concurrently, local_frame, measured
 from flowguard.schema import MEASURES
 from flowguard.session import shared_folder
 from flowguard.sources.csv_files import WRITE_OPTIONS
@@ -81,13 +81,23 @@ class TableStore:
         """Make ``frame`` the whole content of one partition, also if it has no rows. Safe to repeat."""
         return self.write(f"{name}/{column}={value:d}", frame.drop(column), partition_by)
 
+    def swap_partitions(self, name: str, column: str, frame: DataFrame) -> int:
+        """Replace the partitions in which ``frame`` has rows, and return the number of rows.
+
+        Spark writes to a staging folder and swaps it in only when all tasks have ended well,
+        so a failure leaves the old rows as they were.
+        """
+        writer = partial(_parquet_writer, partition_by=[column], overwrite="dynamic")
+        path = self.replaceable_path(name)
+        return measured(frame, lambda rows: writer(rows).parquet(path, mode="overwrite"))[1]["rows"]
+
     def export_csv(self, name: str, frame: DataFrame, header: bool = True) -> str:
         """Replace a folder of CSV part files and return its path."""
         frame.write.options(**WRITE_OPTIONS).csv(self.replaceable_path(name), mode="overwrite", header=header)
         return self.path(name)
 
 
-def _parquet_writer(frame: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _parquet_writer(frame: DataFrame, partition_by: Sequence[str], overwrite: str = "static") -> DataFrameWriter:
     # Building dictionaries of the measures takes nearly half of a write's time and saves under a tenth of its size.
     options = {f"parquet.enable.dictionary#{name}": False for name in set(MEASURES).intersection(frame.columns)}
-    return frame.write.options(partitionOverwriteMode="static", **options).partitionBy(*partition_by)
+    return frame.write.options(partitionOverwriteMode=overwrite, **options).partitionBy(*partition_by)

@@ -1,20 +1,25 @@
 """Keeping staging, the deduplicated flows and the fact table current as data arrives."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flowguard.operators import cleaning, star
 from flowguard.plans.ingest import load_deliveries
-from flowguard.plans.rebuild import FACT_TABLE, read_facts
+from flowguard.plans.rebuild import FACT_TABLE
 from flowguard.runtime import checkpoint, concurrently, join_null_safe
 from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES
+from flowguard.sources.paths import matching_paths
 from flowguard.sources.store import TableStore
-from flowguard.streaming.sinks import BATCH_COLUMN, start, write_batch
+from flowguard.streaming.sinks import BATCH_COLUMN, append_batch, start, write_batch
 
 UNIQUE_FLOWS = "unique_flows"
+FLOW_KEYS = "unique_flow_keys"
 FACT_QUARANTINE = "fact_quarantine"
 
+BATCHES_PER_COMPACTION = 50
 _MOST_PRUNED_DATES = 1_000
 
 
@@ -27,63 +32,71 @@ def start_capture_load(deliveries: DataFrame, store: TableStore, every: str | No
 def start_deduplication(staged: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append each flow once, typed and repaired, however late its copies arrive.
 
-    Stream state would have to hold every key forever. The written table is the memory instead:
-    a flow's time is part of its key, so a batch reads just the keys of the dates that it touches.
+    Stream state would have to hold every key forever. A table of keys is the memory instead: a flow's time
+    is part of its key, so a batch reads just the dates that it touches. Now and then their files are compacted.
     """
 
     def append_new(batch: DataFrame, batch_id: int) -> None:
         flows = cleaning.unique_flows(batch).drop("copies").withColumn("flow_date", F.to_date("flow_timestamp"))
         if batch_id:
+            if batch_id % BATCHES_PER_COMPACTION == 0:
+                _compact_keys(store, batch_id)
             flows = checkpoint(flows)
             flows = join_null_safe(flows, _earlier_keys(store, flows, batch_id), cleaning.FLOW_KEY, "left_anti")
-        write_batch(store, UNIQUE_FLOWS, batch_id, flows, partition_by=["flow_date"])
+        written = write_batch(store, UNIQUE_FLOWS, batch_id, flows, partition_by=["flow_date"])
+        keys = _keys_of(written.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint")))
+        store.append(FLOW_KEYS, keys, partition_by=["key_date"])
 
     return start(staged.writeStream.foreachBatch(append_new), store, "deduplication", every)
 
 
 def read_unique_flows(store: TableStore) -> DataFrame:
     """What :func:`start_deduplication` has written so far."""
-    fields = ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in (*CAPTURE_FIELDS, "source_day"))
+    fields = _typed((*CAPTURE_FIELDS, "source_day"))
     return store.read(UNIQUE_FLOWS, f"record_id bigint, {fields}, {BATCH_COLUMN} bigint, flow_date date")
 
 
-def deduplicate_within(staged: DataFrame, delay: str) -> DataFrame:
-    """A stream of flows without the copies that arrive within ``delay``, for feeds that are known to be punctual.
-
-    Its state is bounded, but Spark drops flows that come later than that.
-    """
-    timed = cleaning.type_and_repair(staged).withColumn("event_time", F.col("flow_timestamp").cast("timestamp"))
-    unique = timed.withWatermark("event_time", delay).dropDuplicates([*cleaning.FLOW_KEY, "event_time"])
-    return unique.drop("event_time")
-
-
 def start_fact_load(
     flows: DataFrame, dimensions: star.Dimensions, store: TableStore, id_column: str, every: str | None = None
 ) -> StreamingQuery:
     """Append the flows that find all their members to the fact table, and the others to a quarantine."""
     store.prepare_append(FACT_TABLE, star.fact_schema(id_column), partition_by=["day_id"])
-    just_started = True
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        nonlocal just_started
-        facts = star.to_facts(batch, id_column)
-        if just_started:
-            # Only the first batch after a start can be a replay, some of whose facts were written before.
-            facts = facts.join(read_facts(store, id_column), id_column, "left_anti")
         concurrently(
             store.spark,
-            lambda: store.append(FACT_TABLE, facts, partition_by=["day_id"]),
+            lambda: append_batch(store, "fact_load", FACT_TABLE, batch_id, star.to_facts(batch, id_column), "day_id"),
             lambda: write_batch(store, FACT_QUARANTINE, batch_id, batch.where(~star.has_all_ids())),
         )
-        just_started = False
 
     return start(star.look_up_ids(flows, dimensions).writeStream.foreachBatch(append), store, "fact_load", every)
 
 
 def _earlier_keys(store: TableStore, flows: DataFrame, batch_id: int) -> DataFrame:
+    """The keys that earlier batches wrote on the dates of ``flows``. Only those dates' folders are listed."""
+    dates = [date for (date,) in flows.select(_key_date()).distinct().take(_MOST_PRUNED_DATES + 1)]
+    pattern = "*" if len(dates) > _MOST_PRUNED_DATES else f"{{{','.join(dates)}}}"
+    folders = matching_paths(store.spark, store.path(f"{FLOW_KEYS}/key_date={pattern}"))
+    keys = store.spark.read.schema(f"{_typed(cleaning.FLOW_KEY)}, {BATCH_COLUMN} bigint").parquet(*folders)
+    return keys.where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+
+
+def _compact_keys(store: TableStore, batch_id: int) -> None:
+    """Rewrite the keys of the dates that recent batches touched. They come from the flows, so a replay is safe."""
     earlier = read_unique_flows(store).where(F.col(BATCH_COLUMN) < batch_id)
-    dates = [date for (date,) in flows.select("flow_date").distinct().take(_MOST_PRUNED_DATES + 1)]
-    if len(dates) <= _MOST_PRUNED_DATES:
-        undated = F.col("flow_date").isNull() & F.lit(None in dates)
-        earlier = earlier.where(F.col("flow_date").isin([date for date in dates if date]) | undated)
-    return earlier.select(*cleaning.FLOW_KEY)
+    recent = earlier.where(F.col(BATCH_COLUMN) >= batch_id - BATCHES_PER_COMPACTION).select(_key_date()).distinct()
+    dates = [date for (date,) in recent.take(_MOST_PRUNED_DATES + 1)]
+    touched = earlier if len(dates) > _MOST_PRUNED_DATES else earlier.where(_key_date().isin(dates))
+    store.swap_partitions(FLOW_KEYS, "key_date", _keys_of(touched))
+
+
+def _keys_of(flows: DataFrame) -> DataFrame:
+    return flows.select(*cleaning.FLOW_KEY, BATCH_COLUMN, _key_date().alias("key_date")).hint("rebalance", "key_date")
+
+
+def _key_date() -> Column:
+    return F.coalesce(F.col("flow_date").cast("string"), F.lit("none"))
+
+
+def _typed(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} {COLUMN_TYPES.get(name, 'string')}" for name in names)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flowguard.operators.ranking import first_rows
+from flowguard.sources.paths import publish_partitions
 from flowguard.sources.store import TableStore
 
 BATCH_COLUMN = "batch_id"
@@ -20,7 +21,7 @@ def start(writer: DataStreamWriter, store: TableStore, name: str, every: str | N
     It polls at the interval ``every``, such as '30 seconds'; without one it stops once it has caught up.
     """
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", store.path(f"stream_progress/{name}")).start()
+    return timed.option("checkpointLocation", _progress(store, name).root).start()
 
 
 def write_batch(
@@ -30,6 +31,22 @@ def write_batch(
     return store.replace_partition(table, BATCH_COLUMN, batch_id, rows, partition_by)
 
 
+def append_batch(store: TableStore, stream: str, table: str, batch_id: int, rows: DataFrame, partition_by: str) -> None:
+    """Add a batch exactly once to a partitioned table that other jobs write too, without reading that table.
+
+    The batch is staged with the stream's progress, and its files are then moved into the table.
+    A replay finds the staging finished, and moves only the files that are still there.
+    """
+    staging, name = _progress(store, stream).child(table), f"{BATCH_COLUMN}={batch_id:d}"
+    if not staging.has(name):
+        staging.write(name, rows, [partition_by])
+    publish_partitions(store.spark, staging.path(name), store.path(table))
+
+
+def _progress(store: TableStore, stream: str) -> TableStore:
+    return store.child(f"stream_progress/{stream}")
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table in which each batch replaces the rows of the keys that it brings.

@@ -8,13 +8,13 @@ import pytest
 
 from flowguard.operators import cleaning, evaluation
 from flowguard.plans.ingest import LOAD_LOG, read_loaded
-from flowguard.plans.rebuild import FACT_TABLE
+from flowguard.plans.rebuild import FACT_TABLE, write_facts
 from flowguard.queries import streams, streams_sql
 from flowguard.queries.cleaning_sql import DEDUPLICATE_FLOWS, LOAD_CAPTURE_FILES
 from flowguard.queries.common import stored_dimensions
 from flowguard.sources.tables import read_table, stream_table
 from flowguard.streaming import detection, ingest, sinks
-from tests.support import assert_same_rows, rows, run_sql, staged_rows, stopping_at
+from tests.support import assert_same_rows, flat_rows, rows, run_sql, stopping_at
 
 
 @pytest.fixture
@@ -46,10 +46,14 @@ def test_capture_files_are_staged_once(store, small, replay):
     assert len(ids) == len(set(ids)) == run_sql(small, LOAD_CAPTURE_FILES).num_rows
 
 
-def test_copies_are_recognised_across_batches(spark, store, small, replay):
+@pytest.mark.parametrize("batches_per_compaction", [1, 50])
+def test_copies_are_recognised_across_batches(spark, store, small, replay, monkeypatch, batches_per_compaction):
+    monkeypatch.setattr(ingest, "BATCHES_PER_COMPACTION", batches_per_compaction)
     replay("raw_flows", lambda staged: ingest.start_deduplication(staged, store), ingest.UNIQUE_FLOWS)
     flows = rows(ingest.read_unique_flows(store), *cleaning.FLOW_KEY)
     assert flows == rows(cleaning.screen_flows(read_table(spark, small, "raw_flows")), *cleaning.FLOW_KEY)
+    files = [len(list(date.glob("*.parquet"))) for date in Path(store.path(ingest.FLOW_KEYS)).glob("key_date=*")]
+    assert max(files) == min(batches_per_compaction + 1, 3)
 
 
 def test_one_batch_keeps_the_first_record_of_each_flow(spark, small):
@@ -58,15 +62,6 @@ def test_one_batch_keeps_the_first_record_of_each_flow(spark, small):
     assert_same_rows(flows.select(columns).toArrow(), run_sql(small, DEDUPLICATE_FLOWS).select(columns))
 
 
-def test_watermarked_deduplication_drops_punctual_copies(spark, store):
-    staged = store.write("staged", staged_rows(spark, {}, {}, {"label": "Bot"}, *[{"flow_timestamp": None}] * 2))
-    unique = ingest.deduplicate_within(spark.readStream.schema(staged.schema).parquet(store.path("staged")), "1 day")
-    sinks.start(
-        unique.writeStream.format("parquet").option("path", store.path("unique")), store, "test", None
-    ).awaitTermination()
-    assert store.read("unique").count() == 3
-
-
 def test_each_flow_becomes_a_fact_or_is_quarantined_once(spark, store, small, replay):
     dimensions = stored_dimensions(spark, small)
     replay(
@@ -77,6 +72,16 @@ def test_each_flow_becomes_a_fact_or_is_quarantined_once(spark, store, small, re
         assert [flow_id for (flow_id,) in rows(store.read(table), "flow_id")] == expected[place]
 
 
+def test_a_flow_gets_its_fact_in_any_batch_even_if_its_id_is_stored(spark, store, small, tmp_path):
+    dimensions, flows = stored_dimensions(spark, small), flat_rows(spark, {})
+    write_facts(store, flows, dimensions, "flow_id")
+    for stored_facts in (2, 3):
+        flows.write.parquet(str(tmp_path / "arriving.parquet"), mode="append")
+        arriving = stream_table(spark, str(tmp_path), "arriving")
+        ingest.start_fact_load(arriving, dimensions, store, "flow_id").awaitTermination()
+        assert store.read(FACT_TABLE).count() == stored_facts
+
+
 def test_late_alerts_count_once_in_their_own_hour(store, small, replay):
     replay("upload_flows", lambda flows: detection.start_alert_counts(flows, store), detection.ALERT_COUNTS)
     assert_same_rows(

@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowguard.operators import cleaning, star
 from flowguard.plans import maintenance, rebuild
@@ -57,9 +58,14 @@ def test_valid_and_rejected_flows_are_stored_apart(spark, store, job_log):
 def test_checks_find_repeated_ids_and_orphans(store, live):
     facts = rebuild.read_facts(store, "flow_id")
     with pytest.raises(rebuild.IntegrityError, match="more than once in the day"):
-        rebuild.check_warehouse(facts, {**live, star.DAY: live[star.DAY].union(live[star.DAY])})
+        rebuild.check_warehouse(store, facts, {**live, star.DAY: live[star.DAY].union(live[star.DAY])})
     with pytest.raises(rebuild.IntegrityError, match="'day_id': 1"):
-        rebuild.check_warehouse(facts, {**live, star.DAY: live[star.DAY].where("day_id = 1")})
+        rebuild.check_warehouse(store, facts, {**live, star.DAY: live[star.DAY].where("day_id = 1")})
+
+
+def test_orphans_are_also_listed_as_rows(store, live):
+    keys = star.flow_keys({**live, star.DAY: live[star.DAY].where("day_id = 1")})
+    assert rows(star.orphan_ids(rebuild.read_facts(store, "flow_id"), keys)) == [("day_id", 2, 1)]
 
 
 def test_upserts_keep_ids_and_can_be_repeated(spark, store, live):
@@ -105,6 +111,14 @@ def test_reloading_replaces_one_session_only(spark, store, live):
         assert rows(facts, "flow_id") == [(flow_id,) for flow_id in expected]
 
 
+def test_a_reload_that_fails_in_a_task_leaves_the_old_facts(spark, store, live):
+    delivery = store.write("delivery", flat_rows(spark, {"flow_id": 7}, {"flow_id": 8}))
+    broken = delivery.withColumn("flow_duration", F.expr("if(flow_id = 8, raise_error('unreadable'), 1D)"))
+    with pytest.raises(Exception, match="unreadable"):
+        maintenance.reload_day(store, broken, live, "Monday", "flow_id")
+    assert rows(rebuild.read_facts(store, "flow_id"), "flow_id") == [(1,), (2,)]
+
+
 def test_the_extract_loses_nothing(spark, store):
     # Awkward texts, made up for the test.
     texts = [" a, b ", 'say "hi"', '"', "back\\", "two\nlines", "cr\ronly", "cr\r\nlf", "\t", "#ü要", "null", "NaN"]
