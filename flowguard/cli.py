@@ -13,9 +13,9 @@ from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.operators.split import with_split
 from flowguard.plans import end_to_end, ingest, maintenance, metric_warehouse, rebuild, scoring, training
 from flowguard.session import build_session
-from flowguard.sources.csv_files import stream_uploads
 from flowguard.sources.metric_exports import read_export_folder
 from flowguard.sources.store import TableStore
+from flowguard.sources.uploads import stream_uploads
 from flowguard.streaming import detection
 from flowguard.streaming import ingest as streaming_ingest
 
@@ -89,6 +89,9 @@ def run_all(store: TableStore, args: Arguments) -> DataFrame:
 def stream(store: TableStore, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in a folder."""
     spark, models = store.spark, training.RunFolders.within(store, args.run_id).models
+    if args.csv and args.job == "score":
+        detection.start_upload_scoring(args.folder, models, store, every=args.every).awaitTermination()
+        return
     if args.csv:
         source = stream_uploads(spark, args.folder)
     else:
@@ -152,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--contamination", type=float, help="the share of train flows that the anomaly detector should flag")
 
     option = add(score)
-    option("upload", help="a CSV file, or a folder of CSV files with the same header")
+    option("upload", help="a CSV file, or a folder of CSV files, each with its own header")
     option("reports", help="the folder for the reports")
     option("--tuned-rules", action="store_true", help="use the run's tuned rule thresholds instead of the defaults")
 
@@ -163,7 +166,7 @@ def build_parser() -> argparse.ArgumentParser:
     option = add(stream)
     option("job", choices=("captures", "deduplicate", "facts", "alerts", "score", "metrics"))
     option("folder", help="a folder of Parquet files; it must hold one already, which gives the schema")
-    option("--csv", action="store_true", help="the files are CSV uploads")
+    option("--csv", action="store_true", help="the files are CSV; to be scored, each may have its own header")
     option("--every", help="keep polling at this interval, such as '30 seconds' (default: stop when caught up)")
     return parser
 

@@ -7,12 +7,14 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.detectors.boosting import SHORT_SCHEDULE, BoostedClassifier
+from flowguard.detectors.boosting import FULL_SCHEDULE, BoostedClassifier
 from flowguard.detectors.boosting_steps import BoostingSettings
 from flowguard.detectors.isolation_forest import IsolationForest
 from flowguard.detectors.signatures import DEFAULT_THRESHOLDS, Thresholds, first_match, rule_conditions, rule_label
+from flowguard.functions.parsing import unique_name
+from flowguard.operators import balancing
 from flowguard.operators.preparation import Preparation
-from flowguard.runtime import concurrently
+from flowguard.runtime import checkpoint, concurrently
 from flowguard.schema import BENIGN
 from flowguard.sources.store import TableStore
 
@@ -35,34 +37,40 @@ class Cascade:
             raise ValueError("The classifier was trained on other inputs than this preparation gives.")
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: BoostingSettings = SHORT_SCHEDULE) -> Self:
-        """Fit the preparation and both models on labelled flows."""
+    def fit(cls, train: DataFrame, settings: BoostingSettings = FULL_SCHEDULE) -> Self:
+        """Fit the preparation and both models on labelled flows, balancing the classes as a training run does."""
         preparation = Preparation.fit(train)
-        models = concurrently(
-            train.sparkSession,
-            lambda: IsolationForest.fit(train, preparation.scaler),
-            lambda: BoostedClassifier.fit(preparation.points(train), preparation.input_names, settings),
-        )
-        return cls(preparation, *models)
+
+        def fit_classifier() -> BoostedClassifier:
+            points = checkpoint(preparation.points(train))
+            balanced = balancing.oversample(points, balancing.choose_targets(points)).balanced()
+            return BoostedClassifier.fit(balanced, preparation.input_names, settings)
+
+        fit_forest = partial(IsolationForest.fit, train, preparation.scaler)
+        return cls(preparation, *concurrently(train.sparkSession, fit_forest, fit_classifier))
 
     def score(self, flows: DataFrame, limits: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
         """Add :data:`VERDICT_COLUMNS` to a batch or a stream, row by row and without a shuffle.
 
         A matching signature settles a flow as that attack. The anomaly screen settles the ordinary
         ones among the rest as benign, and the classifier names what remains, possibly as benign too.
+        An input column with the name of a verdict column is kept as ``input_<name>``.
         """
+        for name in [name for name in flows.columns if name.lower() in VERDICT_COLUMNS]:
+            flows = flows.withColumnRenamed(name, unique_name(f"input_{name}", flows.columns))
+        chances = unique_name("probabilities", flows.columns)
         rule, score = F.col("rule_prediction"), F.col("anomaly_score")
         inputs = self.preparation.inputs(flows, upload=True)
         scored = (
             flows.withColumn("rule_prediction", rule_label(first_match(rule_conditions(flows.columns, limits))))
             .withColumn("anomaly_score", self.forest.score(flows, only=rule == BENIGN))
-            .withColumn("_probabilities", self.classifier.probabilities(F.when(score > 0, inputs)))
+            .withColumn(chances, self.classifier.probabilities(F.when(score > 0, inputs)))
         )
         verdicts = {
             "stage": F.when(rule != BENIGN, RULES_STAGE).when(score > 0, CLASSIFIER_STAGE).otherwise(SCREEN_STAGE),
-            "final_prediction": F.coalesce(self.classifier.most_probable(F.col("_probabilities")), rule),
+            "final_prediction": F.coalesce(self.classifier.most_probable(F.col(chances)), rule),
         }
-        return scored.withColumns(verdicts).drop("_probabilities")
+        return scored.withColumns(verdicts).drop(chances)
 
     def save(self, store: TableStore) -> None:
         parts = (self.preparation, self.forest, self.classifier)

@@ -6,6 +6,9 @@ Each conversion therefore checks the characters first and leaves grammar and ran
 
 from collections.abc import Sequence
 
+from collections.abc import Iterable
+from itertools import chain, count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,3 +77,10 @@ def column_name(heading: Column) -> Column:
 def quoted(name: str) -> str:
     """A column name from outside, made safe to select even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unique_name(name: str, taken: Iterable[str]) -> str:
+    """``name``, numbered from 2 if it is taken. Like Spark, this ignores case."""
+    lowered = {other.lower() for other in taken}
+    candidates = chain([name], (f"{name}_{number}" for number in count(2)))
+    return next(candidate for candidate in candidates if candidate.lower() not in lowered)

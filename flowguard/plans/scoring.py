@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from flowguard.detectors.cascade import VERDICT_COLUMNS, Cascade, upload_summary
 from flowguard.detectors.signatures import DEFAULT_THRESHOLDS, Thresholds
 from flowguard.functions.parsing import quoted
-from flowguard.sources.csv_files import read_uploads
 from flowguard.sources.store import TableStore
+from flowguard.sources.uploads import read_uploads
 
 REPORT_FILE = "verdict_report.csv"
 PREVIEW_ROWS = 1_000
 
 
 def score_csv(path: str, models: TableStore, reports: TableStore, tuned_rules: bool = False) -> DataFrame:
-    """Score a CSV file, or a folder of them, write all reports and return the preview."""
-    uploads = read_uploads(models.spark, path)
-    if "upload_id" not in uploads.columns:
-        uploads = uploads.withColumn("upload_id", F.substring_index(F.input_file_name(), "/", -1))
-    verdicts = score_flows(uploads, models, reports, tuned_rules)
+    """Score a CSV file, or a folder of them with any headers, write all reports and return the preview."""
+    verdicts = score_flows(read_uploads(models.spark, path), models, reports, tuned_rules)
     write_dashboard(reports, verdicts)
     return preview(verdicts)
 

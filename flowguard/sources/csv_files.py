@@ -1,14 +1,8 @@
-"""Quoted CSV as exchanged with people and other tools: extracts going out, uploads coming in."""
+"""Quoted CSV as exchanged with people and other tools."""
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flowguard.functions.parsing import parse_day_first
-from flowguard.schema import CAPTURE_FIELDS, COLUMN_TYPES, PORTS
-
 # RFC 4180 quoting, white space kept, times to the microsecond.
 _DIALECT = {
     "escape": '"',
@@ -18,48 +12,9 @@ _DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
 }
 WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "lineSep": "\n"}
-_READ_OPTIONS = {**_DIALECT, "header": True, "multiLine": True}
+READ_OPTIONS = {**_DIALECT, "header": True, "multiLine": True}
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back a CSV export. A header or value that does not fit ``schema`` fails the read."""
-    return spark.read.options(**_READ_OPTIONS).csv(path, schema, mode="FAILFAST", enforceSchema=False)
-
-
-def read_uploads(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """Read flows sent in for scoring, with whatever columns their header names.
-
-    Files without line breaks inside quotes can be split between tasks; say so for very large ones.
-    """
-    reader = spark.read.options(**_READ_OPTIONS)
-    return _typed_uploads(reader.csv(path, multiLine=quoted_line_breaks, enforceSchema=False))
-
-
-def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch a folder for uploads. It must hold one already, whose header all later ones share."""
-    schema = spark.read.options(**_READ_OPTIONS).csv(folder).schema
-    return _typed_uploads(spark.readStream.options(**_READ_OPTIONS).csv(folder, schema, enforceSchema=False))
-
-
-def _typed_uploads(text: DataFrame) -> DataFrame:
-    """Name and type the flow columns. All other columns stay as they were sent."""
-    named = text.toDF(*map(_flow_column, text.columns))
-    return named.withColumns({name: _upload_value(name) for name in named.columns if name in COLUMN_TYPES})
-
-
-def _flow_column(heading: str) -> str:
-    name = re.sub("[^a-z0-9]+", "_", heading.lower()).strip("_")
-    if name == "timestamp":
-        return "flow_timestamp"
-    return name if name in (*CAPTURE_FIELDS, "port_group", "hour_of_day") else heading
-
-
-def _upload_value(name: str) -> Column:
-    """Uploads come from all kinds of tools, so they are read more leniently than staging.
-
-    A port may be written '80.0' and a time year first. NaN and the infinities stay: the rules give them a meaning.
-    """
-    if name == "flow_timestamp":
-        return F.coalesce(parse_day_first(name), F.col(name).try_cast(COLUMN_TYPES[name]))
-    number = F.col(name).try_cast("double")
-    return F.when(number == F.rint(number), number.try_cast("int")) if name in PORTS else number
+    return spark.read.options(**READ_OPTIONS).csv(path, schema, mode="FAILFAST", enforceSchema=False)

@@ -8,15 +8,19 @@ from flowguard.detectors.cascade import Cascade
 from flowguard.detectors.signatures import DEFAULT_THRESHOLDS, Thresholds, apply_rules
 from flowguard.operators import evaluation
 from flowguard.schema import BENIGN
+from flowguard.sources.paths import literal_pattern
 from flowguard.sources.store import TableStore
-from flowguard.streaming.sinks import UpsertTable, start
+from flowguard.sources.uploads import MOST_HEADERS, read_uploads
+from flowguard.streaming.sinks import UpsertTable, start, write_batch
 
 ALERT_COUNTS = "alert_counts"
 VERDICTS = "streamed_verdicts"
+UPLOAD_VERDICTS = "upload_verdicts"
 CONFUSION_COUNTS = "confusion_counts"
 MODEL_METRICS = "model_metrics"
 
 _TEST = ["run_id", "detector"]
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def start_alert_counts(
@@ -45,6 +49,26 @@ def start_cascade_scoring(
     return start(writer, reports, "cascade_scoring", every)
 
 
+def start_upload_scoring(
+    inbox: str, models: TableStore, reports: TableStore, every: str | None = None
+) -> StreamingQuery:
+    """Score each CSV file that arrives in a folder exactly once, by its own header. The folder may start empty."""
+    spark, cascade = reports.spark, Cascade.load(models)
+
+    def score(files: DataFrame, batch_id: int) -> None:
+        # Spark lists a batch's files twice if the name of any of them looks like a pattern.
+        if paths := sorted({literal_pattern(path) for (path,) in files.collect()}):
+            write_batch(reports, UPLOAD_VERDICTS, batch_id, cascade.score(read_uploads(spark, paths)))
+
+    listing = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).option("maxFilesPerTrigger", MOST_HEADERS)
+    return start(listing.load(inbox).select("path").writeStream.foreachBatch(score), reports, "upload_scoring", every)
+
+
+def read_upload_verdicts(reports: TableStore) -> DataFrame:
+    """What :func:`start_upload_scoring` has written so far, with the columns of all uploads."""
+    return reports.spark.read.parquet(reports.path(UPLOAD_VERDICTS), mergeSchema=True)
+
+
 def start_model_metrics(predictions: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Upsert the confusion cells that each batch changes, and the metrics of the tests that they belong to."""
 

@@ -1,5 +1,6 @@
 """Scoring uploads with the cascade, in batch and as a stream. The uploaded files are made up for the tests."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,11 +14,13 @@ from flowguard.queries import cascade
 from flowguard.queries.common import train_flows
 from flowguard.queries.signatures_sql import SIGNATURE_VERDICTS
 from flowguard.sources.artifacts import MissingArtifactError
-from flowguard.sources.csv_files import read_export, read_uploads, stream_uploads
+from flowguard.sources.csv_files import read_export
+from flowguard.sources.paths import literal_pattern
 from flowguard.sources.store import TableStore
 from flowguard.sources.tables import read_table
-from flowguard.streaming.detection import VERDICTS, start_cascade_scoring
-from tests.support import physical_plan, rows, run_sql
+from flowguard.sources.uploads import read_uploads, stream_uploads
+from flowguard.streaming.detection import VERDICTS, read_upload_verdicts, start_cascade_scoring, start_upload_scoring
+from tests.support import physical_plan, read_csv_parts, rows, run_sql
 
 UPLOAD = (
     "ticket.no, Destination Port,Protocol, Timestamp, Flow Duration,Flow Bytes/s,note\r\n"
@@ -116,6 +119,46 @@ def test_dropped_files_are_scored_once_across_restarts(spark, store, models, tmp
     assert store.read(VERDICTS).count() == 6
 
 
+def test_files_with_different_headers_get_the_same_verdicts_alone_together_and_streamed(spark, store, models, tmp_path):
+    inbox, cascade = tmp_path / "inbox", Cascade.load(models)
+    inbox.mkdir()
+    start_upload_scoring(str(inbox), models, store).awaitTermination()
+    files = {
+        "first [1] + 5%.csv": UPLOAD,
+        "second.csv": "\nNote,hour_of_day,Total Fwd Packets,flow_bytes_s\nx,23,9000,5\ny,,1,5\n",
+        "blank.csv": "",
+        "third.csv": "\N{BYTE ORDER MARK}idle_max,flow_duration,upload_id\n9e9,700,batch 7\n",
+    }
+    compared, alone = ["upload_id", *VERDICT_COLUMNS], []
+    for name, text in files.items():
+        (inbox / name).write_bytes(text.encode())
+        alone += rows(cascade.score(read_uploads(spark, literal_pattern(str(inbox / name)))), *compared)
+        if not name.startswith("first"):
+            start_upload_scoring(str(inbox), models, store).awaitTermination()
+
+    together, streamed = cascade.score(read_uploads(spark, str(inbox))), read_upload_verdicts(store)
+    assert Counter(rows(together, *compared)) == Counter(rows(streamed, *compared)) == Counter(alone)
+    assert Counter(row[0] for row in alone) == {"first [1] + 5%.csv": 3, "second.csv": 2, "batch 7": 1}
+    assert rows(together.where("note = 'x'"), "`ticket.no`", "flow_duration") == [(None, 0.0)]
+
+
+def test_repeated_and_colliding_headings_lose_nothing(store, models, tmp_path, job_log):
+    header = " Fwd Header Length,Stage,, Fwd Header Length,anomaly_score,input_stage,probabilities"
+    (tmp_path / "upload.csv").write_text(f"{header}\n40,a,b,41,c,d,e\n")
+    (row,) = scoring.score_csv(str(tmp_path / "upload.csv"), models, store).collect()
+    assert row[4:] == (40.0, "a", "b", "41", "c", "d", "e", "upload.csv")
+    assert (row.fwd_header_length, row.input_Stage_2, row.stage) == (40.0, "a", "Rule-Based")
+    assert "count as 0: ['source_port'," in job_log.text and "'fwd_header_length'" not in job_log.text
+
+
+@pytest.mark.parametrize("note", ["plain", '"two\nlines"'])
+def test_a_long_upload_is_scored_by_several_tasks_and_only_its_preview_is_cut(store, models, tmp_path, note):
+    (tmp_path / "long.csv").write_text("flow_duration,note\n" + "".join(f"{n},{note}\n" for n in range(1_500)))
+    assert scoring.score_csv(str(tmp_path / "long.csv"), models, store).count() == 1_000
+    assert sorted(read_csv_parts(store.path(scoring.REPORT_FILE)).flow_duration) == list(range(1_500))
+    assert len(store.read("verdicts").inputFiles()) > 1
+
+
 def test_missing_and_mismatched_models_are_refused(store, models):
     loaded = Cascade.load(models)
     with pytest.raises(ValueError, match="other inputs"):
