@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.flows import capture_day
 from flowguard.functions.parsing import column_name
-from flowguard.runtime import checkpoint, spread
+from flowguard.runtime import checkpoint, join_null_safe, lookup_table
 from flowguard.schema import CAPTURE_FIELDS
 from flowguard.sources.store import TableStore
 from flowguard.sources.text_files import TextFolder, lines_of_texts
@@ -25,10 +25,12 @@ def land_deliveries(deliveries: DataFrame, store: TableStore, name: str = "landi
     A file delivered twice lands once. Not every name is a valid path, so each file goes into a
     subfolder named by a hash, and a manifest keeps its real name and session.
     """
-    files = deliveries.dropDuplicates(["source_file"]).withColumn("delivery", F.sha2("source_file", 256))
-    files = checkpoint(files)
-    spread(files).select("delivery", "csv_text").write.partitionBy("delivery").text(store.path(name))
-    store.child(name).write(_MANIFEST, files.select("delivery", "source_file", "source_day"))
+    files, delivery = _one_version_each(deliveries).dropDuplicates(["source_file"]), F.sha2("source_file", 256)
+    # The writer ends each text with an LF, which would turn a CR at its end into a line ending.
+    text = F.expr(r"if(endswith(csv_text, '\r'), csv_text || '\r', csv_text)").alias("text")
+    files.select(delivery.alias("delivery"), text).write.partitionBy("delivery").text(store.path(name))
+    tags = deliveries.groupBy("source_file").agg(F.min("source_day").alias("source_day"))
+    store.child(name).write(_MANIFEST, tags.withColumn("delivery", delivery))
     return store.path(name)
 
 
@@ -49,5 +51,13 @@ def read_captures(spark: SparkSession, folder: str, skip: DataFrame) -> DataFram
 
 def read_deliveries(deliveries: DataFrame, skip: DataFrame) -> DataFrame:
     """The same lines from files that came as rows; a file delivered twice is read once."""
-    files = deliveries.select("source_file", "source_day", "csv_text").dropDuplicates(["source_file"])
-    return lines_of_texts(checkpoint(files.join(skip, "source_file", "left_anti")), is_capture_header)
+    new = _one_version_each(deliveries.join(skip, "source_file", "left_anti"))
+    return lines_of_texts(new, is_capture_header, drop_copies=True)
+
+
+def _one_version_each(deliveries: DataFrame) -> DataFrame:
+    """For each file name, only the rows that equal one of them, which is the same however often this is computed."""
+    version = F.struct(F.col("source_day").isNull(), "source_day", F.xxhash64("csv_text"))
+    files = deliveries.select("source_file", "source_day", "csv_text", version.alias("version"))
+    chosen = lookup_table(files.groupBy("source_file").agg(F.min("version").alias("version")))
+    return join_null_safe(files, chosen, ["source_file", "version"], "left_semi").drop("version")

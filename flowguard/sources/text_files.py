@@ -12,100 +12,122 @@ Both readers here give one row per line, with the columns:
 """
 
 from collections.abc import Callable
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flowguard.runtime import checkpoint, local_frame, lookup_table, spread
-from flowguard.sources.paths import absolute_path
+from flowguard.runtime import lookup_table
+from flowguard.sources.paths import absolute_path, listed_files
 
-# If any text is longer than this, the texts are cut into pieces of so many lines.
-LONG_TEXT_BYTES = 2_000_000
 PIECE_LINES = 2_000
 
 DescribeHeader = Callable[[Column], Column]
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-def lines_of_texts(files: DataFrame, describe_header: DescribeHeader) -> DataFrame:
-    """Split files that are held as rows, in a ``csv_text`` column. Their other columns are kept."""
+
+def lines_of_texts(files: DataFrame, describe_header: DescribeHeader, drop_copies: bool = False) -> DataFrame:
+    """Split files that are held as rows, in a ``csv_text`` column. Their other columns are kept.
+
+    One task has to read a row, but it deals the lines out in pieces, so that a long file is shared.
+    With ``drop_copies``, files that are equal in all columns are read once.
+    """
     tags = [name for name in files.columns if name != "csv_text"]
-    has_long_file = not files.where(F.octet_length("csv_text") > LONG_TEXT_BYTES).isEmpty()
-    all_lines = F.split(F.replace("csv_text", F.lit("\r\n"), F.lit("\n")), "\n")
-    split = spread(files).select(*tags, all_lines.alias("lines"))
-    pieces = split.withColumn("header_line", F.get(F.array_remove("lines", ""), 0)).select(
-        *tags,
-        "lines",
-        F.lit(1).alias("start"),
-        describe_header(F.col("header_line")).alias("header"),
-        F.array_position("lines", F.col("header_line")).alias("header_no"),
+    all_lines = F.split(F.replace(F.coalesce("csv_text", F.lit("")), F.lit("\r\n"), F.lit("\n")), "\n")
+    split = files.select(*tags, all_lines.alias("lines"))
+    headed = split.withColumn("header_line", F.get(F.array_remove("lines", ""), 0)).select(
+        "*", F.array_position("lines", F.col("header_line")).alias("header_no")
     )
-    if has_long_file:
-        # One task has to read a row, but the others can take a share of its lines.
-        starts = F.explode(F.sequence("start", F.size("lines"), F.lit(PIECE_LINES)))
-        pieces = pieces.withColumn("start", starts).withColumn("lines", F.slice("lines", F.col("start"), PIECE_LINES))
-        pieces = pieces.repartition(*tags, "start")
-    lines = pieces.select("*", F.posexplode_outer("lines").alias("position", "line"))
+    starts = F.explode(F.sequence(F.lit(1), F.size("lines"), F.lit(PIECE_LINES)))
+    pieces = headed.withColumn("start", starts).withColumn("lines", F.slice("lines", F.col("start"), PIECE_LINES))
+    pieces = pieces.repartition(*tags, "start")
+    if drop_copies:
+        pieces = pieces.dropDuplicates([*tags, "start"])
+    pieces = pieces.withColumn("header", describe_header(F.col("header_line")))
+    lines = pieces.select("*", F.posexplode("lines").alias("position", "line"))
     return _below_header(lines.withColumn("line_no", F.col("start").cast("long") + F.col("position")), tags)
 
 
 class TextFolder:
-    """The files below a folder: list them, choose and tag some, and read only those."""
+    """The files below a folder: list them, choose and tag some, and read those."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._root = absolute_path(spark, folder)
         self._text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-        self._paths = self._text.inputFiles()
+        self._statuses = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
 
     def files(self) -> DataFrame:
         """The ``path`` of each file, and its ``name`` within the folder. No file is opened."""
-        names = [unquote(urlsplit(path).path).removeprefix(self._root).lstrip("/") for path in self._paths]
-        listed = local_frame(self._spark, zip(self._paths, names), "path string, name string")
-        return listed.withColumn("path", _plain_path("path"))
+        local = F.url_decode(F.replace(F.regexp_replace("path", "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+        name = F.ltrim(F.substr(local, F.lit(len(self._root) + 1)), F.lit("/"))
+        return listed_files(self._text).select(_plain_path("path").alias("path"), name.alias("name"))
 
     def lines(self, files: DataFrame, describe_header: DescribeHeader) -> DataFrame:
         """Read the given rows of :meth:`files`. Their columns other than ``path`` are kept.
 
-        A large file is read in blocks by several tasks. Its lines are then numbered across the
-        blocks, and every block is handed the header.
+        A large file is read in blocks by several tasks. A first scan stores just each block's size and each
+        file's header; with those, later scans number the lines across the blocks.
         """
-        # Positions depend on how the files were split between tasks, so they are stored before they are compared.
-        scan = checkpoint(self._scan(files))
-        numbered = scan.join(lookup_table(_blocks(scan)), ["path", "block"])
-        numbered = numbered.withColumn("line_no", F.col("position") + F.col("shift"))
-        headers = numbered.where(F.col("position") == F.col("header_at")).select(
-            "path", describe_header(F.col("line")).alias("header"), F.col("line_no").alias("header_no")
-        )
-        headed = lookup_table(files.join(headers, "path", "left"))
+        scan = self._scan(files)
+        blocks = lookup_table(_blocks(scan, describe_header).join(files, "path"))
         # Each file's first row comes from the list, since a file of no bytes has none in the scan.
-        later_lines = numbered.where(F.col("line_no") > 1).join(headed, "path")
-        lines = later_lines.unionByName(headed.withColumn("line_no", F.lit(1)), allowMissingColumns=True)
+        headers = blocks.where("block = 0").select("path", "header", "header_no")
+        first_lines = files.join(headers, "path", "left").withColumn("line_no", F.lit(1))
+        later_lines = _numbered(scan.join(lookup_table(files.select("path")), "path", "left_semi"), blocks)
+        lines = later_lines.where("line_no > 1").unionByName(first_lines, allowMissingColumns=True)
         return _below_header(lines, [name for name in files.columns if name != "path"])
 
     def _scan(self, files: DataFrame) -> DataFrame:
-        # Spark already holds the whole listing, and it applies a filter on the path before it opens a file.
-        path, chosen = _plain_path("_metadata.file_path"), files.select("path").toArrow()["path"].to_pylist()
-        text = self._text if len(chosen) == len(self._paths) else self._text.where(path.isin(chosen))
-        return text.select(
+        """The lines of at least these files. Older ones, and those outside their range of paths, are not opened."""
+        path, written = _plain_path("_metadata.file_path"), F.unix_micros("_metadata.file_modification_time")
+        chosen = self._statuses.select(path.alias("path"), written.alias("written")).join(files, "path", "left_semi")
+        first, last, oldest = chosen.agg(F.min("path"), F.max("path"), F.min("written")).first()
+        return self._text.where(path.between(F.lit(first), F.lit(last)) & (written >= F.lit(oldest))).select(
             path.alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
+            F.col("_metadata.file_size").alias("size"),
             F.monotonically_increasing_id().alias("position"),
-            F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value)").alias("line"),
+            "value",
         )
 
 
-def _blocks(scan: DataFrame) -> DataFrame:
-    """Per block, the ``shift`` from a position to a line number, and the position of its file's header."""
-    blocks = scan.groupBy("path", "block").agg(
-        F.count("*").alias("lines"),
+def _blocks(scan: DataFrame, describe_header: DescribeHeader) -> DataFrame:
+    """Per block, its range of positions and the ``shift`` from those to line numbers; and its file's header."""
+    has_text = ~F.col("value").isin("", "\r")
+    blocks = scan.groupBy("path", "block", "size").agg(
         F.min("position").alias("start"),
-        F.min(F.when(F.col("line") != "", F.col("position"))).alias("first_text"),
+        F.max("position").alias("end"),
+        F.sum(F.octet_length("value") + 1).alias("bytes"),
+        F.min(F.when(has_text, F.struct("position", "value"))).alias("text"),
     )
-    file = Window.partitionBy("path")
-    shift = F.sum("lines").over(file.orderBy("block")) - F.col("lines") + 1 - F.col("start")
-    header_at = F.min_by("first_text", F.when(F.col("first_text").isNotNull(), F.col("block"))).over(file)
-    return blocks.select("path", "block", shift.alias("shift"), header_at.alias("header_at"))
+    file, count = Window.partitionBy("path"), F.col("end") - F.col("start") + 1
+    # The reader hides a byte order mark and whether the last line was ended. The bytes that it skipped show both.
+    skipped, shift = F.col("size") - F.sum("bytes").over(file), F.sum(count).over(file.orderBy("block")) - F.col("end")
+    unended_no = F.when(skipped.isin(-1, 2), F.sum(count).over(file))
+    blocks = blocks.withColumns({"shift": shift, "has_mark": skipped.isin(2, 3), "unended_no": unended_no})
+    first = F.min(F.expr("if(text IS NULL, NULL, struct(text.position + shift AS no, text.value))")).over(file)
+    blocks = blocks.withColumn("first", first).withColumn("text_no", F.coalesce("first.no", "unended_no"))
+
+    lone_mark = F.col("has_mark") & ~F.col("text_no").eqNullSafe(1)
+    text = F.when(F.col("text_no").isNotNull(), _without_ending(F.coalesce("first.value", F.lit("\r")), "text_no"))
+    header = describe_header(F.when(lone_mark, _BYTE_ORDER_MARK).otherwise(text)).alias("header")
+    header_no = F.when(lone_mark, 1).otherwise(F.col("text_no")).alias("header_no")
+    return blocks.select("path", "block", "start", "end", "shift", "unended_no", header, header_no)
+
+
+def _numbered(scan: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Positions depend on how the files are dealt to tasks. Should that change between scans, the job fails."""
+    position = F.col("position")
+    changed = F.raise_error("The files or their blocks changed while they were read. Run the job again.")
+    line_no = F.when(position.between(F.col("start"), F.col("end")), position + F.col("shift")).otherwise(changed)
+    numbered = scan.join(blocks, ["path", "block"], "left").withColumn("line_no", line_no)
+    return numbered.withColumn("line", _without_ending(F.col("value"), "line_no"))
+
+
+def _without_ending(line: Column, number: str) -> Column:
+    """A CR belongs to the line's ending only if an LF follows it."""
+    has_crlf = line.endswith("\r") & ~F.col(number).eqNullSafe(F.col("unended_no"))
+    return F.when(has_crlf, F.left(line, F.length(line) - 1)).otherwise(line)
 
 
 def _plain_path(name: str) -> Column:

@@ -1,5 +1,8 @@
 """Loading capture files. The files, broken ones included, are made up for the tests."""
 
+import gzip
+import os
+
 import pytest
 
 from flowguard.plans import ingest
@@ -59,7 +62,6 @@ def test_a_file_split_between_tasks_keeps_its_line_numbers(spark, store, folder)
 
 
 def test_a_delivery_cut_into_pieces_keeps_its_line_numbers(spark, store, monkeypatch):
-    monkeypatch.setattr(text_files, "LONG_TEXT_BYTES", 100)
     monkeypatch.setattr(text_files, "PIECE_LINES", 3)
     text = "\n" * 4 + "\n".join([HEADER, *(capture_line(source_port=str(i)) for i in range(10))])
     ingest.load_deliveries(store, local_frame(spark, [("long.csv", None, text)], DELIVERIES))
@@ -86,3 +88,31 @@ def test_deliveries_may_have_any_name(spark, store):
     assert rows(
         ingest.load_capture_folder(store, land_deliveries(deliveries, store)), "source_file", "source_day"
     ) == tags
+
+
+def test_folders_landings_and_deliveries_stage_awkward_endings_alike(spark, store, folder):
+    flow, mark = capture_line(), "\N{BYTE ORDER MARK}"
+    texts = [f"{HEADER}\r\n{flow}\r", f"{mark}{HEADER}\r\n{flow}\r", f"{HEADER}\n{flow}\r\n", f"{HEADER}\n{flow}\n\r"]
+    texts += [f"{mark}\n{HEADER}\n{flow}", f"{mark}\r\n{HEADER}\n{flow}\n", f"{mark}\n", "\r\n\r", "\r\n", ""]
+    files = [(f"{number}.csv", "Unknown", text) for number, text in enumerate(texts)]
+    for name, _, text in files:
+        (folder / name).write_bytes(text.encode())
+    deliveries, stores = local_frame(spark, files, DELIVERIES), [store.child(name) for name in "abc"]
+    ingest.load_deliveries(stores[0], deliveries)
+    ingest.load_capture_folder(stores[1], str(folder))
+    ingest.load_capture_folder(stores[2], land_deliveries(deliveries, store))
+
+    assert column(ingest.read_loaded(stores[0]), "label", "record_id") == ["BENIGN\r"] * 2 + ["BENIGN"] * 2
+    for table in (ingest.STAGING, ingest.QUARANTINE, ingest.LOAD_LOG):
+        expected, *others = (rows(ingest.read_loaded(each, table)) for each in stores)
+        assert others == [expected] * 2
+
+
+def test_files_of_earlier_loads_are_not_opened_again(store, folder):
+    (folder / "m.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{capture_line()}".encode()))
+    ingest.load_capture_folder(store, str(folder))
+    (folder / "m.csv.gz").write_text("no longer a valid archive")
+    os.utime(folder / "m.csv.gz", (0, 0))
+    for name in ("a.csv", "z.csv"):
+        (folder / name).write_text(f"{HEADER}\n{capture_line()}")
+    assert ingest.load_capture_folder(store, str(folder)).count() == 3
