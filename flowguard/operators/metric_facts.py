@@ -66,7 +66,7 @@ def binary_label_dimension(spark: SparkSession) -> DataFrame:
 
 def feature_dimension(lines: DataFrame) -> DataFrame:
     """The feature names of all importance files, numbered from 1."""
-    names = lines.where(IMPORTANCE.matches()).select(field("Feature").alias("feature_name")).distinct()
+    names = IMPORTANCE.among(lines).select(field("Feature").alias("feature_name")).distinct()
     names, seen = measured(names, checkpoint)
     numbered = with_row_numbers(names, "feature_id", [], ["feature_name"], seen["rows"])
     return numbered.select("feature_id", "feature_name")
@@ -74,13 +74,13 @@ def feature_dimension(lines: DataFrame) -> DataFrame:
 
 def model_metric_facts(lines: DataFrame) -> DataFrame:
     """One row per summary file. Its name, and not its Model field, says which model it is about."""
-    return lines.where(SUMMARY.matches()).select("run_id", _model_id(), *_numbers(SUMMARY_HEADINGS))
+    return SUMMARY.among(lines).select("run_id", _model_id(), *_numbers(SUMMARY_HEADINGS))
 
 
 def class_metric_facts(lines: DataFrame, ids: ClassIds) -> DataFrame:
     """One row per class line of the reports, in both grains."""
     name, is_binary = F.get("fields", 0), F.col("file_name") == REPORT.file_name(ANOMALY)
-    return lines.where(REPORT.matches()).select(
+    return REPORT.among(lines).select(
         "run_id",
         _model_id(),
         F.when(is_binary, _id_of(name, BINARY_LABEL_IDS)).otherwise(_id_of(name, ids)).alias("class_id"),
@@ -91,7 +91,7 @@ def class_metric_facts(lines: DataFrame, ids: ClassIds) -> DataFrame:
 
 def confusion_facts(lines: DataFrame, ids: ClassIds) -> DataFrame:
     """Every cell, empty ones too: from the multiclass matrices, and counted from the anomaly scores."""
-    cells = lines.where(MATRIX.matches()).select("*", F.posexplode("fields").alias("position", "cell"))
+    cells = MATRIX.among(lines).select("*", F.posexplode("fields").alias("position", "cell"))
     multiclass = cells.where("position > 0").select(
         "run_id",
         _model_id(),
@@ -120,7 +120,7 @@ def named_binary_cells(cells: DataFrame, binary_labels: DataFrame) -> DataFrame:
 
 def anomaly_score_facts(lines: DataFrame) -> DataFrame:
     """One row per scored test flow; equal lines all stay."""
-    return lines.where(SCORES.matches()).select(
+    return SCORES.among(lines).select(
         "run_id",
         _model_id(),
         _id_of(field("true_label"), BINARY_LABEL_IDS).cast("int").alias("actual_binary_label_id"),
@@ -131,7 +131,7 @@ def anomaly_score_facts(lines: DataFrame) -> DataFrame:
 
 def feature_importance_facts(lines: DataFrame, features: DataFrame, longest_file: int) -> DataFrame:
     """Each run's importances, ranked from 1, with ids from the stored ``features`` dimension."""
-    listed = lines.where(IMPORTANCE.matches()).select(
+    listed = IMPORTANCE.among(lines).select(
         "run_id", _model_id(), field("Feature").alias("feature_name"), *_numbers({"importance_score": "Importance"})
     )
     order = [F.desc("importance_score"), "feature_name"]

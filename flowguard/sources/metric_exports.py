@@ -29,6 +29,10 @@ class Layout(NamedTuple):
     def matches(self) -> Column:
         return F.col("file_name").isin(self.file_names)
 
+    def among(self, lines: DataFrame) -> DataFrame:
+        """The lines of this layout. Those of the others are not even read."""
+        return lines.where(F.col("layout") == self.suffix)
+
 
 SUMMARY = Layout("metrics_summary", DETECTORS, ("Model",), tuple(SUMMARY_HEADINGS.values()))
 REPORT = Layout("classification_report", DETECTORS, number_columns=tuple(REPORT_HEADINGS.values()))
@@ -53,7 +57,7 @@ def read_export_table(files: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
     Files of other ``layouts`` are not parsed, but still show that their run exists.
     """
     text = F.when(F.col("file_name").isin(file_names(layouts)), F.col("csv_text")).otherwise("")
-    return _with_fields(lines_of_texts(files.select("run_id", "file_name", text.alias("csv_text")), _split))
+    return _parsed(lines_of_texts(files.select("run_id", "file_name", text.alias("csv_text")), _split))
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +66,7 @@ def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     run_id, file_name = F.regexp_extract("name", place, 1).try_cast("bigint"), F.regexp_extract("name", place, 2)
     text = TextFolder(spark, folder)
     files = text.files().select("path", run_id.alias("run_id"), file_name.alias("file_name"))
-    return _with_fields(text.lines(files.dropna(), _split))
+    return _parsed(text.lines(files.dropna(), _split))
 
 
 def field(heading: str) -> Column:
@@ -74,5 +78,10 @@ def _split(line: Column) -> Column:
     return F.split(line, ",")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.select("run_id", "file_name", "header", "line", _split(F.col("line")).alias("fields"))
+def _parsed(lines: DataFrame) -> DataFrame:
+    """Store the lines by layout, so that the files are parsed once and each table's load reads only its own."""
+    layouts = [F.when(layout.matches(), layout.suffix) for layout in LAYOUTS]
+    layout = F.coalesce(*layouts, F.lit("other")).alias("layout")
+    rows = lines.select("run_id", "file_name", "header", "line", layout)
+    stored = TableStore.scratch(lines.sparkSession, "exports").write("lines", rows, partition_by=["layout"])
+    return stored.withColumn("fields", _split(F.col("line")))

@@ -7,7 +7,8 @@ from flowguard.plans import metric_warehouse
 from flowguard.runtime import local_frame
 from flowguard.schema import SUMMARY_HEADINGS
 from flowguard.sources.metric_exports import MATRIX, REPORT, SUMMARY, read_export_folder, read_export_table
-from tests.support import rows, stopping_at
+from flowguard.sources.tables import read_table
+from tests.support import physical_plan, rows, stopping_at
 
 SUMMARY_TEXT = f"Model,{','.join(SUMMARY_HEADINGS.values())}\nm{',0.5' * 7}\n"
 REPORT_TEXT = ",precision,recall,f1-score,support\nBENIGN,1,1,1,1\nBot,1,1,1,1.0\naccuracy,1\n"
@@ -91,3 +92,21 @@ def test_plain_files_and_part_folders_load_alike(spark, store, labels, tmp_path,
     totals = metric_warehouse.check_totals(store, read_export_folder(spark, str(run.parent)), labels)
     assert rows(totals) == [(5, 1, 2, 2, True, True), (5, 2, 2, 4, False, True), (5, 3, 2, 2, True, True)]
     assert "Totals differ: run_id=5, model_id=2" in job_log.text
+
+
+def test_every_one_of_many_differing_runs_is_stored_and_warned_of(spark, store, labels, job_log):
+    files = {**GOOD_RUN, "xgboost_classification_report.csv": REPORT_TEXT.replace("1.0", "5")}
+    exports = [(run_id, name, text) for run_id in range(150) for name, text in files.items()]
+    lines = read_export_table(local_frame(spark, exports, "run_id bigint, file_name string, csv_text string"))
+    metric_warehouse.check_totals(store, lines, labels)
+    metric_warehouse.load_class_metrics(store, lines, labels)
+    titles = {"differing_totals": "Totals differ", "unequal_support": "Support totals differ between models"}
+    for table, title in titles.items():
+        assert all(f"{title}: run_id={run_id}," in job_log.text for run_id in range(150))
+        assert store.read(table).select("run_id").distinct().count() == 150
+
+
+def test_the_files_are_parsed_once_and_a_load_reads_only_its_layout(spark, tiny):
+    lines = read_export_table(read_table(spark, tiny, "metric_files"))
+    assert not any("metric_files" in path for path in lines.inputFiles())
+    assert "PartitionFilters: [isnotnull(layout" in physical_plan(SUMMARY.among(lines))
