@@ -38,7 +38,7 @@ def cast_outcomes(staged: DataFrame) -> DataFrame:
 
 
 def clock_repair_summary(repaired: DataFrame) -> DataFrame:
-    """Per session, the flows that the clock repair moves and their hours before and after it."""
+    """Per session, in order of name, the flows that the clock repair moves and their hours before and after it."""
     before, after = F.hour("recorded_at"), F.hour("flow_timestamp")
     summary = repaired.groupBy("source_day").agg(
         F.count("recorded_at").alias("total_flows"),
@@ -48,7 +48,7 @@ def clock_repair_summary(repaired: DataFrame) -> DataFrame:
         F.min(after).alias("min_hour"),
         F.max(after).alias("max_hour"),
     )
-    return summary.where(F.col("total_flows") > 0)
+    return summary.where(F.col("total_flows") > 0).orderBy("source_day")
 
 
 def protocol_collisions(repaired: DataFrame) -> DataFrame:

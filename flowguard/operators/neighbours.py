@@ -28,7 +28,7 @@ CELL_POINTS = 4_096
 SHARD_POINTS = 8_192
 
 MOST_PIVOTS = 512
-_MOST_LEVELS = 32
+MOST_LEVELS = 32
 _PAIRS = "flow_id bigint, label string, neighbour_id bigint, neighbour_label string, distance double"
 
 
@@ -97,7 +97,9 @@ def _build_cells(points: DataFrame, k: int) -> tuple[DataFrame, list[_Level]]:
     """Every point in the cell where it ends up, and the cuts that lead there."""
     settled, levels = [], []
     _, crowded = _take_stock(points)
-    while crowded is not None and len(levels) < _MOST_LEVELS:
+    while crowded is not None:
+        if len(levels) == MOST_LEVELS:
+            raise RuntimeError(f"After {MOST_LEVELS} cuts, a cell still has more than {CELL_POINTS:,} points.")
         pivots = checkpoint(_draw_pivots(points.join(crowded, "cell"), k))
         stayed, points = _descend(points, _Level(crowded, pivots), partial(in_task.settle, k=k))
         extents, still_crowded = _take_stock(points)

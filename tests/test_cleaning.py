@@ -6,6 +6,7 @@ import pytest
 
 from flowguard.functions.flows import MISTAGGED_FILE
 from flowguard.operators import audits, cleaning
+from flowguard.queries.cleaning import clock_repair_report
 from tests.support import column, physical_plan, rows, staged_rows
 
 MEASURE_TEXTS = {
@@ -136,3 +137,8 @@ def test_cleaning_shuffles_once_and_stays_in_the_jvm(spark, tiny):
     assert plan.count("Exchange") == 1
     assert "partial_min_by" in plan
     assert "Python" not in plan
+
+
+def test_the_clock_report_is_ordered_by_session(spark, tiny):
+    days = [row.source_day for row in clock_repair_report(spark, tiny).collect() if row.source_day]
+    assert len(days) > 5 and days == sorted(days)

@@ -97,3 +97,9 @@ def test_block_search_breaks_ties_by_id_despite_rounding(vectors):
     ids = np.arange(len(vectors))[::-1]
     _, point, _ = nearest_pairs(vectors, ids, vectors, ids, K, np.full(len(ids), np.inf))
     assert point.tolist() == brute_force_neighbours(ids, vectors, K)[0].ravel().tolist()
+
+
+def test_a_cell_that_stays_crowded_is_never_loaded_into_a_task(points, small_cells, monkeypatch):
+    monkeypatch.setattr(neighbours, "MOST_LEVELS", 1)
+    with pytest.raises(RuntimeError, match="still has more than 100 points"):
+        neighbours.nearest_neighbours(points, K)
