@@ -12,15 +12,17 @@ A corpus has far fewer distinct words than words, so encoding takes three steps:
 import json
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from flowguard.llm.buffers import deal, hash_spans, lists, offsets_of, pack, portions, unpack, whole
@@ -38,6 +40,8 @@ from flowguard.llm.tokenizer_files import byte_of_character, read_definition
 BLOCK_WORDS = 3_000_000
 MOST_PIECES = 2_000_000
 
+Step = Callable[[dict[str, pa.Array]], dict]
+
 # No token spans the place where white space begins, so a word here is a run of white space and what follows it.
 _WORD_BOUNDARY = r"(?=[ \n])(?<=\P{IsWhite_Space})"
 _BUCKET_TEXT_BYTES = 8 << 20
@@ -49,26 +53,37 @@ _END_OF_WORD = 0xFF
 
 
 def encode(
-    documents: DataFrame,
-    tokenizer_file: str,
-    keep: Sequence[str] = ("doc_id",),
-    text_bytes: int | None = None,
-    block_words: int = BLOCK_WORDS,
+    documents: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",), block_words: int = BLOCK_WORDS
 ) -> DataFrame:
     """The ``keep`` columns and ``ids``, the token ids of the whole ``text``, without begin or end tokens.
 
     Null and empty texts give an empty array. Every row gives one row, also if it is repeated or its kept
     columns are null. Other columns are ignored, whatever their names; a kept ``ids`` is replaced.
-    ``text_bytes``, the size of the corpus, only sets the number of buckets and is measured if not given.
+    """
+    schema = documents.select(*keep).withColumn("ids", F.lit(None).cast("array<int>")).schema
+    return map_encoded(documents, tokenizer_file, keep, dict, schema, total_text_bytes(documents), block_words)
+
+
+def map_encoded(
+    documents: DataFrame,
+    tokenizer_file: str,
+    keep: Sequence[str],
+    step: Step,
+    schema: StructType,
+    text_bytes: int,
+    block_words: int = BLOCK_WORDS,
+) -> DataFrame:
+    """What ``step`` makes of batches of :func:`encode`'s columns, in the same Python process that finds the ids.
+
+    ``text_bytes``, the size of the corpus, only sets the number of buckets.
     """
     spark, definition = documents.sparkSession, read_definition(tokenizer_file)
     limit_arrow_batches(spark)
     tokenizer = per_worker(spark, Tokenizer.from_str, json.dumps(definition))
     id_type = np.min_scalar_type(max(_vocabulary(definition).values()) + 1)
-    buckets = bucket_count(spark, text_bytes or total_text_bytes(documents), _BUCKET_TEXT_BYTES)
-    result = documents.select(*keep).withColumn("ids", F.lit(None).cast("array<int>")).schema
+    buckets = bucket_count(spark, text_bytes, _BUCKET_TEXT_BYTES)
     answer = partial(_encode_words, tokenizer, id_type)
-    join = partial(_join_by_position, id_type, to_arrow_schema(result))
+    join = partial(_join_by_position, id_type, step, to_arrow_schema(schema))
 
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty())
     # In a fixed order, a task that is run again after a lost executor makes the same blocks.
@@ -78,7 +93,7 @@ def encode(
     answers = messages.groupBy("address").applyInArrow(lambda asked: answer(asked), _ANSWERS)
     # Both uses of ``messages`` read one shuffle.
     blocks = messages.toDF(*messages.columns).groupBy("address").cogroup(answers.groupBy("address"))
-    return blocks.applyInArrow(lambda sent, answered: join(sent, answered), result)
+    return blocks.applyInArrow(lambda sent, answered: join(sent, answered), schema)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -95,13 +110,15 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbers = count(TaskContext.get().partitionId() << 32)
     for rows in gathered(batches, _BLOCK_ARROW_BYTES):
         counts = pc.list_value_length(rows["words"]).to_numpy()
-        yield from (_block_messages(rows[part], buckets) for part in portions(counts, block_words))
-    release_memory()
+        yield from (_block_messages(rows[part], next(numbers), buckets) for part in portions(counts, block_words))
+        del rows
+        release_memory()
 
 
-def _block_messages(rows: pa.Table, buckets: int) -> pa.RecordBatch:
+def _block_messages(rows: pa.Table, number: int, buckets: int) -> pa.RecordBatch:
     """A request to each bucket for its share of the distinct words, and the block itself at an address of its own."""
     indexed = pc.list_flatten(rows["words"]).dictionary_encode().combine_chunks()
     data, offsets = unpack(indexed.dictionary)
@@ -114,7 +131,8 @@ def _block_messages(rows: pa.Table, buckets: int) -> pa.RecordBatch:
     # Positions are mostly small, so their bytes compress far better plane by plane.
     planes = np.concatenate([word_buckets, indexed.indices], dtype="<u4", casting="unsafe").view(np.uint8)
     positions = _compress(pa.table({str(plane): planes[plane::4] for plane in range(4)}))
-    address, blank = -1 - (xxhash.xxh3_64_intdigest(documents + positions + data.tobytes()) >> 1), [None] * len(targets)
+    address = -1 - (xxhash.xxh3_64_intdigest(documents + positions + data.tobytes(), seed=number) >> 1)
+    blank = [None] * len(targets)
     return pa.record_batch(
         {
             "address": np.append(targets, address),
@@ -143,13 +161,12 @@ def _encode_words(tokenizer: Callable[[], Tokenizer], id_type: np.dtype, message
     return pa.table({"address": requests["sender"], "sender": requests["address"], "ids": packed})
 
 
-def _join_by_position(id_type: np.dtype, schema: pa.Schema, messages: pa.Table, answers: pa.Table) -> pa.Table:
-    """Give a block its answers, in the order in which it asked. Equal blocks share an address and the answers."""
+def _join_by_position(id_type: np.dtype, step: Step, schema: pa.Schema, sent: pa.Table, answers: pa.Table) -> pa.Table:
+    """Give the block at an address, if there is one, its answers in the order in which it asked."""
     release_memory()
-    by_bucket = {answer["sender"]: answer["ids"] for answer in answers.sort_by("sender").to_pylist()}
-    ids = np.frombuffer(b"".join(by_bucket.values()), id_type)
-    blocks = zip(*messages.select(["documents", "positions"]).drop_null().columns)
-    batches = [pa.record_batch(columns, schema) for block in blocks for columns in _block_ids(*block, ids)]
+    ids, _ = unpack(answers.sort_by("sender")["ids"], id_type)
+    blocks = zip(*sent.select(["documents", "positions"]).drop_null().columns)
+    batches = [pa.record_batch(step(columns), schema) for block in blocks for columns in _block_ids(*block, ids)]
     return pa.Table.from_batches(batches, schema)
 
 

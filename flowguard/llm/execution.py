@@ -122,6 +122,7 @@ def with_text_measures(
     @F.arrow_udf(struct)
     def measure_batch(texts: pa.Array) -> pa.Array:
         batches = [pa.record_batch(dict(measure(texts[part])), arrow_schema) for part in text_portions(texts)]
+        release_memory()
         return pa.Table.from_batches(batches, arrow_schema).to_struct_array().combine_chunks()
 
     result = unused_name(frame)

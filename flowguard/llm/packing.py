@@ -1,19 +1,19 @@
 """Packing tokenised documents into training sequences: first-fit decreasing within random groups."""
 
-from collections import Counter
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flowguard.functions.numeric import SEED, draw
 from flowguard.llm import bpe
-from flowguard.llm.buffers import mix, pack, ranges
-from flowguard.llm.execution import bucket_count, total_text_bytes
+from flowguard.llm.buffers import mix, offsets_of, pack, ranges, run_offsets
+from flowguard.llm.execution import bucket_count, text_or_empty, total_text_bytes
 
 # A group fills about a thousand sequences of 2,048 tokens, so its one unfilled sequence wastes under 0.1%.
 GROUP_TEXT_BYTES = 6 << 20
@@ -44,9 +44,10 @@ def pack_documents(
     """
     text_bytes = total_text_bytes(documents)
     groups = max(1, -(-text_bytes // group_text_bytes))
-    encoded = bpe.encode(documents, tokenizer_file, text_bytes=text_bytes)
-    drawn = encoded.select(F.col("doc_id").cast("bigint"), "ids", draw(seed, "packing", "doc_id", "ids"))
-    pieces = drawn.mapInArrow(partial(_cut, capacity, end_id, groups), _CUT_PIECES)
+    rows = documents.select(F.col("doc_id").cast("bigint"), text_or_empty())
+    drawn = rows.withColumn("draw", draw(seed, "packing", "doc_id", "text"))
+    cut, schema = partial(_cut, capacity, end_id, groups), StructType.fromDDL(_CUT_PIECES)
+    pieces = bpe.map_encoded(drawn, tokenizer_file, ["doc_id", "draw"], cut, schema, text_bytes)
     tasks = bucket_count(documents.sparkSession, groups, 2)
     grouped = pieces.repartition(tasks, "group").groupBy("group")
     return grouped.applyInArrow(lambda group: _place(capacity, group), _PLACED_PIECES)
@@ -82,33 +83,28 @@ class TournamentTree:
         return placed
 
 
-def _cut(capacity: int, end_id: int, groups: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut documents into pieces and draw each one's group. Neither a long document nor its copies crowd a group."""
-    copies: Counter[int] = Counter()
-    for batch in batches:
-        doc_ids, arrays, draws = batch.columns
-        earlier_copies = np.zeros(len(batch), np.uint64)
-        for row, drawn in enumerate(draws.to_pylist()):
-            earlier_copies[row], copies[drawn] = copies[drawn], copies[drawn] + 1
-
-        doc_tokens = arrays.value_lengths().to_numpy().astype(np.int64) + 1
-        ids = np.insert(arrays.flatten().to_numpy(), np.cumsum(doc_tokens - 1), end_id)
-        counts = -(-doc_tokens // capacity)
-        rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(np.zeros_like(counts), counts)
-        lengths = np.minimum(doc_tokens[rows] - numbers * capacity, capacity)
-        piece_draws = mix(mix(mix(draws.to_numpy()) + earlier_copies)[rows] + numbers.view(np.uint64))
-        narrow_ids = ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")
-        yield pa.record_batch(
-            {
-                "group": (piece_draws % np.uint64(groups)).view(np.int64),
-                "draw": piece_draws.view(np.int64),
-                "doc_id": doc_ids.take(rows),
-                "start": numbers * capacity,
-                "length": lengths,
-                "doc_tokens": doc_tokens[rows],
-                "ids": pack(narrow_ids, np.append(0, np.cumsum(lengths))),
-            }
-        )
+def _cut(capacity: int, end_id: int, groups: int, encoded: dict[str, pa.Array]) -> dict:
+    """Cut documents into pieces and draw each one's group. Neither a long document nor a repeated row crowds one."""
+    draws = encoded["draw"].to_numpy()
+    # Rows that are equal arrive side by side, and all but the first draw again.
+    copy_numbers = ranges(0, np.diff(run_offsets(draws)))
+    draws = mix(draws + copy_numbers * (1 + (TaskContext.get().partitionId() << 32)))
+
+    doc_tokens = encoded["ids"].value_lengths().to_numpy().astype(np.int64) + 1
+    ids = np.insert(encoded["ids"].flatten().to_numpy(), np.cumsum(doc_tokens - 1), end_id)
+    counts = -(-doc_tokens // capacity)
+    rows, numbers = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+    lengths = np.minimum(doc_tokens[rows] - numbers * capacity, capacity)
+    piece_draws = mix(draws[rows] + numbers.view(np.uint64))
+    return {
+        "group": (piece_draws % np.uint64(groups)).view(np.int64),
+        "draw": piece_draws.view(np.int64),
+        "doc_id": encoded["doc_id"].take(rows),
+        "start": numbers * capacity,
+        "length": lengths,
+        "doc_tokens": doc_tokens[rows],
+        "ids": pack(ids.astype("<u2" if ids.max() < 1 << 16 else "<u4"), offsets_of(lengths)),
+    }
 
 
 def _place(capacity: int, group: pa.Table) -> pa.Table:

@@ -1,68 +1,63 @@
 """Cross-parsing texts against a reference text (Ziv and Merhav, 1993) with the reference's suffix automaton."""
 
+from array import array
+
 import numpy as np
 
 # Fills up a lane. No UTF-8 text holds this byte.
 PADDING = 0xFF
 
 
-def suffix_automaton(text: bytes) -> list[dict[int, int]]:
-    """Each state's transitions. From state 0 they spell exactly the substrings of ``text`` (Blumer et al., 1985)."""
-    edges: list[dict[int, int]] = [{}]
-    links, depths, last = [-1], [0], 0
+def suffix_automaton(text: bytes, width: int) -> np.ndarray:
+    """The transitions of each state by symbols below ``width``, with 0 for none (Blumer et al., 1985).
+
+    From state 0 they spell exactly the substrings of ``text``.
+    """
+    table = np.zeros((2 * len(text) + 1, width), np.int32)
+    edges = memoryview(table)
+    links, depths, last = array("i", [-1]), array("i", [0]), 0
     for symbol in text:
-        state, last = last, len(edges)
-        edges.append({})
+        state, last = last, len(links)
         links.append(0)
         depths.append(depths[state] + 1)
-        while state >= 0 and symbol not in edges[state]:
-            edges[state][symbol] = last
+        while state >= 0 and not edges[state, symbol]:
+            edges[state, symbol] = last
             state = links[state]
         if state < 0:
             continue
-        links[last] = target = edges[state][symbol]
+        links[last] = target = edges[state, symbol]
         if depths[target] > depths[state] + 1:
-            clone = len(edges)
-            edges.append(dict(edges[target]))
+            clone = len(links)
+            table[clone] = table[target]
             links.append(links[target])
             depths.append(depths[state] + 1)
             links[target] = links[last] = clone
-            while state >= 0 and edges[state][symbol] == target:
-                edges[state][symbol] = clone
+            while state >= 0 and edges[state, symbol] == target:
+                edges[state, symbol] = clone
                 state = links[state]
-    return edges
+    return table[: len(links)]
 
 
 class CrossParser:
     """Cuts texts greedily into their longest matches in a reference, and counts those phrases.
 
-    The automaton is a dense table in which a missing transition starts the next phrase. It leads to
-    a copy of a state next to the root, and the copies come first, so a small state number marks a new phrase.
+    Where the automaton has no transition, the next phrase starts from the root.
     """
 
     def __init__(self, reference: bytes) -> None:
         alphabet = sorted(set(reference))
-        unknown, padding, self._width = len(alphabet), len(alphabet) + 1, len(alphabet) + 2
-        columns = np.full(256, unknown, np.uint8)
-        columns[alphabet], columns[PADDING] = range(len(alphabet)), padding
-        self._columns = columns.tobytes()
-
-        edges = suffix_automaton(reference.translate(self._columns))
-        self._root = root = padding
-        table = np.tile(np.arange(self._width, dtype=np.int32), (root + len(edges), 1))
-        for state, transitions in enumerate(edges, start=root):
-            for symbol, target in transitions.items():
-                table[state, symbol] = root + target
-        table[:unknown] = table[table[root, :unknown]]
-        table[root] = np.arange(self._width)
-        self._next = (table * self._width).ravel()
+        columns = np.full(256, len(alphabet), np.uint8)
+        columns[alphabet] = range(len(alphabet))
+        self._columns, self._width = columns.tobytes(), len(alphabet) + 1
+        self._next = suffix_automaton(reference.translate(self._columns), self._width).ravel()
 
     def count_phrases(self, lanes: np.ndarray) -> np.ndarray:
         """The phrases of each column of a byte matrix, padded at the end. A byte that the reference lacks is one."""
         symbols = np.frombuffer(lanes.tobytes().translate(self._columns), np.uint8).reshape(lanes.shape)
-        root = self._root * self._width
-        states, phrases = np.full(lanes.shape[1], root, np.int32), np.zeros(lanes.shape[1], np.int32)
+        states, phrases = np.zeros((2, lanes.shape[1]), np.int32)
         for step in symbols:
-            states = self._next.take(states + step)
-            phrases += states < root
-        return phrases
+            longer = self._next.take(states * self._width + step) * (states > 0)
+            ended = longer == 0
+            states = longer + self._next.take(step) * ended
+            phrases += ended
+        return phrases - np.count_nonzero(lanes == PADDING, axis=0)
