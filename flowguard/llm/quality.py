@@ -66,13 +66,15 @@ class QualityModel:
         sizes = sorted(collect_bounded(features.groupBy("grade").count(), "grades", MOST_GRADES))
         grades, counts = np.array(sizes, int).reshape(-1, 2).T
         at_most = np.cumsum(counts)[:-1]
-        model = cls(grades, np.log(at_most / (counts.sum() - at_most)), np.empty(0, int), np.empty(0), training.hash_bits)
-        # The L1 penalty leaves most weights at zero. So the executors find the columns whose gradient
-        # beats the penalty, and only those join the fit, until there are no more.
+        log_odds = np.log(at_most / (counts.sum() - at_most))
+        model = cls(grades, log_odds, np.empty(0, int), np.empty(0), training.hash_bits)
+        # The L1 penalty leaves most weights at zero. So the fit starts from the surface measures, and the
+        # executors find the few words whose gradient earns them a place in it.
+        joining = np.arange(SURFACE_MEASURES)
         for _ in range(training.widenings if len(grades) > 1 else 0):
+            model = model._refitted(features, joining, training)
             if not len(joining := model._promising_columns(features, training.l1)):
                 break
-            model = model._refitted(features, joining, training)
         return model
 
     def rate(self, documents: DataFrame, min_grade: int) -> DataFrame:
@@ -100,10 +102,12 @@ class QualityModel:
         return cls(np.array(grades, int), np.array(thresholds), np.array(columns, int), np.array(weights), hash_bits)
 
     def _promising_columns(self, features: DataFrame, l1: float) -> np.ndarray:
+        """The unused columns whose gradient beats the penalty, steepest first; none unless one does so clearly."""
         slopes = features.mapInArrow(self._slopes, "column int, slope double")
-        totals = slopes.groupBy("column").agg(F.abs(F.sum("slope")).alias("slope")).where(F.col("slope") > 1.01 * l1)
-        steepest = totals.orderBy(F.desc("slope"), "column").limit(max(512, 2 * len(self.columns)))
-        return steepest.toArrow()["column"].to_numpy()
+        totals = slopes.groupBy("column").agg(F.abs(F.sum("slope")).alias("slope")).where(F.col("slope") > l1)
+        steepest = totals.orderBy(F.desc("slope"), "column").limit(max(512, 2 * len(self.columns))).toArrow()
+        columns, steepness = (column.to_numpy() for column in steepest.columns)
+        return columns if steepness.max(initial=0) > 1.5 * l1 else columns[:0]
 
     def _slopes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task's share of the gradient by the unused columns, rounded so that it adds up alike in any order."""
