@@ -10,45 +10,61 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from flowguard.llm.execution import with_text_measures
-from flowguard.llm.markup import Line, text_lines
+from flowguard.llm.markup import IN_ARTICLE, Line, text_lines
 
 
 @dataclass(frozen=True)
 class LineBlocks:
     """The settings of the extraction.
 
-    A line block is ``window`` consecutive lines. It surges with ``surge_chars`` characters, or with the page's
-    highest sum if that is less. On a page that marks an article, lines outside it count ``outside_weight``.
+    A line block is ``window`` consecutive lines. It surges if it has ``surge_chars`` characters and ``surge_share``
+    of the page's highest sum; the highest always does. A line with more than ``link_share`` of its text in
+    links counts as blank. Where a page marks its content, the lines outside count ``outside_weight`` at most.
     """
 
     window: int = 3
     surge_chars: int = 120
+    surge_share: float = 0.35
+    link_share: float = 0.6
     outside_weight: float = 0.1
 
     def extract(self, page: str) -> str:
         """The blocks between each surge and the dive that follows it, one per line."""
         lines = text_lines(page, section_gap=self.window)
-        if not lines:
+        lengths = self._lengths(lines)
+        if not lengths.any():
             return ""
         numbers = np.cumsum([min(line.blanks_before, self.window) + 1 for line in lines])
-        lengths = np.zeros(numbers[-1] + 1)
-        lengths[numbers] = self._lengths(lines)
-        blocks = np.convolve(lengths, np.ones(self.window))
-        # Dives number the hills of the distribution. A hill that surges is kept from its foot, where a headline stands.
-        hills = np.cumsum(blocks == 0)
-        surged = np.zeros(hills[-1] + 1, bool)
-        surged[hills[blocks >= np.clip(blocks.max(), 0.5, self.surge_chars)]] = True
-        return "\n".join(line.text for line, kept in zip(lines, surged[hills[numbers]]) if kept)
+        blocks = np.convolve(np.bincount(numbers, lengths), np.ones(self.window))
+        surging = blocks >= min(max(self.surge_chars, self.surge_share * blocks.max()), blocks.max())
+        hills = np.cumsum(blocks == 0)[numbers]
+
+        # A surge belongs to the passage of unbroken lines that raises it, short first and last ones included.
+        filled = np.flatnonzero(lengths)
+        passages = np.split(filled, np.flatnonzero(np.diff(numbers[filled]) > 1) + 1)
+        spans: dict[int, tuple[int, int]] = {}
+        for first, last in ((passage[0], passage[-1]) for passage in passages):
+            if surging[numbers[first] + self.window // 2 : numbers[last] + self.window // 2 + 1].any():
+                spans[hills[first]] = spans.get(hills[first], (self._with_headings(lines, hills, first),))[0], last
+        return "\n".join(line.text for first, last in spans.values() for line in lines[first : last + 1])
 
     def _lengths(self, lines: list[Line]) -> np.ndarray:
-        """Link text counts next to nothing: enough to bridge a hill, never enough to raise one."""
-        lengths = np.array([max(len(line.text) - line.link_chars, 0.01) for line in lines], float)
-        inside = np.array([line.in_content for line in lines])
-        marked_share = min(lengths[inside].sum() / self.surge_chars, 1)
-        if lengths[inside].max(initial=0) >= 1:
-            lengths[~inside] *= self.outside_weight * marked_share
+        def length(line: Line) -> int:
+            is_link = line.link_chars > self.link_share * len(line.text)
+            return int(line.is_heading or line.marked == IN_ARTICLE) if is_link else len(line.text)
+
+        lengths, marks = np.array(list(map(length, lines)), float), np.array([line.marked for line in lines], int)
+        inside = marks >= marks[lengths > 1].max(initial=0)
+        if not inside.all():
+            lengths[~inside] *= self.outside_weight * min(lengths[inside].sum() / self.surge_chars, 1)
         return lengths
 
+    @staticmethod
+    def _with_headings(lines: list[Line], hills: np.ndarray, first: int) -> int:
+        while first and lines[first - 1].is_heading and hills[first - 1] == hills[first]:
+            first -= 1
+        return first
+
 
 def with_main_text(pages: DataFrame, html: str = "html", settings: LineBlocks = LineBlocks()) -> DataFrame:
     """Add ``text``: the article of the whole page, without menus, adverts, forms, comments and markup. No shuffle.

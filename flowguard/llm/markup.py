@@ -8,15 +8,18 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 
+IN_ARTICLE = 2
+
 # Elements by what they do to the text.
 _RAW_TEXT = "script style title textarea noscript iframe noembed noframes"
-_PARAGRAPHS = set("p br hr h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre blockquote figcaption summary".split())
-_CONTAINERS = set("body div section table ul ol dl figure details address center fieldset hgroup".split())
-_CONTENT = {"article", "main"}
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
+_PARAGRAPHS = set("p br hr pre blockquote ul ol li dl dt dd table tr th caption figure figcaption summary".split())
+_CONTAINERS = set("body main article section div td details address center fieldset hgroup".split())
 _FURNITURE = set("nav menu header footer aside form dialog".split())
 _WIDGETS = set("button select datalist label svg canvas video audio object template".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_BLOCKS = _PARAGRAPHS | _CONTAINERS | _CONTENT | _FURNITURE
+_BLOCKS = _HEADINGS | _PARAGRAPHS | _CONTAINERS | _FURNITURE
+_MARKS = {"main": 1, "article": IN_ARTICLE, "articleBody": IN_ARTICLE}
 _CLOSED_BY_OPENING = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 
 # Words of a class, id or role that mark what surrounds an article; names led by a modifier describe a layout instead.
@@ -45,44 +48,54 @@ _LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*")
 
 @dataclass(frozen=True, slots=True)
 class Line:
-    """One block of text, and the number of blank lines that stripped markup left before it."""
+    """One block of text, and the number of blank lines that stripped markup left before it.
+
+    ``marked`` is 2 inside an article, 1 elsewhere in the page's main part, and otherwise 0.
+    """
 
     text: str
     link_chars: int
     blanks_before: int
-    in_content: bool
+    marked: int
+    is_heading: bool
 
 
 @dataclass(slots=True)
 class _Element:
     name: str
     parent: "_Element | None" = None
-    in_content: bool = False
+    marked: int = 0
     in_link: bool = False
+    in_heading: bool = False
     stripped: bool = False
+    holds_blocks: bool = False
     holds_article: bool = False
 
+    def blank_lines(self, section_gap: int) -> int:
+        """What each of its edges leaves behind. A container without blocks in it is just a paragraph."""
+        if not self.parent or self.parent.marked == IN_ARTICLE or self.parent.stripped:
+            return 0
+        if self.marked > self.parent.marked or self.name in _FURNITURE and self.stripped and not self.parent.marked:
+            return section_gap
+        return -(-section_gap // 2) if self.name in _CONTAINERS and self.holds_blocks and not self.stripped else 0
+
 
 def text_lines(page: str, section_gap: int) -> list[Line]:
     """The page's visible blocks in order, without scripts, forms, navigation and other marked furniture.
 
-    A container's edge leaves one blank line; the edges of an article and of stripped furniture leave
-    ``section_gap``. Nothing inside an article leaves any, so an advert does not cut it in two.
+    The edges of the page's sections leave ``section_gap`` blank lines, and those of other containers half
+    as many. Nothing inside an article leaves any, so an advert does not cut it in two.
     """
-    lines, parts, link_chars, blanks, in_content = [], [], 0, 0, False
+    lines, parts, link_chars, blanks, source = [], [], 0, 0, None
     for element, text in _events(page):
-        if text is not None:
-            if not element.stripped:
-                parts.append(html.unescape(text))
-                link_chars += len(parts[-1]) * element.in_link
-                in_content = element.in_content
-            continue
-        if block := " ".join("".join(parts).split()):
-            lines.append(Line(block, link_chars, blanks, in_content))
-            blanks = 0
-        parts, link_chars = [], 0
-        if element.parent and not element.parent.in_content:
-            blanks += section_gap if element.stripped or element.in_content else element.name in _CONTAINERS
+        if text is None:
+            if block := " ".join("".join(parts).split()):
+                lines.append(Line(block, link_chars, blanks, source.marked, source.in_heading))
+                blanks = 0
+            parts, link_chars, blanks = [], 0, blanks + element.blank_lines(section_gap)
+        elif not element.stripped:
+            parts.append(html.unescape(text))
+            link_chars, source = link_chars + len(parts[-1].strip()) * element.in_link, element
     return lines
 
 
@@ -119,13 +132,15 @@ class _Outline:
         if self._stack[-1].name in _CLOSED_BY_OPENING.get(name, ()):
             self.close(self._stack[-1].name)
         parent = self._stack[-1]
-        marks = {name} & (_FURNITURE | _WIDGETS) | _furniture_marks(attributes)
-        if self._open_names["article"]:
+        marks = {name} & (_FURNITURE | _WIDGETS | _MARKS.keys()) | _attribute_marks(attributes)
+        if parent.marked == IN_ARTICLE:
             marks.discard("header")
-        element = _Element(name, parent, parent.in_content or name in _CONTENT)
-        element.in_link = name == "a" or parent.in_link and name not in _CONTENT
-        element.stripped = bool(marks) and name not in ("html", "body")
-        element.holds_article = name == "main" or name == "h1" and self._open_names["article"] > 0
+        element = _Element(name, parent, max([parent.marked, *(_MARKS.get(mark, 0) for mark in marks)]))
+        element.in_link = name == "a" or parent.in_link and name not in _CONTAINERS
+        element.in_heading = name in _HEADINGS or parent.in_heading and name not in _BLOCKS
+        element.stripped = bool(marks - _MARKS.keys()) and name not in ("html", "body")
+        element.holds_article = "main" in marks or name == "h1" and parent.marked == IN_ARTICLE
+        parent.holds_blocks |= name in _BLOCKS and name != "br"
         self._elements.append(element)
         if name in _BLOCKS:
             self._events.append((element, None))
@@ -154,11 +169,14 @@ class _Outline:
         return [*self._events, (self._stack[0], None)]
 
 
-def _furniture_marks(attributes: str) -> set[str]:
+def _attribute_marks(attributes: str) -> set[str]:
+    """The words in a tag's attributes that mark furniture or content."""
     marks = set()
     for name, value in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), value.strip("\"'")
-        if name in ("class", "id", "role"):
+        if name in ("role", "itemprop") and value in _MARKS:
+            marks.add(value)
+        elif name in ("class", "id", "role"):
             for label in value.split():
                 words = [word.lower() for word in _NAME_PART.findall(label)]
                 if _MODIFIERS.isdisjoint(words[:-1]):

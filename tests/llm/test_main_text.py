@@ -41,6 +41,15 @@ def test_the_distribution_alone_finds_the_text_of_a_page_without_marks():
     assert extract(page) == f"Title\n{FIRST}\nShort.\n{SECOND}"
 
 
+@pytest.mark.parametrize("wrapper", ["<div>", "<main>", "<div role=main>", "<table><tr><td>"])
+def test_unmarked_menus_notices_and_remarks_right_beside_the_text_go(wrapper):
+    crumbs, notice = "<div><a>Home</a> | <a>All the news</a></div>", f"<div><p>{prose(22, 4)}</p></div>"
+    body = f"<p>{FIRST}<p>{NOISE}<p><a>A source</a><div class=ad>Buy</div><p>{SECOND}<ul><li>End</ul>"
+    remarks = "".join(f"<div><h4>Reader</h4><p>{prose(15, number)}</p></div>" for number in range(9))
+    page = f"{notice}{MENU}{wrapper}{crumbs}<h1><a>Title</a></h1><div>{body}</div><div>Share this</div>{remarks}"
+    assert extract(page) == f"Title\n{FIRST}\n{NOISE}\nA source\n{SECOND}\nEnd"
+
+
 def test_unmarked_text_beside_a_short_article_goes():
     assert extract(f"<div>{NOISE}</div><article><p>Two words.</p></article>") == "Two words."
 
