@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept. The two filters lear
 labelled tables in the folder. Null, empty and repeated rows are treated as each stage's operator describes.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from flowguard.llm.packing import pack_documents
 from flowguard.llm.queries import CLEAN, END_OF_DOCUMENT, WORD_VOCABULARY, fit_quality_model
 from flowguard.llm.tokenizer_files import tokenizer_path
 from flowguard.runtime import spread
+from flowguard.session import build_session
 from flowguard.sources.tables import read_table
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
