@@ -7,7 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,10 +28,16 @@ def stored(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = TableStore.scratch(spark, "corpus").root
     with _releasing_shuffles(spark):
-        frame.write.option("parquet.block.size", 16 << 20).parquet(path, compression="zstd")
+        write_table(frame, path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def write_table(frame: DataFrame, path: str) -> None:
+    """Write a new table in small row groups. A row may be megabytes wide, and a reader loads thousands of a group."""
+    row_groups = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+    frame.write.options(**row_groups).option("parquet.page.size.row.check.max", 64).parquet(path, compression="zstd")
+
+
 def stored_lookup(frame: DataFrame) -> tuple[DataFrame, int]:
     """A narrow frame, stored, and its row count. It is broadcast if small; else Spark splits the join's hot keys."""
     table, seen = measured(frame, stored)
@@ -54,6 +60,12 @@ def bucket_count(spark: SparkSession, amount: int | None, per_bucket: int) -> in
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(amount or 0) // per_bucket))
 
 
+def by_bucket(frame: DataFrame, buckets: int) -> GroupedData:
+    """The rows grouped by ``bucket``. Buckets are dealt to tasks in turn, where a hash would give some tasks many."""
+    numbered = frame.withColumn("bucket", F.col("bucket").cast("int"))
+    return numbered.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 

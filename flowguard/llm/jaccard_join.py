@@ -8,24 +8,20 @@ Pairs never become rows, for a group of near copies may hold a third of the corp
    which connects a large group with work in proportion to its size.
 3. All other pairs of blocks that share a prefix shingle between sets that are still apart are joined as well.
 
-Two sets lie in one pair of blocks, so they are verified once at most. A link is skipped only if
-other links already connect its ends.
+Two sets are at home in one pair of blocks and are verified there once, however many shingles they share.
+A link is skipped only if other links already connect its ends.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowguard.llm.buffers import lists, offsets_of, run_offsets, unpack
+from flowguard.llm.block_joins import POSTINGS, count_across, join_across, join_within
 from flowguard.llm.components import component_roots, relabel
 from flowguard.llm.execution import bucket_count, stored, stored_lookup
-from flowguard.llm.prefix_filter import PrefixIndex
 from flowguard.llm.shingles import sets_and_candidates
 from flowguard.llm.survivors import doc_id_of, surviving_documents
 from flowguard.runtime import local_frame, measured
@@ -35,7 +31,6 @@ BLOCK_BYTES = 2 << 20
 _SET_OVERHEAD = 2048
 _BLOCK_PAIRS_PER_TASK = 64
 _LINKS = "left bigint, right bigint"
-_POSTINGS = "array<struct<shingle: bigint, label: bigint, indexed: boolean>>"
 
 
 def similar_components(
@@ -64,12 +59,36 @@ def drop_near_duplicates(
     return surviving_documents(documents, _verdicts(documents, width, threshold, block_bytes).where("has_company"))
 
 
-def _verdicts(documents: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
+def link_counts(
+    documents: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """One row per document: ``doc_id`` and ``n_links``, with links and odd rows as in :func:`similar_components`.
+
+    Unlike that function, this one must verify every pair of near copies, so its time grows with the square
+    of their largest group. Exact copies cost nothing.
+    """
+    exact = _exact(width, threshold)
+    sets, candidates = sets_and_candidates(documents, width, exact)
+    blocks, copies = _self_joined_blocks(candidates, exact, block_bytes), stored(sets.groupBy("set_id").count())
+    postings = stored(_contested_postings(blocks))
+    pairs = _meeting_blocks(postings.withColumn("label", F.lit(None)), postings).union(blocks.select("block", "block"))
+    weighted = _members(blocks).join(copies, "set_id").withColumn("label", F.col("count"))
+    sums = _map_block_pairs(pairs, blocks, weighted, partial(count_across, exact), "set_id bigint, count bigint")
+    totals, _ = stored_lookup(sums.union(copies).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links")))
+    n_links = F.expr("if(size > 0, n_links, 0)").alias("n_links")
+    return sets.join(totals, "set_id").select(doc_id_of("key").alias("doc_id"), n_links)
+
+
+def _exact(width: int, threshold: float) -> Fraction:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold must be above 0 and at most 1.")
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
-    sets, candidates = sets_and_candidates(documents, width, exact_threshold)
-    labels = _set_labels(_self_joined_blocks(candidates, exact_threshold, block_bytes), exact_threshold)
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _verdicts(documents: DataFrame, width: int, threshold: float, block_bytes: int) -> DataFrame:
+    exact = _exact(width, threshold)
+    sets, candidates = sets_and_candidates(documents, width, exact)
+    labels = _set_labels(_self_joined_blocks(candidates, exact, block_bytes), exact)
 
     labelled = stored(relabel(sets, "set_id", stored_lookup(labels.where("set_id != label"))[0]))
     components = labelled.where("size > 0").groupBy("set_id").agg(F.min("key").alias("first"), F.count("*").alias("n"))
@@ -80,101 +99,99 @@ def _verdicts(documents: DataFrame, width: int, threshold: float, block_bytes: i
 
 def _self_joined_blocks(candidates: DataFrame, threshold: Fraction, block_bytes: int) -> DataFrame:
     """One row per block: its ``sets``, their ``labels`` after the join within it, and its prefixes' ``postings``."""
-    salts = F.ceil(F.sum(F.octet_length("shingles") + _SET_OVERHEAD) / block_bytes).alias("salts")
-    crowded, _ = stored_lookup(candidates.groupBy("anchor").agg(salts).where("salts > 1"))
-    salt = F.coalesce(F.pmod(F.xxhash64("set_id"), "salts"), F.lit(0)).alias("salt")
-    placed = candidates.join(crowded, "anchor", "left").withColumn("block", F.struct("anchor", salt))
-    sets = F.collect_list(F.struct("set_id", "size", "shingles", "frequencies")).alias("sets")
-    blocks = placed.repartition("block").groupBy("block").agg(sets)
-    schema = ", ".join([*map(" ".join, blocks.dtypes), "labels array<bigint>", f"postings {_POSTINGS}"])
-    return stored(blocks.mapInArrow(partial(_join_within, threshold), schema))
+    member = F.struct("set_id", "size", "shingles", "frequencies", "at_home")
+    grouped = _placed(candidates, block_bytes).repartition("anchor", "salt").groupBy("anchor", "salt", "hub")
+    blocks = grouped.agg(F.collect_list(member).alias("sets")).selectExpr("struct(anchor, salt) block", "hub", "sets")
+    schema = ", ".join([*map(" ".join, blocks.dtypes), "labels array<bigint>", f"postings {POSTINGS}"])
+    return stored(blocks.mapInArrow(partial(join_within, threshold), schema).where("size(sets) > 0"))
+
+
+def _placed(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    """Each set is at home with its first anchor. The sets of a crowded anchor are salted into several blocks.
+
+    The ``hub``, the most central set with that anchor and likely the original of the others, is a guest
+    in all of those, for copies may resemble it more than they do one another.
+    """
+    anchored, weight = candidates.withColumn("anchor", F.col("anchors")[0]), F.sum(8 * F.col("size") + _SET_OVERHEAD)
+    total = candidates.agg(weight).first()[0] or 0
+    task_share = total // bucket_count(candidates.sparkSession, total, block_bytes)
+    salts = anchored.groupBy("anchor").agg(F.ceil(weight / max(task_share, block_bytes // 8)).alias("salts"))
+    holders = candidates.select(F.explode("anchors").alias("anchor"), F.struct("centrality", "set_id").alias("holder"))
+    hubs = holders.groupBy("anchor").agg(F.max("holder").set_id.alias("hub"))
+    crowded, _ = stored_lookup(salts.where("salts > 1").join(hubs, "anchor"))
+
+    home = F.coalesce(F.pmod(F.xxhash64("set_id"), "salts"), F.lit(0))
+    residents = anchored.join(crowded, "anchor", "left").withColumns({"salt": home, "at_home": F.lit(True)})
+    visits = candidates.join(crowded, F.expr("set_id = hub")).selectExpr("*", "explode(sequence(0, salts - 1)) AS salt")
+    guests = visits.where((F.col("anchor") != F.col("anchors")[0]) | (F.col("salt") != home))
+    return residents.unionByName(guests.withColumn("at_home", F.lit(False)))
+
+
+def _members(blocks: DataFrame) -> DataFrame:
+    listed = blocks.select("block", F.posexplode(F.arrays_zip("sets.set_id", "labels")).alias("place", "member"))
+    return listed.select("block", "place", "member.*").toDF("block", "place", "set_id", "label")
 
 
 def _set_labels(blocks: DataFrame, threshold: Fraction) -> DataFrame:
     """Each candidate's ``set_id``, and a ``label`` that it shares with exactly the sets of its component."""
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("sets.set_id", "labels")).alias("place", "member"))
-    members = listed.select("block", "place", "member.*").toDF("block", "place", "set_id", "label")
+    members = _members(blocks)
     postings, seen = measured(_contested_postings(blocks), stored)
+
+    def roots_after(pairs: DataFrame) -> DataFrame:
+        return component_roots(_map_block_pairs(pairs, blocks, members, partial(join_across, threshold), _LINKS))
+
     if seen["rows"]:
-        neighbours = postings.select("previous", "block").dropna().toDF("left", "right").distinct()
-        roots = component_roots(_links_between(neighbours, blocks, members, threshold))
+        neighbours = _neighbouring_blocks(postings)
+        roots = roots_after(neighbours)
         members, postings = stored(relabel(members, "label", roots)), stored(relabel(postings, "label", roots))
-        others = _pairs_still_apart(postings).subtract(neighbours)
-        members = relabel(members, "label", component_roots(_links_between(others, blocks, members, threshold)))
+        others = _meeting_blocks(_outside_largest_component(postings), postings).subtract(neighbours)
+        members = relabel(members, "label", roots_after(others))
     return members.select("set_id", "label")
 
 
 def _contested_postings(blocks: DataFrame) -> DataFrame:
-    """The prefix shingles under which blocks can meet: one row per shingle and block, with the ``previous`` block."""
-    in_order = Window.partitionBy("shingle").orderBy("block")
-    all_blocks = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    contested = (F.count("*").over(all_blocks) > 1) & F.bool_or("indexed").over(all_blocks)
+    """The postings under which a block can meet another. A shingle has two at most per block, however many sets."""
+    shingle = Window.partitionBy("shingle")
+    in_several_blocks = F.min("block").over(shingle) != F.max("block").over(shingle)
+    contested = in_several_blocks & (F.col("reach") >= F.min("smallest").over(shingle))
     postings = blocks.select("block", F.inline("postings"))
-    marked = postings.withColumns({"previous": F.lag("block").over(in_order), "contested": contested})
-    return marked.where("contested").drop("contested")
-
+    return postings.withColumn("contested", contested).where("contested").drop("contested")
 
-def _pairs_still_apart(postings: DataFrame) -> DataFrame:
-    """Pairs of blocks whose sets under a shingle are not all in one component; a null label stands for several.
 
-    Only blocks outside the shingle's largest component look for partners, so that component never meets itself.
-    """
+def _outside_largest_component(postings: DataFrame) -> DataFrame:
+    """Only these need look for partners, so that the largest component under a shingle never meets itself."""
     sizes = postings.dropna(subset="label").groupBy("shingle", "label").count()
     largest = sizes.groupBy("shingle").agg(F.max(F.struct("count", "label")).label.alias("label"))
-    outsiders = postings.join(largest, ["shingle", "label"], "left_anti")
-    met = outsiders.alias("a").join(postings.alias("b"), "shingle")
-    apart = met.where("a.block != b.block AND (a.indexed OR b.indexed) AND (a.label = b.label) IS NOT TRUE")
+    return postings.join(largest, ["shingle", "label"], "left_anti")
+
+
+def _neighbouring_blocks(postings: DataFrame) -> DataFrame:
+    """Under each shingle, each block's largest group with that of the block before."""
+    previous = F.lag("b").over(Window.partitionBy("shingle").orderBy("b.block"))
+    return _hopeful_pairs(postings.where("main").select("shingle", F.struct("*").alias("b")).withColumn("a", previous))
+
+
+def _meeting_blocks(seekers: DataFrame, postings: DataFrame) -> DataFrame:
+    return _hopeful_pairs(seekers.alias("a").join(postings.alias("b"), "shingle"))
+
+
+def _hopeful_pairs(met: DataFrame) -> DataFrame:
+    """The blocks of postings ``a`` and ``b``, if the sets' sizes allow a link and they do not have one label yet."""
+    fitting = met.where("a.reach >= b.smallest AND b.reach >= a.smallest")
+    apart = fitting.where("a.block != b.block AND (a.label = b.label) IS NOT TRUE")
     return apart.selectExpr("least(a.block, b.block) AS left", "greatest(a.block, b.block) AS right").distinct()
 
 
-def _links_between(pairs: DataFrame, blocks: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    """Join each pair of blocks in a task of its own, and return the links that this finds between labels."""
+def _map_block_pairs(pairs: DataFrame, blocks: DataFrame, members: DataFrame, task: Callable, schema: str) -> DataFrame:
+    """Run ``task`` on one row per pair: the sets of both blocks, their labels, and how many the first block has."""
     sides = pairs.select(F.struct("left", "right").alias("pair"), F.explode(F.array("left", "right")).alias("block"))
     sides, count = stored_lookup(sides)
     if not count:
-        return local_frame(pairs.sparkSession, [], _LINKS)
+        return local_frame(pairs.sparkSession, [], schema)
     in_order = F.array_sort(F.collect_list(F.struct("place", "label"))).label.alias("labels")
     labels = members.join(sides, "block", "left_semi").groupBy("block").agg(in_order)
     loaded = blocks.select("block", "sets").join(sides, "block", "left_semi").join(labels, "block").join(sides, "block")
     tasks = bucket_count(pairs.sparkSession, count // 2, _BLOCK_PAIRS_PER_TASK)
     met = loaded.repartition(tasks, "pair").groupBy("pair").agg(F.collect_list(F.struct("sets", "labels")).alias("two"))
     joined = met.selectExpr("flatten(two.sets) AS sets", "flatten(two.labels) AS labels", "size(two[0].labels) AS left")
-    return joined.mapInArrow(partial(_join_across, threshold), _LINKS)
-
-
-def _indexes(groups: pa.ListArray, threshold: Fraction) -> Iterator[tuple[slice, np.ndarray, PrefixIndex]]:
-    """For each list of sets: where it lies among all sets of the batch, its shingles, and its index."""
-    sets = groups.flatten()
-    sizes, frequencies = sets.field("size").to_numpy(), unpack(sets.field("frequencies"), np.float32)[0]
-    shingles, offsets = unpack(sets.field("shingles"), np.int64)
-    for first, last in pairwise(offsets_of(groups.value_lengths().to_numpy()).tolist()):
-        part, own_offsets = slice(offsets[first], offsets[last]), offsets[first : last + 1] - offsets[first]
-        index = PrefixIndex(sizes[first:last], shingles[part], frequencies[part], own_offsets, threshold)
-        yield slice(first, last), shingles[part], index
-
-
-def _join_within(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        labels, postings = batch["sets"].flatten().field("set_id").to_numpy().copy(), []
-        for part, shingles, index in _indexes(batch["sets"], threshold):
-            labels[part] = index.merge_labels(labels[part], sides=labels[part])
-            prefixes = np.flatnonzero(index.probing)
-            prefixes = prefixes[np.argsort(shingles[prefixes])]
-            starts, held_by = run_offsets(shingles[prefixes])[:-1], labels[part][index.owners[prefixes]]
-            mixed = np.minimum.reduceat(held_by, starts) != np.maximum.reduceat(held_by, starts)
-            indexed = np.logical_or.reduceat(index.indexed[prefixes], starts)
-            postings.append((shingles[prefixes[starts]], held_by[starts], mixed, indexed))
-        shingle, label, mixed, indexed = map(np.concatenate, zip(*postings))
-        fields = {"shingle": shingle, "label": pa.array(label, mask=mixed), "indexed": indexed}
-        rows = pa.record_batch(fields).to_struct_array()
-        labelled = batch.append_column("labels", lists(labels, offsets_of(batch["sets"].value_lengths().to_numpy())))
-        yield labelled.append_column("postings", lists(rows, offsets_of([len(own[0]) for own in postings])))
-
-
-def _join_across(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for sets, label_lists, left_counts in (batch.columns for batch in batches):
-        before = label_lists.flatten().to_numpy()
-        after = before.copy()
-        for (part, _, index), left_count in zip(_indexes(sets, threshold), left_counts.to_pylist()):
-            after[part] = index.merge_labels(before[part], sides=np.arange(part.stop - part.start) < left_count)
-        yield pa.record_batch({"left": before[before != after], "right": after[before != after]})
+    return joined.mapInArrow(task, schema)

@@ -4,6 +4,7 @@ With all sets in one rare-first order, two sets can overlap in ``n`` shingles on
 in each from their first common one. So they must meet early, in their prefixes.
 """
 
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -32,11 +33,10 @@ class PrefixIndex:
     def __init__(
         self, sizes: np.ndarray, shingles: np.ndarray, frequencies: np.ndarray, offsets: np.ndarray, threshold: Fraction
     ) -> None:
-        self._sizes, self._offsets, self._threshold = sizes, offsets, threshold
+        self.sizes, self._offsets, self._threshold = sizes, offsets, threshold
         self.owners = owners(offsets)
         self._remaining = offsets[self.owners + 1] - np.arange(len(shingles))
         self.probing = self._remaining >= least_overlap(sizes, threshold)[self.owners]
-        self.indexed = self._remaining >= needed_overlap(2 * sizes, threshold)[self.owners]
 
         order = np.lexsort((shingles, frequencies))
         self._ranks = np.empty_like(order)
@@ -44,51 +44,66 @@ class PrefixIndex:
         self._keys = self.owners << 32 | self._ranks
         self._marks = np.zeros(len(shingles), bool)
 
+    def largest_partners(self) -> np.ndarray:
+        """For each shingle of each set, the size of the largest partner that may first meet the set there."""
+        numerator, denominator = self._threshold.as_integer_ratio()
+        return self._remaining * (numerator + denominator) // numerator - self.sizes[self.owners]
+
     def merge_labels(self, labels: np.ndarray, sides: np.ndarray) -> np.ndarray:
         """Give linked sets the smallest of their labels. Only sets on different sides are compared.
 
         A pair is verified once at most, and not at all if other links have already joined the two.
-        So a group of near copies costs about one verification per member.
+        So a group of near copies costs a few verifications per member.
         """
-        labels, sizes = labels.copy(), self._sizes
-        by_size = np.argsort(sizes, kind="stable")
-        turns = np.argsort(by_size)
-        postings = np.flatnonzero(self.indexed)
+        labels = labels.copy()
+        for own, mine, theirs in self._candidates(lambda own: (labels != labels[own]) & (sides != sides[own])):
+            at_once = 4
+            while len(mine):
+                joined = np.append(labels[self._linked(own, mine[:at_once], theirs[:at_once])], labels[own])
+                labels[np.isin(labels, joined)] = joined.min()
+                waiting = at_once + np.flatnonzero(labels[self.owners[theirs[at_once:]]] != labels[own])
+                mine, theirs, at_once = mine[waiting], theirs[waiting], 16 * at_once
+        return labels
+
+    def sum_over_links(self, weights: np.ndarray, sides: np.ndarray) -> np.ndarray:
+        """For each set, the summed weight of all sets on other sides that it is linked with."""
+        sums = np.zeros_like(weights)
+        for own, mine, theirs in self._candidates(lambda own: sides != sides[own]):
+            linked = self._linked(own, mine, theirs)
+            sums[own] += weights[linked].sum()
+            sums[linked] += weights[own]
+        return sums
+
+    def _candidates(self, eligible: Callable[[int], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each set with its candidates among the earlier ones, given by both places of their first common shingle."""
+        by_size = np.argsort(self.sizes, kind="stable")
+        turns, largest = np.argsort(by_size), self.largest_partners()
+        postings = np.flatnonzero(largest >= self.sizes[self.owners])
         posting_keys = self._ranks[postings] << 32 | turns[self.owners[postings]]
         postings, posting_keys = postings[np.argsort(posting_keys)], np.sort(posting_keys)
         # Length filter: postings are in order of size, and a probe skips those of sets that are too small.
-        first_turns = np.searchsorted(sizes[by_size], least_overlap(sizes, self._threshold))
+        first_turns = np.searchsorted(self.sizes[by_size], least_overlap(self.sizes, self._threshold))
 
         for own in by_size[1:].tolist():
             probes = self._offsets[own] + np.flatnonzero(self.probing[self._offsets[own] : self._offsets[own + 1]])
-            bounds = self._ranks[probes] << 32 | [[first_turns[own]], [turns[own]]]
-            starts, stops = np.searchsorted(posting_keys, bounds)
-            theirs, mine = postings[ranges(starts, stops - starts)], np.repeat(probes, stops - starts)
-            open_pairs = np.flatnonzero(((labels != labels[own]) & (sides != sides[own]))[self.owners[theirs]])
-            first_meetings = open_pairs[np.unique(self.owners[theirs[open_pairs]], return_index=True)[1]]
-            self._link(own, mine[first_meetings], theirs[first_meetings], labels)
-        return labels
-
-    def _link(self, own: int, mine: np.ndarray, theirs: np.ndarray, labels: np.ndarray) -> None:
-        """Filter and verify one set's candidates, each given by the places of the first shingle in common."""
-        partners = self.owners[theirs]
-        needed = needed_overlap(self._sizes[own] + self._sizes[partners], self._threshold)
-        # Positional filter.
-        waiting = np.flatnonzero(np.minimum(self._remaining[mine], self._remaining[theirs]) >= needed)
-        at_once = 4
-        while len(waiting):
-            tried, waiting, at_once = waiting[:at_once], waiting[at_once:], 8 * at_once
-            tried = tried[self._suffix_bounds(own, mine[tried], theirs[tried]) >= needed[tried]]
-            linked = partners[tried[self._overlaps(own, theirs[tried]) >= needed[tried]]]
-            if len(linked):
-                joined = np.append(labels[linked], labels[own])
-                labels[np.isin(labels, joined)] = joined.min()
-                waiting = waiting[labels[partners[waiting]] != labels[own]]
+            # Positional filter: the later the first common shingle, the smaller the partner must be, on both sides.
+            last_turns = np.searchsorted(self.sizes[by_size], largest[probes], side="right").clip(max=turns[own])
+            starts = np.searchsorted(posting_keys, self._ranks[probes] << 32 | first_turns[own])
+            hits = (np.searchsorted(posting_keys, self._ranks[probes] << 32 | last_turns) - starts).clip(0)
+            theirs, mine = postings[ranges(starts, hits)], np.repeat(probes, hits)
+            hopeful = np.flatnonzero(eligible(own)[self.owners[theirs]] & (largest[theirs] >= self.sizes[own]))
+            first_meetings = hopeful[np.unique(self.owners[theirs[hopeful]], return_index=True)[1]]
+            yield own, mine[first_meetings], theirs[first_meetings]
+
+    def _linked(self, own: int, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        needed = needed_overlap(self.sizes[own] + self.sizes[self.owners[theirs]], self._threshold)
+        passed = self._suffix_bounds(own, mine, theirs) >= needed
+        return self.owners[theirs[passed][self._overlaps(own, theirs[passed]) >= needed[passed]]]
 
     def _suffix_bounds(self, own: int, mine: np.ndarray, theirs: np.ndarray) -> np.ndarray:
         """Suffix filter: pivots cut both suffixes into parts, and a part overlaps in no more than its smaller side."""
         end, partners = self._offsets[own + 1], self.owners[theirs]
-        suffix = least_overlap(self._sizes[own], self._threshold)
+        suffix = least_overlap(self.sizes[own], self._threshold)
         pivots = end - suffix + suffix * np.arange(1, _SUFFIX_PARTS) // _SUFFIX_PARTS
         their_cuts = np.searchsorted(self._keys, (partners[:, None] << 32) + np.append(self._ranks[pivots], 1 << 32))
         own_cuts = np.broadcast_to(np.append(pivots, end), their_cuts.shape)

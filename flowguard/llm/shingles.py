@@ -32,6 +32,7 @@ from flowguard.llm.buffers import (
 )
 from flowguard.llm.execution import (
     bucket_count,
+    by_bucket,
     gathered,
     per_worker,
     stored,
@@ -50,10 +51,11 @@ MOST_HOT_SHINGLES = 200_000
 _HOT_IN_PORTION = 16
 # Lifts the frequency of a hot shingle above that of all others, as its count leaves out the portions where it is rare.
 _HOT_SCALE = float(1 << 40)
+_ANCHORS = 8
 _PARCEL_TEXT_BYTES = 7 << 20
 _SURVEY = "set_id bigint, set_check bigint, size bigint, hot array<struct<shingle: bigint, sets: bigint>>"
 _PARCELS = "bucket bigint, set_ids binary, shingles binary"
-_CANDIDATES = "anchor bigint, set_id bigint, size bigint, shingles binary, frequencies binary"
+_CANDIDATES = "anchors array<long>, centrality double, set_id long, size long, shingles binary, frequencies binary"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,8 +81,9 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 def sets_and_candidates(documents: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Each document's ``key``, ``set_id`` and ``size``; and the sets that share enough shingles to reach the threshold.
 
-    A candidate carries its shared shingles, ordered by the number of sets that hold them, and an ``anchor``
-    that similar sets are likely to have in common. The texts are scanned twice and their shingles shuffled once.
+    A candidate carries its shared shingles, ordered by the number of sets that hold them, ``anchors`` that
+    similar sets are likely to have in common, and as ``centrality`` the share of its shingles that they hold too.
+    The texts are scanned twice and their shingles shuffled once.
     """
     spark = documents.sparkSession
     keyed = documents.select(row_key().alias("key"), "text")
@@ -93,10 +96,10 @@ def sets_and_candidates(documents: DataFrame, width: int, threshold: Fraction) -
 
     buckets = bucket_count(spark, seen["shingles"], BUCKET_SHINGLES)
     dealt = documents.select(text_or_empty()).mapInArrow(partial(_deal, width, buckets, hot, clashes), _PARCELS)
-    by_shingle = dealt.repartition(buckets, "bucket").groupBy("bucket")
+    by_shingle = by_bucket(dealt, buckets)
     shared = by_shingle.applyInArrow(lambda parcels: _count(buckets, hot, parcels), f"{_PARCELS}, frequencies binary")
     sizes = sets.select(F.pmod("set_id", F.lit(buckets)).alias("bucket"), "set_id", "size").distinct()
-    by_set = shared.groupBy("bucket").cogroup(sizes.groupBy("bucket"))
+    by_set = by_bucket(shared, buckets).cogroup(by_bucket(sizes, buckets))
     return sets, stored(by_set.applyInArrow(lambda left, right: _candidates(threshold, left, right), _CANDIDATES))
 
 
@@ -184,13 +187,16 @@ def _candidates(threshold: Fraction, parcels: pa.Table, sets: pa.Table) -> pa.Ta
     chosen = chosen[np.lexsort((shingles[chosen], frequencies[chosen], holders[chosen]))]
     shingles, frequencies, offsets = shingles[chosen], frequencies[chosen], offsets_of(shared[hopeful])
 
-    # The anchor is a min-hash of the shingles about as frequent as the prefix's last. Those are the ones that
+    # Anchors are the smallest of the shingles about as frequent as the prefix's last. Those are the ones that
     # a set shares with its look-alikes: accidental matches are rarer, and boilerplate is more common.
     level = frequencies[offsets[1:] - needed[hopeful]][owners(offsets)]
-    typical = np.where((frequencies >= level / 2) & (frequencies <= level * 2), shingles, np.iinfo(np.int64).max)
+    typical = np.flatnonzero((frequencies >= level / 2) & (frequencies <= level * 2))
+    firsts = np.searchsorted(typical, offsets)
+    typical, counts = typical[np.lexsort((shingles[typical], owners(firsts)))], np.diff(firsts).clip(max=_ANCHORS)
     return pa.table(
         {
-            "anchor": np.minimum.reduceat(typical, offsets[:-1]),
+            "anchors": lists(shingles[typical[ranges(firsts[:-1], counts)]], offsets_of(counts)),
+            "centrality": run_sums(frequencies >= level / 2, offsets) / sizes[hopeful],
             "set_id": sets["set_id"].filter(hopeful),
             "size": sizes[hopeful],
             "shingles": pack(shingles, offsets),

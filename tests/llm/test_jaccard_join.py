@@ -7,9 +7,9 @@ from unittest.mock import patch
 import numpy as np
 import pytest
 
-from flowguard.llm import shingles
+from flowguard.llm import jaccard_join, shingles
 from flowguard.llm.components import component_roots
-from flowguard.llm.jaccard_join import drop_near_duplicates, similar_components
+from flowguard.llm.jaccard_join import drop_near_duplicates, link_counts, similar_components
 from flowguard.llm.prefix_filter import PrefixIndex
 from flowguard.runtime import local_frame
 from tests.llm.support import awkward_texts, documents, odd_rows, prose, with_clashing_columns
@@ -26,9 +26,13 @@ def component_numbers(sets, threshold):
     return labels
 
 
-def brute_force(given, width, threshold):
+def shingle_sets(given, width):
     texts = [(text or "").encode().lower().split() for _, text in given]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in texts]
+    return [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1)) if words} for words in texts]
+
+
+def brute_force(given, width, threshold):
+    sets = shingle_sets(given, width)
     labels = component_numbers(sets, Fraction(str(threshold)))
     named = sorted((doc_id, label) for (doc_id, _), label in zip(given, labels) if doc_id is not None)
     smallest = {label: doc_id for doc_id, label in reversed(named)}
@@ -83,6 +87,26 @@ def test_components_equal_brute_force_whatever_the_block_size(spark, width, thre
     assert Counter(rows(found)) == brute_force(given, width, threshold)
 
 
+def test_link_counts_equal_brute_force(spark):
+    given = [*families(2), (None, None), (-1, ""), (-2, "a b"), (-2, "A b")]
+    sets = shingle_sets(given, 5)
+    links = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = rows(link_counts(documents(spark, given), block_bytes=30_000))
+    assert Counter(found) == Counter(zip([doc_id for doc_id, _ in given], links))
+
+
+def test_copies_that_resemble_only_their_original_need_few_pairs_of_blocks(spark):
+    original, given = prose(120, 7).split(), []
+    for number in range(600):
+        changed = random.Random(number).sample(range(5, 115, 5), 2 if number % 10 else 4) if number else []
+        given.append((number, " ".join(f"x{number}" if at in changed else word for at, word in enumerate(original))))
+    with patch.object(jaccard_join, "_map_block_pairs", wraps=jaccard_join._map_block_pairs) as pairs:
+        found = rows(similar_components(documents(spark, given), block_bytes=60_000))
+    assert Counter(found) == brute_force(given, 5, 0.8)
+    blocks = pairs.call_args.args[1].count()
+    assert blocks > 25 and sum(call.args[0].count() for call in pairs.call_args_list) < 3 * blocks
+
+
 def test_odd_rows_equal_brute_force(spark):
     long_text, words = odd_rows()[-2][1], [f"w{number}" for number in range(23)]
     short = ["a b", "A\tB\n", "b a", "a b c", "É", "é"]
