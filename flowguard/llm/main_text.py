@@ -37,16 +37,18 @@ class LineBlocks:
         numbers = np.cumsum([min(line.blanks_before, self.window) + 1 for line in lines])
         blocks = np.convolve(np.bincount(numbers, lengths), np.ones(self.window))
         surging = blocks >= min(max(self.surge_chars, self.surge_share * blocks.max()), blocks.max())
+        # Lines lie on the same hill if no dive parts them.
         hills = np.cumsum(blocks == 0)[numbers]
 
         # A surge belongs to the passage of unbroken lines that raises it, short first and last ones included.
         filled = np.flatnonzero(lengths)
         passages = np.split(filled, np.flatnonzero(np.diff(numbers[filled]) > 1) + 1)
-        spans: dict[int, tuple[int, int]] = {}
+        starts, stops = {}, {}
         for first, last in ((passage[0], passage[-1]) for passage in passages):
-            if surging[numbers[first] + self.window // 2 : numbers[last] + self.window // 2 + 1].any():
-                spans[hills[first]] = spans.get(hills[first], (self._with_headings(lines, hills, first),))[0], last
-        return "\n".join(line.text for first, last in spans.values() for line in lines[first : last + 1])
+            if surging[numbers[first] : numbers[last] + self.window].any():
+                starts.setdefault(hills[first], self._with_headings(lines, hills, first))
+                stops[hills[first]] = last + 1
+        return "\n".join(line.text for hill in starts for line in lines[starts[hill] : stops[hill]])
 
     def _lengths(self, lines: list[Line]) -> np.ndarray:
         def length(line: Line) -> int:

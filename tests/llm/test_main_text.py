@@ -73,6 +73,10 @@ def test_blocks_are_decoded_and_tidied(inside, text):
     assert extract(f"<article>{inside}") == text
 
 
+def test_short_lines_that_surge_only_together_are_kept():
+    assert extract("<p>Before<p><a>a link</a><p>and after") == "Before\na link\nand after"
+
+
 def test_stretches_that_tie_are_both_kept():
     assert extract("<div>one</div><nav></nav><div>two</div><nav></nav><div>x</div>") == "one\ntwo"
 
