@@ -18,6 +18,8 @@ from flowguard.sources.store import TableStore
 
 ARROW_BATCH_BYTES = 8 << 20
 PORTION_BYTES = 2 << 20
+# Beyond this, a task works through several buckets, one after the other.
+MOST_TASKS = 200_000
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -55,15 +57,19 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def bucket_count(spark: SparkSession, amount: int | None, per_bucket: int) -> int:
     """Enough buckets to keep each one's share of ``amount`` within ``per_bucket`` and every shuffle task busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(amount or 0) // per_bucket))
+    return max(shuffle_tasks(spark), -(-(amount or 0) // per_bucket))
 
 
 def by_bucket(frame: DataFrame, buckets: int) -> GroupedData:
     """The rows grouped by ``bucket``. Buckets are dealt to tasks in turn, where a hash would give some tasks many."""
     numbered = frame.withColumn("bucket", F.col("bucket").cast("int"))
-    return numbered.repartitionById(buckets, "bucket").groupBy("bucket")
+    return numbered.repartitionById(min(buckets, MOST_TASKS), "bucket").groupBy("bucket")
 
 
 def text_or_empty(name: str = "text") -> Column:

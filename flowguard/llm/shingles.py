@@ -46,6 +46,9 @@ from flowguard.runtime import collect_bounded, concurrently, measured
 
 BUCKET_SHINGLES = 2_000_000
 MOST_HOT_SHINGLES = 200_000
+# With more buckets, a set has few shingles in each and its id no longer compresses. Half of the
+# buckets are then counted at a time, which costs one more scan and halves the peak of disk.
+MOST_BUCKETS_IN_ONE_WAVE = 128
 
 # A shingle is hot if this many sets hold it within one portion of texts.
 _HOT_IN_PORTION = 16
@@ -95,9 +98,14 @@ def sets_and_candidates(documents: DataFrame, width: int, threshold: Fraction) -
     sets = survey.select("key", set_id.alias("set_id"), "size")
 
     buckets = bucket_count(spark, seen["shingles"], BUCKET_SHINGLES)
-    dealt = documents.select(text_or_empty()).mapInArrow(partial(_deal, width, buckets, hot, clashes), _PARCELS)
-    by_shingle = by_bucket(dealt, buckets)
-    shared = by_shingle.applyInArrow(lambda parcels: _count(buckets, hot, parcels), f"{_PARCELS}, frequencies binary")
+    waves = 1 if buckets <= MOST_BUCKETS_IN_ONE_WAVE else 2
+
+    def shared_in(wave: int) -> DataFrame:
+        send = partial(_deal, width, range(wave, buckets, waves), hot, clashes)
+        dealt = by_bucket(documents.select(text_or_empty()).mapInArrow(send, _PARCELS), buckets)
+        return dealt.applyInArrow(lambda parcels: _count(buckets, hot, parcels), f"{_PARCELS}, frequencies binary")
+
+    shared = shared_in(0) if waves == 1 else stored(shared_in(0)).union(stored(shared_in(1)))
     sizes = sets.select(F.pmod("set_id", F.lit(buckets)).alias("bucket"), "set_id", "size").distinct()
     by_set = by_bucket(shared, buckets).cogroup(by_bucket(sizes, buckets))
     return sets, stored(by_set.applyInArrow(lambda left, right: _candidates(threshold, left, right), _CANDIDATES))
@@ -138,9 +146,9 @@ def _survey(width: int, texts: pa.Array) -> dict:
 
 
 def _deal(
-    width: int, buckets: int, hot: Callable[[], pa.Table], clashes: list[int], batches: Iterator[pa.RecordBatch]
+    width: int, buckets: range, hot: Callable[[], pa.Table], clashes: list[int], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Send each shingle, with its set, to the bucket that counts it. Hot ones are salted by their set."""
+    """Send each shingle, with its set, to its bucket if that is among these. Hot ones are salted by their set."""
 
     def entries(texts: pa.Array) -> np.ndarray:
         shingles, offsets = shingle_sets(texts, width)
@@ -150,7 +158,8 @@ def _deal(
     for texts in gathered((batch[part] for batch in batches for part in text_portions(batch[0])), _PARCEL_TEXT_BYTES):
         set_ids, shingles = np.hstack(list(map(entries, texts[0].chunks)))
         is_hot = pc.is_in(shingles, hot()["shingle"]).to_numpy(zero_copy_only=False)
-        yield _parcels((shingles ^ set_ids * is_hot) % buckets, set_ids=set_ids, shingles=shingles)
+        parcels = _parcels((shingles ^ set_ids * is_hot) % buckets.stop, set_ids=set_ids, shingles=shingles)
+        yield parcels.filter(parcels["bucket"].to_numpy() % buckets.step == buckets.start)
 
 
 def _parcels(targets: np.ndarray, **contents: np.ndarray) -> pa.RecordBatch:

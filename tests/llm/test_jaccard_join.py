@@ -87,6 +87,11 @@ def test_components_equal_brute_force_whatever_the_block_size(spark, width, thre
     assert Counter(rows(found)) == brute_force(given, width, threshold)
 
 
+def test_counting_the_shingles_in_two_waves_changes_nothing(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "MOST_BUCKETS_IN_ONE_WAVE", 1)
+    assert Counter(rows(similar_components(documents(spark, families(3))))) == brute_force(families(3), 5, 0.8)
+
+
 def test_link_counts_equal_brute_force(spark):
     given = [*families(2), (None, None), (-1, ""), (-2, "a b"), (-2, "A b")]
     sets = shingle_sets(given, 5)
