@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowguard.llm.buffers import lists, owners, run_offsets, run_sums, whole
-from flowguard.llm.execution import bucket_count, stored, stored_lookup, text_or_empty
+from flowguard.llm.execution import bucket_count, by_bucket, stored, stored_lookup, text_or_empty
 from flowguard.llm.survivors import doc_id_of, row_key, surviving_documents
 from flowguard.runtime import measured
 
@@ -86,9 +86,9 @@ def _resolve(merged: DataFrame, bucket_bytes: int, level: int) -> DataFrame:
     salts = F.ceil(F.sum("size") / bucket_bytes).alias("salts")
     oversize, count = stored_lookup(records.groupBy("bucket").agg(salts).where("salts > 1"))
     fitting = records.join(oversize, "bucket", "left_anti") if count else records
-    digested = fitting.withColumn("text_sha256", F.sha2("content", 256)).repartition(buckets, "bucket")
+    digested = fitting.withColumn("text_sha256", F.sha2("content", 256))
     schema = digested.selectExpr("members", "first", "copies AS group_size", "true AS kept", "text_sha256").schema
-    verdicts = digested.groupBy("bucket").applyInArrow(_settle_bucket, schema)
+    verdicts = by_bucket(digested, buckets).applyInArrow(_settle_bucket, schema)
     if count:
         crowded = records.join(oversize, "bucket").withColumn("hash", F.xxhash64(F.lit(level), "content"))
         salted = crowded.drop("members").withColumn("salt", F.pmod(F.xxhash64("key"), "salts"))
