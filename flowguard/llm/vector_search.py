@@ -5,6 +5,7 @@ Queries walk their nearest cells, travel in packs to the blocks that hold those,
 against the original vectors of the visited entries.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -18,10 +19,12 @@ from pyspark.sql import functions as F
 
 from flowguard.functions.numeric import SEED, draw, uniform
 from flowguard.llm.buffers import deal, offsets_of, ranges, run_offsets, whole
-from flowguard.llm.execution import bucket_count, per_worker, stored
+from flowguard.llm.execution import bucket_count, limit_arrow_batches, per_worker, stored, write_table
 from flowguard.llm.multi_index import HalfQuantiser
 from flowguard.operators.ranking import first_rows
-from flowguard.runtime import measured
+from flowguard.runtime import local_frame, measured
+
+log = logging.getLogger(__name__)
 
 MOST_CENTROIDS = 1024
 BLOCK_BYTES = 4 << 20
@@ -31,6 +34,7 @@ _PACK_QUERIES = 256
 _PACK_VISITS = 2_000_000
 _FEWEST_BLOCK_ENTRIES, _MOST_BLOCK_ENTRIES = 256, 8192
 _BLOCKS = "block bigint, ids binary, cells binary, vectors binary"
+_LAYOUT = "first array<array<double>>, second array<array<double>>, cell_offsets array<bigint>, block_entries int"
 _PACKS = "block bigint, query_ids binary, queries binary, visited_cells binary, visitors binary"
 _MATCHES = "query_id bigint, vec_id bigint, score double, cell int"
 
@@ -54,6 +58,7 @@ class VectorIndex:
         cls, vectors: DataFrame, sample_rows: int = 32_768, block_bytes: int = BLOCK_BYTES, seed: int = SEED
     ) -> Self:
         """Index every vector. Only the codebooks are fitted on a sample, of about ``sample_rows`` vectors at most."""
+        limit_arrow_batches(vectors.sparkSession)
         usable, seen = measured(_usable(vectors), stored, dimension=F.max(F.size("embedding")))
         dimension = max(seen["dimension"] or 0, 2)
         _, sample = _sample(usable, seen["rows"], sample_rows, dimension, seed)
@@ -94,12 +99,36 @@ class VectorIndex:
         packs = usable.repartition(bucket_count(spark, seen["rows"], 16 * _PACK_QUERIES)).mapInArrow(walk, _PACKS)
         return _nearest(packs.join(self.blocks, "block").mapInArrow(partial(_rerank, k), _MATCHES), k).drop("cell")
 
-    def _visits_for_recall(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
+    def recall(self, queries: DataFrame, found: DataFrame, k: int, sample_queries: int = 1024, seed: int = 1) -> float:
+        """The share of the true ``k`` nearest that ``found`` holds, by brute force for a sample of the queries."""
+        usable, seen = measured(_usable(queries), stored)
+        exact = self._exact(*_sample(usable, seen["rows"], sample_queries, self.quantiser.dimension, seed), k)
+        hits = exact.join(found.selectExpr("query_id", "vec_id", "1D AS hit"), ["query_id", "vec_id"], "left")
+        return hits.selectExpr("coalesce(avg(coalesce(hit, 0)), 1)").first()[0]
+
+    def save(self, path: str) -> None:
+        codebooks = self.quantiser.first.tolist(), self.quantiser.second.tolist()
+        layout = [(*codebooks, self.cell_offsets.tolist(), self.block_entries)]
+        write_table(self.blocks, f"{path}/blocks")
+        local_frame(self.blocks.sparkSession, layout, _LAYOUT).write.parquet(f"{path}/layout")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Self:
+        first, second, cell_offsets, block_entries = spark.read.parquet(f"{path}/layout").first()
+        quantiser = HalfQuantiser(np.array(first), np.array(second))
+        return cls(quantiser, np.array(cell_offsets), block_entries, spark.read.parquet(f"{path}/blocks"))
+
+    def _exact(self, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
         sample = per_worker(self.blocks.sparkSession, tuple, (ids, queries))
-        exact = _nearest(self.blocks.mapInArrow(partial(_brute_force, k, sample), _MATCHES), k).toArrow()
+        return _nearest(self.blocks.mapInArrow(partial(_brute_force, k, sample), _MATCHES), k)
+
+    def _visits_for_recall(self, ids: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
+        exact = self._exact(ids, queries, k).toArrow()
         askers, cells = exact["query_id"].to_numpy(), exact["cell"].to_numpy()
         needed = [self.quantiser.visits_to_reach(query, cells[askers == own]) for own, query in zip(ids, queries)]
-        return int(np.quantile(np.concatenate(needed), recall, method="higher")) if len(cells) else 1
+        visits = int(np.quantile(np.concatenate(needed), recall, method="higher")) if len(cells) else 1
+        log.info("A recall of %.2f on the sample takes %d of %d cells", recall, visits, self.quantiser.cell_count)
+        return visits
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

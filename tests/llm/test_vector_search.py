@@ -36,19 +36,23 @@ def test_recall_against_brute_force_holds_for_queries_outside_the_calibration(sp
         matrix *= random.lognormal(size=(8_000, 1))
     vectors = vectors_frame(spark, enumerate(matrix.tolist()))
     index = VectorIndex.build(vectors, sample_rows=2_000, block_bytes=100_000)
-    found = rows(index.search(vectors.where("vec_id % 20 = 0"), 10, calibration_queries=100))
+    queries = vectors.where("vec_id % 20 = 0")
+    result = index.search(queries, 10, calibration_queries=100)
+    found = rows(result)
 
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 8_000, 20) for rank in range(1, 11)]
     assert [row[3] for row in found] == pytest.approx([matrix[row[0]] @ matrix[row[2]] for row in found], rel=1e-12)
     exact = {query: brute_force(matrix, query, 10) for query in range(0, 8_000, 20)}
-    assert np.mean([vec_id in exact[query] for query, _, vec_id, _ in found]) >= 0.92
+    recall = np.mean([vec_id in exact[query] for query, _, vec_id, _ in found])
+    assert recall >= 0.92 and index.recall(queries, result, 10) == pytest.approx(recall)
 
 
-def test_a_crowded_cell_is_split_and_its_ties_go_to_the_smallest_ids(spark):
+def test_a_crowded_cell_is_split_and_its_ties_go_to_the_smallest_ids(spark, tmp_path):
     matrix = np.random.default_rng(3).normal(size=(1_500, 8))
     matrix[::3] = 5 * matrix[0]
     vectors = vectors_frame(spark, enumerate(matrix.tolist()))
-    index = VectorIndex.build(vectors, block_bytes=64 * 100)
+    VectorIndex.build(vectors, block_bytes=64 * 100).save(str(tmp_path / "index"))
+    index = VectorIndex.load(spark, str(tmp_path / "index"))
     assert max(len(ids) // 8 for (ids,) in index.blocks.select("ids").collect()) < 160
     assert [row[2] for row in rows(index.search(vectors.where("vec_id = 6"), 4))] == [0, 3, 9, 12]
 
