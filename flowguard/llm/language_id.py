@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowguard.functions.numeric import SEED, draw, uniform
-from flowguard.llm.buffers import offsets_of, run_sums, unpack
+from flowguard.llm.buffers import offsets_of, unpack
 from flowguard.llm.execution import per_worker, with_text_measures
 from flowguard.llm.suffix_automaton import PADDING, CrossParser
 from flowguard.operators.ranking import first_rows
@@ -28,7 +28,10 @@ MOST_LANGUAGES = 500
 _PASSAGE_CHARS = 128
 # Parsing starts afresh after this many bytes, so that the stretches of a long text advance side by side.
 # That adds at most one phrase per stretch, for every language alike.
-_LANE_BYTES = 512
+_LANE_BYTES = 256
+# A stretch costs a language at most this, and half a bit per byte, more than it costs the best one.
+# Else a quotation that the main language cannot spell at all would outweigh the rest of the text.
+_MOST_EXCESS_BITS = 40
 # Fewer bits than this make one language e times as likely as another. Phrases are not independent, hence the caution.
 _BITS_PER_NAT = 12.0
 _SPACE = ord(" ")
@@ -107,9 +110,10 @@ class _Judge:
         if not self._parsers:
             return {"lang_pred": self._names.repeat(len(texts)), "score": np.zeros(len(texts))}
         data, offsets = _normalise(texts)
-        lanes, first_lanes = _lanes(data, offsets)
-        phrases = np.array([run_sums(parser.count_phrases(lanes), first_lanes) for parser in self._parsers])
-        bits = phrases * self._phrase_bits[:, None]
+        lanes, filled, first_lanes = _lanes(data, offsets)
+        lane_bits = np.array([parser.count_phrases(lanes) for parser in self._parsers]) * self._phrase_bits[:, None]
+        limited = np.minimum(lane_bits, lane_bits.min(axis=0) + _MOST_EXCESS_BITS + filled / 2)
+        bits = np.add.reduceat(limited, first_lanes[:-1], axis=1)
         winners = bits.argmin(axis=0)
 
         probability = 1 / np.exp((bits.min(axis=0) - bits) / _BITS_PER_NAT).sum(axis=0)
@@ -135,12 +139,12 @@ def _normalise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced[~surplus], offsets - np.searchsorted(np.flatnonzero(surplus), offsets)
 
 
-def _lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as the columns of a padded matrix, several for a long text, and the offsets of each text's columns."""
+def _lanes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' stretches as the columns of a padded matrix, their lengths, and each text's offset among them."""
     lengths = np.diff(offsets)
     first_lanes = offsets_of(-(-lengths // _LANE_BYTES))
     filled = np.full(first_lanes[-1], _LANE_BYTES, np.int16)
     filled[first_lanes[1:] - 1] = (lengths - 1) % _LANE_BYTES + 1
     lanes = np.full((len(filled), _LANE_BYTES), PADDING, np.uint8)
     lanes[np.arange(_LANE_BYTES, dtype=np.int16) < filled[:, None]] = data
-    return np.ascontiguousarray(lanes.T), first_lanes
+    return np.ascontiguousarray(lanes.T), filled, first_lanes

@@ -59,6 +59,12 @@ def test_the_whole_of_a_long_text_decides(spark, model):
     assert rows(model.identify(documents(spark, [(1, text)])), "lang_pred", "score") == [("bb", 1.0)]
 
 
+def test_a_quotation_in_another_script_does_not_outweigh_the_rest(spark, model):
+    quoting = LanguageModel({"aa": model.references["aa"], "cc": model.references["cc"] + model.references["aa"][:900]})
+    text = f"{prose(400, 1_001, SYLLABLES['aa'])} {prose(80, 1_002, SYLLABLES['cc'])}"
+    assert rows(quoting.identify(documents(spark, [(1, text)])), "lang_pred") == [("aa",)]
+
+
 def test_odd_rows_have_defined_results_and_selection_changes_no_column(spark, model):
     known = prose(50, 999, SYLLABLES["cc"])
     given = [(1, None), (2, ""), (3, "12 -- 3.4 €"), (4, "漢字" * 500), (None, known), (5, known), (5, known)]
