@@ -4,15 +4,16 @@ A corpus has far fewer distinct words than words, so encoding takes three steps:
 
 1. Spark splits the texts. Each block of documents becomes a list of its distinct words and, for every
    word of its texts, a position in that list.
-2. The lists are shuffled by word, so that each distinct word of the corpus is encoded exactly once.
+2. The lists are shuffled by word, so that each distinct word of the corpus is encoded once.
    A word travels once per block however common it is, so no word is a hot key.
 3. The ids return to their blocks and are joined back by position.
 """
 
 import json
+from array import array
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
-from itertools import chain, count, pairwise
+from functools import lru_cache, partial
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +29,12 @@ from tokenizers import Tokenizer
 from flowguard.llm.buffers import deal, hash_spans, lists, offsets_of, pack, portions, unpack, whole
 from flowguard.llm.execution import (
     bucket_count,
+    by_bucket,
     gathered,
     limit_arrow_batches,
     per_worker,
     release_memory,
+    shuffle_tasks,
     text_or_empty,
     total_text_bytes,
 )
@@ -45,11 +48,19 @@ Step = Callable[[dict[str, pa.Array]], dict]
 # No token spans the place where white space begins, so a word here is a run of white space and what follows it.
 _WORD_BOUNDARY = r"(?=[ \n])(?<=\P{IsWhite_Space})"
 _BUCKET_TEXT_BYTES = 8 << 20
+# More buckets would leave a block's requests too small to be worth a row each.
+_MOST_WORD_BUCKETS = 8_192
+# A bucket with more distinct words than this encodes a rare word again when it has dropped out of memory.
+_MOST_TABLE_WORDS = 1_000_000
 _BLOCK_ARROW_BYTES = 20 << 20
+_BYTES_PER_WORD = 6
+_FEWEST_BLOCK_WORDS = 20_000
 _WORDS_AT_ONCE = 200_000
-_BLOCK_MESSAGES = "address bigint, sender bigint, words binary, documents binary, positions binary"
-_ANSWERS = "address bigint, sender bigint, ids binary"
+_MESSAGES = "bucket bigint, home bigint, block bigint, words binary, documents binary, positions binary"
+_ANSWERS = "bucket bigint, block bigint, source int, ids binary"
 _END_OF_WORD = 0xFF
+# Each task numbers its blocks from a multiple of this prime, which deals them out evenly to any number of tasks.
+_TASK_STRIDE = 1031
 
 
 def encode(
@@ -75,25 +86,30 @@ def map_encoded(
 ) -> DataFrame:
     """What ``step`` makes of batches of :func:`encode`'s columns, in the same Python process that finds the ids.
 
-    ``text_bytes``, the size of the corpus, only sets the number of buckets.
+    ``text_bytes``, the size of the corpus, only sets the number of buckets and blocks.
     """
     spark, definition = documents.sparkSession, read_definition(tokenizer_file)
     limit_arrow_batches(spark)
     tokenizer = per_worker(spark, Tokenizer.from_str, json.dumps(definition))
     id_type = np.min_scalar_type(max(_vocabulary(definition).values()) + 1)
     buckets = bucket_count(spark, text_bytes, _BUCKET_TEXT_BYTES)
-    answer = partial(_encode_words, tokenizer, id_type)
-    join = partial(_join_by_position, id_type, step, to_arrow_schema(schema))
+    words_per_task = text_bytes // _BYTES_PER_WORD // shuffle_tasks(spark)
+    block_words = min(block_words, max(words_per_task, _FEWEST_BLOCK_WORDS))
+
+    def answer(asked: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _encode_words(tokenizer(), id_type, asked)
+
+    def join(block: pa.Table, answered: pa.Table) -> pa.Table:
+        return _join_by_position(id_type, step, to_arrow_schema(schema), block, answered)
 
     rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty())
     # In a fixed order, a task that is run again after a lost executor makes the same blocks.
     ordered = rows.sortWithinPartitions(F.xxhash64("kept", "text"))
     words = ordered.select("kept", F.split("text", _WORD_BOUNDARY).alias("words"))
-    messages = words.mapInArrow(partial(_index_blocks, buckets, block_words), _BLOCK_MESSAGES)
-    answers = messages.groupBy("address").applyInArrow(lambda asked: answer(asked), _ANSWERS)
-    # Both uses of ``messages`` read one shuffle.
-    blocks = messages.toDF(*messages.columns).groupBy("address").cogroup(answers.groupBy("address"))
-    return blocks.applyInArrow(lambda sent, answered: join(sent, answered), schema)
+    sent = words.mapInArrow(partial(_index_blocks, min(buckets, _MOST_WORD_BUCKETS), block_words), _MESSAGES)
+    answers = by_bucket(sent, buckets).applyInArrow(answer, _ANSWERS)
+    # Both uses of what was sent read one shuffle.
+    return by_bucket(sent, buckets).cogroup(by_bucket(answers, buckets)).applyInArrow(join, schema)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -110,7 +126,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    numbers = count(TaskContext.get().partitionId() << 32)
+    numbers = count(TaskContext.get().partitionId() * _TASK_STRIDE)
     for rows in gathered(batches, _BLOCK_ARROW_BYTES):
         counts = pc.list_value_length(rows["words"]).to_numpy()
         yield from (_block_messages(rows[part], next(numbers), buckets) for part in portions(counts, block_words))
@@ -119,7 +135,7 @@ def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBat
 
 
 def _block_messages(rows: pa.Table, number: int, buckets: int) -> pa.RecordBatch:
-    """A request to each bucket for its share of the distinct words, and the block itself at an address of its own."""
+    """A request to each bucket for its share of the distinct words, and the block itself to one of its own."""
     indexed = pc.list_flatten(rows["words"]).dictionary_encode().combine_chunks()
     data, offsets = unpack(indexed.dictionary)
     word_buckets = hash_spans(data, offsets[:-1], np.diff(offsets)) % np.uint64(buckets)
@@ -131,12 +147,13 @@ def _block_messages(rows: pa.Table, number: int, buckets: int) -> pa.RecordBatch
     # Positions are mostly small, so their bytes compress far better plane by plane.
     planes = np.concatenate([word_buckets, indexed.indices], dtype="<u4", casting="unsafe").view(np.uint8)
     positions = _compress(pa.table({str(plane): planes[plane::4] for plane in range(4)}))
-    address = -1 - (xxhash.xxh3_64_intdigest(documents + positions + data.tobytes(), seed=number) >> 1)
-    blank = [None] * len(targets)
+    block = xxhash.xxh3_64_intdigest(documents + positions + data.tobytes(), seed=number) >> 1
+    home, blank = -1 - number % (1 << 31), [None] * len(targets)
     return pa.record_batch(
         {
-            "address": np.append(targets, address),
-            "sender": np.full(len(targets) + 1, address),
+            "bucket": np.append(targets, home),
+            "home": np.full(len(targets) + 1, home),
+            "block": np.full(len(targets) + 1, block),
             "words": pa.concat_arrays([requests, pa.nulls(1, pa.binary())]),
             "documents": [*blank, documents],
             "positions": [*blank, positions],
@@ -144,33 +161,37 @@ def _block_messages(rows: pa.Table, number: int, buckets: int) -> pa.RecordBatch
     )
 
 
-def _encode_words(tokenizer: Callable[[], Tokenizer], id_type: np.dtype, messages: pa.Table) -> pa.Table:
-    """Encode a bucket's distinct words, and answer each request with its words' ids. The highest number ends a word."""
-    requests, end = messages.select(["address", "sender", "words"]).drop_null(), np.iinfo(id_type).max
-    data, request_offsets = unpack(requests["words"])
-    word_offsets = np.append(0, np.flatnonzero(data == _END_OF_WORD) + 1)
-    indexed = pack(data, word_offsets).dictionary_encode()
+def _encode_words(tokenizer: Tokenizer, id_type: np.dtype, sent: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Answer each request to a bucket with its words' ids, from that bucket's part of the word table."""
+    end = np.iinfo(id_type).max
 
-    encode_word = partial(tokenizer().encode, add_special_tokens=False)
-    distinct = unpack(indexed.dictionary)[0].tobytes().split(bytes([_END_OF_WORD]))[:-1]
-    ids = np.fromiter(chain.from_iterable([*encode_word(word.decode()).ids, end] for word in distinct), id_type)
-    table = pack(ids, np.append(0, np.flatnonzero(ids == end) + 1))
+    @lru_cache(_MOST_TABLE_WORDS)
+    def ids_of(word: bytes) -> bytes:
+        return array(id_type.char, [*tokenizer.encode(word.decode(), add_special_tokens=False).ids, end]).tobytes()
 
-    answers, offsets = unpack(table.take(indexed.indices), id_type)
-    packed = pack(answers, offsets[np.searchsorted(word_offsets, request_offsets)])
-    return pa.table({"address": requests["sender"], "sender": requests["address"], "ids": packed})
+    asking = filter(len, (batch.select(["home", "block", "bucket", "words"]).drop_null() for batch in sent))
+    for requests in gathered(asking, _BUCKET_TEXT_BYTES // 2):
+        data, request_offsets = unpack(requests["words"])
+        word_offsets = np.append(0, np.flatnonzero(data == _END_OF_WORD) + 1)
+        indexed = pack(data, word_offsets).dictionary_encode()
+        distinct = unpack(indexed.dictionary)[0].tobytes().split(bytes([_END_OF_WORD]))[:-1]
+        ids, offsets = unpack(pa.array(list(map(ids_of, distinct))).take(indexed.indices))
+        answers = pack(ids, offsets[np.searchsorted(word_offsets, request_offsets)])
+        yield pa.record_batch([*map(whole, requests.columns[:3]), answers], ["bucket", "block", "source", "ids"])
 
 
 def _join_by_position(id_type: np.dtype, step: Step, schema: pa.Schema, sent: pa.Table, answers: pa.Table) -> pa.Table:
-    """Give the block at an address, if there is one, its answers in the order in which it asked."""
+    """Give a bucket's block, if it has one, its answers in the order in which it asked."""
     release_memory()
-    ids, _ = unpack(answers.sort_by("sender")["ids"], id_type)
-    blocks = zip(*sent.select(["documents", "positions"]).drop_null().columns)
-    batches = [pa.record_batch(step(columns), schema) for block in blocks for columns in _block_ids(*block, ids)]
+    batches = []
+    for block, documents, positions in zip(*sent.select(["block", "documents", "positions"]).drop_null().columns):
+        ids, _ = unpack(answers.filter(pc.equal(answers["block"], block)).sort_by("source")["ids"], id_type)
+        batches.extend(pa.record_batch(step(columns), schema) for columns in _block_ids(documents, positions, ids))
     return pa.Table.from_batches(batches, schema)
 
 
 def _block_ids(documents: pa.BinaryScalar, positions: pa.BinaryScalar, answers: np.ndarray) -> Iterator[dict]:
+    """A block's columns, in portions. In ``answers``, the highest number ends each word."""
     ends = np.flatnonzero(answers == np.iinfo(answers.dtype).max)
     asked = pack(np.delete(answers, ends).astype(np.int32), np.append(0, ends - np.arange(len(ends))))
     word_buckets, positions = np.split(np.column_stack(_expand(positions).columns).view("<u4").ravel(), [len(ends)])
