@@ -4,7 +4,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +12,12 @@ from pyspark.sql.types import StructType
 from flowguard.functions.numeric import SEED, draw
 from flowguard.llm import bpe
 from flowguard.llm.buffers import mix, offsets_of, pack, ranges, run_offsets
-from flowguard.llm.execution import bucket_count, text_or_empty, total_text_bytes
+from flowguard.llm.execution import by_bucket, text_or_empty, total_text_bytes
 
 # A group fills about a thousand sequences of 2,048 tokens, so its one unfilled sequence wastes under 0.1%.
 GROUP_TEXT_BYTES = 6 << 20
 
-_CUT_PIECES = "group bigint, draw bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
+_CUT_PIECES = "bucket bigint, draw bigint, doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 _PLACED_PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 )
@@ -48,9 +47,7 @@ def pack_documents(
     drawn = rows.withColumn("draw", draw(seed, "packing", "doc_id", "text"))
     cut, schema = partial(_cut, capacity, end_id, groups), StructType.fromDDL(_CUT_PIECES)
     pieces = bpe.map_encoded(drawn, tokenizer_file, ["doc_id", "draw"], cut, schema, text_bytes)
-    tasks = bucket_count(documents.sparkSession, groups, 2)
-    grouped = pieces.repartition(tasks, "group").groupBy("group")
-    return grouped.applyInArrow(lambda group: _place(capacity, group), _PLACED_PIECES)
+    return by_bucket(pieces, groups).applyInArrow(lambda group: _place(capacity, group), _PLACED_PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
@@ -97,7 +94,7 @@ def _cut(capacity: int, end_id: int, groups: int, encoded: dict[str, pa.Array])
     lengths = np.minimum(doc_tokens[rows] - numbers * capacity, capacity)
     piece_draws = mix(draws[rows] + numbers.view(np.uint64))
     return {
-        "group": (piece_draws % np.uint64(groups)).view(np.int64),
+        "bucket": (piece_draws % np.uint64(groups)).view(np.int64),
         "draw": piece_draws.view(np.int64),
         "doc_id": encoded["doc_id"].take(rows),
         "start": numbers * capacity,
@@ -116,5 +113,5 @@ def _place(capacity: int, group: pa.Table) -> pa.Table:
         np.frombuffer(ids, f"<u{len(ids) // length}").astype("<u4").tobytes()
         for ids, length in zip(pieces["ids"].to_pylist(), lengths)
     ]
-    placed = {"sequence_id": pc.add(pc.shift_left(pieces["group"], 32), bins), "offset": offsets, "ids": wide_ids}
+    placed = {"sequence_id": (pieces["bucket"][0].as_py() << 32) + bins, "offset": offsets, "ids": wide_ids}
     return pa.table({name: pieces[name] for name in ("doc_id", "start", "length", "doc_tokens")} | placed)
