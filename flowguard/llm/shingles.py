@@ -56,7 +56,7 @@ _HOT_IN_PORTION = 16
 _HOT_SCALE = float(1 << 40)
 _ANCHORS = 8
 _PARCEL_TEXT_BYTES = 7 << 20
-_SURVEY = "set_id bigint, set_check bigint, size bigint, hot array<struct<shingle: bigint, sets: bigint>>"
+_SUMMARY = "set_id bigint, set_check bigint, size bigint, hot array<struct<shingle: bigint, sets: bigint>>"
 _PARCELS = "bucket bigint, set_ids binary, shingles binary"
 _CANDIDATES = "anchors array<long>, centrality double, set_id long, size long, shingles binary, frequencies binary"
 
@@ -90,12 +90,12 @@ def sets_and_candidates(documents: DataFrame, width: int, threshold: Fraction) -
     """
     spark = documents.sparkSession
     keyed = documents.select(row_key().alias("key"), "text")
-    survey = with_text_measures(keyed, "text", partial(_survey, width), _SURVEY).drop("text")
-    survey, seen = measured(survey, stored, shingles=F.sum("size"))
-    hot_table, clashes = concurrently(spark, partial(_hot_shingles, survey), partial(_clashing_ids, survey))
+    summary = with_text_measures(keyed, "text", partial(_summarise, width), _SUMMARY).drop("text")
+    summary, seen = measured(summary, stored, shingles=F.sum("size"))
+    hot_table, clashes = concurrently(spark, partial(_hot_shingles, summary), partial(_clashing_ids, summary))
     hot = per_worker(spark, pa.table, hot_table)
     set_id = F.when(F.col("set_id").isin(clashes), F.col("set_check")).otherwise(F.col("set_id"))
-    sets = survey.select("key", set_id.alias("set_id"), "size")
+    sets = summary.select("key", set_id.alias("set_id"), "size")
 
     buckets = bucket_count(spark, seen["shingles"], BUCKET_SHINGLES)
     waves = 1 if buckets <= MOST_BUCKETS_IN_ONE_WAVE else 2
@@ -111,15 +111,15 @@ def sets_and_candidates(documents: DataFrame, width: int, threshold: Fraction) -
     return sets, stored(by_set.applyInArrow(lambda left, right: _candidates(threshold, left, right), _CANDIDATES))
 
 
-def _hot_shingles(survey: DataFrame) -> pa.Table:
+def _hot_shingles(summary: DataFrame) -> pa.Table:
     """The shingles that would crowd a bucket. One that misses the list is counted like any other, only less evenly."""
-    counts = survey.select(F.inline("hot")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
+    counts = summary.select(F.inline("hot")).groupBy("shingle").agg(F.sum("sets").alias("sets"))
     return stored(counts.orderBy(F.desc("sets"), "shingle").limit(MOST_HOT_SHINGLES)).toArrow().combine_chunks()
 
 
-def _clashing_ids(survey: DataFrame) -> list[int]:
+def _clashing_ids(summary: DataFrame) -> list[int]:
     """Among billions of sets a few share their first 64-bit hash. Those go by their second."""
-    clashing = survey.groupBy("set_id").agg((F.min("set_check") != F.max("set_check")).alias("clash")).where("clash")
+    clashing = summary.groupBy("set_id").agg((F.min("set_check") != F.max("set_check")).alias("clash")).where("clash")
     return [row.set_id for row in collect_bounded(clashing, "clashing set hashes")]
 
 
@@ -134,7 +134,7 @@ def _of_distinct_sets(set_ids: np.ndarray, shingles: np.ndarray, offsets: np.nda
     return np.array([np.repeat(set_ids[firsts], sizes), shingles[ranges(offsets[firsts], sizes)]])
 
 
-def _survey(width: int, texts: pa.Array) -> dict:
+def _summarise(width: int, texts: pa.Array) -> dict:
     shingles, offsets = shingle_sets(texts, width)
     set_ids, checks = _set_hashes(shingles, offsets)
     held = np.sort(_of_distinct_sets(set_ids, shingles, offsets)[1])
