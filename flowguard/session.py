@@ -1,5 +1,6 @@
 """The Spark session, and the folder that all of its machines can reach."""
 
+import os
 import tempfile
 from collections.abc import Mapping
 
@@ -20,7 +21,8 @@ SETTINGS = {
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("flowguard").config(map={**SETTINGS, **(settings or {})})
+    local = _domain_sockets() if _is_local(master) else {}
+    builder = SparkSession.builder.appName("flowguard").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -32,9 +34,21 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="flowguard-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
+
+
+def _is_local(master: str | None) -> bool:
+    return (master or "").partition("[")[0] == "local"
+
+
+def _domain_sockets() -> dict[str, str]:
+    """These spare each Python task the wait for TCP's delayed acknowledgement, but their paths must be short."""
+    folder = os.path.realpath(tempfile.gettempdir())
+    if os.name != "posix" or len(os.fsencode(folder)) > 50:
+        return {}
+    return {"spark.python.unix.domain.socket.enabled": "true", "spark.python.unix.domain.socket.dir": folder}

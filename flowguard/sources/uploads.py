@@ -29,7 +29,7 @@ def read_uploads(spark: SparkSession, path: str | list[str]) -> DataFrame:
     A repeated heading keeps its meaning in its first column; the later ones are numbered.
     """
     totals = {"size": F.sum("size"), "has_breaks": F.bool_or("has_breaks")}
-    files, seen = measured(_survey(spark, path), checkpoint, **totals)
+    files, seen = measured(_describe_files(spark, path), checkpoint, **totals)
     distinct = collect_bounded(files.select("header").distinct(), "different headers", MOST_HEADERS)
     headers = sorted(header for (header,) in distinct)
     layouts = [_column_names(next(csv.reader([header], strict=True))) for header in headers]
@@ -56,7 +56,7 @@ def stream_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return _typed(text.toDF(*_column_names([heading or "" for heading in headings])))
 
 
-def _survey(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def _describe_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Per file that is not blank: its name, size and header line, and whether any line ends inside quotes."""
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     file = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"), "_metadata.file_path", "_metadata.file_size"
