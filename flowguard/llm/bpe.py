@@ -26,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
+from flowguard.functions.parsing import quoted
 from flowguard.llm.buffers import deal, hash_spans, lists, offsets_of, pack, portions, unpack, whole
 from flowguard.llm.execution import (
     bucket_count,
@@ -71,7 +72,7 @@ def encode(
     Null and empty texts give an empty array. Every row gives one row, also if it is repeated or its kept
     columns are null. Other columns are ignored, whatever their names; a kept ``ids`` is replaced.
     """
-    schema = documents.select(*keep).withColumn("ids", F.lit(None).cast("array<int>")).schema
+    schema = documents.select(*map(quoted, keep)).withColumn("ids", F.lit(None).cast("array<int>")).schema
     return map_encoded(documents, tokenizer_file, keep, dict, schema, total_text_bytes(documents), block_words)
 
 
@@ -102,7 +103,7 @@ def map_encoded(
     def join(block: pa.Table, answered: pa.Table) -> pa.Table:
         return _join_by_position(id_type, step, to_arrow_schema(schema), block, answered)
 
-    rows = documents.select(F.struct(*keep).alias("kept"), text_or_empty())
+    rows = documents.select(F.struct(*map(quoted, keep)).alias("kept"), text_or_empty())
     # In a fixed order, a task that is run again after a lost executor makes the same blocks.
     ordered = rows.sortWithinPartitions(F.xxhash64("kept", "text"))
     words = ordered.select("kept", F.split("text", _WORD_BOUNDARY).alias("words"))
@@ -121,8 +122,12 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     limit_arrow_batches(encoded.sparkSession)
     pieces = per_worker(encoded.sparkSession, pa.table, _piece_table(tokenizer_file))
-    rows = encoded.drop("text").withColumn("ids", F.coalesce(F.col("ids").cast("array<int>"), F.array()))
-    return rows.mapInArrow(partial(_join_pieces, pieces), rows.drop("ids").withColumn("text", F.lit("")).schema)
+    # Arrow functions cannot take every column name, so the others travel under their positions.
+    names = encoded.drop("ids", "text").columns
+    others = [F.col(quoted(name)).alias(str(position)) for position, name in enumerate(names)]
+    rows = encoded.select(*others, F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids"))
+    schema = rows.drop("ids").withColumn("text", F.lit("")).schema
+    return rows.mapInArrow(partial(_join_pieces, pieces), schema).toDF(*names, "text")
 
 
 def _index_blocks(buckets: int, block_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -76,6 +76,11 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def valid_text(name: str = "text") -> Column:
+    """The text for Python, which cannot take what Spark lets pass: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(text_or_empty(name)).alias(name)
+
+
 def total_text_bytes(documents: DataFrame) -> int:
     """The size of all texts, counting one byte more for each so that empty ones weigh something."""
     return documents.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 0
@@ -145,7 +150,7 @@ def with_text_measures(
 
     result = unused_name(frame)
     # Without the mark, a later filter on one of the new columns would run the function a second time.
-    extended = frame.withColumn(result, measure_batch.asNondeterministic()(text_or_empty(text)))
+    extended = frame.withColumn(result, measure_batch.asNondeterministic()(valid_text(text)))
     return extended.withColumns({name: F.col(result)[name] for name in struct.names}).drop(result)
 
 

@@ -9,6 +9,7 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flowguard.functions.parsing import quoted
 from flowguard.operators.ranking import with_row_numbers
 from flowguard.runtime import checkpoint
 
@@ -52,7 +53,7 @@ def assign_shards(frame: DataFrame, key: str, shards: int) -> DataFrame:
     content fixes; repeated rows get a slot each. Columns ``shard`` and ``slot`` are replaced, and all others stay.
     Shards are numbered in slices, so neither a shard nor a common key passes through one task.
     """
-    others = [f"`{name}`" for name in frame.drop("shard", "slot").columns]
+    others = map(quoted, frame.drop("shard", "slot").columns)
     rows = frame.select(F.struct(*others).alias("row"), _key_hash(key).alias("key_hash"))
     order = {
         "shard": jump_hash(F.col("key_hash"), shards),

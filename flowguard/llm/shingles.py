@@ -36,8 +36,8 @@ from flowguard.llm.execution import (
     gathered,
     per_worker,
     stored,
-    text_or_empty,
     text_portions,
+    valid_text,
     with_text_measures,
 )
 from flowguard.llm.prefix_filter import least_overlap
@@ -102,7 +102,7 @@ def sets_and_candidates(documents: DataFrame, width: int, threshold: Fraction) -
 
     def shared_in(wave: int) -> DataFrame:
         send = partial(_deal, width, range(wave, buckets, waves), hot, clashes)
-        dealt = by_bucket(documents.select(text_or_empty()).mapInArrow(send, _PARCELS), buckets)
+        dealt = by_bucket(documents.select(valid_text()).mapInArrow(send, _PARCELS), buckets)
         return dealt.applyInArrow(lambda parcels: _count(buckets, hot, parcels), f"{_PARCELS}, frequencies binary")
 
     shared = shared_in(0) if waves == 1 else stored(shared_in(0)).union(stored(shared_in(1)))

@@ -9,7 +9,8 @@ from flowguard.runtime import local_frame
 # Names that the operators use for results and for working columns.
 CLASHING_NAMES = (
     "row key first kept keep_id group_size ids size bucket block hash content score lang_pred n_tokens n_shingles "
-    "component_id set_id label shard slot number rank draw start length offset position id piece words grade _ __"
+    "component_id set_id label shard slot number rank draw start length offset position id piece words grade _ __ "
+    "rate salt anchor count held_out keep n_bytes law row.text odd`name"
 ).split()
 
 # Fragments at which tokenizers change course: contractions, runs of white space, special tokens, odd scripts.

@@ -19,9 +19,9 @@ def test_ids_equal_the_librarys_across_many_blocks(spark, request, kind):
 
 def test_odd_rows_survive_a_round_trip(spark, byte_file):
     given = [*odd_rows(), *enumerate(awkward_texts(300), start=100)]
-    encoded = bpe.encode(with_clashing_columns(documents(spark, given)), byte_file, ["doc_id", "ids", "id", "kept"])
-    decoded = bpe.decode(encoded, byte_file)
-    assert decoded.columns == ["doc_id", "id", "kept", "text"]
+    frame = with_clashing_columns(documents(spark, given))
+    decoded = bpe.decode(bpe.encode(frame, byte_file, ["doc_id", "ids", "row.text", "kept"]), byte_file)
+    assert decoded.columns == ["doc_id", "row.text", "kept", "text"]
     assert Counter(rows(decoded)) == Counter((doc_id, "extra", "extra", text or "") for doc_id, text in given)
 
 

@@ -9,9 +9,22 @@ import pytest
 
 from flowguard.llm import queries, queries_sql
 from flowguard.llm.quality import QualityModel
-from tests.llm.support import library_ids
+from flowguard.runtime import local_frame
+from tests.llm.support import library_ids, with_clashing_columns
 from tests.support import assert_same_rows, rows, run_sql
 
+ROW_BY_ROW = (
+    queries.packed_pieces,
+    queries.page_main_texts,
+    queries.document_token_counts,
+    queries.document_grades,
+    queries.similar_document_components,
+    queries.document_languages,
+    queries.document_shards,
+    queries.token_round_trips,
+    queries.exact_duplicate_groups,
+)
+
 
 def table(folder, name):
     return pd.read_parquet(f"{folder}/{name}.parquet")
@@ -26,6 +39,34 @@ def test_query_matches_its_sql(spark, small, query):
     assert_same_rows(query(spark, small).toArrow(), run_sql(small, getattr(queries_sql, query.__name__.upper())))
 
 
+@pytest.fixture(scope="module", params=["empty", "odd"])
+def odd_tables(request, spark, tmp_path_factory):
+    """A folder of made-up tables, empty or with a null row, a repeated row and broken UTF-8; and their row count."""
+    broken = b"caf\xe9 au lait"
+    contents = {
+        "documents": ("doc_id bigint, text binary, lang string", (20, broken, "fr")),
+        "pages": ("page_id bigint, url string, html binary", (20, "url", broken)),
+        "labels": ("doc_id bigint, quality int, toxic int", (20, 1, None)),
+        "embeddings": ("vec_id bigint, embedding array<float>", (20, [1.0])),
+    }
+    folder, count = tmp_path_factory.mktemp("odd"), 3 * (request.param == "odd")
+    for name, (schema, row) in contents.items():
+        frame = local_frame(spark, [row, row, [None] * len(row)][:count], schema)
+        frame = frame.withColumns({key: frame[key].cast("string") for key, kind in frame.dtypes if kind == "binary"})
+        with_clashing_columns(frame).write.parquet(f"{folder}/{name}.parquet")
+    return str(folder), count
+
+
+@pytest.mark.parametrize("query", ROW_BY_ROW)
+def test_odd_tables_give_a_row_for_each_of_theirs(spark, odd_tables, query):
+    folder, count = odd_tables
+    assert len(query(spark, folder).collect()) == count
+
+
+def test_odd_tables_hold_no_neighbours(spark, odd_tables):
+    assert queries.nearest_embeddings(spark, odd_tables[0]).collect() == []
+
+
 def test_counts_and_round_trips_match_the_library(spark, small, byte_library):
     docs = table(small, "documents").sort_values("doc_id")
     expected = list(zip(docs.doc_id, docs.text, library_ids(byte_library, docs.text)))
