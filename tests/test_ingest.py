@@ -116,3 +116,7 @@ def test_files_of_earlier_loads_are_not_opened_again(store, folder):
     for name in ("a.csv", "z.csv"):
         (folder / name).write_text(f"{HEADER}\n{capture_line()}")
     assert ingest.load_capture_folder(store, str(folder)).count() == 3
+
+
+def test_an_empty_folder_stages_nothing(store, folder):
+    assert ingest.load_capture_folder(store, str(folder)).isEmpty()

@@ -14,7 +14,7 @@ from flowguard.queries.cleaning_sql import DEDUPLICATE_FLOWS, LOAD_CAPTURE_FILES
 from flowguard.queries.common import stored_dimensions
 from flowguard.sources.tables import read_table, stream_table
 from flowguard.streaming import detection, ingest, sinks
-from tests.support import assert_same_rows, flat_rows, rows, run_sql, stopping_at
+from tests.support import assert_same_rows, flat_rows, rows, run_sql, staged_rows, stopping_at
 
 
 @pytest.fixture
@@ -56,6 +56,14 @@ def test_copies_are_recognised_across_batches(spark, store, small, replay, monke
     assert max(files) == min(batches_per_compaction + 1, 3)
 
 
+def test_empty_batches_and_new_or_missing_dates_are_deduplicated_too(spark, store, tmp_path):
+    undated, next_day = {"flow_timestamp": None}, {"flow_timestamp": "5/3/2024 9:15"}
+    for batch in ([], [{}], [], [undated, next_day], [undated, {}]):
+        staged_rows(spark, *batch).write.parquet(str(tmp_path / "staged.parquet"), mode="append")
+        ingest.start_deduplication(stream_table(spark, str(tmp_path), "staged"), store).awaitTermination()
+    assert ingest.read_unique_flows(store).count() == 3
+
+
 def test_one_batch_keeps_the_first_record_of_each_flow(spark, small):
     columns = ["record_id", "protocol", "source_day", "label"]
     flows = streams.stream_deduplicate_flows(spark, small)
