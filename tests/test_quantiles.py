@@ -1,12 +1,15 @@
 """Running totals, sketches and quantiles against NumPy, with limits so low that the large-data paths run."""
 
 import math
+import tracemalloc
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from flowguard.functions.vectors import to_vectors
 from flowguard.operators import quantiles, ranking, sketches
 
 FRACTIONS = [0.0, 0.05, 0.5, 0.5001, 0.95, 1.0]
@@ -78,3 +81,16 @@ def test_approximate_quantiles_stay_within_their_rank_error(frame, table, limits
 @pytest.mark.parametrize("exact", [True, False])
 def test_no_rows_give_no_quantiles(frame, exact):
     assert quantiles.column_quantiles(frame.limit(0), ["narrow"], [0.5], exact) == {"narrow": (0, None)}
+
+
+def test_a_sketching_task_holds_one_copy_of_one_chunk():
+    random, names = np.random.default_rng(6), [f"column_{number}" for number in range(80)]
+    batches = (pa.record_batch({"values": to_vectors(random.random((5_000, 80)))}) for _ in range(45))
+    tracemalloc.start()
+    try:
+        counted = sum(sum(found["value_count"].to_pylist()) for found in sketches._summarise(batches, [], names, 2_000))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == 45 * 5_000 * 80
+    assert peak < 1.3 * 8 * sketches.CHUNK_VALUES
