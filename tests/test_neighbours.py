@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from flowguard.functions import distances as in_block
 from flowguard.functions.distances import nearest_pairs
 from flowguard.operators import neighbours
 from flowguard.runtime import checkpoint, local_frame
@@ -103,3 +104,27 @@ def test_a_cell_that_stays_crowded_is_never_loaded_into_a_task(points, small_cel
     monkeypatch.setattr(neighbours, "MOST_LEVELS", 1)
     with pytest.raises(RuntimeError, match="still has more than 100 points"):
         neighbours.nearest_neighbours(points, K)
+
+
+def test_block_search_is_exact_without_comparing_most_pairs(monkeypatch):
+    angles = np.random.default_rng(7).random((6_000, 2)) * 2 * np.pi
+    vectors, ids = np.hstack([np.sin(angles), np.cos(angles)]), np.arange(len(angles))
+    partition, compared = np.partition, []
+
+    def counting(squares, *arguments, **options):
+        compared.append(squares.size)
+        return partition(squares, *arguments, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "partition", counting)
+        _, point, _ = nearest_pairs(vectors, ids, vectors, ids, K, np.full(len(ids), np.inf))
+    asked = range(0, len(ids), 10)
+    np.testing.assert_array_equal(point.reshape(-1, K)[asked], brute_force_neighbours(ids, vectors, K, asked)[0])
+    assert len(ids) < sum(compared) < len(ids) ** 2 / 10
+
+
+def test_block_search_breaks_ties_by_id_across_boxes(cloud, monkeypatch):
+    ids, _, vectors = cloud
+    monkeypatch.setattr(in_block, "_BOX_POINTS", 5)
+    _, point, _ = nearest_pairs(vectors, ids, vectors, ids, K, np.full(SIZE, np.inf))
+    assert point.tolist() == brute_force_neighbours(ids, vectors, K)[0].ravel().tolist()
