@@ -128,3 +128,18 @@ def test_block_search_breaks_ties_by_id_across_boxes(cloud, monkeypatch):
     monkeypatch.setattr(in_block, "_BOX_POINTS", 5)
     _, point, _ = nearest_pairs(vectors, ids, vectors, ids, K, np.full(SIZE, np.inf))
     assert point.tolist() == brute_force_neighbours(ids, vectors, K)[0].ravel().tolist()
+
+
+def test_only_points_near_a_border_travel_to_a_cell(spark, monkeypatch):
+    vectors, ids = np.random.default_rng(8).random((SIZE, 2)), np.arange(SIZE)
+    plane = local_frame(spark, zip(ids.tolist(), ["a"] * SIZE, vectors.tolist()), SCHEMA)
+    meet_in_cells, shuffled = neighbours._meet_in_cells, []
+
+    def counting(guests, *arguments):
+        shuffled.append(guests.count())
+        return meet_in_cells(guests, *arguments)
+
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 1_000)
+    monkeypatch.setattr(neighbours, "_meet_in_cells", counting)
+    assert found_pairs(neighbours.nearest_neighbours(plane, K)) == expected_pairs(ids, vectors, range(SIZE))
+    assert 0 < sum(shuffled) < SIZE / 2
