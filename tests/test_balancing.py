@@ -136,3 +136,12 @@ def test_majority_cleaning_tolerates_one_stranger(spark):
     points = points_on_a_line(spark, large=[0, 1, 2, 3], stray=[1.5])
     assert balancing.mark_kept(points).where("kept").isEmpty()
     assert rows(balancing.mark_kept(points, unanimous=False).where("NOT kept"), "label") == [("stray",)]
+
+
+def test_marking_does_not_shuffle_the_points_again(spark, capsys):
+    label = "if(id < 150, 'low', 'high') AS label"
+    points = spark.range(300).selectExpr("id AS flow_id", label, "array(double(id)) AS inputs")
+    marked = balancing.mark_kept(points)
+    marked.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert sorted(row.flow_id for row in marked.where("NOT kept").collect()) == [149, 150, 151]
